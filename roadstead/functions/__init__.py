@@ -1,11 +1,4 @@
-"""Column expressions, built from Spark's own functions only."""
+"""Column expressions, built from Spark's own functions only.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-ColumnLike = Column | str
-
-
-def as_column(value: ColumnLike) -> Column:
-    """`value` itself, or the column that it names."""
-    return F.col(value) if isinstance(value, str) else value
+Wherever a function takes a column, it takes its name or a SQL expression.
+"""

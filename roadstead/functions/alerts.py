@@ -4,39 +4,46 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadstead.config import CASCADE_DELTA
-from roadstead.functions import ColumnLike, as_column
-from roadstead.functions.numbers import nan_to_null
+from roadstead.functions.numbers import is_missing, nan_to_null
 from roadstead.functions.times import utc_now
 
 # Layout of an alert line: least widths of clock, port, risk and status; the threat comes last.
 _WIDTHS = (10, 10, 10, 12)
 _SEPARATOR = " | "
-_RISK_FORMAT = "0.0000"
+_RISK_DECIMALS = 4
 _MISSING = "nan"
 
 CASCADING = "CASCADING RISK"
 NORMAL = "NORMAL"
 
 
-def threat_label(delta: ColumnLike, cut: float = CASCADE_DELTA) -> Column:
+def threat_label(delta: str, cut: float = CASCADE_DELTA) -> Column:
     """Marks a row as cascading if more than `cut` of its risk came through the network."""
     return F.when(nan_to_null(delta) > cut, CASCADING).otherwise(NORMAL)
 
 
-def _padded(text: ColumnLike, width: int) -> Column:
+def _padded(text: Column, width: int) -> Column:
     text = F.coalesce(text, F.lit(_MISSING))
     return F.rpad(text, F.greatest(F.length(text), F.lit(width)), " ")
 
 
+def _risk_text(risk: str) -> Column:
+    """The risk rounded by its exact binary value, as C and Python print it; null if missing.
+
+    Scaling can round a value onto a tie that it really lies beside. Its leading and its trailing
+    bits each scale without error, so their sum tells the side.
+    """
+    scale = f"1e{_RISK_DECIMALS}"
+    scaled, leading = f"(({risk}) * {scale})", f"double(float({risk}))"
+    side = f"signum({leading} * {scale} - {scaled} + (({risk}) - {leading}) * {scale})"
+    rounded = f"rint(if(abs({scaled} % 1) = 0.5, {scaled} + {side} / 4, {scaled})) / {scale}"
+    return F.when(~is_missing(risk), F.format_string(f"%.{_RISK_DECIMALS}f", F.expr(rounded)))
+
+
 def format_alert(
-    port: ColumnLike,
-    risk: ColumnLike,
-    status: ColumnLike,
-    threat: ColumnLike,
-    clock: str | None = None,
+    port: str, risk: str, status: str, threat: str, clock: str | None = None
 ) -> Column:
     """One line for an operator's console, stamped with `clock` or the UTC processing time."""
     stamp = F.lit(clock) if clock else F.substring(utc_now().cast("string"), 12, 8)
-    rounded = F.call_function("format_number", nan_to_null(risk), F.lit(_RISK_FORMAT))
-    fields = map(_padded, (stamp, port, rounded, status), _WIDTHS)
-    return F.concat_ws(_SEPARATOR, *fields, as_column(threat))
+    fields = map(_padded, (stamp, F.expr(port), _risk_text(risk), F.expr(status)), _WIDTHS)
+    return F.concat_ws(_SEPARATOR, *fields, F.expr(threat))

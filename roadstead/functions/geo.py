@@ -1,35 +1,32 @@
-"""Distances and search cells on a spherical Earth. Angles are in degrees."""
+"""Positions on a spherical Earth. Angles are in degrees."""
+
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadstead.functions import ColumnLike, as_column
-
 EARTH_RADIUS_KM = 6371.0
 
 
-def is_on_earth(latitude: ColumnLike, longitude: ColumnLike) -> Column:
+def is_on_earth(latitude: str, longitude: str) -> Column:
     """False for positions out of range, such as the "not available" codes 91 and 181."""
-    return as_column(latitude).between(-90, 90) & as_column(longitude).between(-180, 180)
+    return F.expr(f"{latitude} BETWEEN -90 AND 90 AND {longitude} BETWEEN -180 AND 180")
 
 
-def distance_km(
-    latitude_a: ColumnLike, longitude_a: ColumnLike, latitude_b: ColumnLike, longitude_b: ColumnLike
-) -> Column:
-    """Great-circle distance by the haversine formula, which holds across the date line."""
-    north = F.sin(F.radians(as_column(latitude_b) - as_column(latitude_a)) / 2)
-    east = F.sin(F.radians(as_column(longitude_b) - as_column(longitude_a)) / 2)
-    narrowing = F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b))
-    haversine = north * north + narrowing * east * east
-    return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
+def point_in_space(latitude: str, longitude: str) -> Column:
+    """A position as a struct of `x`, `y` and `z`, in km from the Earth's centre.
 
+    Straight distances between such points rank as great-circle distances do, and a grid over them
+    has no seam at the date line or the poles.
+    """
+    north, east = f"radians({latitude})", f"radians({longitude})"
+    return F.expr(
+        f"""named_struct('x', {EARTH_RADIUS_KM}D * cos({north}) * cos({east}),
+                         'y', {EARTH_RADIUS_KM}D * cos({north}) * sin({east}),
+                         'z', {EARTH_RADIUS_KM}D * sin({north}))"""
+    )
 
-def space_cell(latitude: ColumnLike, longitude: ColumnLike, side_km: float) -> list[Column]:
-    """The x, y and z index of the cube of space that holds a position.
 
-    Positions within `side_km` of each other lie in the same or in touching cubes, also at the
-    poles and the date line, where a grid of degrees breaks down.
-    """
-    north, east = F.radians(latitude), F.radians(longitude)
-    axes = F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)
-    return [F.floor(axis * (EARTH_RADIUS_KM / side_km)) for axis in axes]
+def chord_km(great_circle_km: float) -> float:
+    """The straight distance between two positions that lie that far apart along the surface."""
+    return 2 * EARTH_RADIUS_KM * math.sin(min(great_circle_km / EARTH_RADIUS_KM, math.pi) / 2)

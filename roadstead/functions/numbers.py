@@ -3,52 +3,48 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadstead.functions import ColumnLike, as_column
+_NUMBER = r"r'^ *+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN) *+\z'"
 
-_NUMBER = r"^ *+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN) *+\z"
 
-
-def parse_number(text: ColumnLike) -> Column:
-    """A decimal number or `NaN`, else null. A plain cast would also accept `1d` and `0x1p3`."""
-    text = as_column(text)
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+def sql_double(value: float | None) -> str:
+    """SQL for exactly this double, also when it is null or infinite."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
-def double_literal(value: float | None) -> Column:
-    """A constant of type double, also when it is null."""
-    return F.lit(value).cast("double")
+def parse_number(text: str) -> Column:
+    """A decimal number or `NaN`, else null. A plain cast would also accept `1d` and `0x1p3`."""
+    return F.expr(f"CASE WHEN {text} RLIKE {_NUMBER} THEN try_cast({text} AS DOUBLE) END")
 
 
-def nan_to_null(value: ColumnLike) -> Column:
+def nan_to_null(value: str) -> Column:
     """Null in place of NaN, which Spark would rank above every number."""
-    return F.nanvl(value, double_literal(None))
+    return F.expr(f"nanvl({value}, NULL)")
 
 
-def is_missing(value: ColumnLike) -> Column:
+def is_missing(value: str) -> Column:
     """Whether a number is null or NaN."""
-    return F.isnull(value) | F.isnan(value)
-
-
-def varies(value: ColumnLike) -> Column:
-    """Aggregate: whether the group holds two different values."""
-    return F.min(value) < F.max(value)
+    return F.expr(f"isnull({value}) OR isnan({value})")
 
 
-def sample_deviation(value: ColumnLike) -> Column:
+def sample_deviation(value: str) -> Column:
     """Aggregate: the sample standard deviation, exactly 0 if all values are equal.
 
     Merging partial results can leave a tiny deviation among equal values, and dividing by that
     would turn rounding noise into large scores.
     """
-    return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
+    return F.expr(
+        f"CASE WHEN min({value}) < max({value}) THEN stddev_samp({value}) "
+        f"WHEN count({value}) > 1 THEN 0 END"
+    )
 
 
-def correlation(left: ColumnLike, right: ColumnLike) -> Column:
+def correlation(left: str, right: str) -> Column:
     """Aggregate: Pearson correlation, null if either side is constant.
 
     The two columns must be null on the same rows.
     """
-    spread = F.stddev_pop(left) * F.stddev_pop(right)
-    ratio = F.try_divide(F.covar_pop(left, right), spread)
-    clamped = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
-    return F.when(varies(left) & varies(right), clamped)
+    spread = f"stddev_pop({left}) * stddev_pop({right})"
+    return F.expr(
+        f"CASE WHEN min({left}) < max({left}) AND min({right}) < max({right}) AND {spread} > 0 "
+        f"THEN greatest(-1, least(1, covar_pop({left}, {right}) / ({spread}))) END"
+    )

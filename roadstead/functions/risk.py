@@ -1,59 +1,65 @@
 """The formulas of the risk model. A missing score never raises an alarm."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadstead.config import SCALE_EPSILON, SEVERITY_CUTS, STATUSES, Weights
-from roadstead.functions import ColumnLike, as_column
-from roadstead.functions.numbers import double_literal
+from roadstead.functions.numbers import sql_double
 
 
-def z_score(value: ColumnLike, mean: ColumnLike, deviation: ColumnLike) -> Column:
+def z_score(value: str, mean: str, deviation: str) -> Column:
     """Signed distance from the mean in deviations; null if the deviation is 0 or null."""
-    return F.try_divide(as_column(value) - as_column(mean), deviation)
+    return F.expr(f"try_divide(({value}) - ({mean}), {deviation})")
 
 
-def minmax_scale(value: ColumnLike, low: float | None, high: float | None) -> Column:
+def minmax_scale(value: str, low: float | None, high: float | None) -> Column:
     """`value` scaled so that `low` gives 0 and `high` just under 1."""
-    least, greatest = double_literal(low), double_literal(high)
-    return (as_column(value) - least) / (greatest - least + SCALE_EPSILON)
+    span = None if low is None else high - low + SCALE_EPSILON
+    return F.expr(f"(({value}) - {sql_double(low)}) / {sql_double(span)}")
+
+
+def _weighted_sum(*terms: tuple[float, str]) -> Column:
+    return F.expr(" + ".join(f"{sql_double(weight)} * ({value})" for weight, value in terms))
 
 
-def baseline_risk(anomaly: ColumnLike, weather: ColumnLike, weights: Weights) -> Column:
+def baseline_risk(anomaly: str, weather: str, weights: Weights) -> Column:
     """Risk from the port's own scaled signals, as if there were no routes."""
-    return weights.anomaly * as_column(anomaly) + weights.weather * as_column(weather)
+    return _weighted_sum((weights.anomaly, anomaly), (weights.weather, weather))
 
 
-def total_system_risk(
-    anomaly: ColumnLike, network: ColumnLike, weather: ColumnLike, weights: Weights
-) -> Column:
+def total_system_risk(anomaly: str, network: str, weather: str, weights: Weights) -> Column:
     """Risk from all three scaled signals."""
-    return (
-        weights.anomaly * as_column(anomaly)
-        + weights.network * as_column(network)
-        + weights.weather * as_column(weather)
+    return _weighted_sum(
+        (weights.anomaly, anomaly), (weights.network, network), (weights.weather, weather)
     )
 
 
-def risk_delta(total: ColumnLike, baseline: ColumnLike) -> Column:
+def risk_delta(total: str, baseline: str) -> Column:
     """The part of the total risk that is owed to the network."""
-    return as_column(total) - as_column(baseline)
+    return F.expr(f"({total}) - ({baseline})")
 
 
-def exceeds(score: ColumnLike, cut: float | None) -> Column:
+def exceeds(score: str, cut: float | None) -> Column:
     """Whether `score` is strictly above `cut`; false if either is missing."""
-    return F.coalesce(as_column(score) > double_literal(cut), F.lit(False))
+    return F.expr(f"(({score}) > {sql_double(cut)}) IS TRUE")
+
+
+def _grade(score: str, cuts: Sequence[float | None], grades: Sequence[str]) -> Column:
+    lower, upper = map(sql_double, cuts)
+    low, middle, high = grades
+    return F.expr(
+        f"CASE WHEN ({score}) > {upper} THEN '{high}' "
+        f"WHEN ({score}) > {lower} THEN '{middle}' ELSE '{low}' END"
+    )
 
 
-def risk_status(score: ColumnLike, elevated: float | None, critical: float | None) -> Column:
+def risk_status(score: str, elevated: float | None, critical: float | None) -> Column:
     """The risk class of `score`; a score exactly on a cut takes the lower class."""
-    low, middle, high = STATUSES
-    above_critical = F.when(exceeds(score, critical), high)
-    return above_critical.when(exceeds(score, elevated), middle).otherwise(low)
+    return _grade(score, (elevated, critical), STATUSES)
 
 
-def severity_band(peak: ColumnLike, cuts: tuple[float, float] = SEVERITY_CUTS) -> Column:
-    """Red, orange or green for a port's peak risk."""
-    orange, red = cuts
-    above_red = F.when(exceeds(peak, red), "red")
-    return above_red.when(exceeds(peak, orange), "orange").otherwise("green")
+def severity_band(peak: str, cuts: tuple[float, float] = SEVERITY_CUTS) -> Column:
+    """Green, orange or red for a port's peak risk."""
+    return _grade(peak, cuts, ("green", "orange", "red"))

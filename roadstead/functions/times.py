@@ -9,44 +9,47 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadstead.functions import ColumnLike, as_column
-
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
 # A Monday before all real dates: counts from it are never negative and weeks start on Monday.
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_ORIGIN = "TIMESTAMP_NTZ '0001-01-01'"
 
 _YEAR = r"(?!0000)\d\d\d\d"
 _CLOCK = r"[ T]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?"
 _OFFSET = r"Z|[+-](?:(?:0\d|1[0-7])(?::?[0-5]\d)?|18(?::?00)?)"
-_PLAIN_TIME = rf"^ *{_YEAR}(?:-\d\d(?:-\d\d(?:{_CLOCK})?)?)? *\z"
-_ZONED_TIME = rf"^ *({_YEAR}-\d\d-\d\d{_CLOCK})({_OFFSET}) *\z"
+_PLAIN_TIME = rf"r'^ *{_YEAR}(?:-\d\d(?:-\d\d(?:{_CLOCK})?)?)? *\z'"
+_ZONED_TIME = rf"r'^ *({_YEAR}-\d\d-\d\d{_CLOCK})({_OFFSET}) *\z'"
 
 
-def parse_timestamp(text: ColumnLike) -> Column:
+def parse_timestamp(text: str) -> Column:
     """The UTC time in `text`, or null if it holds none.
 
     Accepts `yyyy-MM-dd HH:mm:ss` with a space or `T`, outer spaces, a fraction and `Z` or an
     offset. A form that is cut short, such as a bare date, means its first instant.
     """
-    text = as_column(text)
-    zoned = F.convert_timezone(
-        F.regexp_extract(text, _ZONED_TIME, 2),
-        F.lit("UTC"),
-        F.regexp_extract(text, _ZONED_TIME, 1).try_cast("timestamp_ntz"),
+    # Nearly all times have the full form, which its separators give away faster than a pattern.
+    is_full_form = (
+        f"octet_length({text}) = 19 AND {text} >= '1' AND substr({text}, 5, 1) = '-' "
+        f"AND substr({text}, 14, 1) = ':' AND substr({text}, 17, 1) = ':' "
+        f"AND substr({text}, 19) BETWEEN '0' AND '9'"
+    )
+    local, offset = (f"regexp_extract({text}, {_ZONED_TIME}, {group})" for group in (1, 2))
+    return F.expr(
+        f"""CASE WHEN {is_full_form} OR {text} RLIKE {_PLAIN_TIME}
+                 THEN try_cast({text} AS TIMESTAMP_NTZ)
+                 WHEN {text} RLIKE {_ZONED_TIME}
+                 THEN convert_timezone({offset}, 'UTC', try_cast({local} AS TIMESTAMP_NTZ)) END"""
     )
-    plain = text.try_cast("timestamp_ntz")
-    return F.when(text.rlike(_PLAIN_TIME), plain).when(text.rlike(_ZONED_TIME), zoned)
 
 
 def timestamp_literal(moment: datetime) -> Column:
     """`moment` as a constant column; without a zone it is taken as UTC."""
     if moment.tzinfo is not None:
         moment = (moment - moment.utcoffset()).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def utc_now() -> Column:
@@ -56,36 +59,40 @@ def utc_now() -> Column:
     )
 
 
-def second_number(time: ColumnLike) -> Column:
+def _second(time: str) -> str:
+    return f"bigint(({time}) - {_ORIGIN})"
+
+
+def second_number(time: str) -> Column:
     """The running number of the whole second that holds `time`."""
-    return (as_column(time) - F.expr(_ORIGIN)).cast("long")
+    return F.expr(_second(time))
 
 
-def period_number(time: ColumnLike, seconds: int) -> Column:
+def period_number(time: str, seconds: int) -> Column:
     """The running number of the period of the given length that holds `time`."""
-    return F.floor(second_number(time) / seconds)
+    return F.expr(f"{_second(time)} DIV {seconds}")
 
 
-def period_start(number: ColumnLike, seconds: int) -> Column:
+def period_start(number: str | int, seconds: int) -> Column:
     """The first instant of a period numbered by `period_number`."""
-    return F.expr(_ORIGIN) + (as_column(number).cast("long") * seconds).cast("interval second")
+    return F.expr(f"{_ORIGIN} + CAST(bigint({number}) * {seconds} AS INTERVAL SECOND)")
 
 
-def hour_bucket(time: ColumnLike) -> Column:
+def hour_bucket(time: str) -> Column:
     """`time` floored to the hour."""
-    return period_start(period_number(time, HOUR), HOUR)
+    return period_start(f"{_second(time)} DIV {HOUR}", HOUR)
 
 
-def next_whole_hour(time: ColumnLike) -> Column:
+def next_whole_hour(time: str) -> Column:
     """The first whole hour at or after `time`."""
-    return hour_bucket(as_column(time) + F.expr("INTERVAL '59:59.999999' MINUTE TO SECOND"))
+    return hour_bucket(f"{time} + INTERVAL '59:59.999999' MINUTE TO SECOND")
 
 
-def elapsed_hours(start: ColumnLike, end: ColumnLike) -> Column:
+def elapsed_hours(start: str, end: str) -> Column:
     """Hours from `start` to `end`, both floored to whole seconds."""
-    return (second_number(end) - second_number(start)) / HOUR
+    return F.expr(f"({_second(end)} - {_second(start)}) / {HOUR}")
 
 
-def exact_hours(start: ColumnLike, end: ColumnLike) -> Column:
+def exact_hours(start: str, end: str) -> Column:
     """Hours from `start` to `end`, fractions of a second included."""
-    return (as_column(end) - as_column(start)).cast("decimal(18, 6)").cast("double") / HOUR
+    return F.expr(f"double(CAST(({end}) - ({start}) AS DECIMAL(18, 6))) / {HOUR}")

@@ -4,72 +4,66 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadstead.config import FULL_SCORE_RAIN, FULL_SCORE_WIND
-from roadstead.functions import ColumnLike, as_column
 
 # Reported for a rejected response that carries no message of its own.
 DEFAULT_MESSAGE = "No wind data"
 
-# Variants keep the JSON type, so that "7" and 7 can be told apart.
-_ENVELOPE = (
-    "body STRUCT<wind: VARIANT, rain: VARIANT, message: VARIANT>, seal BIGINT, damage STRING"
+_MEASUREMENTS = "STRUCT<wind: STRUCT<speed: DOUBLE>, rain: STRUCT<`1h`: DOUBLE>>"
+
+# Any JSON value fits a string, and a variant keeps its JSON type.
+_OUTLINE = "STRUCT<wind: STRING, message: VARIANT>"
+
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'damage')"
 )
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
 
 
-def _json_type(value: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+def _interpret(payload: str, layout: str, result: str, otherwise: str) -> Column:
+    """`result` if the payload is exactly one JSON object, else `otherwise`.
 
+    In `result`, `json.body[0]` is that object and `json.damage` is null if it fits `layout`.
 
-def _measurement(section: Column, member: str) -> tuple[Column, Column]:
-    """Whether `section` and its `member` are well typed, and the member's value or 0."""
-    value = F.try_variant_get(section, f"$['{member}']", "variant")
-    is_section = _json_type(section).rlike("^(OBJECT|VOID)")
-    is_number = _json_type(value).rlike("^(BIGINT|DECIMAL|DOUBLE|VOID)")
-    return is_section & is_number, F.coalesce(value.try_cast("double"), F.lit(0.0))
+    Spark stops reading after the first JSON value, so the payload is put into a list with its
+    checksum behind it. That seal is only reached if the payload is complete and nothing trails it.
+    """
+    seal = f"xxhash64({payload})"
+    sealed = f"""concat('{{"body":[', {payload}, '],"seal":', {seal}, '}}')"""
+    envelope = f"body ARRAY<{layout}>, seal BIGINT, damage STRING"
+    is_object = f"json.seal = {seal} AND size(json.body) = 1 AND get(json.body, 0) IS NOT NULL"
+    # Going through a one-element array parses the text once for all its uses.
+    parsed = f"array(from_json({sealed}, '{envelope}', {_STRICT_JSON}))"
+    return F.expr(f"transform({parsed}, json -> if({is_object}, {result}, {otherwise}))[0]")
 
 
-def parse_weather_json(payload: ColumnLike) -> Column:
-    """A struct of `wind_speed`, `rain_1h`, `message` and the `reason` to reject, if any.
+def parse_weather_json(payload: str) -> Column:
+    """A struct of `wind_speed` and `rain_1h`, or null if the response cannot be scored.
 
-    The reason is `not_object` unless the payload is one complete JSON object, `no_wind` if it
-    has no wind, and `bad_value` if wind or rain has the wrong type or names a member twice.
-    Absent and null measurements count as 0.
+    It must be one JSON object with a wind object. Measurements must be numbers; absent and null
+    ones count as 0.
     """
-    # Spark stops reading after the first JSON value. A checksum placed behind the payload is
-    # only reached if the payload is complete and nothing trails it.
-    seal = F.xxhash64(payload)
-    sealed = F.concat(
-        F.lit('{"body":'), payload, F.lit(',"seal":'), seal.cast("string"), F.lit("}")
-    )
+    measurements = """CASE WHEN json.damage IS NULL AND json.body[0].wind IS NOT NULL
+        THEN named_struct('wind_speed', coalesce(json.body[0].wind.speed, 0),
+                          'rain_1h', coalesce(json.body[0].rain.`1h`, 0)) END"""
+    return _interpret(payload, _MEASUREMENTS, measurements, "NULL")
+
 
-    def interpret(envelope: Column) -> Column:
-        body = envelope["body"]
-        wind_is_valid, wind = _measurement(body["wind"], "speed")
-        rain_is_valid, rain = _measurement(body["rain"], "1h")
-        is_damaged = envelope["damage"].isNotNull()
-        reason = (
-            F.when(body.isNull() | ~envelope["seal"].eqNullSafe(seal), "not_object")
-            .when((_json_type(body["wind"]) == "VOID") & ~is_damaged, "no_wind")
-            .when(is_damaged | ~wind_is_valid | ~rain_is_valid, "bad_value")
-        )
-        has_message = (envelope["seal"] == seal) & (_json_type(body["message"]) == "STRING")
-        message = F.when(has_message, body["message"].cast("string")).otherwise(DEFAULT_MESSAGE)
-        return F.struct(
-            wind.alias("wind_speed"),
-            rain.alias("rain_1h"),
-            message.alias("message"),
-            reason.alias("reason"),
-        )
-
-    # Going through a one-element array parses the text once for all the fields.
-    return F.transform(F.array(F.from_json(sealed, _ENVELOPE, _STRICT_JSON)), interpret)[0]
-
-
-def weather_score(wind: ColumnLike, rain: ColumnLike) -> Column:
+def explain_rejection(payload: str) -> Column:
+    """A struct of `reason` and `message` for a response that `parse_weather_json` turned down.
+
+    The reason is `not_object` unless the payload is one complete JSON object, `no_wind` if it has
+    no wind, and `bad_value` if wind or rain has the wrong type.
+    """
+    from_object = f"""named_struct(
+        'reason', if(json.body[0].wind IS NULL, 'no_wind', 'bad_value'),
+        'message', if(schema_of_variant(json.body[0].message) = 'STRING',
+                      string(json.body[0].message), '{DEFAULT_MESSAGE}'))"""
+    no_object = f"named_struct('reason', 'not_object', 'message', '{DEFAULT_MESSAGE}')"
+    return _interpret(payload, _OUTLINE, from_object, no_object)
+
+
+def weather_score(wind: str, rain: str) -> Column:
     """Severity of the weather: at most 1, with missing measurements counted as calm."""
-    wind, rain = (F.coalesce(as_column(value), F.lit(0.0)) for value in (wind, rain))
-    return F.least(wind / FULL_SCORE_WIND + rain / FULL_SCORE_RAIN, F.lit(1.0))
+    return F.expr(
+        f"least(zeroifnull({wind}) / {FULL_SCORE_WIND}D + zeroifnull({rain}) / {FULL_SCORE_RAIN}D, 1)"
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadstead.functions.numbers import sample_deviation
 from roadstead.functions.risk import z_score
+from roadstead.operators.shaping import has_at_most
 from roadstead.operators.statistics import attach_global_stats
 from roadstead.scratch import checkpoint
 
@@ -29,7 +30,7 @@ def port_profiles(features: DataFrame) -> DataFrame:
 def peer_groups(features: DataFrame, groups: int = 4, seed: int = 1) -> DataFrame:
     """Each port's profile with its `cluster_id`. The traits are standardized to weigh the same."""
     profiles = checkpoint(port_profiles(features))
-    if profiles.isEmpty():
+    if has_at_most(profiles.select(*_TRAITS).distinct(), 1):
         return profiles.withColumn("cluster_id", F.lit(0))
     stats = profiles.agg(
         *[F.avg(trait).alias(f"{trait}_mean") for trait in _TRAITS],

@@ -4,7 +4,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadstead.functions.numbers import varies
 from roadstead.operators.incidents import label_disruptions
 from roadstead.operators.scoring import SIGNALS
 from roadstead.sources.tables import literal_table
@@ -23,7 +22,7 @@ def fit_weights(scored: DataFrame, incidents: DataFrame) -> DataFrame:
         F.count("*"),
         F.count_if("disrupted"),
         F.array(*map(F.avg, signals)),
-        F.array(*map(varies, signals)),
+        F.array(*[F.min(signal) < F.max(signal) for signal in signals]),
         F.array(*[F.array(*[F.covar_pop(a, b) for b in (*signals, "label")]) for a in signals]),
     ).first()
     weights = [None] * (len(signals) + 1)

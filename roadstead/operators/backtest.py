@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from roadstead.config import DEFAULT_MODEL, RiskModel
 from roadstead.functions.risk import z_score
 from roadstead.functions.times import WEEK, period_number, period_start
-from roadstead.operators.graph import active_routes, latest_port_state, propagate_risk
-from roadstead.operators.links import Links
+from roadstead.operators.graph import latest_port_state, propagate_risk, route_links
 from roadstead.scratch import checkpoint
 from roadstead.sources.tables import literal_table
 
@@ -64,11 +63,10 @@ def weekly_graph_risk(
         "week",
         "port_id",
         F.col("time").alias("latest_hour"),
-        F.expr("vessel_count / peak AS load"),
+        F.expr("vessel_count / peak AS normalized_load"),
         z_score("avg_dwell", "mean", "deviation").alias("risk"),
     )
-    ports = week_ends.select("port_id").distinct()
-    links = Links(ports, active_routes(routes, ports))
-    as_of = period_start(F.col("week") + 1, WEEK).alias("as_of")
-    final = propagate_risk(state, links, model, by=["week"], weight="load")
+    links = route_links(week_ends.where(f"replaced_at = {len(stats)}"), routes)
+    as_of = period_start("week + 1", WEEK).alias("as_of")
+    final = propagate_risk(state, links, model, by=["week"])
     return final.select(as_of, "port_id", "latest_hour", "final_risk")

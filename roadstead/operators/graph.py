@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstead.config import DEFAULT_MODEL, RiskModel
+from roadstead.functions.numbers import sql_double
 from roadstead.operators.links import STEPS_PER_PLAN, Links
 from roadstead.operators.statistics import attach_global_stats
 from roadstead.scratch import checkpoint
@@ -45,12 +46,22 @@ def active_routes(routes: DataFrame, vertices: DataFrame) -> DataFrame:
 
 def weight_routes(routes: DataFrame, vertices: DataFrame) -> DataFrame:
     """The active routes, each with the load of its source as `weight`."""
-    loads = vertices.selectExpr("port_id AS src", "normalized_load AS weight")
-    return active_routes(routes, vertices).join(loads, "src")
+    distinct = routes.select("src", "dst").distinct()
+    arriving = distinct.join(vertices.selectExpr("port_id AS dst"), "dst", "left_semi")
+    return arriving.join(vertices.selectExpr("port_id AS src", "normalized_load AS weight"), "src")
+
+
+def route_links(vertices: DataFrame, routes: DataFrame) -> Links:
+    """The routes as links for `upstream_influence`, which needs them neither filtered nor weighted.
+
+    A route's weight is its source's load and travels with the state, and routes from or to ports
+    without a state drop out of every step.
+    """
+    return Links(vertices, routes.select("src", "dst").distinct())
 
 
 def upstream_influence(
-    state: DataFrame, links: Links, by: Sequence[str] = (), weight: str = "weight"
+    state: DataFrame, links: Links, by: Sequence[str] = (), weight: str = "normalized_load"
 ) -> DataFrame:
     """Add `influence`: the sum of `weight` times the source's `risk` over incoming routes.
 
@@ -59,14 +70,14 @@ def upstream_influence(
     """
     keys = [*by, "port_id"]
     kept = [name for name in state.columns if name not in (*keys, "influence")]
-    term = F.expr(f"if(own, 0, {weight} * risk)")
+    term = f"if(own, 0, {weight} * risk)"
     return (
         links.deliver(state)
         .groupBy(*keys)
         .agg(
             *[F.expr(f"max({name}) FILTER (WHERE own) AS {name}") for name in kept],
-            F.when(F.bool_and(term.isNotNull()), F.sum(term)).alias("influence"),
-            F.bool_or("own").alias("present"),
+            F.expr(f"if(count({term}) = count(*), sum({term}), NULL) AS influence"),
+            F.expr("bool_or(own) AS present"),
         )
         .where("present")
         .drop("present")
@@ -78,14 +89,14 @@ def propagate_risk(
     links: Links,
     model: RiskModel = DEFAULT_MODEL,
     by: Sequence[str] = (),
-    weight: str = "weight",
+    weight: str = "normalized_load",
 ) -> DataFrame:
     """`state` with its `risk` after the model's steps, renamed to `final_risk`."""
+    raised = F.expr(f"risk + {sql_double(model.gamma)} * influence")
     for step in range(model.steps):
         if step and step % STEPS_PER_PLAN == 0:
             state = checkpoint(state)
-        state = upstream_influence(state, links, by, weight)
-        state = state.withColumn("risk", F.col("risk") + model.gamma * F.col("influence"))
+        state = upstream_influence(state, links, by, weight).withColumn("risk", raised)
     return state.drop("influence").withColumnRenamed("risk", "final_risk")
 
 
@@ -94,5 +105,5 @@ def graph_risk(
 ) -> DataFrame:
     """The risk scores table: `final_risk` for every port that has features."""
     vertices = risk_vertices(features.select("port_id", "time", "vessel_count", "anomaly_score"))
-    links = Links(vertices, weight_routes(routes, vertices))
-    return propagate_risk(vertices.select("port_id", "risk"), links, model)
+    state = vertices.select("port_id", "normalized_load", "risk")
+    return propagate_risk(state, route_links(vertices, routes), model).drop("normalized_load")

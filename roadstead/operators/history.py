@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstead.functions.numbers import correlation
@@ -14,13 +14,12 @@ from roadstead.scratch import checkpoint
 _BLOCK_HOURS = HOURLY_BLOCK // HOUR
 
 
-def _moments(value: Column, frame: WindowSpec) -> Column:
-    return F.struct(
-        F.count(value).over(frame).alias("n"),
-        F.zeroifnull(F.avg(value).over(frame)).alias("mean"),
-        F.zeroifnull(F.var_pop(value).over(frame)).alias("variance"),
-        F.min(value).over(frame).alias("low"),
-        F.max(value).over(frame).alias("high"),
+def _moments(value: str, frame: str) -> Column:
+    over = f"OVER (PARTITION BY port_id, block {frame})"
+    return F.expr(
+        f"""struct(count({value}) {over} AS n, coalesce(avg({value}) {over}, 0) AS mean,
+                   coalesce(var_pop({value}) {over}, 0) AS variance,
+                   min({value}) {over} AS low, max({value}) {over} AS high)"""
     )
 
 
@@ -31,32 +30,34 @@ def trailing_anomaly(features: DataFrame, hours: int = 168) -> DataFrame:
     a row's history is the start of its own block plus the end of the block before, and both of
     those are running aggregates that cost the same for any frame length.
     """
-    block = Window.partitionBy("port_id", "block")
-    offset, is_lead_in, dwell = F.col("hour") % hours, F.col("is_lead_in"), F.col("avg_dwell")
-    earlier = block.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
-    later = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0)
+    earlier = "ORDER BY place RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    later = "ORDER BY place DESC RANGE UNBOUNDED PRECEDING"
+    mean = "try_divide(recent.n * recent.mean + older.n * older.mean, history_rows)"
     squares = (
         "recent.n * recent.variance + older.n * older.variance"
         " + pow(recent.mean - older.mean, 2) * recent.n * older.n / history_rows"
     )
-    deviation = F.expr(
+    deviation = (
         "CASE WHEN least(recent.low, older.low) < greatest(recent.high, older.high)"
         f" THEN sqrt(({squares}) / (history_rows - 1)) END"
     )
-    mean = F.expr("try_divide(recent.n * recent.mean + older.n * older.mean, history_rows)")
     return (
         with_lead_in(features, hours, hours)
-        .withColumn("offset", offset)
-        .withColumn("recent", _moments(F.when(~is_lead_in, dwell), earlier))
-        .withColumn("older", _moments(F.when(is_lead_in, dwell), later))
-        .where(~is_lead_in)
+        .selectExpr(
+            "*",
+            f"hour % {hours} AS place",
+            "if(is_lead_in, NULL, avg_dwell) AS own",
+            "if(is_lead_in, avg_dwell, NULL) AS carried",
+        )
+        .withColumns({"recent": _moments("own", earlier), "older": _moments("carried", later)})
+        .where("NOT is_lead_in")
         .withColumn("history_rows", F.expr("recent.n + older.n"))
         .select(
             "port_id",
             "time",
             "history_rows",
-            mean.alias("history_mean"),
-            z_score(dwell, mean, deviation).alias("anomaly_score"),
+            F.expr(f"{mean} AS history_mean"),
+            z_score("own", mean, deviation).alias("anomaly_score"),
         )
     )
 
@@ -79,8 +80,8 @@ def coverage_gaps(features: DataFrame) -> DataFrame:
     )
     return steps.where("hour > previous + 1").select(
         "port_id",
-        period_start(F.col("previous") + 1, HOUR).alias("gap_start"),
-        period_start(F.col("hour") - 1, HOUR).alias("gap_end"),
+        period_start("previous + 1", HOUR).alias("gap_start"),
+        period_start("hour - 1", HOUR).alias("gap_end"),
         F.expr("hour - previous - 1 AS absent_hours"),
         (F.col("hour") == end).alias("is_open"),
     )
@@ -99,15 +100,14 @@ def weather_dwell_correlation(
         )
         for lag in lags
     ]
-    weather = F.when(F.isnotnull("avg_dwell"), F.col("weather"))
-    dwell = F.when(F.isnotnull("weather"), F.col("avg_dwell"))
+    weather, dwell = "nvl2(avg_dwell, weather, NULL)", "nvl2(weather, avg_dwell, NULL)"
     return (
         with_lead_in(features, max(_BLOCK_HOURS, longest), longest)
         .withColumn("lagged", F.array(*lagged))
         .where("NOT is_lead_in")
         .select("port_id", "avg_dwell", F.inline("lagged"))
         .groupBy("port_id", "lag_hours")
-        .agg(F.count(weather).alias("pairs"), correlation(weather, dwell).alias("correlation"))
+        .agg(F.expr(f"count({weather}) AS pairs"), correlation(weather, dwell).alias("correlation"))
     )
 
 

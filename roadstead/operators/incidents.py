@@ -57,7 +57,6 @@ def detection_delay(incidents: DataFrame, report: DataFrame) -> DataFrame:
     )
     before = timeline.where("flag IS NULL").select("port_id", "time", "hours", "flags")
     next_flag = timeline.where("flag").selectExpr("port_id", "flags - 1 AS flags_at_start", "time")
-    detected_at = F.when(F.col("time") < F.col("closes"), F.col("time"))
     return (
         spans.join(
             before.toDF("port_id", "opens", "hours_at_start", "flags_at_start"),
@@ -67,12 +66,13 @@ def detection_delay(incidents: DataFrame, report: DataFrame) -> DataFrame:
             before.toDF("port_id", "closes", "hours_at_end", "flags_at_end"), ["port_id", "closes"]
         )
         .join(next_flag, ["port_id", "flags_at_start"], "left")
+        .withColumn("detected_at", F.expr("if(time < closes, time, NULL)"))
         .select(
             "incident_id",
             "port_id",
             F.expr("hours_at_end - hours_at_start AS covered_hours"),
             F.expr("flags_at_end - flags_at_start AS flagged_hours"),
-            detected_at.alias("detected_at"),
-            exact_hours("started_at", detected_at).alias("delay_hours"),
+            "detected_at",
+            exact_hours("started_at", "detected_at").alias("delay_hours"),
         )
     )

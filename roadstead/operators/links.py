@@ -22,14 +22,16 @@ class Links:
 
     Edges into a hub are combined map-side by the aggregate that follows `deliver`. Edges out of
     a hub are dealt into lanes, each of which gets a copy of the hub's state.
+
+    Both tables are read by every plan that takes steps; checkpoint them if they are costly.
     """
 
     def __init__(self, vertices: DataFrame, edges: DataFrame, key: str = "port_id") -> None:
         own = vertices.selectExpr(f"{key} AS src", f"{key} AS dst", "true AS own")
-        links = edges.withColumn("own", F.lit(False)).unionByName(own, allowMissingColumns=True)
+        others = edges.selectExpr("*", "false AS own")
         self._key = key
-        self._links = checkpoint(links)
-        degrees = self._links.groupBy("src").count().where(F.col("count") > LARGE_GROUP)
+        self._links = others.unionByName(own, allowMissingColumns=True)
+        degrees = edges.groupBy("src").count().where(f"count > {LARGE_GROUP}")
         self._hubs = [row.src for row in degrees.orderBy(F.desc("count")).take(_SALTED_HUBS)]
 
     def deliver(self, state: DataFrame) -> DataFrame:

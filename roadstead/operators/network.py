@@ -14,6 +14,7 @@ from roadstead.operators.graph import (
     active_routes,
     latest_port_state,
     propagate_risk,
+    route_links,
     upstream_influence,
     weight_routes,
 )
@@ -34,7 +35,7 @@ def explained_risk(
     state = vertices.selectExpr("port_id", "risk AS seed", "risk")
     incoming = _incoming_routes(edges).withColumnRenamed("dst", "port_id")
     return (
-        propagate_risk(state, Links(vertices, edges), model)
+        propagate_risk(state, Links(vertices, edges), model, weight="weight")
         .join(incoming, "port_id", "left")
         .fillna(0, ["incoming_routes"])
         .select("port_id", "seed", "incoming_routes", "final_risk")
@@ -48,10 +49,9 @@ def propagation_trace(
 
     The factors travel side by side as rows, so they share each step's join.
     """
-    links = Links(vertices, weight_routes(routes, vertices))
-    state = vertices.select(
-        "port_id", F.explode(F.lit(list(percents))).alias("gamma_percent"), "risk"
-    )
+    links = route_links(vertices, routes)
+    factors = F.explode(F.lit(list(percents))).alias("gamma_percent")
+    state = vertices.select("port_id", factors, "normalized_load", "risk")
     trace = []
     for step in range(1, steps + 1):
         moved = upstream_influence(state, links, by=["gamma_percent"])
@@ -73,7 +73,8 @@ def source_contribution(
     """
     upstream = weight_routes(routes, vertices).selectExpr("dst AS src", "src AS dst", "weight")
     state = vertices.selectExpr("port_id", "risk AS seed", "1D AS risk")
-    return propagate_risk(state, Links(vertices, upstream), model).selectExpr(
+    links = Links(vertices, checkpoint(upstream))
+    return propagate_risk(state, links, model, weight="weight").selectExpr(
         "port_id", "seed", "final_risk AS multiplier", "seed * final_risk AS contribution"
     )
 
@@ -96,7 +97,7 @@ def steady_risk(
     shares = edges.join(checkpoint(_incoming_routes(edges)), "dst").select(
         "src", "dst", (gamma * F.expr("weight / incoming_routes")).alias("share")
     )
-    links = Links(vertices, shares)
+    links = Links(vertices, checkpoint(shares))
     state = vertices.selectExpr(
         "port_id", "zeroifnull(risk) AS steady_risk", "zeroifnull(risk) AS wave"
     )
@@ -132,7 +133,7 @@ def cascade_reach(features: DataFrame, routes: DataFrame, quantile: float = 0.99
     """The `reach` of the ports whose latest dwell is above that quantile of all latest dwell."""
     latest = checkpoint(latest_port_state(features.select("port_id", "time", "avg_dwell")))
     (cut,) = exact_quantiles(latest, ["avg_dwell"], [quantile])["avg_dwell"].values
-    links = Links(latest, active_routes(routes, latest))
+    links = Links(latest, checkpoint(active_routes(routes, latest)))
     return reach(latest.where(exceeds("avg_dwell", cut)), links)
 
 

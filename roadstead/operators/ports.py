@@ -5,76 +5,87 @@ are therefore never multiplied, and with a catalog of ordinary size never shuffl
 """
 
 import math
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadstead.config import SEA
-from roadstead.functions.geo import distance_km, is_on_earth, space_cell
+from roadstead.functions.geo import chord_km, is_on_earth, point_in_space
+from roadstead.functions.numbers import sql_double
 from roadstead.operators.pings import swap_coordinates
 from roadstead.operators.shaping import has_at_most
 from roadstead.scratch import checkpoint
+from roadstead.sources.tables import literal_table
 
+# Catalogs up to this size are broadcast. Larger ones are stored and joined by a shuffle, whose
+# crowded partitions Spark splits.
 BROADCAST_PORTS = 20_000
-_CELLS_PER_DEGREE = 10
 
+_CELLS_PER_DEGREE = 10
 
-def join_side(lookup: DataFrame, ports: DataFrame) -> DataFrame:
-    """Ready a table of a few rows per port for a join with pings.
 
-    It is broadcast if the catalog is small. Otherwise it is checkpointed, so that both sides
-    of the join are plain shuffles, whose crowded partitions Spark can split.
-    """
-    return F.broadcast(lookup) if has_at_most(ports, BROADCAST_PORTS) else checkpoint(lookup)
+def _cell_of(latitude: float) -> int:
+    return math.floor(max(min(latitude, 90), -90) * _CELLS_PER_DEGREE)
 
 
-def _latitude_cell(latitude: str) -> Column:
-    return F.expr(f"floor(greatest(least({latitude}, 90), -90) * {_CELLS_PER_DEGREE})")
+def _cell_sql(latitude: str) -> str:
+    return f"floor(greatest(least({latitude}, 90), -90) * {_CELLS_PER_DEGREE})"
 
 
-def _band_segments(ports: DataFrame) -> DataFrame:
-    """Overlapping bands as disjoint segments per latitude cell: two per band and cell at most.
+def _disjoint_segments(bands: Sequence[Row]) -> list[tuple[int, float, float, str]]:
+    """Cell, least and greatest latitude, and winning port of each stretch that bands cover.
 
-    A segment runs from `_from` up to `_until`. Bands include both their ends, so the latitude
-    `_from` itself may belong to another port (`_port_at`) than the rest (`_port_after`).
+    There are at most two segments per band, plus one per cell.
     """
-    first, last, cell = _latitude_cell("lat_min"), _latitude_cell("lat_max"), F.col("_cell")
-    band = F.struct(
-        "priority",
-        "port_id",
-        F.when(cell == first, F.col("lat_min")).otherwise(-math.inf).alias("low"),
-        F.when(cell == last, F.col("lat_max")).otherwise(math.inf).alias("high"),
-    )
+    after_ends = {math.nextafter(b.lat_max, math.inf) for b in bands if b.lat_max < math.inf}
+    starts = sorted({band.lat_min for band in bands} | after_ends)
+    ends = [math.nextafter(start, -math.inf) for start in starts[1:]] + [math.inf]
+    winners = [SEA] * len(starts)
+    for band in sorted(bands, key=lambda band: (band.priority, band.port_id), reverse=True):
+        first, stop = bisect_left(starts, band.lat_min), bisect_right(starts, band.lat_max)
+        winners[first:stop] = [band.port_id] * (stop - first)
+    return [
+        (cell, start, end, winner)
+        for start, end, winner in zip(starts, ends, winners)
+        if winner != SEA
+        for cell in range(_cell_of(start), _cell_of(end) + 1)
+    ]
+
+
+def _join_segments(pings: DataFrame, bands: Sequence[Row]) -> DataFrame:
+    layout = "_cell BIGINT, _from DOUBLE, _to DOUBLE, _port STRING"
+    segments = literal_table(pings.sparkSession, _disjoint_segments(bands), layout)
+    inside = F.expr(f"_cell = {_cell_sql('latitude')} AND latitude >= _from AND latitude <= _to")
+    return pings.join(F.broadcast(segments), inside, "left").drop("_cell", "_from", "_to")
+
+
+def _join_cells(pings: DataFrame, bands: DataFrame) -> DataFrame:
+    cells = f"explode(sequence({_cell_sql('lat_min')}, {_cell_sql('lat_max')})) AS _cell"
+    ranked = F.expr("sort_array(collect_list(struct(priority, port_id, lat_min, lat_max)))")
+    per_cell = checkpoint(bands.selectExpr("*", cells).groupBy("_cell").agg(ranked.alias("_bands")))
+    winner = "get(filter(_bands, b -> b.lat_min <= latitude AND latitude <= b.lat_max), 0).port_id"
     return (
-        ports.where("lat_min <= lat_max AND NOT isnan(lat_max)")
-        .withColumn("_cell", F.explode(F.sequence(first, last)))
-        .groupBy("_cell")
-        .agg(F.sort_array(F.collect_list(band)).alias("bands"))
-        .selectExpr("*", "sort_array(array_union(bands.low, bands.high)) AS ends")
-        .selectExpr("*", "posexplode(ends) AS (place, _from)")
-        .selectExpr(
-            "_cell",
-            "_from",
-            "get(ends, place + 1) AS _until",
-            "get(filter(bands, b -> b.low <= _from AND _from <= b.high), 0).port_id AS _port_at",
-            "get(filter(bands, b -> b.low <= _from AND _from < b.high), 0).port_id AS _port_after",
-        )
+        pings.join(per_cell, F.expr(f"_cell = {_cell_sql('latitude')}"), "left")
+        .withColumn("_port", F.expr(winner))
+        .drop("_cell", "_bands")
     )
 
 
-def assign_port(pings: DataFrame, ports: DataFrame) -> DataFrame:
+def assign_port(
+    pings: DataFrame, ports: DataFrame, broadcast_ports: int = BROADCAST_PORTS
+) -> DataFrame:
     """Add the `port_id` whose latitude band holds the ping, or `SEA`. Longitude is ignored.
 
     Where bands overlap, the lowest priority wins, then the least port id.
     """
-    segments = _band_segments(ports)
-    in_segment = (_latitude_cell("latitude") == F.col("_cell")) & F.expr(
-        "latitude >= _from AND (_until IS NULL OR latitude < _until)"
-    )
-    port = F.coalesce(F.expr("if(latitude = _from, _port_at, _port_after)"), F.lit(SEA))
-    matched = pings.join(join_side(segments, ports), in_segment, "left")
-    return matched.withColumn("port_id", port).drop(*segments.columns)
+    bands = ports.where("lat_min <= lat_max AND NOT isnan(lat_max)")
+    fetched = bands.take(broadcast_ports + 1)
+    is_small = len(fetched) <= broadcast_ports
+    matched = _join_segments(pings, fetched) if is_small else _join_cells(pings, bands)
+    return matched.withColumn("port_id", F.expr(f"coalesce(_port, '{SEA}')")).drop("_port")
 
 
 def filter_in_port(pings: DataFrame) -> DataFrame:
@@ -90,31 +101,34 @@ def locate(clean: DataFrame, ports: DataFrame, crossed: bool = True) -> DataFram
 def nearest_port(pings: DataFrame, ports: DataFrame, within_km: float = 50.0) -> DataFrame:
     """Add `nearest_port`: the closest port within reach, or `SEA`. Ties go to the least id.
 
-    Every port is listed in its own cube of space and the 26 around it, so that a ping only
-    measures its distance to the few ports listed in its cube.
+    Space is cut into cubes as wide as the reach. Every port is listed in its own cube and the 26
+    around it, so that a ping only measures its distance to the few ports listed in its cube.
     """
+    reach = sql_double(chord_km(within_km))
 
-    def cube(axes: list[Column]) -> Column:
-        return F.xxhash64(*axes)
+    def cube(shift: tuple[int, ...]) -> str:
+        indexes = [f"floor(_at.{axis} / {reach}) + {step}" for axis, step in zip("xyz", shift)]
+        return f"xxhash64({', '.join(indexes)})"
 
-    home = space_cell("latitude", "longitude", within_km)
-    steps = ", ".join(f"array{step}" for step in product((-1, 0, 1), repeat=3))
+    position = point_in_space("latitude", "longitude")
+    around = ", ".join(map(cube, product((-1, 0, 1), repeat=3)))
     nearby = (
-        ports.withColumn("step", F.expr(f"explode(array({steps}))"))
-        .groupBy(cube([axis + F.col("step")[i] for i, axis in enumerate(home)]).alias("_cube"))
-        .agg(F.collect_list(F.struct("port_id", "latitude", "longitude")).alias("_ports"))
+        ports.withColumn("_at", position)
+        .selectExpr(f"explode(array({around})) AS _cube", "struct(_at.*, port_id) AS port")
+        .groupBy("_cube")
+        .agg(F.collect_list("port").alias("_ports"))
     )
-
-    def measure(port: Column) -> Column:
-        km = distance_km("latitude", "longitude", port["latitude"], port["longitude"])
-        return F.struct(km.alias("km"), port["port_id"].alias("port_id"))
-
-    closest = F.when(F.col("_best.km") <= within_km, F.col("_best.port_id")).otherwise(SEA)
+    nearby = F.broadcast(nearby) if has_at_most(ports, BROADCAST_PORTS) else checkpoint(nearby)
+    # Distances count to the micrometre, so that rounding noise cannot decide a tie.
+    km = "rint(hypot(hypot(p.x - _at.x, p.y - _at.y), p.z - _at.z) * 1e9) / 1e9"
+    closest = f"array_min(transform(_ports, p -> struct({km} AS km, p.port_id AS port_id)))"
     return (
-        pings.withColumn("_cube", cube(home))
-        .join(join_side(nearby, ports), "_cube", "left")
-        .withColumn("_best", F.array_min(F.transform("_ports", measure)))
-        .select(*pings.columns, closest.alias("nearest_port"))
+        pings.withColumn("_at", position)
+        .withColumn("_cube", F.expr(cube((0, 0, 0))))
+        .join(nearby, "_cube", "left")
+        .withColumn("_best", F.expr(closest))
+        .withColumn("nearest_port", F.expr(f"if(_best.km <= {reach}, _best.port_id, '{SEA}')"))
+        .drop("_at", "_cube", "_ports", "_best")
     )
 
 

@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadstead.functions.numbers import sql_double
+
 _BUCKETS = 4096
 
 
@@ -38,29 +40,26 @@ class _Span(NamedTuple):
             return self.low
         return self.high if rank == self.start + self.size - 1 else None
 
-    def bucket(self, buckets: int) -> Column:
-        """An expression that never falls with the value and has about `buckets` results."""
-        value = F.col(self.column)
+    def entry(self, buckets: int) -> str:
+        """SQL for a value of the span with its bucket, which never falls as the value rises."""
+        value, low, high = self.column, sql_double(self.low), sql_double(self.high)
         if self.size is None:
             # Scores lie between 0 and 1. Other values share two outer buckets for one pass.
-            clamped = F.greatest(F.least(value, F.lit(1.0)), F.lit(-1.0 / buckets))
-            return F.when(F.abs(value) == math.inf, value).otherwise(F.floor(clamped * buckets))
-        if self.size <= buckets:
-            return value
-        return F.floor((value - self.low) / (self.high - self.low) * buckets).cast("double")
+            finite = f"floor(greatest(least({value}, 1) * {buckets}, -1))"
+            bucket = f"if(abs({value}) = {high}, {value}, {finite})"
+        elif self.size <= buckets:
+            bucket = value
+        else:
+            bucket = f"floor(({value} - {low}) / ({high} - {low}) * {buckets})"
+        entry = f"struct(double({bucket}) AS bucket, {value} AS value)"
+        return f"if({value} BETWEEN {low} AND {high}, {entry}, NULL)"
 
 
 def _subdivide(table: DataFrame, spans: Sequence[_Span], buckets: int) -> list[_Span]:
     """Split all `spans` in one scan of `table`."""
-    entries = [
-        F.when(
-            F.col(span.column).between(span.low, span.high),
-            F.struct(span.bucket(buckets).alias("bucket"), F.col(span.column).alias("value")),
-        )
-        for span in spans
-    ]
+    entries = ", ".join(f"{index}, {span.entry(buckets)}" for index, span in enumerate(spans))
     histogram = (
-        table.select(F.posexplode(F.array(*entries)).alias("span", "entry"))
+        table.selectExpr(f"stack({len(spans)}, {entries}) AS (span, entry)")
         .where("entry IS NOT NULL")
         .groupBy("span", "entry.bucket")
         .agg(F.min("entry.value"), F.max("entry.value"), F.count("*"))

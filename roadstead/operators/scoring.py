@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadstead import schemas
 from roadstead.config import DEFAULT_MODEL, RiskModel, Weights
 from roadstead.functions import risk
-from roadstead.functions.numbers import double_literal, nan_to_null
+from roadstead.functions.numbers import nan_to_null, sql_double
 from roadstead.operators.graph import graph_risk
 from roadstead.operators.quantiles import exact_quantiles
 from roadstead.operators.smoothing import temporal_risk
@@ -98,7 +98,7 @@ def estimated_cuts(scored: DataFrame, model: RiskModel = DEFAULT_MODEL) -> Cuts:
 
 def label(scored: DataFrame, cuts: Cuts) -> DataFrame:
     """Add `high_risk_flag` and `final_status`."""
-    total = F.col("total_system_risk")
+    total = "total_system_risk"
     return scored.withColumns(
         {
             "high_risk_flag": risk.exceeds(total, cuts.high_cut),
@@ -107,17 +107,25 @@ def label(scored: DataFrame, cuts: Cuts) -> DataFrame:
     )
 
 
+def label_exactly(scored: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """Label with the exact quantiles of these very rows."""
+    return label(scored, risk_cuts(scored, model))
+
+
 def label_by_estimates(scored: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
     """Label with estimated thresholds, and show them on every row."""
     cuts = estimated_cuts(scored, model)
-    shown = {name: double_literal(cut) for name, cut in cuts._asdict().items()}
+    shown = {name: F.expr(sql_double(cut)) for name, cut in cuts._asdict().items()}
     return label(scored.withColumns(shown), cuts)
 
 
+def smoothed_report(labelled: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """Labelled rows in the form of the report: smoothed, and in order of port and time."""
+    return temporal_risk(labelled, model.decay).select(*schemas.names(schemas.REPORT))
+
+
 def risk_report(
     features: DataFrame, scores: DataFrame, model: RiskModel = DEFAULT_MODEL
 ) -> DataFrame:
     """The report: every port-hour scored, flagged, labelled and smoothed."""
-    scored = score(features, scores, model)
-    report = temporal_risk(label(scored, risk_cuts(scored, model)), model.decay)
-    return report.select(*schemas.names(schemas.REPORT))
+    return smoothed_report(label_exactly(score(features, scores, model), model), model)

@@ -14,7 +14,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadstead.functions import ColumnLike
 from roadstead.functions.times import DAY, HOUR, MINUTE, WEEK, period_number
 from roadstead.session import shuffle_partitions
 
@@ -41,7 +40,7 @@ def look_back(
     rows: DataFrame,
     keys: Sequence[str],
     block: Column | None,
-    order: Sequence[ColumnLike],
+    order: Sequence[Column | str],
     columns: Callable[[WindowSpec], dict[str, Column]],
     reach: int = 1,
 ) -> DataFrame:
@@ -75,7 +74,7 @@ def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
     block: Column | None,
-    order: Sequence[ColumnLike],
+    order: Sequence[Column | str],
     amounts: Mapping[str, Column],
 ) -> DataFrame:
     """Add the sum of each of the non-null `amounts` up to and including the row.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadstead.config import DEFAULT_MODEL, TREND_ROWS
+from roadstead.functions.numbers import sql_double
 from roadstead.functions.times import HOUR, WEEK, period_number
 from roadstead.operators.ordering import in_slices, order_by_time
 from roadstead.operators.sequences import HOURLY_BLOCK, look_back, up_to
@@ -19,70 +20,71 @@ from roadstead.operators.sequences import HOURLY_BLOCK, look_back, up_to
 # Weights within a block grow to at most e ** 300, far from the largest double.
 _LARGEST_EXPONENT = 300
 
+_IN_BLOCK = "PARTITION BY port_id, block ORDER BY time"
+
 
 def decay_block_seconds(decay: float) -> int:
     """The length of a block of hourly rows whose weights cannot overflow."""
     return min(HOURLY_BLOCK, HOUR * max(1, int(_LARGEST_EXPONENT / -math.log(decay))))
 
 
-def _in_block() -> WindowSpec:
-    return Window.partitionBy("port_id", "block").orderBy("time")
-
-
 def _with_block(hourly: DataFrame, decay: float) -> DataFrame:
     return hourly.withColumn("block", period_number("time", decay_block_seconds(decay)))
 
 
 def _with_weight(blocked: DataFrame, value: str, decay: float) -> DataFrame:
     """Add each value's `weight`, relative to the last row before its block."""
-    growth = F.pow(F.lit(decay), -F.row_number().over(_in_block()))
-    return blocked.withColumn("weight", F.when(F.isnotnull(value), growth))
+    growth = f"pow({sql_double(decay)}, -row_number() OVER ({_IN_BLOCK}))"
+    return blocked.withColumn("weight", F.expr(f"if({value} IS NULL, NULL, {growth})"))
 
 
 def decay_summaries(hourly: DataFrame, value: str, decay: float, *extra: Column) -> DataFrame:
     """One `summary` of `value` per port and `block`, with any `extra` aggregates."""
-    summary = F.struct(
-        "block",
-        F.pow(F.lit(decay), F.count("*")).alias("fading"),
-        (F.sum("weight") * F.pow(F.lit(decay), F.count("*"))).alias("weight"),
-        F.expr(f"sum(weight * {value}) / sum(weight) AS mean"),
+    fading = f"pow({sql_double(decay)}, count(*))"
+    summary = F.expr(
+        f"struct(block, {fading} AS fading, sum(weight) * {fading} AS weight, "
+        f"sum(weight * {value}) / sum(weight) AS mean) AS summary"
     )
     weighted = _with_weight(_with_block(hourly, decay), value, decay)
-    return weighted.groupBy("port_id", "block").agg(summary.alias("summary"), *extra)
+    return weighted.groupBy("port_id", "block").agg(summary, *extra)
 
 
-def _blend(earlier: Column, earlier_weight: Column, total: Column, weight: Column) -> Column:
-    """The mean after adding values of that weighted `total`; unchanged if there are none."""
-    blended = (F.zeroifnull(earlier) * earlier_weight + total) / (earlier_weight + weight)
-    return F.coalesce(blended, earlier)
+def _blend(past_weight: str, total: str, weight: str) -> str:
+    """SQL for `past.mean` after adding values of that weighted `total`, if there are any."""
+    blended = f"(coalesce(past.mean, 0) * {past_weight} + {total}) / ({past_weight} + {weight})"
+    return f"coalesce({blended}, past.mean)"
 
 
-def chain_summaries(summaries: Column) -> Column:
+def chain_summaries(summaries: str) -> Column:
     """The `mean` and `weight` at the end of an array of summaries in time order."""
-
-    def extend(past: Column, block: Column) -> Column:
-        faded = past["weight"] * block["fading"]
-        mean = _blend(past["mean"], faded, block["mean"] * block["weight"], block["weight"])
-        weight = faded + F.zeroifnull(block["weight"])
-        return F.struct(mean.alias("mean"), weight.alias("weight"))
-
-    return F.aggregate(summaries, F.expr("struct(double(NULL) AS mean, 0D AS weight)"), extend)
+    faded = "past.weight * part.fading"
+    return F.expr(
+        f"""aggregate({summaries}, struct(double(NULL) AS mean, 0D AS weight), (past, part) ->
+                struct({_blend(faded, "part.mean * part.weight", "part.weight")} AS mean,
+                       {faded} + coalesce(part.weight, 0) AS weight))"""
+    )
 
 
 def exponential_mean(hourly: DataFrame, value: str, name: str, decay: float) -> DataFrame:
-    """Add the exponential mean of `value` as `name` to rows that are unique per port and hour."""
+    """Add the exponential mean of `value` as `name` to rows that are unique per port and hour.
+
+    Blocks are dealt to tasks by range, so the result is sorted by port and time at no extra cost.
+    """
     earlier_blocks = up_to(Window.partitionBy("port_id").orderBy("block"), -1)
-    past = chain_summaries(F.collect_list("summary").over(earlier_blocks)).alias("past")
-    carried = decay_summaries(hourly, value, decay).select("port_id", "block", past)
+    carried = (
+        decay_summaries(hourly, value, decay)
+        .withColumn("earlier", F.collect_list("summary").over(earlier_blocks))
+        .select("port_id", "block", chain_summaries("earlier").alias("past"))
+    )
     joined = _with_block(hourly, decay).join(carried, ["port_id", "block"])
-    so_far = up_to(_in_block())
-    mean = _blend(
-        F.col("past.mean"),
-        F.col("past.weight"),
-        F.sum(F.col("weight") * F.col(value)).over(so_far),
-        F.sum("weight").over(so_far),
+    so_far = f"OVER ({_IN_BLOCK} ROWS UNBOUNDED PRECEDING)"
+    mean = _blend("past.weight", f"sum(weight * {value}) {so_far}", f"sum(weight) {so_far}")
+    return (
+        _with_weight(joined.repartitionByRange("port_id", "block"), value, decay)
+        .withColumn(name, F.expr(mean))
+        .sortWithinPartitions("port_id", "block", "time")
+        .select(*hourly.columns, name)
     )
-    return _with_weight(joined, value, decay).select(*hourly.columns, mean.alias(name))
 
 
 def temporal_risk(scored: DataFrame, decay: float = DEFAULT_MODEL.decay) -> DataFrame:

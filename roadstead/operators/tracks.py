@@ -81,7 +81,7 @@ def _seams(fragments: DataFrame) -> DataFrame:
     """Per block: the runs finished before it, and the gap that a run bridges into it."""
     blocks = Window.partitionBy("vessel_id").orderBy("block")
     continues = F.col("first_port") == F.lag("last_port").over(blocks)
-    bridge = second_number("started_at") - second_number(F.lag("ended_at").over(blocks))
+    bridge = second_number("started_at") - F.lag(second_number("ended_at")).over(blocks)
     new_runs = F.expr("runs - int(bridge IS NOT NULL)")
     return (
         fragments.groupBy("vessel_id", "block")

@@ -5,22 +5,21 @@ from pyspark.sql import functions as F
 
 from roadstead import schemas
 from roadstead.functions.times import hour_bucket
-from roadstead.functions.weather import parse_weather_json, weather_score
+from roadstead.functions.weather import explain_rejection, parse_weather_json, weather_score
 from roadstead.operators.sequences import event_block, fill_forward
 from roadstead.operators.shaping import with_column_once
 from roadstead.scratch import checkpoint
 
 
 def parse_responses(payloads: DataFrame) -> DataFrame:
-    """Add the `message` and either `wind_speed` and `rain_1h` or the `reason` to reject."""
+    """Add `wind_speed` and `rain_1h`, which are null exactly where a response is unusable."""
     parsed = with_column_once(payloads, "parsed", parse_weather_json("payload"))
-    usable = {name: F.expr(f"if(reason IS NULL, {name}, NULL)") for name in ("wind_speed", "rain_1h")}
-    return parsed.select(*payloads.columns, "parsed.*").withColumns(usable)
+    return parsed.select(*payloads.columns, "parsed.*")
 
 
 def accepted_responses(parsed: DataFrame) -> DataFrame:
     """Port, hour (`time`), `fetched_at` and `weather_score` of every usable response."""
-    return parsed.where("reason IS NULL").select(
+    return parsed.where("wind_speed IS NOT NULL").select(
         "port_id",
         hour_bucket("fetched_at").alias("time"),
         "fetched_at",
@@ -30,13 +29,13 @@ def accepted_responses(parsed: DataFrame) -> DataFrame:
 
 def rejected_responses(parsed: DataFrame) -> DataFrame:
     """The responses that cannot be scored, with the reason, the message and the payload."""
-    rejected = parsed.where("reason IS NOT NULL")
-    return rejected.select("port_id", "fetched_at", "reason", "message", "payload")
+    explained = parsed.where("wind_speed IS NULL").withColumn("why", explain_rejection("payload"))
+    return explained.select("port_id", "fetched_at", "why.*", "payload")
 
 
 def split_weather_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accepted and the rejected responses, from one pass over the JSON."""
-    rejected_payload = F.when(F.isnotnull("reason"), F.col("payload"))
+    """The accepted and the rejected responses, from one pass over the payloads."""
+    rejected_payload = F.expr("if(wind_speed IS NULL, payload, NULL)")
     parsed = checkpoint(parse_responses(payloads).withColumn("payload", rejected_payload))
     return accepted_responses(parsed), rejected_responses(parsed)
 

@@ -106,7 +106,7 @@ def update_port_hours(store: Store, in_port: DataFrame) -> None:
         store.spark,
         [
             lambda: store.upsert(PORT_HOURS, changes, combine),
-            lambda: store.upsert(TRACK_ENDS, _track_ends(points), _track_ends),
+            lambda: store.upsert(TRACK_ENDS, points, _track_ends, TRACK_ENDS.periods_of_days(days)),
             lambda: store.append(TRACK_POINTS, points),
         ],
     )
@@ -126,8 +126,8 @@ def stored_port_hours(store: Store) -> DataFrame:
 
 def update_weather(store: Store, accepted: DataFrame, ports: DataFrame) -> set[int]:
     """Let accepted responses replace older ones of their hour; returns the periods touched."""
-    winners = latest_per_hour(accepted).join(ports, "port_id", "left_semi")
-    return store.upsert(WEATHER_HISTORY, winners, latest_per_hour)
+    known = accepted.join(ports, "port_id", "left_semi")
+    return store.upsert(WEATHER_HISTORY, known, latest_per_hour)
 
 
 def merge_ping_load(

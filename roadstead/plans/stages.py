@@ -10,9 +10,8 @@ from roadstead.config import DEFAULT_MODEL, RiskModel
 from roadstead.operators.detection import detection_times, risk_summary
 from roadstead.operators.features import anomaly_score, from_archive, fused_features
 from roadstead.operators.graph import graph_risk
-from roadstead.operators.ordering import order_by_port_time
 from roadstead.operators.pings import clean_ais, rejected_pings
-from roadstead.operators.scoring import risk_report
+from roadstead.operators.scoring import label_exactly, score, smoothed_report
 from roadstead.operators.weather import split_weather_payloads, weather_observations
 from roadstead.session import side_by_side
 from roadstead.sources import files
@@ -116,13 +115,13 @@ def publish_report(
 ) -> DataFrame:
     """Overwrite `report`, `detection_times` and `risk_summary`, as CSV, in the folder `output`."""
     network = scan_result_csv(spark, scores, schemas.RISK_SCORES)
-    scored = risk_report(scan_features(spark, features), network, model)
-    report = sink_csv(order_by_port_time(scored), f"{output}/report")
-    side_by_side(
+    labelled = label_exactly(score(scan_features(spark, features), network, model), model)
+    report, *_ = side_by_side(
         spark,
         [
-            lambda: sink_csv(detection_times(scored), f"{output}/detection_times"),
-            lambda: sink_csv(risk_summary(scored), f"{output}/risk_summary"),
+            lambda: sink_csv(smoothed_report(labelled, model), f"{output}/report"),
+            lambda: sink_csv(detection_times(labelled), f"{output}/detection_times"),
+            lambda: sink_csv(risk_summary(labelled), f"{output}/risk_summary"),
         ],
     )
     return report

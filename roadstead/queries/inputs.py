@@ -87,7 +87,7 @@ IN_PORT_PINGS_SQL = f"SELECT * FROM ({LOCATED_PINGS_SQL}) WHERE port_id <> 'SEA'
 
 
 def parsed_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Every weather response with its measurements, message and any reason to reject it."""
+    """Every weather response with its measurements, null where it is unusable."""
     return weather.parse_responses(read_table(spark, folder, "weather_payloads"))
 
 
@@ -198,8 +198,7 @@ def scored_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def labelled_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The scored archive with flags and statuses."""
-    scored = scored_archive(spark, folder)
-    return scoring.label(scored, scoring.risk_cuts(scored))
+    return scoring.label_exactly(scored_archive(spark, folder))
 
 
 def feed_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -187,13 +187,12 @@ PING_GAP_SQL = f"SELECT {', '.join(_TRACK)}, time_diff FROM ({PING_DWELL_SQL})"
 
 
 def parse_weather_json(spark: SparkSession, folder: str) -> DataFrame:
-    """What each weather response says: wind and rain, or why it is of no use."""
+    """What each weather response says: wind and rain, or nothing if it is of no use."""
     return inputs.parsed_responses(spark, folder).drop("payload")
 
 
 PARSE_WEATHER_JSON_SQL = f"""
-SELECT port_id, fetched_at, wind_speed, rain_1h, message, reason
-FROM ({inputs.PARSED_RESPONSES_SQL})
+SELECT port_id, fetched_at, wind_speed, rain_1h FROM ({inputs.PARSED_RESPONSES_SQL})
 """
 
 

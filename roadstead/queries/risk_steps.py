@@ -13,7 +13,6 @@ from roadstead.operators import (
     smoothing,
     statistics,
 )
-from roadstead.operators.links import Links
 from roadstead.queries import inputs, live, network, reports, risk
 from roadstead.scratch import checkpoint, new_folder
 from roadstead.sources import catalog, tables
@@ -123,7 +122,7 @@ ACTIVE_ROUTES_SQL = f"SELECT src, dst FROM ({network.WEIGHTED_ROUTES_SQL})"
 def upstream_influence(spark: SparkSession, folder: str) -> DataFrame:
     """The risk that arrives at each port in the first step."""
     vertices = risk_vertices(spark, folder)
-    links = Links(vertices, graph.weight_routes(route_table(spark, folder), vertices))
+    links = graph.route_links(vertices, route_table(spark, folder))
     return graph.upstream_influence(vertices, links).select("port_id", "influence")
 
 
@@ -136,7 +135,7 @@ FROM ({network.RISK_PROPAGATION_TRACE_SQL}) WHERE step = 1 AND gamma_percent = 7
 def propagate_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Each port's load beside its risk after all steps."""
     vertices = risk_vertices(spark, folder)
-    links = Links(vertices, graph.weight_routes(route_table(spark, folder), vertices))
+    links = graph.route_links(vertices, route_table(spark, folder))
     return graph.propagate_risk(vertices, links)
 
 

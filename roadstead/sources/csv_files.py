@@ -24,7 +24,9 @@ def read_ais_fields(reader: DataFrameReader | DataStreamReader, pattern: str) ->
     layout = ", ".join(f"{field.name} STRING" for field in fields) + ", extra STRING"
     lines = reader.schema(layout).options(**CSV_DIALECT, header=True).csv(pattern)
     numbers = [field.name for field in fields if field.dataType.typeName() == "double"]
-    return lines.withColumns({name: parse_number(name) for name in numbers}).drop("extra")
+    # Coming out of a generator, the numbers are not parsed again for each filter on them.
+    parsed = F.stack(F.lit(1), *map(parse_number, numbers)).alias(*numbers)
+    return lines.select(*[field.name for field in fields if field.name not in numbers], parsed)
 
 
 def scan_ais_csv(spark: SparkSession, pattern: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstead import schemas
-from roadstead.functions.times import WEEK, period_number
+from roadstead.functions.times import DAY, WEEK, period_number
 from roadstead.scratch import checkpoint
 from roadstead.sources import files
 from roadstead.sources.tables import literal_table
@@ -46,6 +46,10 @@ class Table:
         """The periods that `rows` touch."""
         return {period for (period,) in rows.select(self.period()).distinct().collect()}
 
+    def periods_of_days(self, days: Collection[int]) -> set[int]:
+        """The periods, of a whole number of days each, that hold the numbered `days`."""
+        return {day * DAY // self.seconds for day in days}
+
 
 class Store:
     """The tables under `folder`, as of the newest version when the store was opened."""
@@ -129,13 +133,24 @@ class Store:
         self.write(table, rows, crowded)
 
     def upsert(
-        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+        self,
+        table: Table,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        touched: set[int] | None = None,
     ) -> set[int]:
         """Replace the periods that `rows` touch by `combine` of their old and new rows.
 
-        Other periods are neither read nor written. Returns the periods touched.
+        Other periods are neither read nor written. Returns the periods `touched`, which a caller
+        that knows them already can pass in.
         """
-        rows = checkpoint(rows.select(*schemas.names(table.schema)))
-        if touched := table.periods_in(rows):
+        rows = rows.select(*schemas.names(table.schema))
+        if not self.periods(table):
+            self.write(table, combine(rows))
+            return self.periods(table)
+        if touched is None:
+            rows = checkpoint(rows)
+            touched = table.periods_in(rows)
+        if touched:
             self.write(table, combine(self.read(table, touched).unionByName(rows)), touched)
         return touched

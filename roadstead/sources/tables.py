@@ -18,7 +18,7 @@ CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "maxColumns": "1000000",
+    "maxColumns": "200000",
 }
 
 # With its default null marker, the empty string, Spark also reads a quoted "" as null.

@@ -24,7 +24,7 @@ def split_by_arrival(table: DataFrame, arrived_at: str, loads: int = 3) -> list[
         else 0
         for load in range(1, loads)
     ]
-    arrived = [F.col(arrived_at) < period_start(F.lit(limit), HOUR) for limit in limits]
+    arrived = [F.col(arrived_at) < period_start(limit, HOUR) for limit in limits]
     edges = pairwise([F.lit(False), *arrived, F.lit(True)])
     return [table.where(by_now & ~earlier) for earlier, by_now in edges]
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadstead import schemas
 from roadstead.config import DEFAULT_MODEL, RiskModel, Weights
-from roadstead.functions.numbers import double_literal
+from roadstead.functions.numbers import sql_double
 from roadstead.functions.risk import z_score
 from roadstead.functions.times import timestamp_literal
 from roadstead.operators import scoring
@@ -60,7 +60,7 @@ def _update_port_state(store: Store, hours: DataFrame) -> None:
     )
     store.write(SUMMARIES, summaries, replacing=touched)
     changed = store.read(SUMMARIES, touched).select("port_id").distinct()
-    smoothed = chain_summaries(F.sort_array(F.collect_list("summary")))["mean"]
+    smoothed = chain_summaries("sort_array(collect_list(summary))")["mean"]
     fresh = (
         store.read(SUMMARIES)
         .join(changed, "port_id", "left_semi")
@@ -84,7 +84,7 @@ def read_port_state(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _with_anomaly(hours: DataFrame, dwell: list[float | None]) -> DataFrame:
-    return hours.withColumn("anomaly_score", z_score("avg_dwell", *map(double_literal, dwell)))
+    return hours.withColumn("anomaly_score", z_score("avg_dwell", *map(sql_double, dwell)))
 
 
 def calibrate(

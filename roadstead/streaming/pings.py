@@ -133,7 +133,7 @@ def start_ping_weather(
         revised = PING_WEATHER.periods_in(responses)
         due = store.read(PING_WEATHER, revised).drop("weather_score").unionByName(pings)
         days = revised | PING_WEATHER.periods_in(pings)
-        weather = store.read(WEATHER_HISTORY, {d * DAY // WEATHER_HISTORY.seconds for d in days})
+        weather = store.read(WEATHER_HISTORY, WEATHER_HISTORY.periods_of_days(days))
         store.write(PING_WEATHER, fill_missing_weather(join_weather(due, weather)), revised)
 
     both = interleave(
@@ -189,7 +189,7 @@ def read_port_load(spark: SparkSession, output: str) -> DataFrame:
 def _update_sessions(store: Store, pings: DataFrame) -> None:
     """Merge a batch into the sessions that ended late enough for it to reach them."""
     pieces = checkpoint(session_pieces(pings))
-    reach = F.min("first_seen") - F.expr(f"INTERVAL {SESSION_GAP} SECONDS")
+    reach = f"min(first_seen) - INTERVAL {SESSION_GAP} SECONDS"
     (earliest,) = pieces.agg(period_number(reach, SESSIONS.seconds)).first()
     if earliest is not None:
         reachable = {period for period in store.periods(SESSIONS) if period >= earliest}
