@@ -18,6 +18,11 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def rows_of(folder: str, sql: str) -> list[tuple]:
+    """The rows of `run_sql` as tuples."""
+    return [tuple(row.values()) for row in run_sql(folder, sql).to_pylist()]
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [(0.0, 1) if math.isnan(v) else (round(v, 9), 0) for v in row if isinstance(v, float)]
