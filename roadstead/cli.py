@@ -71,7 +71,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             for field in _MODEL_NUMBERS:
                 flag = f"--{field.name.replace('_', '-')}"
                 parser.add_argument(flag, type=field.type, default=field.default)
-            parser.add_argument("--weights", type=float, nargs=3, metavar=("DWELL", "NET", "WEATHER"))
+            signals = tuple(field.name.upper() for field in fields(Weights))
+            parser.add_argument("--weights", type=float, nargs=len(signals), metavar=signals)
         elif name == "pace":
             parser.add_argument("--interval", help="such as '3 seconds'; else catch up and stop")
             parser.add_argument("--files-per-batch", type=int)

@@ -64,6 +64,5 @@ def explain_rejection(payload: str) -> Column:
 
 def weather_score(wind: str, rain: str) -> Column:
     """Severity of the weather: at most 1, with missing measurements counted as calm."""
-    return F.expr(
-        f"least(zeroifnull({wind}) / {FULL_SCORE_WIND}D + zeroifnull({rain}) / {FULL_SCORE_RAIN}D, 1)"
-    )
+    severity = f"zeroifnull({wind}) / {FULL_SCORE_WIND}D + zeroifnull({rain}) / {FULL_SCORE_RAIN}D"
+    return F.expr(f"least({severity}, 1)")

@@ -2,7 +2,8 @@
 
 The dwell z-score calls every hour of a slow port unusual. This model learns what is normal for
 each port and each hour of the day, and how departures from that go together. A row's score is
-its Mahalanobis distance from normal, on the scale of a z-score.
+its Mahalanobis distance from normal, about on the scale of a z-score. Shortfalls count less than
+excesses, since calm weather and short waits are seldom trouble.
 """
 
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadstead.scratch import checkpoint
+from roadstead.scratch import lookup
 
 # Dwell comes last, so that the other distances don't depend on it where it is missing.
 _SIGNALS = {
@@ -26,6 +27,7 @@ _PRIOR_ROWS = 2
 # Keeps the covariance invertible when a signal is constant.
 _VARIANCE_FLOOR = 1e-6
 
+_SHORTFALL_WEIGHT = 0.5
 _ORDINARY_BELOW = 2.0
 ANOMALOUS_ABOVE = 3.0
 
@@ -49,11 +51,12 @@ class _Normal:
     def fit(cls, rows: DataFrame, by_hour: DataFrame) -> "_Normal":
         daily = _departures(rows, by_hour, "hour_of_day")
         offsets = [(F.sum(name) / (F.count(name) + _PRIOR_ROWS)).alias(name) for name in _SIGNALS]
-        by_port = checkpoint(daily.groupBy("port_id").agg(*offsets))
+        by_port = lookup(daily.groupBy("port_id").agg(*offsets))
         products = [f"zeroifnull(avg({a} * {b}))" for a in _SIGNALS for b in _SIGNALS]
         moments = _departures(daily, by_port, "port_id").selectExpr(*products).first()
         size = len(_SIGNALS)
-        return cls(by_hour, by_port, np.reshape(moments, (size, size)) + _VARIANCE_FLOOR * np.eye(size))
+        covariance = np.reshape(moments, (size, size)) + _VARIANCE_FLOOR * np.eye(size)
+        return cls(by_hour, by_port, covariance)
 
     def _squared_distance(self) -> Column:
         whitening = np.linalg.inv(np.linalg.cholesky(self.covariance)).tolist()
@@ -61,7 +64,8 @@ class _Normal:
             sum(F.col(name) * factor for name, factor in zip(_SIGNALS, row[: place + 1]))
             for place, row in enumerate(whitening)
         ]
-        return sum(F.zeroifnull(part * part) for part in independent)
+        sizes = [F.greatest(part, -_SHORTFALL_WEIGHT * part) for part in independent]
+        return sum(F.zeroifnull(size**2) for size in sizes)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """`rows` with `anomaly_score` and the `main_signal` behind it."""
@@ -91,7 +95,7 @@ def learned_anomalies(features: DataFrame) -> DataFrame:
     """
     signals = [f"{formula} AS {name}" for name, formula in _SIGNALS.items()]
     rows = features.selectExpr("port_id", "time", "hour(time) AS hour_of_day", *signals)
-    by_hour = checkpoint(rows.groupBy("hour_of_day").agg(*[F.avg(s).alias(s) for s in _SIGNALS]))
+    by_hour = lookup(rows.groupBy("hour_of_day").agg(*[F.avg(s).alias(s) for s in _SIGNALS]))
     ordinary = _Normal.fit(rows, by_hour).score(rows).where(f"anomaly_score < {_ORDINARY_BELOW}")
     scored = _Normal.fit(ordinary, by_hour).score(rows)
     is_anomaly = (F.col("anomaly_score") > ANOMALOUS_ABOVE).alias("is_anomaly")

@@ -13,16 +13,23 @@ from roadstead.operators.incidents import label_disruptions
 from roadstead.scratch import checkpoint
 from roadstead.sources.tables import literal_table
 
-# A disruption shows as dwell and traffic above the port's own level, often in bad weather.
+_RECENT = "log1p(greatest(coalesce(recent_dwell, avg_dwell), 0))"
+_USUAL = "log1p(greatest(coalesce(usual_dwell, avg_dwell), 0))"
+
+# A disruption shows as dwell and traffic above the port's own level, often in bad weather. That
+# level is no input itself: an incident that nobody closed would teach the model to know its port.
 _INPUTS = (
     "log1p(greatest(avg_dwell, 0))",
     "double(avg_dwell IS NULL)",
-    "log1p(greatest(coalesce(recent_dwell, avg_dwell), 0))",
-    "log1p(greatest(coalesce(usual_dwell, avg_dwell), 0))",
+    _RECENT,
+    f"greatest({_RECENT} - {_USUAL}, 0)",
     "ln(vessel_count / coalesce(usual_count, vessel_count))",
     "zeroifnull(weather_score)",
 )
 
+# The log is kept by hand, so the weights are shrunk firmly.
+_SHRINKAGE = 0.04
+
 
 def _with_inputs(features: DataFrame) -> DataFrame:
     inputs = F.array(*map(F.expr, _INPUTS)).alias("inputs")
@@ -30,7 +37,7 @@ def _with_inputs(features: DataFrame) -> DataFrame:
 
 
 def train_classifier(features: DataFrame, incidents: DataFrame, until: datetime, path: str) -> None:
-    """Learn from the port-hours before `until` and store the model at `path`."""
+    """Learn from the port-hours before `until` and store the model in the new folder `path`."""
     history = _with_inputs(features.where(F.col("time") < timestamp_literal(until)))
     labelled = label_disruptions(history, incidents).selectExpr("inputs", "double(disrupted) label")
     # One neutral example of each class keeps the model defined when the log is empty.
@@ -40,9 +47,9 @@ def train_classifier(features: DataFrame, incidents: DataFrame, until: datetime,
         "inputs ARRAY<DOUBLE>, label DOUBLE",
     )
     examples = checkpoint(labelled.unionByName(prior))
-    learner = LogisticRegression(regParam=1e-3, tol=1e-4)
+    learner = LogisticRegression(regParam=_SHRINKAGE, tol=1e-4)
     model = learner.fit(examples.withColumn("features", array_to_vector("inputs")))
-    model.write().overwrite().save(path)
+    model.save(path)
 
 
 def disruption_probability(features: DataFrame, since: datetime, path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadstead.operators.sequences import with_lead_in
+from roadstead.operators.sequences import with_lead_in_hours
 
 _RECENT_HOURS = 3
 _LEAD_IN_HOURS = 7 * 24
@@ -26,5 +26,5 @@ def with_recent_history(features: DataFrame) -> DataFrame:
         "usual_dwell": F.avg("avg_dwell").over(so_far),
         "usual_count": F.avg("vessel_count").over(so_far),
     }
-    blocks = with_lead_in(features, _BLOCK_HOURS, _LEAD_IN_HOURS)
+    blocks = with_lead_in_hours(features, _BLOCK_HOURS, _LEAD_IN_HOURS)
     return blocks.withColumns(history).where("NOT is_lead_in").select(*features.columns, *history)

@@ -31,7 +31,7 @@ def _cases(features: DataFrame) -> DataFrame:
 
 
 def train_forecast(features: DataFrame, until: datetime, path: str) -> None:
-    """Learn from the port-hours before `until` and store the model at `path`."""
+    """Learn from the port-hours before `until` and store the model in the new folder `path`."""
     cases = _cases(features.where(F.col("time") < timestamp_literal(until)))
     measured = cases.where("avg_dwell IS NOT NULL").selectExpr(
         "inputs", "avg_dwell - previous_dwell AS label", f"{_WEIGHT} AS weight"
@@ -45,7 +45,7 @@ def train_forecast(features: DataFrame, until: datetime, path: str) -> None:
     examples = checkpoint(measured.unionByName(prior))
     learner = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
     model = learner.fit(examples.withColumn("features", array_to_vector("inputs")))
-    model.write().overwrite().save(path)
+    model.save(path)
 
 
 def forecast_dwell(features: DataFrame, since: datetime, path: str) -> DataFrame:

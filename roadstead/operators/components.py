@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstead.operators.links import STEPS_PER_PLAN, Links
-from roadstead.scratch import checkpoint, written
+from roadstead.scratch import checkpoint, lookup, written
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -61,8 +61,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, key: str, size: str
             leaders = _follow(passes.pop(), leaders)
         matched = nodes.join(leaders.withColumnRenamed("node", key), key, "left")
         led = checkpoint(matched.withColumn("leader", F.coalesce("leader", key)))
-    # One component usually holds most nodes; Spark only splits that join between stored sides.
-    totals = checkpoint(
-        led.groupBy("leader").agg(F.min(key).alias("component"), F.sum(size).alias("component_size"))
+    totals = led.groupBy("leader").agg(
+        F.min(key).alias("component"), F.sum(size).alias("component_size")
     )
-    return led.join(totals, "leader").drop("leader")
+    return led.join(lookup(totals), "leader").drop("leader")

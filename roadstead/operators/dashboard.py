@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstead.config import CASCADE_DELTA, SEVERITY_CUTS
@@ -34,9 +34,10 @@ _STACKED_NAMES = {
 def top_risk(rows: DataFrame, k: int = 1) -> DataFrame:
     """The `k` riskiest rows of all history, numbered. Each task passes on only its own `k`."""
     order = [F.desc_nulls_last("total_system_risk"), *ascending("port_id", "time", "feed_id")]
-    row_no = F.row_number().over(Window.orderBy(*order)).alias("row_no")
     top = rows.select("feed_id", "port_id", "time", "total_system_risk").orderBy(*order).limit(k)
-    return top.select(row_no, "*")
+    # A limit leaves its rows in one partition, where the ids count up from 0.
+    in_order = top.sortWithinPartitions(*order)
+    return in_order.selectExpr("int(monotonically_increasing_id() + 1) AS row_no", "*")
 
 
 def hidden_risks(rows: DataFrame, cut: float = CASCADE_DELTA) -> DataFrame:
@@ -48,10 +49,11 @@ def hidden_risks(rows: DataFrame, cut: float = CASCADE_DELTA) -> DataFrame:
 def node_peak_risk(routes: DataFrame, rows: DataFrame) -> DataFrame:
     """The peak risk of each port on a route: 0 if it has no rows, null if none has a score."""
     nodes = routes.select(F.explode(F.array("src", "dst")).alias("port_id")).distinct()
-    peaks = rows.groupBy("port_id").agg(F.struct(F.max("total_system_risk").alias("risk")).alias("peak"))
-    return nodes.join(peaks, "port_id", "left").selectExpr(
-        "port_id", "if(peak IS NULL, 0, peak.risk) AS peak_risk"
+    peaks = rows.groupBy("port_id").agg(
+        F.max("total_system_risk").alias("peak"), F.lit(True).alias("reported")
     )
+    graded = nodes.join(peaks, "port_id", "left")
+    return graded.selectExpr("port_id", "if(reported, peak, 0) AS peak_risk")
 
 
 def node_severity(

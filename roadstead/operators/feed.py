@@ -51,8 +51,8 @@ def _feed_block(rows: DataFrame) -> Column | None:
     """Blocks of the feed, if some port-hour was published too often for one task."""
     largest, first, last = (
         rows.groupBy(*PORT_HOUR)
-        .agg(F.count("*").alias("rows"), F.min("feed_id").alias("low"), F.max("feed_id").alias("high"))
-        .agg(F.max("rows"), F.min("low"), F.max("high"))
+        .agg(*map(F.expr, ("count(*) AS n", "min(feed_id) AS low", "max(feed_id) AS high")))
+        .agg(F.max("n"), F.min("low"), F.max("high"))
         .first()
     )
     if largest is None or largest <= LARGE_GROUP:

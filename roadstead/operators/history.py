@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadstead.functions.numbers import correlation
 from roadstead.functions.risk import z_score
 from roadstead.functions.times import HOUR, period_number, period_start
-from roadstead.operators.sequences import HOURLY_BLOCK, look_back, with_lead_in
+from roadstead.operators.sequences import HOURLY_BLOCK, look_back, with_lead_in_hours
 from roadstead.scratch import checkpoint
 
 _BLOCK_HOURS = HOURLY_BLOCK // HOUR
@@ -42,7 +42,7 @@ def trailing_anomaly(features: DataFrame, hours: int = 168) -> DataFrame:
         f" THEN sqrt(({squares}) / (history_rows - 1)) END"
     )
     return (
-        with_lead_in(features, hours, hours)
+        with_lead_in_hours(features, hours, hours)
         .selectExpr(
             "*",
             f"hour % {hours} AS place",
@@ -91,7 +91,6 @@ def weather_dwell_correlation(
     features: DataFrame, lags: Sequence[int] = (0, 3, 6, 12, 24)
 ) -> DataFrame:
     """Per port and lag, the correlation of the weather with the dwell that many hours later."""
-    longest = max(lags)
     block = Window.partitionBy("port_id", "block").orderBy("hour")
     lagged = [
         F.struct(
@@ -102,7 +101,7 @@ def weather_dwell_correlation(
     ]
     weather, dwell = "nvl2(avg_dwell, weather, NULL)", "nvl2(weather, avg_dwell, NULL)"
     return (
-        with_lead_in(features, max(_BLOCK_HOURS, longest), longest)
+        with_lead_in_hours(features, _BLOCK_HOURS, max(lags))
         .withColumn("lagged", F.array(*lagged))
         .where("NOT is_lead_in")
         .select("port_id", "avg_dwell", F.inline("lagged"))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstead.operators.shaping import LARGE_GROUP
-from roadstead.scratch import checkpoint
 from roadstead.session import shuffle_partitions
 
 # Steps that share one plan before the state is checkpointed.

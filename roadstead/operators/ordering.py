@@ -27,23 +27,15 @@ def order_by_time(report: DataFrame) -> DataFrame:
     return report.orderBy(*ascending(*keys))
 
 
-def in_slices(ordered: DataFrame) -> DataFrame:
-    """Fix a sorted table in consecutive ranges of even size, however its keys are skewed.
-
-    Adds `slice`, the number of the range, and `place`, which rises with the order and has no
-    gaps within a slice. Spark samples the range limits anew for every action, so the result is
-    checkpointed.
-    """
-    marks = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-    return checkpoint(ordered.withColumns(marks))
-
-
 def number_rows(ordered: DataFrame) -> DataFrame:
     """Put `row_no`, from 1 and without gaps, before the columns of a sorted table.
 
-    The rows stay in their order and in their partitions; only one count per partition moves.
+    Sorting leaves even slices however the keys are skewed. The rows stay in them, and in order;
+    only one count per slice moves. Spark samples the limits of the slices anew for every action,
+    so they are fixed by a checkpoint first.
     """
-    sliced = in_slices(ordered)
+    marks = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    sliced = checkpoint(ordered.withColumns(marks))
     sizes = sorted(sliced.groupBy("slice").agg(F.min("place"), F.count("*")).collect())
     firsts = accumulate((size for _, _, size in sizes), initial=1)
     shifts = [(number, first - place) for (number, place, _), first in zip(sizes, firsts)]

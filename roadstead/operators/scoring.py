@@ -18,13 +18,13 @@ from roadstead.operators.graph import graph_risk
 from roadstead.operators.quantiles import exact_quantiles
 from roadstead.operators.smoothing import temporal_risk
 from roadstead.operators.statistics import column_extrema
-from roadstead.scratch import checkpoint
+from roadstead.scratch import lookup
 
 # The scaled signals and the columns they come from.
 SIGNALS = {"a_norm": "anomaly_score", "g_norm": "graph_risk", "e_norm": "weather_score"}
 
 # An estimated quantile is off by at most one in this many ranks.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 5_000
 
 
 class Cuts(NamedTuple):
@@ -81,7 +81,7 @@ def score_over_routes(
     features: DataFrame, routes: DataFrame, model: RiskModel = DEFAULT_MODEL
 ) -> DataFrame:
     """Like `score`, with the network risk propagated along `routes` first."""
-    return score(features, checkpoint(graph_risk(features, routes, model)), model)
+    return score(features, lookup(graph_risk(features, routes, model)), model)
 
 
 def risk_cuts(scored: DataFrame, model: RiskModel = DEFAULT_MODEL) -> Cuts:

@@ -24,10 +24,10 @@ HOURLY_BLOCK = 4 * WEEK
 def event_block(events: DataFrame, time: str) -> Column:
     """Time blocks for raw events, shorter on sessions that shuffle over more tasks.
 
-    A month of one key's events gives about four blocks per task. Longer blocks would leave
-    tasks idle; shorter ones only add seams.
+    A month of one key's events gives a block for every task. Longer blocks would leave tasks
+    idle; shorter ones only add seams.
     """
-    seconds = WEEK // shuffle_partitions(events.sparkSession)
+    seconds = 30 * DAY // shuffle_partitions(events.sparkSession)
     return period_number(time, min(DAY, max(5 * MINUTE, seconds)))
 
 
@@ -117,18 +117,18 @@ def fill_forward(
     return joined.withColumn(column, filled).drop("_block", "_before")
 
 
-def with_lead_in(hourly: DataFrame, block_hours: int, lead_hours: int) -> DataFrame:
-    """Cut hourly rows into blocks that each start with copies of the `lead_hours` before them.
+def with_lead_in(rows: DataFrame, position: str, block_length: int, lead: int) -> DataFrame:
+    """Cut rows by `position` into blocks that each start with copies of the `lead` before them.
 
-    Adds `hour` (the running number of `time`), `block` and `is_lead_in`. A window per port and
-    block can then look back by elapsed hours; the caller drops the copies afterwards.
+    Adds `block` and `is_lead_in`. A window per block can then look back that far from any of the
+    block's own rows; the caller drops the copies afterwards. Positions are not negative.
     """
-    if lead_hours > block_hours:
-        raise ValueError("lead_hours must not exceed block_hours")
-    hour = F.col("hour")
-    own, last = F.floor(hour / block_hours), F.floor((hour + lead_hours) / block_hours)
-    return (
-        hourly.withColumn("hour", period_number("time", HOUR))
-        .withColumn("block", F.explode(F.sequence(own, last)))
-        .withColumn("is_lead_in", F.col("block") != own)
-    )
+    own, last = f"{position} DIV {block_length}", f"({position} + {lead}) DIV {block_length}"
+    copied = rows.selectExpr("*", f"explode(sequence({own}, {last})) AS block")
+    return copied.selectExpr("*", f"block != {own} AS is_lead_in")
+
+
+def with_lead_in_hours(hourly: DataFrame, block_hours: int, lead_hours: int) -> DataFrame:
+    """`with_lead_in` by elapsed hours; also adds `hour`, the running number of `time`."""
+    numbered = hourly.withColumn("hour", period_number("time", HOUR))
+    return with_lead_in(numbered, "hour", block_hours, lead_hours)

@@ -7,6 +7,7 @@ the work is done in blocks of hours, in linear time and with no weight cut off.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,14 +15,17 @@ from pyspark.sql import functions as F
 from roadstead.config import DEFAULT_MODEL, TREND_ROWS
 from roadstead.functions.numbers import sql_double
 from roadstead.functions.times import HOUR, WEEK, period_number
-from roadstead.operators.ordering import in_slices, order_by_time
-from roadstead.operators.sequences import HOURLY_BLOCK, look_back, up_to
+from roadstead.operators.ordering import number_rows, order_by_time
+from roadstead.operators.sequences import HOURLY_BLOCK, look_back, up_to, with_lead_in
+from roadstead.scratch import lookup
 
 # Weights within a block grow to at most e ** 300, far from the largest double.
 _LARGEST_EXPONENT = 300
 
 _IN_BLOCK = "PARTITION BY port_id, block ORDER BY time"
 
+_TREND_BLOCK_ROWS = 4096
+
 
 def decay_block_seconds(decay: float) -> int:
     """The length of a block of hourly rows whose weights cannot overflow."""
@@ -49,19 +53,19 @@ def decay_summaries(hourly: DataFrame, value: str, decay: float, *extra: Column)
     return weighted.groupBy("port_id", "block").agg(summary, *extra)
 
 
-def _blend(past_weight: str, total: str, weight: str) -> str:
-    """SQL for `past.mean` after adding values of that weighted `total`, if there are any."""
-    blended = f"(coalesce(past.mean, 0) * {past_weight} + {total}) / ({past_weight} + {weight})"
-    return f"coalesce({blended}, past.mean)"
+def _blend(mean: str, weight: str, added_total: str, added_weight: str) -> str:
+    """SQL for a weighted `mean` after adding further values to it, if there are any."""
+    blended = f"(coalesce({mean}, 0) * {weight} + {added_total}) / ({weight} + {added_weight})"
+    return f"coalesce({blended}, {mean})"
 
 
 def chain_summaries(summaries: str) -> Column:
     """The `mean` and `weight` at the end of an array of summaries in time order."""
     faded = "past.weight * part.fading"
+    mean = _blend("past.mean", faded, "part.mean * part.weight", "part.weight")
     return F.expr(
         f"""aggregate({summaries}, struct(double(NULL) AS mean, 0D AS weight), (past, part) ->
-                struct({_blend(faded, "part.mean * part.weight", "part.weight")} AS mean,
-                       {faded} + coalesce(part.weight, 0) AS weight))"""
+                struct({mean} AS mean, {faded} + coalesce(part.weight, 0) AS weight))"""
     )
 
 
@@ -75,10 +79,12 @@ def exponential_mean(hourly: DataFrame, value: str, name: str, decay: float) ->
         decay_summaries(hourly, value, decay)
         .withColumn("earlier", F.collect_list("summary").over(earlier_blocks))
         .select("port_id", "block", chain_summaries("earlier").alias("past"))
+        .selectExpr("port_id", "block", "past.mean AS past_mean", "past.weight AS past_weight")
     )
-    joined = _with_block(hourly, decay).join(carried, ["port_id", "block"])
+    joined = _with_block(hourly, decay).join(lookup(carried), ["port_id", "block"])
     so_far = f"OVER ({_IN_BLOCK} ROWS UNBOUNDED PRECEDING)"
-    mean = _blend("past.weight", f"sum(weight * {value}) {so_far}", f"sum(weight) {so_far}")
+    total, weight = f"sum(weight * {value}) {so_far}", f"sum(weight) {so_far}"
+    mean = _blend("past_mean", "past_weight", total, weight)
     return (
         _with_weight(joined.repartitionByRange("port_id", "block"), value, decay)
         .withColumn(name, F.expr(mean))
@@ -92,27 +98,26 @@ def temporal_risk(scored: DataFrame, decay: float = DEFAULT_MODEL.decay) -> Data
     return exponential_mean(scored, "total_system_risk", "temporal_risk", decay)
 
 
-def _moving_mean(
-    report: DataFrame, keys: list[str], block: Column, order: str, rows: int
-) -> DataFrame:
+def _moving_mean(rows: int) -> Callable[[WindowSpec], dict[str, Column]]:
     if rows < 1:
         raise ValueError(f"rows must be at least 1, got {rows}")
+    mean = F.avg("temporal_risk")
+    return lambda window: {"smoothed_signal": mean.over(window.rowsBetween(1 - rows, 0))}
 
-    def smoothed(window: WindowSpec) -> dict[str, Column]:
-        return {"smoothed_signal": F.avg("temporal_risk").over(window.rowsBetween(1 - rows, 0))}
-
-    return look_back(report, keys, block, [order], smoothed, reach=rows - 1)
 
-
-def smoothed_trend(report: DataFrame, rows: int = TREND_ROWS) -> DataFrame:
+def smoothed_trend(
+    report: DataFrame, rows: int = TREND_ROWS, block_rows: int = _TREND_BLOCK_ROWS
+) -> DataFrame:
     """Add `smoothed_signal`: the moving mean of `temporal_risk` in time order, across all ports.
 
-    The table is smoothed slice by slice; only the few rows at the ends of each slice meet.
+    One window over all rows would run in one task, so they are numbered and smoothed in blocks.
     """
-    sliced = in_slices(order_by_time(report))
-    return _moving_mean(sliced, [], F.col("slice"), "place", rows).drop("slice", "place")
+    smoothed = _moving_mean(rows)(Window.partitionBy("block").orderBy("row_no"))
+    blocks = with_lead_in(number_rows(order_by_time(report)), "row_no", block_rows, rows - 1)
+    return blocks.withColumns(smoothed).where("NOT is_lead_in").select(*report.columns, *smoothed)
 
 
 def smoothed_trend_by_port(current: DataFrame, rows: int = TREND_ROWS) -> DataFrame:
     """Add `smoothed_signal` per port, to a report with one row per port and time."""
-    return _moving_mean(current, ["port_id"], period_number("time", WEEK), "time", rows)
+    week = period_number("time", WEEK)
+    return look_back(current, ["port_id"], week, ["time"], _moving_mean(rows), reach=rows - 1)

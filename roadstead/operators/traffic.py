@@ -8,8 +8,9 @@ from roadstead.operators.dwell import is_stationary
 # 2 ** 14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-# Counters in the frequent-items sketch: an id's count is off by under 0.03% of all pings.
-_TRACKED_IDS = 10_000
+# With this many counters, a frequent id's count is off by under a fifteenth of the share sought.
+_COUNTERS_PER_CANDIDATE = 50
+_SKETCH_MERGERS = 1000
 
 # An estimated dwell percentile is off by at most one in this many ranks.
 _DWELL_ACCURACY = 2_000
@@ -69,15 +70,22 @@ def heavy_vessels(raw: DataFrame, share: float = 0.01) -> DataFrame:
     """The ids that send at least `share` of all raw pings, from one pass with a small sketch.
 
     To miss none despite the sketch's error, ids from nine tenths of `share` on are reported.
+    The tasks' sketches are merged in two levels, as a large scan has too many for one task.
     """
     reported_from = 0.9 * share
     candidates = int(1 / reported_from) + 1
-    tracked = max(_TRACKED_IDS, 50 * candidates)
-    top = F.call_function("approx_top_k", F.col("mmsi"), F.lit(candidates), F.lit(tracked))
+    counters = _COUNTERS_PER_CANDIDATE * candidates
+    sketch = F.expr(f"approx_top_k_accumulate(mmsi, {counters}) AS sketch")
+    merged = F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
     return (
         raw.where("mmsi IS NOT NULL")
-        .agg(top.alias("top"), F.count("*").alias("total_pings"))
-        .select(F.inline("top").alias("vessel_id", "estimated_pings"), "total_pings")
+        .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+        .agg(sketch, F.count("*").alias("pings"))
+        # Spark cannot merge zero sketches. With a key, no input gives no group.
+        .groupBy(F.lit("all"))
+        .agg(merged, F.sum("pings").alias("total_pings"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "total_pings")
+        .toDF("vessel_id", "estimated_pings", "total_pings")
         .where(F.col("estimated_pings") >= reported_from * F.col("total_pings"))
     )
 

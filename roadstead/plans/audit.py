@@ -68,4 +68,5 @@ def audit_stages(spark: SparkSession, folder: str) -> DataFrame:
         "risk_scores": "csv",
         "report": "csv",
     }
-    return table_audit(spark, [Location(name, f"{folder}/{name}", formats[name]) for name in formats])
+    stages = [Location(name, f"{folder}/{name}", kind) for name, kind in formats.items()]
+    return table_audit(spark, stages)

@@ -145,8 +145,10 @@ def merge_ping_load(
 
 def merge_weather_load(store: Store, payloads: DataFrame, ports: DataFrame) -> DataFrame:
     """Merge responses into the stored weather history. Merging them again changes nothing."""
-    with store.next_version():
-        update_weather(store, accepted_responses(parse_responses(payloads)), ports)
+    accepted = accepted_responses(parse_responses(payloads))
+    if not accepted.isEmpty():
+        with store.next_version():
+            update_weather(store, accepted, ports)
     return store.read(WEATHER_HISTORY)
 
 

@@ -53,7 +53,7 @@ FROM ({HOURLY_DWELL_SQL}) LEFT JOIN ({inputs.HOURLY_WEATHER_SQL}) USING (port_id
 
 
 def ping_dwell(spark: SparkSession, folder: str) -> DataFrame:
-    """Each in-port ping with the gap since the vessel's previous one and the dwell it stands for."""
+    """Each in-port ping with the gap since its vessel's previous one, and its dwell."""
     return dwell.ping_dwell(inputs.in_port_pings(spark, folder))
 
 

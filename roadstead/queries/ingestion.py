@@ -58,8 +58,9 @@ FROM ais_pings WHERE reason IS NOT NULL
 
 def ping_port_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid ping with its true coordinates and its port, or `SEA`."""
-    located = inputs.located_pings(spark, folder)
-    return located.select("vessel_id", "timestamp", "time", "latitude", "longitude", "speed", "port_id")
+    return inputs.located_pings(spark, folder).select(
+        "vessel_id", "timestamp", "time", "latitude", "longitude", "speed", "port_id"
+    )
 
 
 PING_PORT_ASSIGNMENT_SQL = inputs.LOCATED_PINGS_SQL

@@ -9,7 +9,6 @@ from roadstead.operators.features import anomaly_score, from_archive
 from roadstead.operators.graph import risk_vertices
 from roadstead.operators.pings import valid_pings
 from roadstead.operators.ports import filter_in_port, locate
-from roadstead.scratch import checkpoint
 from roadstead.sources.dataset import read_table
 
 # Models and calibrations learn from the archive before this instant and apply from it on.
@@ -21,9 +20,10 @@ def parsed_time_sql(text: str) -> str:
     local = r"\d{4}(?:-\d\d(?:-\d\d(?:[ T](?:[01]\d|2[0-3])(?::\d\d(?::\d\d(?:\.\d+)?)?)?)?)?)?"
     pattern = rf"'^ *({local})(?:Z|([+-])(\d\d):?(\d\d)?)? *$'"
     time, sign, hours, minutes = (f"regexp_extract({text}, {pattern}, {n})" for n in (1, 2, 3, 4))
+    offset = f"('0' || {hours})::INT * 60 + ('0' || {minutes})::INT"
     return f"""CASE WHEN {time} >= '0001' THEN
         try_cast({time} || substr('0000-01-01 00:00:00', length({time}) + 1) AS TIMESTAMP)
-        - to_minutes(if({sign} = '-', -1, 1) * (('0' || {hours})::INT * 60 + ('0' || {minutes})::INT))
+        - to_minutes(if({sign} = '-', -1, 1) * ({offset}))
     END"""
 
 
@@ -100,9 +100,10 @@ SELECT port_id, fetched_at, payload,
               OR json_type(body, '$.wind.speed') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
               OR json_type(body, '$.rain.1h') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
             THEN 'bad_value' END AS reason,
-       if(json_type(body, '$.message') = 'VARCHAR', body ->> '$.message', 'No wind data') AS message,
-       if(reason IS NULL, coalesce(try_cast(body ->> '$.wind.speed' AS DOUBLE), 0), NULL) AS wind_speed,
-       if(reason IS NULL, coalesce(try_cast(body ->> '$.rain.1h' AS DOUBLE), 0), NULL) AS rain_1h
+       if(json_type(body, '$.message') = 'VARCHAR', body ->> '$.message', 'No wind data')
+           AS message,
+       if(reason IS NULL, coalesce((body ->> '$.wind.speed')::DOUBLE, 0), NULL) AS wind_speed,
+       if(reason IS NULL, coalesce((body ->> '$.rain.1h')::DOUBLE, 0), NULL) AS rain_1h
 FROM (SELECT *, CASE WHEN json_valid(payload)
                      THEN if(json_type(payload) = 'OBJECT', payload, NULL) END AS body
       FROM weather_payloads)
@@ -130,7 +131,7 @@ QUALIFY row_number() OVER (PARTITION BY port_id, time
 def hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
     """One weather score per known port and hour."""
     ports = read_table(spark, folder, "ports")
-    return checkpoint(weather.weather_observations(scored_responses(spark, folder), ports))
+    return weather.weather_observations(scored_responses(spark, folder), ports)
 
 
 HOURLY_WEATHER_SQL = f"""

@@ -16,6 +16,7 @@ from roadstead.queries.reports import CURRENT_REPORT_SQL, stacked_views_sql
 from roadstead.queries.risk import labelled_sql
 from roadstead.scratch import new_folder
 from roadstead.sources.dataset import read_table, table_path
+from roadstead.sources.tables import scan_parquet
 from roadstead.streaming import features, pings, provisional, reports, runtime
 from roadstead.streaming.backfill import backfill, split_by_arrival
 
@@ -77,7 +78,7 @@ def _collected(
         return runtime.writer(rows, output).format("parquet").start(f"{output}/rows")
 
     output = _backfilled(spark, folder, ["report_feed"], start)
-    return spark.read.schema(transform(inputs.feed_rows(spark, folder)).schema).parquet(f"{output}/rows")
+    return scan_parquet(spark, f"{output}/rows", transform(inputs.feed_rows(spark, folder)).schema)
 
 
 def report_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from roadstead.functions import times
 from roadstead.operators import dwell, features, ordering, pings, ports, weather
 from roadstead.queries import inputs
 from roadstead.queries.dwell import FEATURE_FUSION_JOB_SQL, HOURLY_FEATURES_SQL, PING_DWELL_SQL
-from roadstead.scratch import new_folder
+from roadstead.scratch import lookup, new_folder
 from roadstead.sources import catalog, tables
 from roadstead.sources.dataset import read_table, table_path
 
@@ -229,7 +229,8 @@ WEATHER_OBSERVATIONS_SQL = inputs.HOURLY_WEATHER_SQL
 
 def join_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Each in-port ping with the weather of its hour, null where none is known."""
-    return weather.join_weather(filter_in_port(spark, folder), weather_observations(spark, folder))
+    hourly_weather = lookup(weather_observations(spark, folder))
+    return weather.join_weather(filter_in_port(spark, folder), hourly_weather)
 
 
 JOIN_WEATHER_SQL = f"""

@@ -29,8 +29,8 @@ _NODES_SQL = """
 SELECT port_id, if(count(feed_id) = 0, 0, max(total_system_risk)) AS peak_risk,
        CASE WHEN peak_risk > 0.5e0 THEN 'red' WHEN peak_risk > 0.3e0 THEN 'orange'
             ELSE 'green' END AS severity
-FROM (SELECT src AS port_id FROM routes UNION SELECT dst FROM routes) LEFT JOIN report USING (port_id)
-GROUP BY port_id
+FROM (SELECT src AS port_id FROM routes UNION SELECT dst FROM routes)
+LEFT JOIN report USING (port_id) GROUP BY port_id
 """
 
 _TREND_SQL = """
@@ -159,7 +159,8 @@ SELECT port_id, time, (row_number() OVER versions)::INT AS version, total_system
        valid_to IS NULL AS is_current
 FROM (FROM (SELECT *, struct_pack(total_system_risk, risk_delta, final_status) AS scores
             FROM ({_ADDRESSABLE_SQL}))
-      QUALIFY scores IS DISTINCT FROM lag(scores) OVER (PARTITION BY port_id, time ORDER BY feed_id))
+      WINDOW feed AS (PARTITION BY port_id, time ORDER BY feed_id)
+      QUALIFY scores IS DISTINCT FROM lag(scores) OVER feed)
 WINDOW versions AS (PARTITION BY port_id, time ORDER BY feed_id)
 """
 

@@ -14,7 +14,7 @@ from roadstead.operators import (
     statistics,
 )
 from roadstead.queries import inputs, live, network, reports, risk
-from roadstead.scratch import checkpoint, new_folder
+from roadstead.scratch import checkpoint, lookup, new_folder
 from roadstead.sources import catalog, tables
 from roadstead.sources.dataset import table_path
 
@@ -155,7 +155,7 @@ GRAPH_RISK_SQL = network.GRAPH_RISK_JOB_SQL
 
 def join_graph_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Every archived port-hour with the network risk of its port."""
-    return scoring.join_graph_risk(inputs.archive(spark, folder), graph_risk(spark, folder))
+    return scoring.join_graph_risk(inputs.archive(spark, folder), lookup(graph_risk(spark, folder)))
 
 
 JOIN_GRAPH_RISK_SQL = _from_report_sql("avg_dwell, vessel_count, weather_score, graph_risk")
@@ -221,7 +221,7 @@ SELECT port_id, time, total_system_risk, temporal_risk FROM ({risk.RISK_REPORT_J
 
 def risk_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole report, computed without publishing it."""
-    return scoring.risk_report(anomaly_score(spark, folder), checkpoint(graph_risk(spark, folder)))
+    return scoring.risk_report(anomaly_score(spark, folder), lookup(graph_risk(spark, folder)))
 
 
 RISK_REPORT_SQL = risk.RISK_REPORT_JOB_SQL
@@ -259,7 +259,8 @@ def order_by_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ORDER_BY_TIME_SQL = f"""
-SELECT row_number() OVER (ORDER BY time, port_id, feed_id) AS row_no, * FROM ({inputs.FEED_ROWS_SQL})
+SELECT row_number() OVER (ORDER BY time, port_id, feed_id) AS row_no, *
+FROM ({inputs.FEED_ROWS_SQL})
 """
 
 

@@ -32,8 +32,8 @@ def port_traffic_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PORT_TRAFFIC_ROLLUP_SQL = f"""
-SELECT ['hour', 'day', 'port', 'all'][1 + bit_count(grouping(port_id, day, time))] AS level, port_id,
-       coalesce(time, day) AS period_start, count(*) AS pings,
+SELECT ['hour', 'day', 'port', 'all'][1 + bit_count(grouping(port_id, day, time))] AS level,
+       port_id, coalesce(time, day) AS period_start, count(*) AS pings,
        count(DISTINCT vessel_id) AS vessels,
        count(DISTINCT vessel_id) FILTER (speed < 1) AS stationary_vessels
 FROM (SELECT *, time::DATE::TIMESTAMP AS day FROM ({inputs.IN_PORT_PINGS_SQL}))
@@ -103,7 +103,8 @@ HOURLY_PORT_OCCUPANCY_SQL = f"""
 SELECT port_id, make_timestamp(start * 1000000) AS time, sum(seconds)::BIGINT AS waiting_seconds,
        count(DISTINCT vessel_id) AS waiting_vessels
 FROM (SELECT *, least(second, start + 3600) - greatest(previous_second, start) AS seconds
-      FROM (SELECT *, unnest(range(floor(previous_second / 3600)::BIGINT * 3600, second, 3600)) AS start
+      FROM (SELECT *, floor(previous_second / 3600)::BIGINT * 3600 AS first_start,
+                   unnest(range(first_start, second, 3600)) AS start
             FROM ({_TRACKS_SQL}) WHERE port_id = previous_port AND port_id <> 'SEA' AND speed < 1))
 WHERE seconds > 0 GROUP BY port_id, start
 """

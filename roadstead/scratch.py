@@ -5,9 +5,12 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SETTING = "spark.checkpoint.dir"
 
+BROADCAST_BYTES = 64 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -36,6 +39,19 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def lookup(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Checkpoint the smaller side of a join, and broadcast it if its measured size allows.
+
+    Otherwise the join shuffles two stored sides, which is the form in which adaptive execution
+    can split the partitions of a hot key. The columns must be of fixed width or text.
+    """
+    stored = checkpoint(table)
+    texts = [f"zeroifnull(octet_length({name}))" for name, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([str(16 * len(table.columns)), *texts])
+    (size,) = stored.selectExpr(f"zeroifnull(sum({row_bytes}))").first()
+    return F.broadcast(stored) if size <= broadcast_bytes else stored
+
+
 def written(table: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that Spark plans with its real size.
 

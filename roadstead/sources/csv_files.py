@@ -9,11 +9,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from roadstead import schemas
 from roadstead.functions.numbers import parse_number
-from roadstead.scratch import checkpoint
+from roadstead.scratch import checkpoint, lookup
 from roadstead.sources import files
 from roadstead.sources.tables import CSV_DIALECT
 
-_LINES_PER_PART = 1_000_000
+_LINES_PER_PART = 250_000
 
 
 def read_ais_fields(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
@@ -77,18 +77,21 @@ def scan_by_header(
         .agg(F.min_by("line", "position").alias("header"))
     )
     width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+    places = {name: f"place_{number}" for number, name in enumerate(defaults)}
     layouts = (
         headers.withColumn("names", F.ltrim("header", F.lit("\N{BYTE ORDER MARK}")))
         .withColumn("names", _fields("names", width))
+        .withColumns({places[name]: F.array_position("names", name) for name in defaults})
         .withColumn("file_name", _file_name("path"))
+        .drop("names")
     )
 
     def field(name: str) -> Column:
-        place = F.array_position("names", name).cast("int")
+        place = F.col(places[name]).cast("int")
         return F.when(place > 0, F.get("fields", place - 1)).otherwise(defaults[name]).alias(name)
 
     return (
-        lines.join(layouts, "path")
+        lines.join(lookup(layouts), "path")
         .where("line != header")
         .withColumn("fields", _fields("line", width))
         .select("file_name", *map(field, defaults))

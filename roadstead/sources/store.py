@@ -8,6 +8,7 @@ run left behind is never listed and so never read. There must be one writer per
 
 import copy
 import json
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
@@ -57,32 +58,48 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.version = 0
+        self.version = self._newest_version()
         self.loads: list[str] = []
         self._tables: dict[str, dict[str, list[str]]] = {}
         self._own_folders = files.OwnFolders(spark, folder)
         self._recently_used: deque[set[str]] = deque(maxlen=_VERSIONS_KEPT)
-        published = files.list_names(spark, f"{folder}/_versions")
-        if newest := max((name for name in published if name.endswith(".json")), default=None):
-            state = json.loads(files.read_text(spark, f"{folder}/_versions/{newest}"))
-            self.version, self.loads = state["version"], state["loads"]
-            self._tables = state["tables"]
+        if self.version:
+            state = json.loads(files.read_text(spark, self._version_file(self.version)))
+            self.loads, self._tables = state["loads"], state["tables"]
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.folder}/_versions/{version:012}.json"
+
+    def _newest_version(self) -> int:
+        """Versions count up from 1 without gaps, so a few probes find the last of any number."""
+
+        def is_absent(version: int) -> bool:
+            return not files.exists(self.spark, self._version_file(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_absent)
 
     @contextmanager
     def next_version(self, load: str | None = None) -> Iterator[None]:
         """Publish all writes made inside the block together, noting the `load` they came from."""
         before = copy.deepcopy(self._tables)
-        version, loads = self.version + 1, self.loads + ([load] if load else [])
+        loads = [*self.loads, load] if load else self.loads
         try:
             yield
-            state = json.dumps({"version": version, "loads": loads, "tables": self._tables})
-            files.publish_text(self.spark, f"{self.folder}/_versions/{version:012}.json", state)
+            state = json.dumps({"loads": loads, "tables": self._tables})
+            files.publish_text(self.spark, self._version_file(self.version + 1), state)
         except BaseException:
             self._tables = before
             raise
-        self.version, self.loads = version, loads
-        paths = [path for table in self._tables.values() for ps in table.values() for path in ps]
-        self._recently_used.append({path.split("/")[0] for path in paths})
+        self.version, self.loads = self.version + 1, loads
+        self._remove_replaced_folders()
+
+    def _remove_replaced_folders(self) -> None:
+        """Remove the folders that this object wrote and that no recent version lists."""
+        periods = [paths for table in self._tables.values() for paths in table.values()]
+        self._recently_used.append({path.split("/")[0] for paths in periods for path in paths})
         self._own_folders.remove_except(set().union(*self._recently_used))
 
     def periods(self, table: Table) -> set[int]:

@@ -1,7 +1,7 @@
 """Feeding archived tables to an incremental job in the order in which their rows arrived."""
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,19 +12,10 @@ from roadstead.functions.times import HOUR, period_number, period_start
 
 def split_by_arrival(table: DataFrame, arrived_at: str, loads: int = 3) -> list[DataFrame]:
     """Cut `table` at whole hours of its never-null `arrived_at` into loads of similar size."""
-    hours = sorted(table.groupBy(period_number(arrived_at, HOUR)).count().collect())
-    rows_by_then = list(accumulate(count for _, count in hours))
-    limits = [
-        next(
-            hour + 1
-            for (hour, _), rows in zip(hours, rows_by_then)
-            if rows * loads >= rows_by_then[-1] * load
-        )
-        if hours
-        else 0
-        for load in range(1, loads)
-    ]
-    arrived = [F.col(arrived_at) < period_start(limit, HOUR) for limit in limits]
+    shares = [load / loads for load in range(1, loads)]
+    (hours,) = table.agg(F.percentile_approx(period_number(arrived_at, HOUR), shares)).first()
+    ends = [period_start(hour + 1, HOUR) for hour in hours or [0] * len(shares)]
+    arrived = [F.col(arrived_at) < end for end in ends]
     edges = pairwise([F.lit(False), *arrived, F.lit(True)])
     return [table.where(by_now & ~earlier) for earlier, by_now in edges]
 

@@ -85,10 +85,11 @@ def start_port_hours(
     output: str,
     ports: str | None = None,
     source_format: str = "parquet",
+    crossed: bool = True,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Keep hourly dwell and traffic per port current; late pings correct published hours."""
-    pings = in_port_stream(spark, source, port_catalog(spark, ports), source_format, pace)
+    pings = in_port_stream(spark, source, port_catalog(spark, ports), source_format, crossed, pace)
     return keep_updated(pings, output, update_port_hours, pace)
 
 
@@ -118,6 +119,7 @@ def start_ping_weather(
     output: str,
     ports: str | None = None,
     source_format: str = "parquet",
+    crossed: bool = True,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Join live pings to live weather by port and hour, whichever side arrives first.
@@ -137,7 +139,7 @@ def start_ping_weather(
         store.write(PING_WEATHER, fill_missing_weather(join_weather(due, weather)), revised)
 
     both = interleave(
-        in_port_stream(spark, source, catalog, source_format, pace),
+        in_port_stream(spark, source, catalog, source_format, crossed, pace),
         weather_stream(spark, payloads, pace),
     )
     return keep_updated(both, output, update, pace)
@@ -161,6 +163,7 @@ def start_port_load(
     output: str,
     ports: str | None = None,
     source_format: str = "parquet",
+    crossed: bool = True,
     window_hours: int = 6,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
@@ -170,7 +173,7 @@ def start_port_load(
     """
     window = F.window("timestamp", f"{window_hours * HOUR} seconds", "1 hour")
     changed = (
-        in_port_stream(spark, source, port_catalog(spark, ports), source_format, pace)
+        in_port_stream(spark, source, port_catalog(spark, ports), source_format, crossed, pace)
         .groupBy("port_id", window)
         .agg(F.count("*").alias("pings"), F.count_if(is_stationary()).alias("stationary_pings"))
         .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
@@ -203,10 +206,11 @@ def start_sessions(
     output: str,
     ports: str | None = None,
     source_format: str = "parquet",
+    crossed: bool = True,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Track each vessel's periods of presence in a port; a late ping may join two into one."""
-    pings = in_port_stream(spark, source, port_catalog(spark, ports), source_format, pace)
+    pings = in_port_stream(spark, source, port_catalog(spark, ports), source_format, crossed, pace)
     return keep_updated(pings, output, _update_sessions, pace)
 
 

@@ -21,7 +21,7 @@ from roadstead.plans.incremental import (
     update_port_hours,
     update_weather,
 )
-from roadstead.scratch import checkpoint
+from roadstead.scratch import checkpoint, lookup
 from roadstead.session import side_by_side
 from roadstead.sources.catalog import port_catalog, route_table
 from roadstead.sources.store import Store, Table
@@ -67,7 +67,7 @@ def alert_changes(previous: DataFrame, report: DataFrame) -> DataFrame:
 def _rescore(store: Store, routes: DataFrame, model: RiskModel) -> None:
     hourly = features_from_sums(store.read(PORT_HOURS), store.read(WEATHER_HISTORY))
     features = anomaly_score(checkpoint(hourly))
-    network = checkpoint(graph_risk(features, routes, model))
+    network = lookup(graph_risk(features, routes, model))
     previous = store.read(PROVISIONAL_REPORT)
     store.overwrite(PROVISIONAL_REPORT, risk_report(features, network, model))
     changes = alert_changes(previous, store.read(PROVISIONAL_REPORT))
@@ -82,6 +82,7 @@ def start_provisional_risk(
     ports: str | None = None,
     routes: str | None = None,
     source_format: str = "parquet",
+    crossed: bool = True,
     model: RiskModel = DEFAULT_MODEL,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
@@ -103,7 +104,7 @@ def start_provisional_risk(
         _rescore(store, route_table(spark, routes), model)
 
     both = interleave(
-        in_port_stream(spark, source, catalog, source_format, pace),
+        in_port_stream(spark, source, catalog, source_format, crossed, pace),
         weather_stream(spark, payloads, pace),
     )
     return keep_updated(both, output, update, pace)

@@ -62,10 +62,11 @@ def in_port_stream(
     path: str,
     ports: DataFrame,
     source_format: str = "parquet",
+    crossed: bool = True,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """The pings of `ping_stream` that lie in a port, with that port."""
-    return filter_in_port(locate(ping_stream(spark, path, source_format, pace), ports))
+    return filter_in_port(locate(ping_stream(spark, path, source_format, pace), ports, crossed))
 
 
 def weather_stream(spark: SparkSession, path: str, pace: Pace = CATCH_UP) -> DataFrame:

@@ -24,8 +24,9 @@ def rows_of(folder: str, sql: str) -> list[tuple]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(0.0, 1) if math.isnan(v) else (round(v, 9), 0) for v in row if isinstance(v, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [(1, 0.0) if math.isnan(value) else (0, round(value, 9)) for value in floats]
 
 
 def _agree(left: object, right: object, tolerance: float) -> bool:

@@ -1,5 +1,6 @@
 """Small tables full of ties, repeats, gaps and damage. Every row is made up for the tests."""
 
+import json
 import math
 import random
 import uuid
@@ -85,7 +86,8 @@ def _pings(chance: random.Random) -> list[tuple]:
             speed = chance.choice([0.0, 0.0, 0.0, 0.0, 0.4, 0.99, 1.0, 12.0, 102.3, -0.1])
             numbers = [_spoiled(chance, value) for value in (position[1], position[0], speed)]
             landed = moment + timedelta(hours=chance.choice([0, 0, 1, 200]))
-            rows += [(vessel, _spelled(chance, moment), *numbers, landed)] * chance.choice([1, 1, 2])
+            ping = vessel, _spelled(chance, moment), *numbers, landed
+            rows += [ping] * chance.choice([1, 1, 2])
     skipped_by_daylight_saving = datetime(2024, 3, 10, 2, 30)
     copy = ("211", str(skipped_by_daylight_saving), -0.1, 51.5, 0.0, skipped_by_daylight_saving)
     return rows + [copy] * 300
@@ -111,7 +113,8 @@ def _payloads(chance: random.Random, pings: Sequence[tuple]) -> list[tuple]:
     ]
     rows = []
     for *_, landed in chance.sample(pings, 300):
-        usual = f'{{"wind":{{"speed":{chance.randrange(15)}}},"rain":{{"1h":{chance.random():.2f}}}}}'
+        wind, rain = chance.randrange(15), round(chance.random(), 2)
+        usual = json.dumps({"wind": {"speed": wind}, "rain": {"1h": rain}})
         payload = chance.choice(odd) if chance.random() < 0.3 else usual
         rows.append((chance.choice([*NETWORK[:4], "PORT_A", "port_a"]), landed, payload))
     return rows + rows[:20]
@@ -170,7 +173,7 @@ def _csv_line(values: Sequence) -> str:
 
 
 def _lines(files: Mapping[str, Sequence[str]]) -> list[tuple]:
-    return [(name, 3 * n + 2, line) for name, lines in files.items() for n, line in enumerate(lines)]
+    return [(name, 3 * n + 2, line) for name in files for n, line in enumerate(files[name])]
 
 
 def _ais_lines(pings: Sequence[tuple]) -> list[tuple]:

@@ -31,7 +31,7 @@ def assert_near_ranks(estimates, quantiles, values, error):
 
 
 def test_daily_thresholds(spark, folder):
-    scored = f"FROM ({inputs.FEED_ROWS_SQL}) WHERE time IS NOT NULL AND total_system_risk IS NOT NULL"
+    scored = f"FROM ({inputs.FEED_ROWS_SQL}) WHERE time NOTNULL AND total_system_risk NOTNULL"
     periods = "unnest([strftime(time, '%Y-%m-%d'), 'all'])"
     exact = grouped(rows_of(folder, f"SELECT {periods}, total_system_risk {scored}"))
     found = reports.approx_risk_quantiles(spark, folder).orderBy("pct").collect()
@@ -66,8 +66,8 @@ def test_dwell_percentiles(spark, folder):
 
 
 def test_distinct_vessels(spark, folder):
-    seen = rows_of(folder, f"SELECT port_id, time::DATE, vessel_id FROM ({inputs.IN_PORT_PINGS_SQL})")
-    exact = grouped(((port, day), vessel) for port, day, vessel in seen)
+    seen = f"SELECT port_id, time::DATE, vessel_id FROM ({inputs.IN_PORT_PINGS_SQL})"
+    exact = grouped(((port, day), vessel) for port, day, vessel in rows_of(folder, seen))
     found = vessels.approx_distinct_vessels(spark, folder).collect()
     assert_rows([row[:3] for row in found], [(*key, len(ids)) for key, ids in exact.items()])
     for port, day, _, *estimates in found:
@@ -91,7 +91,7 @@ def test_heavy_vessels(spark, folder):
 
 
 def test_heavy_vessels_among_more_ids_than_the_sketch_holds(spark):
-    sender = "CASE WHEN id % 100 = 0 THEN 'heavy' WHEN id % 130 = 1 THEN 'light' ELSE string(id) END"
+    sender = "if(id % 100 = 0, 'heavy', if(id % 130 = 1, 'light', string(id)))"
     (found,) = heavy_vessels(spark.range(400_000).selectExpr(f"{sender} AS mmsi")).collect()
     assert found.vessel_id == "heavy"
     assert found.estimated_pings == pytest.approx(4000, abs=400)

@@ -33,7 +33,8 @@ def csv_rows(folder):
 def test_ingestion_keeps_valid_lines_and_stamps_them_once(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
     clean = ingestion.ais_ingest_job(spark, folder)
-    assert_matches_sql(clean.drop("source", "ingestion_time"), folder, ingestion.VALID_CSV_PINGS_SQL)
+    pings = clean.drop("source", "ingestion_time")
+    assert_matches_sql(pings, folder, ingestion.VALID_CSV_PINGS_SQL)
     ((source, stamp),) = clean.select("source", "ingestion_time").distinct().collect()
     assert source == "AIS"
     assert abs(stamp.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=10)
@@ -50,7 +51,8 @@ def test_a_weather_outage_keeps_the_stored_table(spark, tmp_path, caplog):
     for load, payload in {"fine": '{"wind":{"speed":5}}', "outage": '{"message":"quota"}'}.items():
         made_up.land(tmp_path / load, "weather_payloads", [("PORT_A", noon, payload)])
         paths = (f"{tmp_path}/{name}" for name in (load, "weather", "rejects"))
-        assert_rows(stages.ingest_weather(spark, *paths), [("PORT_A", 51.5085, -0.1257, noon, 0.25)])
+        stored = stages.ingest_weather(spark, *paths)
+        assert_rows(stored, [("PORT_A", 51.5085, -0.1257, noon, 0.25)])
     rejects = spark.read.parquet(f"{tmp_path}/rejects")
     assert_rows(rejects, [("PORT_A", noon, "no_wind", "quota", '{"message":"quota"}')])
     assert "Rejected 1 weather responses" in caplog.text
@@ -149,7 +151,8 @@ def test_audit_reports_bad_tables_and_goes_on(spark, tmp_path):
         ("header", "empty", 0, 0, 0, False),
         ("good", "ok", 7, 5, 5, False),
     ]
-    assert_rows(audit.selectExpr(*audit.columns[:4], "size(preview)", "error IS NOT NULL"), expected)
+    findings = audit.selectExpr(*audit.columns[:4], "size(preview)", "error IS NOT NULL")
+    assert_rows(findings, expected)
 
 
 @pytest.mark.parametrize("command", COMMANDS)

@@ -127,7 +127,7 @@ def test_learned_anomalies_find_logged_incidents_without_seeing_them(spark, medi
     scored = with_truth(learned.learned_anomaly_scores(spark, medium_dataset), medium_dataset)
     assert len(scored) == read_table(spark, medium_dataset, "port_hours").count()
     assert np.isfinite(scored.anomaly_score).all()
-    assert area_under_roc(scored.disrupted, scored.anomaly_score) > 0.75
+    assert area_under_roc(scored.disrupted, scored.anomaly_score) > 0.85
     assert scored.disrupted[scored.is_anomaly].mean() > 4 * scored.disrupted.mean()
 
 
@@ -145,7 +145,10 @@ def test_an_anomaly_is_judged_by_its_port_and_time_of_day(spark):
         "0D AS weather_score",
     )
     found = learned_anomalies(features).where("is_anomaly").select("port_id", "time", "main_signal")
-    expected = [("quick", datetime(2023, 7, 21, 20), "dwell"), ("slow", datetime(2023, 7, 2), "traffic")]
+    expected = [
+        ("quick", datetime(2023, 7, 21, 20), "dwell"),
+        ("slow", datetime(2023, 7, 2), "traffic"),
+    ]
     assert_rows(found, expected)
 
 

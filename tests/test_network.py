@@ -76,7 +76,8 @@ def test_reach_follows_a_long_chain_and_prefers_the_least_origin(spark):
     chain = [(f"P{n:02}", f"P{n + 1:02}") for n in range(26)]
     routes = literal_table(spark, chain + [(dst, src) for src, dst in chain], schemas.ROUTES)
     found = network.reach(ports.where("port_id IN ('P00', 'P26')"), links.Links(ports, routes))
-    assert_rows(found, [(f"P{n:02}", min(n, 26 - n), "P00" if n <= 13 else "P26") for n in range(27)])
+    expected = [(f"P{n:02}", min(n, 26 - n), "P00" if n <= 13 else "P26") for n in range(27)]
+    assert_rows(found, expected)
 
 
 def test_components_of_long_chains(spark):

@@ -57,9 +57,9 @@ def test_no_task_gets_a_whole_vessel_or_all_copies_of_a_ping(spark, unmerged_par
 def test_history_of_a_port_hour_that_is_republished_all_the_time(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(feed, "LARGE_GROUP", 100)
     monkeypatch.setattr(feed, "_FEED_BLOCKS", 40)
-    sent = datetime(2024, 2, 1)
+    sent, hour = datetime(2024, 2, 1), "2024-01-01"
     rows = [
-        (n, sent + timedelta(minutes=n), f"P{n % 3 // 2}", "2024-01-01", n // 7 % 3, None, None, 0.1)
+        (n, sent + timedelta(minutes=n), f"P{n % 3 // 2}", hour, n // 7 % 3, None, None, 0.1)
         for n in range(-200, 1000)
     ]
     folder = made_up.write_dataset(tmp_path, {"report_feed": rows})

@@ -17,6 +17,10 @@ from roadstead.sources.tables import literal_table
 from tests.comparison import assert_rows
 
 
+def tens():
+    return F.expr("step DIV 10")
+
+
 @pytest.fixture(scope="module")
 def series(spark):
     """Sequences whose blocks of ten steps hold anything from none to ten rows."""
@@ -35,26 +39,26 @@ def test_look_back_equals_a_plain_window(series, reach):
     def columns(window):
         return {"recent": F.sum("value").over(window.rowsBetween(-reach, 0))}
 
-    blocked = sequences.look_back(series, ["key"], F.expr("step DIV 10"), ["step"], columns, reach)
+    blocked = sequences.look_back(series, ["key"], tens(), ["step"], columns, reach)
     assert_rows(blocked, series.withColumns(columns(Window.partitionBy("key").orderBy("step"))))
 
 
 def test_running_totals_equal_a_plain_window(series):
     amount = F.zeroifnull("value")
-    blocked = sequences.running_totals(series, ["key"], F.expr("step DIV 10"), ["step"], {"n": amount})
+    blocked = sequences.running_totals(series, ["key"], tens(), ["step"], {"n": amount})
     whole = Window.partitionBy("key").orderBy("step")
     assert_rows(blocked, series.withColumn("n", F.sum(amount).over(whole)))
 
 
 def test_fill_forward_equals_a_plain_window(series):
-    blocked = sequences.fill_forward(series, ["key"], F.expr("step DIV 10"), "step", "value")
+    blocked = sequences.fill_forward(series, ["key"], tens(), "step", "value")
     whole = Window.partitionBy("key").orderBy("step")
     assert_rows(blocked, series.withColumn("value", F.last("value", True).over(whole)))
 
 
 def test_repeated_rows_are_written_by_many_tasks(spark):
-    counts = literal_table(spark, [("none", 0), ("one", 1), ("many", 1003)], "name STRING, n BIGINT")
-    repeated = repeat_rows(counts, "n", chunk=10)
+    counts = [("none", 0), ("one", 1), ("many", 1003)]
+    repeated = repeat_rows(literal_table(spark, counts, "name STRING, n BIGINT"), "n", chunk=10)
     assert_rows(repeated.groupBy("name").count(), [("one", 1), ("many", 1003)])
     assert repeated.select(F.spark_partition_id()).distinct().count() == 8
 
@@ -114,11 +118,11 @@ def test_exponential_mean_equals_pandas_and_comes_sorted(spark, decay):
     np.testing.assert_allclose(found, np.concatenate(expected), rtol=1e-11)
 
 
-@pytest.mark.parametrize("length", [12, 500])
-def test_moving_mean_runs_on_across_slices(spark, unmerged_partitions, length):
+@pytest.mark.parametrize(("length", "block_rows"), [(12, 2), (500, 64), (9000, 4096)])
+def test_moving_mean_runs_on_across_blocks(spark, unmerged_partitions, length, block_rows):
     chance = random.Random(9)
     values = [None if chance.random() < 0.4 else chance.random() for _ in range(length)]
-    trend = smoothing.smoothed_trend(_hourly(spark, {"A": values}, "temporal_risk"))
+    trend = smoothing.smoothed_trend(_hourly(spark, {"A": values}, "temporal_risk"), 5, block_rows)
     found = _as_floats(trend.orderBy("time").collect(), "smoothed_signal")
     np.testing.assert_allclose(found, pd.Series(values).rolling(5, min_periods=1).mean())
 

@@ -14,7 +14,8 @@ from tests.comparison import assert_rows
 
 
 def test_csv_results_come_back_exactly(spark, tmp_path):
-    texts = [None, "", " padded ", 'a "quoted", text', "back\\slash", "two\nlines", "#", "Ø", "null"]
+    texts = [None, "", " padded ", 'a "quoted", text', "back\\slash", "two\nlines"]
+    texts += ["#", "Ø", "null"]
     rows = [(text, 0.1 + 0.2, datetime(2024, 3, 10, 2, 30, 0, 123456), True) for text in texts]
     rows += [(None, None, None, None), ("x", 5e-324, datetime(1, 1, 1), False)]
     table = literal_table(spark, rows, "text STRING, x DOUBLE, time TIMESTAMP_NTZ, flag BOOLEAN")

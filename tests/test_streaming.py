@@ -188,10 +188,12 @@ def _published(feed_id, day, status):
 
 
 def test_a_revision_withdraws_a_notice_in_a_later_week(spark, tmp_path):
+    feed, output = f"{tmp_path}/feed", f"{tmp_path}/out"
+
     def publish(*rows):
         made_up.land(tmp_path / "feed", "report_feed", rows)
-        reports.start_status_notices(spark, f"{tmp_path}/feed", f"{tmp_path}/out").awaitTermination()
-        return reports.read_status_notices(spark, f"{tmp_path}/out").select("to_status", "escalated")
+        reports.start_status_notices(spark, feed, output).awaitTermination()
+        return reports.read_status_notices(spark, output).select("to_status", "escalated")
 
     publish(_published(1, "2024-01-01", "STABLE"))
     assert_rows(publish(_published(2, "2024-02-01", "CRITICAL")), [("CRITICAL", True)])
@@ -213,7 +215,8 @@ def test_a_late_ping_joins_two_sessions_across_weeks(spark, tmp_path):
 
 def test_pings_stream_from_csv_files(spark, tmp_path):
     (tmp_path / "raw").mkdir()
-    (tmp_path / "raw" / "a.csv").write_text("h\n1,2024-01-01,1,2,3,x\n1,2024-01-01T00:00Z,1,2,3\nx\n")
+    lines = ["header", "1,2024-01-01,1,2,3,x", "1,2024-01-01T00:00Z,1,2,3", "x"]
+    (tmp_path / "raw" / "a.csv").write_text("\n".join(lines))
     pings.start_ping_ingest(spark, f"{tmp_path}/raw", f"{tmp_path}/out", "csv").awaitTermination()
     assert pings.read_clean_pings(spark, f"{tmp_path}/out").count() == 1
 
@@ -235,10 +238,11 @@ def test_a_running_job_picks_up_new_files_and_stamps_the_processing_time(spark,
 
 
 def test_tables_of_another_run_are_not_silently_skipped(spark, tmp_path):
-    store = Store(spark, f"{tmp_path}/out")
+    feed, output = f"{tmp_path}/feed", f"{tmp_path}/out"
+    store = Store(spark, output)
     for _ in range(2):
         with store.next_version():
             pass
     made_up.land(tmp_path / "feed", "report_feed", [_published(1, "2024-01-01", "STABLE")])
     with pytest.raises(StreamingQueryException, match="different runs"):
-        reports.start_status_notices(spark, f"{tmp_path}/feed", f"{tmp_path}/out").awaitTermination()
+        reports.start_status_notices(spark, feed, output).awaitTermination()

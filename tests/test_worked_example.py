@@ -114,7 +114,8 @@ def test_detection_times_and_summary_are_published(spark, run):
 
 
 def test_dashboard_of_the_published_report(spark, run, tmp_path):
-    status, views = build_dashboard(spark, f"{run}/report", f"{tmp_path}/views", source_format="csv")
+    output = f"{tmp_path}/views"
+    status, views = build_dashboard(spark, f"{run}/report", output, source_format="csv")
     assert status == "ok"
     expected = [
         ("count", None, None, 9.0, None, None),
