@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+KM_PER_NAUTICAL_MILE = 1.852
 
 
 def is_on_earth(latitude: str, longitude: str) -> Column:
@@ -27,6 +28,13 @@ def point_in_space(latitude: str, longitude: str) -> Column:
     )
 
 
+def surface_km(here: str, there: str) -> Column:
+    """The great-circle distance between two columns made by `point_in_space`."""
+    squares = " + ".join(f"pow({here}.{axis} - {there}.{axis}, 2)" for axis in "xyz")
+    diameter = f"{2 * EARTH_RADIUS_KM}D"
+    return F.expr(f"{diameter} * asin(least(sqrt({squares}) / {diameter}, 1))")
+
+
 def chord_km(great_circle_km: float) -> float:
     """The straight distance between two positions that lie that far apart along the surface."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(great_circle_km / EARTH_RADIUS_KM, math.pi) / 2)

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadstead import schemas
 from roadstead.config import CASCADE_DELTA, SEVERITY_CUTS
 from roadstead.functions.risk import severity_band
 from roadstead.operators.ordering import ascending
@@ -63,23 +64,24 @@ def node_severity(
     return node_peak_risk(routes, rows).withColumn("severity", severity_band("peak_risk", cuts))
 
 
-def dashboard_views(rows: DataFrame, routes: DataFrame) -> dict[str, DataFrame]:
-    """All five views of `rows`, which must not change while they are being read.
+def dashboard_view(name: str, rows: DataFrame, routes: DataFrame) -> DataFrame:
+    """One of the five views of `rows`, with the columns of `VIEW_SCHEMAS`.
 
-    Without rows there is only the count. Without a `temporal_risk` column the trend is empty.
+    Without rows, all but the count are empty; so is the trend without a `temporal_risk` column.
     """
-    views = {"count": rows.agg(F.count("*").alias("report_rows"))}
-    if not rows.isEmpty():
-        views["top"] = top_risk(rows).select("port_id", "time", "total_system_risk")
-        views["hidden"] = hidden_risks(rows)
-        views["node"] = node_severity(routes, rows)
-        if "temporal_risk" in rows.columns:
-            trend = rows.select("feed_id", "port_id", "time", "temporal_risk")
-            views["trend"] = smoothed_trend(trend).drop("feed_id")
-    return {
-        name: views[name] if name in views else literal_table(rows.sparkSession, [], schema)
-        for name, schema in VIEW_SCHEMAS.items()
-    }
+    if name == "count":
+        view = rows.agg(F.count("*").alias("report_rows"))
+    elif name == "top":
+        view = top_risk(rows)
+    elif name == "hidden":
+        view = hidden_risks(rows)
+    elif name == "node" and not rows.isEmpty():
+        view = node_severity(routes, rows)
+    elif name == "trend" and "temporal_risk" in rows.columns:
+        view = smoothed_trend(rows.select("feed_id", "port_id", "time", "temporal_risk"))
+    else:
+        view = literal_table(rows.sparkSession, [], VIEW_SCHEMAS[name])
+    return view.select(*schemas.names(VIEW_SCHEMAS[name]))
 
 
 def stack_views(views: Mapping[str, DataFrame]) -> DataFrame:

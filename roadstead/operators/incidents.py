@@ -76,3 +76,27 @@ def detection_delay(incidents: DataFrame, report: DataFrame) -> DataFrame:
             exact_hours("started_at", "detected_at").alias("delay_hours"),
         )
     )
+
+
+def detection_by_cause(incidents: DataFrame, report: DataFrame) -> DataFrame:
+    """Per cause, how many incidents the model could have seen, how many it flagged, and how late.
+
+    Causes are compared without case and outer spaces, and an incident logged twice counts once.
+    """
+    cause = F.expr("coalesce(nullif(lower(trim(cause)), ''), 'unknown') AS cause")
+    distinct = checkpoint(
+        incidents.groupBy("port_id", "started_at", "ended_at", cause).agg(
+            F.min("incident_id").alias("incident_id")
+        )
+    )
+    return (
+        detection_delay(distinct, report)
+        .join(distinct.select("incident_id", "cause"), "incident_id")
+        .groupBy("cause")
+        .agg(
+            F.expr("count(*) AS incidents"),
+            F.expr("count_if(covered_hours > 0) AS observed"),
+            F.expr("count(detected_at) AS detected"),
+            F.expr("avg(delay_hours) AS mean_delay_hours"),
+        )
+    )

@@ -29,7 +29,9 @@ class Links:
         own = vertices.selectExpr(f"{key} AS src", f"{key} AS dst", "true AS own")
         others = edges.selectExpr("*", "false AS own")
         self._key = key
-        self._links = others.unionByName(own, allowMissingColumns=True)
+        # Spark infers this filter for every step but the last; stated, it lets all share one scan.
+        complete = "src IS NOT NULL AND dst IS NOT NULL"
+        self._links = others.unionByName(own, allowMissingColumns=True).where(complete)
         degrees = edges.groupBy("src").count().where(f"count > {LARGE_GROUP}")
         self._hubs = [row.src for row in degrees.orderBy(F.desc("count")).take(_SALTED_HUBS)]
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadstead import schemas
 from roadstead.functions.numbers import parse_number
 from roadstead.operators.alerts import ALERT_DEFAULTS, label_threats
-from roadstead.operators.dashboard import dashboard_views, stack_views
+from roadstead.operators.dashboard import VIEW_SCHEMAS, dashboard_view, stack_views
 from roadstead.operators.feed import report_rows, revision_history
 from roadstead.operators.ordering import number_rows, order_by_time
 from roadstead.scratch import checkpoint
@@ -63,15 +63,19 @@ def build_dashboard(
     if not files.exists(spark, report):
         _log.warning("No report found at %s; the stored views were left alone", report)
         nothing = report_rows(literal_table(spark, [], schemas.REPORT_FEED))
-        return Dashboard("missing", stack_views(dashboard_views(nothing, network)))
+        views = {name: dashboard_view(name, nothing, network) for name in VIEW_SCHEMAS}
+        return Dashboard("missing", stack_views(views))
     rows = scan_report(spark, report, source_format)
     shown = [name for name in ("feed_id", "port_id", "time", *_SCORES) if name in rows.columns]
     snapshot = checkpoint(rows.select(*shown))
     if "temporal_risk" not in shown:
         _log.warning("The report at %s has no temporal_risk; skipping the trend", report)
-    views = dashboard_views(snapshot, network)
-    writes = [partial(sink_parquet, view, f"{output}/{name}") for name, view in views.items()]
-    stored = stack_views(dict(zip(views, side_by_side(spark, writes))))
+
+    def store_view(name: str) -> DataFrame:
+        return sink_parquet(dashboard_view(name, snapshot, network), f"{output}/{name}")
+
+    tables = side_by_side(spark, [partial(store_view, name) for name in VIEW_SCHEMAS])
+    stored = stack_views(dict(zip(VIEW_SCHEMAS, tables)))
     if snapshot.isEmpty():
         _log.warning("The report at %s has no rows", report)
         return Dashboard("empty", stored)

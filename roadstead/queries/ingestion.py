@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadstead.operators import quality
+from roadstead.operators.pings import swap_coordinates
 from roadstead.operators.weather import rejected_responses
 from roadstead.plans import stages
 from roadstead.plans.incremental import merge_weather_load
@@ -56,6 +58,42 @@ FROM ais_pings WHERE reason IS NOT NULL
 """
 
 
+def ping_landing_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How late the pings landed, day by day."""
+    return quality.landing_delays(read_table(spark, folder, "ais_pings"))
+
+
+PING_LANDING_DELAYS_SQL = f"""
+SELECT landed_at::DATE AS day, count(*) AS pings, count(*) FILTER (hours > 1) AS over_an_hour,
+       count(*) FILTER (hours > 24) AS over_a_day, max(hours) AS longest_hours
+FROM (SELECT landed_at, {inputs.parsed_time_sql("base_date_time")} AS sent_at,
+             (floor(epoch(landed_at)) - floor(epoch(sent_at))) / 3600 AS hours FROM ais_pings)
+WHERE hours IS NOT NULL GROUP BY day
+"""
+
+
+def vessel_position_jumps(spark: SparkSession, folder: str) -> DataFrame:
+    """The vessels whose tracks no ship could have sailed, through bad fixes or a shared id."""
+    return quality.position_jumps(swap_coordinates(inputs.clean_pings(spark, folder)))
+
+
+VESSEL_POSITION_JUMPS_SQL = f"""
+SELECT vessel_id, count(*) AS legs, count(*) FILTER (jumped) AS jumps,
+       max(km) FILTER (jumped) AS longest_jump_km
+FROM (SELECT vessel_id, epoch(timestamp - lag(timestamp) OVER track) / 3600 AS hours,
+             2 * 6371 * asin(least(1, sqrt(
+                 sin((north - lag(north) OVER track) / 2) ** 2
+                 + cos(north) * cos(lag(north) OVER track)
+                 * sin((east - lag(east) OVER track) / 2) ** 2))) AS km,
+             km > hours * 60 * 1.852e0 + 1 AS jumped
+      FROM (SELECT DISTINCT vessel_id, timestamp, radians(longitude) AS north,
+                   radians(latitude) AS east
+            FROM ({inputs.CLEAN_PINGS_SQL}) WHERE abs(longitude) <= 90 AND abs(latitude) <= 180)
+      WINDOW track AS (PARTITION BY vessel_id ORDER BY timestamp, north, east))
+WHERE hours IS NOT NULL GROUP BY vessel_id HAVING jumps > 0
+"""
+
+
 def ping_port_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid ping with its true coordinates and its port, or `SEA`."""
     return inputs.located_pings(spark, folder).select(

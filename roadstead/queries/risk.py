@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadstead.operators import detection, scoring
-from roadstead.operators.incidents import detection_delay
+from roadstead.operators.incidents import detection_by_cause, detection_delay
 from roadstead.plans import stages
 from roadstead.plans.end_to_end import run_all
 from roadstead.queries import inputs
@@ -156,6 +156,22 @@ GROUP BY incident_id, incidents.port_id, started_at
 """
 
 
+def incident_detection_by_cause(spark: SparkSession, folder: str) -> DataFrame:
+    """Which kinds of disruption the model catches, and how quickly."""
+    incidents = read_table(spark, folder, "incidents")
+    return detection_by_cause(incidents, inputs.labelled_archive(spark, folder))
+
+
+INCIDENT_DETECTION_BY_CAUSE_SQL = f"""
+SELECT kind AS cause, count(*) AS incidents, count(*) FILTER (covered_hours > 0) AS observed,
+       count(detected_at) AS detected, avg(delay_hours) AS mean_delay_hours
+FROM (SELECT DISTINCT * EXCLUDE (incident_id, cause),
+             if(trim(cause) <> '', lower(trim(cause)), 'unknown') AS kind
+      FROM incidents JOIN ({INCIDENT_DETECTION_DELAY_SQL}) USING (incident_id, port_id))
+GROUP BY kind
+"""
+
+
 def risk_weight_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """How the set of high-risk port-hours changes with the weights of the three signals."""
     return detection.weight_sensitivity(inputs.scored_archive(spark, folder))

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadstead import schemas
+from roadstead.sources import files
 
 _log = logging.getLogger(__name__)
 
@@ -42,11 +43,10 @@ def sink_parquet(table: DataFrame, path: str, skip_empty: bool = False) -> DataF
 
     With `skip_empty`, a table without rows leaves an existing one untouched.
     """
-    mode = "overwrite"
-    if skip_empty and table.isEmpty():
+    if skip_empty and files.exists(table.sparkSession, path) and table.isEmpty():
         _log.warning("No rows to write; keeping what is stored at %s", path)
-        mode = "ignore"
-    table.write.mode(mode).parquet(path)
+    else:
+        table.write.mode("overwrite").parquet(path)
     return scan_parquet(table.sparkSession, path, table.schema)
 
 

@@ -1,6 +1,7 @@
 """Feeding archived tables to an incremental job in the order in which their rows arrived."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadstead.functions.times import HOUR, period_number, period_start
+from roadstead.session import side_by_side
 
 
 def split_by_arrival(table: DataFrame, arrived_at: str, loads: int = 3) -> list[DataFrame]:
@@ -26,6 +28,6 @@ def backfill(loads: Mapping[str, Sequence[DataFrame]], start: Callable[[], Strea
     `start` must start a job that stops by itself. It resumes from its checkpoint every time.
     """
     for landing in zip(*loads.values(), strict=True):
-        for folder, load in zip(loads, landing):
-            load.write.mode("append").parquet(folder)
+        writes = [partial(load.write.parquet, to, "append") for to, load in zip(loads, landing)]
+        side_by_side(landing[0].sparkSession, writes)
         start().awaitTermination()

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadstead import schemas
 from roadstead.config import CASCADE_DELTA
 from roadstead.operators.alerts import alerts
-from roadstead.operators.dashboard import VIEW_SCHEMAS, dashboard_views, stack_views
+from roadstead.operators.dashboard import VIEW_SCHEMAS, dashboard_view, stack_views
 from roadstead.operators.feed import current_report, known_statuses, status_changes
 from roadstead.operators.graph import latest_port_state
 from roadstead.operators.ordering import order_by_time
@@ -85,10 +85,13 @@ def start_dashboard(
     the current report, and published together with it.
     """
 
+    def refresh_view(store: Store, name: str) -> None:
+        view = dashboard_view(name, store.read(CURRENT_REPORT), route_table(spark, routes))
+        store.overwrite(VIEWS[name], view)
+
     def refresh(store: Store, rows: DataFrame) -> None:
         if store.upsert(CURRENT_REPORT, rows, current_report) or store.version == 0:
-            views = dashboard_views(store.read(CURRENT_REPORT), route_table(spark, routes))
-            side_by_side(spark, [partial(store.overwrite, VIEWS[n], views[n]) for n in VIEWS])
+            side_by_side(spark, [partial(refresh_view, store, name) for name in VIEWS])
 
     return keep_updated(report_stream(spark, source, source_format, pace), output, refresh, pace)
 
