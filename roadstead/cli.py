@@ -11,11 +11,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadstead.config import DEFAULT_MODEL, PREVIEW_ROWS, RiskModel, Weights
+from roadstead.config import PREVIEW_ROWS, RiskModel, Weights
 from roadstead.plans import audit, end_to_end, incremental, publishing, stages
-from roadstead.queries.runner import run_query
+from roadstead.queries.runner import available_queries, run_query
 from roadstead.session import build_session
-from roadstead.streaming import features, pings, provisional, reports
+from roadstead.streaming import dashboard, features, pings, provisional, reports
 from roadstead.streaming.runtime import Pace
 
 COMMANDS: dict[str, Callable] = {
@@ -34,7 +34,7 @@ COMMANDS: dict[str, Callable] = {
     "merge-weather": incremental.merge_weather,
     "calibrate": features.calibrate,
     "stream-alerts": reports.start_alerts,
-    "stream-dashboard": reports.start_dashboard,
+    "stream-dashboard": dashboard.start_dashboard,
     "stream-notices": reports.start_status_notices,
     "stream-pings": pings.start_ping_ingest,
     "stream-port-hours": pings.start_port_hours,
@@ -59,7 +59,9 @@ _OPTIONS = {
     "until": {"type": datetime.fromisoformat, "help": "end of the history to calibrate on"},
     "clock": {"help": "time to print on alerts instead of the processing time"},
     "cut": {"type": float, "help": "network risk above which an alert is cascading"},
-    "window_hours": {"type": int},
+    "window_hours": {"type": int, "help": "default: %(default)s"},
+    "partition_hours": {"type": int, "help": "fixed at the first start; default: %(default)s"},
+    "name": {"choices": sorted(available_queries()), "metavar": "name", "help": "%(choices)s"},
 }
 
 _MODEL_NUMBERS = [field for field in fields(RiskModel) if field.name != "weights"]
@@ -85,17 +87,19 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 def _parse(arguments: Sequence[str] | None) -> tuple[Callable, dict]:
     parser = argparse.ArgumentParser(prog="roadstead", description="Port disruption analytics.")
+    parser.add_argument("--spark-log-level", default="ERROR", help="default: %(default)s")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         about = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
     options = vars(parser.parse_args(arguments))
     if "weights" in options:
-        weights = options.pop("weights")
-        options["model"] = RiskModel(
-            weights=Weights(*weights) if weights else DEFAULT_MODEL.weights,
-            **{field.name: options.pop(field.name) for field in _MODEL_NUMBERS},
-        )
+        weights = Weights(*(options.pop("weights") or ()))
+        numbers = {field.name: options.pop(field.name) for field in _MODEL_NUMBERS}
+        try:
+            options["model"] = RiskModel(weights=weights, **numbers)
+        except ValueError as senseless:
+            parser.error(str(senseless))
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
     return COMMANDS[options.pop("command")], options
@@ -106,8 +110,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     job, options = _parse(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("roadstead").setLevel(logging.INFO)
+    spark = spark or build_session()
+    spark.sparkContext.setLogLevel(options.pop("spark_log_level"))
     try:
-        result = job(spark or build_session(), **options)
+        result = job(spark, **options)
     except FileNotFoundError as missing:
         print(missing, file=sys.stderr)
         return 1

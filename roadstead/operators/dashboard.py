@@ -1,6 +1,6 @@
 """The five results behind the risk dashboard."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -41,10 +41,10 @@ def top_risk(rows: DataFrame, k: int = 1) -> DataFrame:
     return in_order.selectExpr("int(monotonically_increasing_id() + 1) AS row_no", "*")
 
 
-def hidden_risks(rows: DataFrame, cut: float = CASCADE_DELTA) -> DataFrame:
-    """The distinct risks of which more than `cut` came through the network."""
+def hidden_risks(rows: DataFrame, cut: float = CASCADE_DELTA, by: Sequence[str] = ()) -> DataFrame:
+    """The distinct risks, within each `by`, of which more than `cut` came through the network."""
     cascading = rows.where(F.col("risk_delta") > cut)
-    return cascading.select("port_id", "total_system_risk", "risk_delta").distinct()
+    return cascading.select(*by, "port_id", "total_system_risk", "risk_delta").distinct()
 
 
 def node_peak_risk(routes: DataFrame, rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstead.config import DEFAULT_MODEL, STATUSES
-from roadstead.functions.numbers import nan_to_null
+from roadstead.functions.numbers import nan_to_null, parse_number
 from roadstead.functions.times import WEEK, parse_timestamp, period_number
 from roadstead.operators.quantiles import exact_quantiles
 from roadstead.operators.scoring import QUANTILE_ACCURACY
@@ -16,6 +16,7 @@ from roadstead.scratch import checkpoint
 from roadstead.sources.tables import literal_table
 
 PORT_HOUR = ["port_id", "time"]
+SCORES = ("total_system_risk", "risk_delta", "temporal_risk")
 
 _VERSIONED = ("total_system_risk", "risk_delta", "final_status")
 _FEED_BLOCKS = 4096
@@ -35,6 +36,14 @@ def report_rows(published: DataFrame) -> DataFrame:
     return rows if "feed_id" in rows.columns else rows.withColumn("feed_id", F.expr("0L"))
 
 
+def parse_report_text(text: DataFrame) -> DataFrame:
+    """`report_rows` from CSV fields, for whichever columns there are. Bad scores become null."""
+    typed = {name: parse_number(name) for name in SCORES if name in text.columns}
+    if "feed_id" in text.columns:
+        typed["feed_id"] = F.col("feed_id").cast("long")
+    return report_rows(text.withColumns(typed).withColumnRenamed("time", "time_text"))
+
+
 def addressable(rows: DataFrame) -> DataFrame:
     """The rows that name both a port and a time."""
     return rows.dropna(subset=PORT_HOUR)

@@ -3,6 +3,8 @@
 The same updates serve scheduled loads and the micro-batches of a stream.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from roadstead.operators.pings import valid_pings
 from roadstead.operators.ports import filter_in_port, locate
 from roadstead.operators.weather import accepted_responses, latest_per_hour, parse_responses
 from roadstead.plans.stages import scan_raw_pings
-from roadstead.scratch import checkpoint
+from roadstead.scratch import checkpoint, lookup
 from roadstead.session import side_by_side
 from roadstead.sources.catalog import port_catalog
 from roadstead.sources.store import Store, Table
@@ -50,27 +52,41 @@ def _by_day(points: DataFrame) -> DataFrame:
     return points.withColumn("day", F.expr(f"second DIV {DAY}"))
 
 
+def _outermost(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first and the last point of each group, in the order of a track."""
+    point = "struct(timestamp, port_id, moving, second, pings)"
+    ends = F.expr(f"array_distinct(array(min({point}), max({point}))) AS ends")
+    return points.groupBy(*keys).agg(ends).select("vessel_id", F.inline("ends"))
+
+
 def _track_ends(points: DataFrame) -> DataFrame:
-    """The first and the last point of each vessel and day."""
-    point = F.struct("timestamp", "port_id", "moving", "second", "pings")
-    return (
-        _by_day(points)
-        .groupBy("vessel_id", "day")
-        .agg(F.array_distinct(F.array(F.min(point), F.max(point))).alias("ends"))
-        .select("vessel_id", F.inline("ends"))
-    )
+    return _outermost(_by_day(points), ["vessel_id", "day"])
+
+
+def _around(stored: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
+    """The `stored` points amid each group's new `points`, and the ends of those on either side."""
+    spans = points.groupBy(*keys).agg(F.min("second").alias("low"), F.max("second").alias("high"))
+    place = F.expr("greatest(least(second, high + 1), low - 1)")
+    return _outermost(stored.join(lookup(spans), keys).withColumn("place", place), [*keys, "place"])
 
 
 def _neighbours(store: Store, points: DataFrame, days: set[int]) -> DataFrame:
-    """Stored points that include both neighbours of every new point.
+    """A few stored points that include both neighbours of every new point.
 
     A neighbour lies on the same day of the same vessel, or is the first or last point of
     another of its days. So only the days that the load touches are read in full.
     """
-    touched = _by_day(points).select("vessel_id", "day").distinct()
-    same_day = _by_day(store.read(TRACK_POINTS, days)).join(touched, touched.columns, "left_semi")
-    ends = store.read(TRACK_ENDS).join(touched, "vessel_id", "left_semi")
-    return same_day.drop("day").unionByName(ends)
+    in_full, ends = _by_day(store.read(TRACK_POINTS, days)), store.read(TRACK_ENDS)
+    if not store.periods(TRACK_ENDS):
+        return ends
+    same_day, other_days = side_by_side(
+        store.spark,
+        [
+            lambda: _around(in_full, _by_day(points), ["vessel_id", "day"]),
+            lambda: _around(ends, points, ["vessel_id"]),
+        ],
+    )
+    return same_day.unionByName(other_days)
 
 
 def _changes(neighbours: DataFrame, points: DataFrame) -> DataFrame:
@@ -102,11 +118,12 @@ def update_port_hours(store: Store, in_port: DataFrame) -> None:
         versions = F.min("created_in").alias("created_in"), F.max("changed_in").alias("changed_in")
         return add_up_sums(rows, *versions)
 
+    weeks = TRACK_ENDS.periods_holding(TRACK_POINTS, days)
     side_by_side(
         store.spark,
         [
             lambda: store.upsert(PORT_HOURS, changes, combine),
-            lambda: store.upsert(TRACK_ENDS, points, _track_ends, TRACK_ENDS.periods_of_days(days)),
+            lambda: store.upsert(TRACK_ENDS, points, _track_ends, weeks),
             lambda: store.append(TRACK_POINTS, points),
         ],
     )
@@ -124,10 +141,10 @@ def stored_port_hours(store: Store) -> DataFrame:
     )
 
 
-def update_weather(store: Store, accepted: DataFrame, ports: DataFrame) -> set[int]:
-    """Let accepted responses replace older ones of their hour; returns the periods touched."""
+def update_weather(store: Store, accepted: DataFrame, ports: DataFrame) -> None:
+    """Let the accepted responses for known ports replace older ones of their hour."""
     known = accepted.join(ports, "port_id", "left_semi")
-    return store.upsert(WEATHER_HISTORY, known, latest_per_hour)
+    store.upsert(WEATHER_HISTORY, known, latest_per_hour)
 
 
 def merge_ping_load(

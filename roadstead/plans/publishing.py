@@ -7,10 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from roadstead import schemas
-from roadstead.functions.numbers import parse_number
 from roadstead.operators.alerts import ALERT_DEFAULTS, label_threats
 from roadstead.operators.dashboard import VIEW_SCHEMAS, dashboard_view, stack_views
-from roadstead.operators.feed import report_rows, revision_history
+from roadstead.operators.feed import SCORES, parse_report_text, report_rows, revision_history
 from roadstead.operators.ordering import number_rows, order_by_time
 from roadstead.scratch import checkpoint
 from roadstead.session import side_by_side
@@ -21,8 +20,6 @@ from roadstead.sources.tables import RESULT_CSV, literal_table, sink_csv, sink_p
 
 _log = logging.getLogger(__name__)
 
-_SCORES = ("total_system_risk", "risk_delta", "temporal_risk")
-
 
 class Dashboard(NamedTuple):
     """The state of the report (`ok`, `empty` or `missing`) and its views, stacked."""
@@ -31,19 +28,11 @@ class Dashboard(NamedTuple):
     views: DataFrame
 
 
-def _typed_export(text: DataFrame) -> DataFrame:
-    scores = {name: parse_number(name) for name in _SCORES if name in text.columns}
-    return report_rows(text.withColumns(scores).withColumnRenamed("time", "time_text"))
-
-
 def scan_report(spark: SparkSession, path: str, source_format: str = "parquet") -> DataFrame:
     """Report rows from a stored feed, or from a CSV report with whatever columns it has."""
     files.require(spark, path, "report")
     if source_format == "csv":
-        text = spark.read.options(**RESULT_CSV, enforceSchema=False).csv(path)
-        if "feed_id" in text.columns:
-            text = text.withColumn("feed_id", text["feed_id"].cast("long"))
-        return _typed_export(text)
+        return parse_report_text(spark.read.options(**RESULT_CSV).csv(path))
     return report_rows(spark.read.format(source_format).load(path))
 
 
@@ -66,7 +55,7 @@ def build_dashboard(
         views = {name: dashboard_view(name, nothing, network) for name in VIEW_SCHEMAS}
         return Dashboard("missing", stack_views(views))
     rows = scan_report(spark, report, source_format)
-    shown = [name for name in ("feed_id", "port_id", "time", *_SCORES) if name in rows.columns]
+    shown = [name for name in ("feed_id", "port_id", "time", *SCORES) if name in rows.columns]
     snapshot = checkpoint(rows.select(*shown))
     if "temporal_risk" not in shown:
         _log.warning("The report at %s has no temporal_risk; skipping the trend", report)
@@ -100,5 +89,5 @@ def record_revisions(spark: SparkSession, feed: str, output: str) -> DataFrame:
 def alerts_from_exports(spark: SparkSession, exports: str) -> DataFrame:
     """Label the threats in CSV exports of the report whose columns differ from file to file."""
     defaults = {"time": None} | {name: str(value) for name, value in ALERT_DEFAULTS.items()}
-    threats = label_threats(_typed_export(scan_by_header(spark, exports, defaults)))
+    threats = label_threats(parse_report_text(scan_by_header(spark, exports, defaults)))
     return threats.select("file_name", "time", "port_id", "risk", "status", "risk_delta", "threat")

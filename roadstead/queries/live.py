@@ -17,7 +17,7 @@ from roadstead.queries.risk import labelled_sql
 from roadstead.scratch import new_folder
 from roadstead.sources.dataset import read_table, table_path
 from roadstead.sources.tables import scan_parquet
-from roadstead.streaming import features, pings, provisional, reports, runtime
+from roadstead.streaming import dashboard, features, pings, provisional, reports, runtime
 from roadstead.streaming.backfill import backfill, split_by_arrival
 
 # A backfill stamps its alerts with a fixed clock, so that it can be repeated.
@@ -100,8 +100,8 @@ ALERT_STREAM_SQL = ALERT_STREAM_JOB_SQL
 def live_dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
     """The five dashboard views of the current report, kept up to date through its revisions."""
     routes = table_path(folder, "routes")
-    output = _backfilled(spark, folder, ["report_feed"], reports.start_dashboard, routes=routes)
-    return reports.read_dashboard(spark, output)
+    output = _backfilled(spark, folder, ["report_feed"], dashboard.start_dashboard, routes=routes)
+    return dashboard.read_dashboard(spark, output)
 
 
 LIVE_DASHBOARD_JOB_SQL = stacked_views_sql(CURRENT_REPORT_SQL)

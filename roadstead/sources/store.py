@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstead import schemas
-from roadstead.functions.times import DAY, WEEK, period_number
+from roadstead.functions.times import WEEK, period_number
 from roadstead.scratch import checkpoint
 from roadstead.sources import files
 from roadstead.sources.tables import literal_table
@@ -47,9 +47,10 @@ class Table:
         """The periods that `rows` touch."""
         return {period for (period,) in rows.select(self.period()).distinct().collect()}
 
-    def periods_of_days(self, days: Collection[int]) -> set[int]:
-        """The periods, of a whole number of days each, that hold the numbered `days`."""
-        return {day * DAY // self.seconds for day in days}
+    def periods_holding(self, other: "Table", periods: Collection[int]) -> set[int]:
+        """The periods of this table that overlap the given `periods` of an `other` one."""
+        spans = [(period * other.seconds, (period + 1) * other.seconds - 1) for period in periods]
+        return {n for a, b in spans for n in range(a // self.seconds, b // self.seconds + 1)}
 
 
 class Store:
@@ -61,11 +62,13 @@ class Store:
         self.version = self._newest_version()
         self.loads: list[str] = []
         self._tables: dict[str, dict[str, list[str]]] = {}
+        self._period_seconds: dict[str, int] = {}
         self._own_folders = files.OwnFolders(spark, folder)
         self._recently_used: deque[set[str]] = deque(maxlen=_VERSIONS_KEPT)
         if self.version:
             state = json.loads(files.read_text(spark, self._version_file(self.version)))
             self.loads, self._tables = state["loads"], state["tables"]
+            self._period_seconds = state["period_seconds"]
 
     def _version_file(self, version: int) -> str:
         return f"{self.folder}/_versions/{version:012}.json"
@@ -88,8 +91,8 @@ class Store:
         loads = [*self.loads, load] if load else self.loads
         try:
             yield
-            state = json.dumps({"loads": loads, "tables": self._tables})
-            files.publish_text(self.spark, self._version_file(self.version + 1), state)
+            state = {"loads": loads, "tables": self._tables, "period_seconds": self._period_seconds}
+            files.publish_text(self.spark, self._version_file(self.version + 1), json.dumps(state))
         except BaseException:
             self._tables = before
             raise
@@ -102,9 +105,10 @@ class Store:
         self._recently_used.append({path.split("/")[0] for paths in periods for path in paths})
         self._own_folders.remove_except(set().union(*self._recently_used))
 
-    def periods(self, table: Table) -> set[int]:
-        """The periods for which the table has data."""
-        return set(map(int, self._tables.get(table.name, {})))
+    def periods(self, table: Table, since: int | None = None) -> set[int]:
+        """The periods for which the table has data, or those from the period `since` on."""
+        stored = map(int, self._tables.get(table.name, {}))
+        return {period for period in stored if since is None or period >= since}
 
     def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
         """The whole table, or only the files of the given periods."""
@@ -120,6 +124,9 @@ class Store:
 
     def write(self, table: Table, rows: DataFrame, replacing: Collection[int] = ()) -> None:
         """Drop the periods in `replacing` and add `rows`, which may be computed from them."""
+        seconds = self._period_seconds.setdefault(table.name, table.seconds)
+        if seconds != table.seconds:
+            raise ValueError(f"{table.name} is already stored in periods of {seconds} seconds")
         name = self._own_folders.new(table.name)
         target = f"{self.folder}/{name}"
         rows = rows.to(schemas.struct(table.schema))

@@ -22,8 +22,13 @@ CSV_DIALECT = {
     "maxColumns": "200000",
 }
 
-# With its default null marker, the empty string, Spark also reads a quoted "" as null.
-RESULT_CSV = CSV_DIALECT | {"header": "true", "multiLine": "true", "nullValue": "\uffff"}
+RESULT_CSV = CSV_DIALECT | {
+    "header": "true",
+    "enforceSchema": "false",
+    "multiLine": "true",
+    # With its default null marker, the empty string, Spark also reads a quoted "" as null.
+    "nullValue": chr(0xFFFF),
+}
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -52,7 +57,7 @@ def sink_parquet(table: DataFrame, path: str, skip_empty: bool = False) -> DataF
 
 def scan_result_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read CSV results with a header; a header that contradicts `schema` is an error."""
-    return spark.read.schema(schema).options(**RESULT_CSV, enforceSchema=False).csv(path)
+    return spark.read.schema(schema).options(**RESULT_CSV).csv(path)
 
 
 def sink_csv(table: DataFrame, path: str) -> DataFrame:

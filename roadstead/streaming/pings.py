@@ -1,10 +1,12 @@
 """Live jobs over vessel pings: cleaning, hourly features, weather, load and presence."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadstead.functions.times import DAY, HOUR, WEEK, period_number
+from roadstead.functions.times import DAY, HOUR, period_number
 from roadstead.operators.dwell import is_stationary
 from roadstead.operators.pings import PING_FIELDS, add_lineage
 from roadstead.operators.tracks import SESSION_GAP, merge_sessions, session_pieces
@@ -17,6 +19,7 @@ from roadstead.plans.incremental import (
 )
 from roadstead.schemas import CLEAN_AIS
 from roadstead.scratch import checkpoint
+from roadstead.session import side_by_side
 from roadstead.sources.catalog import port_catalog
 from roadstead.sources.store import Store, Table
 from roadstead.streaming.runtime import (
@@ -47,31 +50,31 @@ SESSIONS = Table(
     "vessel_id STRING, port_id STRING, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, "
     "pings BIGINT, stationary_pings BIGINT",
     "last_seen",
-    WEEK,
 )
 
 
-def _add_new_pings(store: Store, batch: DataFrame) -> None:
-    pings = checkpoint(batch.distinct())
-    if days := CLEAN_PINGS.periods_in(pings):
-        unseen = pings.join(store.read(CLEAN_PINGS, days), list(PING_FIELDS), "left_anti")
-        store.append(CLEAN_PINGS, add_lineage(unseen))
-
-
 def start_ping_ingest(
     spark: SparkSession,
     source: str,
     output: str,
     source_format: str = "parquet",
+    partition_hours: int = 24,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Clean pings as they land and store each distinct one once, however late its repeat comes.
 
-    Repeats are looked up in the stored days that a batch touches. Streaming state would have to
-    hold a second copy of every ping for ever.
+    Repeats are looked up in the stored partitions that a batch touches, so a heavy feed wants
+    short ones. Streaming state would have to hold a second copy of every ping for ever.
     """
-    pings = ping_stream(spark, source, source_format, pace)
-    return keep_updated(pings, output, _add_new_pings, pace)
+    table = replace(CLEAN_PINGS, seconds=partition_hours * HOUR)
+
+    def add_new(store: Store, batch: DataFrame) -> None:
+        pings = checkpoint(batch.distinct())
+        if touched := table.periods_in(pings):
+            unseen = pings.join(store.read(table, touched), list(PING_FIELDS), "left_anti")
+            store.append(table, add_lineage(unseen))
+
+    return keep_updated(ping_stream(spark, source, source_format, pace), output, add_new, pace)
 
 
 def read_clean_pings(spark: SparkSession, output: str) -> DataFrame:
@@ -120,23 +123,32 @@ def start_ping_weather(
     ports: str | None = None,
     source_format: str = "parquet",
     crossed: bool = True,
+    partition_hours: int = 24,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Join live pings to live weather by port and hour, whichever side arrives first.
 
-    Pings are stored at once with the weather known so far. Days that receive weather later are
-    joined again, which Spark's append-only join of two streams could not do.
+    Pings are stored at once with the weather known so far. Partitions that receive weather later
+    are joined again, which Spark's append-only join of two streams could not do; so a heavy feed
+    wants short ones.
     """
     catalog = port_catalog(spark, ports)
+    table = replace(PING_WEATHER, seconds=partition_hours * HOUR)
 
     def update(store: Store, batch: DataFrame) -> None:
         pings, responses = separate(batch)
-        update_weather(store, responses, catalog)
-        revised = PING_WEATHER.periods_in(responses)
-        due = store.read(PING_WEATHER, revised).drop("weather_score").unionByName(pings)
-        days = revised | PING_WEATHER.periods_in(pings)
-        weather = store.read(WEATHER_HISTORY, WEATHER_HISTORY.periods_of_days(days))
-        store.write(PING_WEATHER, fill_missing_weather(join_weather(due, weather)), revised)
+        visited, revised, _ = side_by_side(
+            spark,
+            [
+                lambda: table.periods_in(pings),
+                lambda: table.periods_in(responses),
+                lambda: update_weather(store, responses, catalog),
+            ],
+        )
+        due = store.read(table, revised).drop("weather_score").unionByName(pings)
+        weeks = WEATHER_HISTORY.periods_holding(table, visited | revised)
+        weather = store.read(WEATHER_HISTORY, weeks)
+        store.write(table, fill_missing_weather(join_weather(due, weather)), replacing=revised)
 
     both = interleave(
         in_port_stream(spark, source, catalog, source_format, crossed, pace),
@@ -195,7 +207,7 @@ def _update_sessions(store: Store, pings: DataFrame) -> None:
     reach = f"min(first_seen) - INTERVAL {SESSION_GAP} SECONDS"
     (earliest,) = pieces.agg(period_number(reach, SESSIONS.seconds)).first()
     if earliest is not None:
-        reachable = {period for period in store.periods(SESSIONS) if period >= earliest}
+        reachable = store.periods(SESSIONS, since=earliest)
         merged = merge_sessions(store.read(SESSIONS, reachable).unionByName(pieces))
         store.write(SESSIONS, merged, replacing=reachable)
 

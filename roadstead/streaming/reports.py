@@ -1,6 +1,4 @@
-"""Live jobs over published report rows: alerts, the dashboard and status notices."""
-
-from functools import partial
+"""Live jobs over published report rows: alerts and status notices."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,13 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from roadstead import schemas
 from roadstead.config import CASCADE_DELTA
 from roadstead.operators.alerts import alerts
-from roadstead.operators.dashboard import VIEW_SCHEMAS, dashboard_view, stack_views
 from roadstead.operators.feed import current_report, known_statuses, status_changes
 from roadstead.operators.graph import latest_port_state
 from roadstead.operators.ordering import order_by_time
 from roadstead.session import side_by_side
 from roadstead.sources import files
-from roadstead.sources.catalog import route_table
 from roadstead.sources.store import Store, Table
 from roadstead.sources.tables import literal_table, scan_parquet
 from roadstead.streaming.runtime import CATCH_UP, Pace, keep_updated, report_stream, writer
@@ -29,13 +25,15 @@ CURRENT_REPORT = Table(
     "risk_delta DOUBLE, final_status STRING, temporal_risk DOUBLE",
     "time",
 )
+LAST_STATUSES = Table(
+    "last_statuses", "port_id STRING, time TIMESTAMP_NTZ, final_status STRING", "time"
+)
 NOTICES = Table(
     "notices",
     "port_id STRING, time TIMESTAMP_NTZ, previous_time TIMESTAMP_NTZ, from_status STRING, "
     "to_status STRING, escalated BOOLEAN",
     "time",
 )
-VIEWS = {name: Table(f"view_{name}", schema) for name, schema in VIEW_SCHEMAS.items()}
 
 
 def alert_sink(stream: DataFrame, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -71,47 +69,22 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     return scan_parquet(spark, f"{output}/alerts", ALERTS).select(*schemas.names(ALERTS))
 
 
-def start_dashboard(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    routes: str | None = None,
-    source_format: str = "parquet",
-    pace: Pace = CATCH_UP,
-) -> StreamingQuery:
-    """Keep the current report and its five dashboard views up to date.
-
-    A revision can lower a peak or shift the whole trend, so the views are computed anew from
-    the current report, and published together with it.
-    """
-
-    def refresh_view(store: Store, name: str) -> None:
-        view = dashboard_view(name, store.read(CURRENT_REPORT), route_table(spark, routes))
-        store.overwrite(VIEWS[name], view)
-
-    def refresh(store: Store, rows: DataFrame) -> None:
-        if store.upsert(CURRENT_REPORT, rows, current_report) or store.version == 0:
-            side_by_side(spark, [partial(refresh_view, store, name) for name in VIEWS])
-
-    return keep_updated(report_stream(spark, source, source_format, pace), output, refresh, pace)
-
-
-def read_dashboard(spark: SparkSession, output: str) -> DataFrame:
-    """The five live views, stacked, all as of the same batch."""
-    store = Store(spark, output)
-    return stack_views({name: store.read(table) for name, table in VIEWS.items()})
-
-
 def _update_notices(store: Store, rows: DataFrame) -> None:
-    """Redo the notices from the earliest period touched; before it, only last statuses matter."""
+    """Redo the notices from the earliest week touched; before it, only last statuses matter."""
     touched = store.upsert(CURRENT_REPORT, rows, current_report)
     if not touched:
         return
-    settled = {period for period in store.periods(CURRENT_REPORT) if period < min(touched)}
-    unsettled = store.periods(CURRENT_REPORT) - settled
-    before = latest_port_state(known_statuses(store.read(CURRENT_REPORT, settled)))
+    unsettled = store.periods(CURRENT_REPORT, since=min(touched))
+    before = latest_port_state(store.read(LAST_STATUSES, store.periods(LAST_STATUSES) - unsettled))
     since = known_statuses(store.read(CURRENT_REPORT, unsettled))
-    store.write(NOTICES, status_changes(before.unionByName(since)), replacing=unsettled)
+    week_ends = latest_port_state(since.withColumn("week", LAST_STATUSES.period()), by=["week"])
+    side_by_side(
+        store.spark,
+        [
+            lambda: store.write(NOTICES, status_changes(before.unionByName(since)), unsettled),
+            lambda: store.write(LAST_STATUSES, week_ends, unsettled),
+        ],
+    )
 
 
 def start_status_notices(

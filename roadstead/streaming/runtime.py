@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from roadstead import schemas
-from roadstead.operators.feed import report_rows
+from roadstead.operators.feed import parse_report_text, report_rows
 from roadstead.operators.pings import valid_pings
 from roadstead.operators.ports import filter_in_port, locate
 from roadstead.operators.weather import accepted_responses, parse_responses
@@ -75,21 +75,30 @@ def weather_stream(spark: SparkSession, path: str, pace: Pace = CATCH_UP) -> Dat
     return accepted_responses(parse_responses(payloads))
 
 
+def _report_text_stream(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    reader = _reader(spark, path, "report", pace).options(**RESULT_CSV)
+    columns = schemas.names(schemas.REPORT)
+    if spark.read.text(path).inputFiles():
+        columns = spark.read.options(**RESULT_CSV).csv(path).columns
+    text = reader.schema(", ".join(f"`{name}` STRING" for name in columns)).csv(path)
+    if "feed_id" in columns:
+        return text
+    return text.withColumn("feed_id", F.unix_micros("_metadata.file_modification_time"))
+
+
 def report_stream(
     spark: SparkSession, path: str, source_format: str = "parquet", pace: Pace = CATCH_UP
 ) -> DataFrame:
     """The report rows with a readable time, from feed files or from CSV reports.
 
-    A CSV report has no `feed_id`; there the file written last holds the newer row.
+    CSV reports must all have the same columns: those of the files present at the start, else
+    those of the full report. Without a `feed_id`, the file written last holds the newer row.
     """
     if source_format == "csv":
-        layout = schemas.REPORT.replace("time TIMESTAMP_NTZ", "time_text STRING")
-        reader = _reader(spark, path, "report", pace).schema(layout).options(**RESULT_CSV)
-        written_at = F.unix_micros("_metadata.file_modification_time")
-        published = reader.csv(path).withColumn("feed_id", written_at)
+        rows = parse_report_text(_report_text_stream(spark, path, pace))
     else:
-        published = parquet_stream(spark, path, schemas.REPORT_FEED, "report", pace)
-    return report_rows(published).where("time IS NOT NULL")
+        rows = report_rows(parquet_stream(spark, path, schemas.REPORT_FEED, "report", pace))
+    return rows.where("time IS NOT NULL")
 
 
 def writer(stream: DataFrame, output: str, pace: Pace = CATCH_UP) -> DataStreamWriter:

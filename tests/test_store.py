@@ -1,6 +1,7 @@
 """Stored tables under updates, crashes and repeated loads."""
 
 import random
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -64,6 +65,20 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert_rows(Store(spark, str(tmp_path)).read(COUNTS), [(MONDAY, 1)])
 
 
+def test_the_length_of_periods_cannot_change(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with store.next_version():
+        add(store, (MONDAY, 1))
+    with pytest.raises(ValueError, match="already stored"):
+        Store(spark, str(tmp_path)).append(replace(COUNTS, seconds=60), store.read(COUNTS))
+
+
+def test_periods_of_different_lengths_are_matched_by_overlap():
+    weekly, by_five_days = replace(COUNTS, seconds=7 * DAY), replace(COUNTS, seconds=5 * DAY)
+    assert weekly.periods_holding(COUNTS, {6, 14}) == {0, 2}
+    assert weekly.periods_holding(by_five_days, {1}) == {0, 1}
+
+
 def test_appends_are_compacted_and_only_own_leftovers_removed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "_FOLDERS_PER_PERIOD", 2)
     monkeypatch.setattr(store_module, "_VERSIONS_KEPT", 1)

@@ -15,9 +15,10 @@ from pyspark.errors import StreamingQueryException
 
 from roadstead.queries import inputs, live
 from roadstead.queries.risk import END_TO_END_RISK_JOB_SQL
+from roadstead.sources.catalog import DEFAULT_ROUTES
 from roadstead.sources.dataset import table_path
 from roadstead.sources.store import Store
-from roadstead.streaming import features, pings, provisional, reports
+from roadstead.streaming import dashboard, features, pings, provisional, reports
 from roadstead.streaming.runtime import Pace
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_rows
@@ -52,9 +53,9 @@ JOBS = {
     ),
     "dashboard": Job(
         FEED,
-        reports.start_dashboard,
+        dashboard.start_dashboard,
         ["routes"],
-        reports.read_dashboard,
+        dashboard.read_dashboard,
         live.LIVE_DASHBOARD_JOB_SQL,
     ),
     "notices": Job(
@@ -76,7 +77,7 @@ JOBS = {
     ),
     "weather": Job(
         BOTH,
-        pings.start_ping_weather,
+        partial(pings.start_ping_weather, partition_hours=60),
         ["ports"],
         pings.read_ping_weather,
         live.STREAM_PING_WEATHER_SQL,
@@ -200,6 +201,23 @@ def test_a_revision_withdraws_a_notice_in_a_later_week(spark, tmp_path):
     assert_rows(publish(_published(3, "2024-01-01T00:00:00Z", "CRITICAL")), [])
 
 
+def test_the_live_dashboard_leaves_settled_weeks_alone_and_lets_a_peak_fall(spark, tmp_path):
+    mondays = [str(datetime(2024, 1, 1) + timedelta(weeks=week)) for week in range(8)]
+    scores = [*zip(mondays, [0.1, 0.2, 0.1, 0.4, 0.3, 0.2, 0.9, 0.1]), (mondays[6], 0.2)]
+    feed = [
+        (number, datetime(2024, 6, 1), "PORT_A", monday, score, 0.25, "STABLE", score)
+        for number, (monday, score) in enumerate(scores)
+    ]
+    folder = made_up.write_dataset(tmp_path, {"report_feed": feed, "routes": DEFAULT_ROUTES})
+    output, trend_files = f"{tmp_path}/out", []
+    for load in (feed[:7], feed[7:]):
+        made_up.land(tmp_path / "feed", "report_feed", load)
+        dashboard.start_dashboard(spark, f"{tmp_path}/feed", output).awaitTermination()
+        trend_files.append(set(Store(spark, output).read(dashboard.VIEWS["trend"]).inputFiles()))
+    assert_matches_sql(dashboard.read_dashboard(spark, output), folder, live.LIVE_DASHBOARD_JOB_SQL)
+    assert len(trend_files[0] & trend_files[1]) == 6
+
+
 def test_a_late_ping_joins_two_sessions_across_weeks(spark, tmp_path):
     sunday = datetime(2024, 1, 7, 20)
 
@@ -221,6 +239,16 @@ def test_pings_stream_from_csv_files(spark, tmp_path):
     assert pings.read_clean_pings(spark, f"{tmp_path}/out").count() == 1
 
 
+def test_csv_reports_stream_by_their_header_with_defaults_for_absent_columns(spark, tmp_path):
+    (tmp_path / "reports").mkdir()
+    source, output = f"{tmp_path}/reports", f"{tmp_path}/out"
+    reports.start_alerts(spark, source, output, "csv").awaitTermination()
+    (tmp_path / "reports" / "old.csv").write_text("risk_delta,time\n0.3,2024-01-01\n0.1,soon\n")
+    reports.start_alerts(spark, source, output, "csv", clock="09:00:00").awaitTermination()
+    (alert,) = reports.read_alerts(spark, output).collect()
+    assert alert.alert_line.endswith("| UNKNOWN    | 0.0000     | N/A          | CASCADING RISK")
+
+
 def test_a_running_job_picks_up_new_files_and_stamps_the_processing_time(spark, tmp_path):
     (tmp_path / "feed").mkdir()
     output = f"{tmp_path}/out"

@@ -9,7 +9,7 @@ from roadstead.plans.audit import audit_stages
 from roadstead.plans.end_to_end import run_all
 from roadstead.plans.publishing import build_dashboard
 from roadstead.sources.tables import scan_result_csv
-from roadstead.streaming import reports
+from roadstead.streaming import dashboard, reports
 from tests import made_up
 from tests.comparison import assert_rows
 
@@ -131,8 +131,8 @@ def test_dashboard_of_the_published_report(spark, run, tmp_path):
     assert [row.extra for row in trend] == pytest.approx(smoothed, abs=SIX_DECIMALS)
 
     live = f"{tmp_path}/live"
-    reports.start_dashboard(spark, f"{run}/report", live, source_format="csv").awaitTermination()
-    assert_rows(reports.read_dashboard(spark, live), views)
+    dashboard.start_dashboard(spark, f"{run}/report", live, source_format="csv").awaitTermination()
+    assert_rows(dashboard.read_dashboard(spark, live), views)
 
 
 def test_alerts_from_the_published_report(spark, run, tmp_path):
