@@ -7,13 +7,14 @@ Pings of one instant are ordered by port and speed.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstead.config import STATIONARY_BELOW
 from roadstead.functions.times import HOUR, period_start, second_number
-from roadstead.operators.sequences import event_block, look_back
+from roadstead.operators.sequences import event_block, in_blocks, look_back
 from roadstead.operators.shaping import repeat_rows
+from roadstead.scratch import checkpoint
 
 # Integer measures that add up across vessels, hours and loads.
 DWELL_SUMS = ("vessel_count", "stationary_pings", "dwell_seconds", "dwell_pings")
@@ -29,16 +30,6 @@ def flag_stationary(pings: DataFrame, below: float = STATIONARY_BELOW) -> DataFr
     return pings.withColumn("is_stationary", is_stationary(below).cast("int"))
 
 
-def _with_gap(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return look_back(
-        rows,
-        keys,
-        event_block(rows, "timestamp"),
-        order,
-        lambda track: {"time_diff": F.col("second") - F.lag("second").over(track)},
-    )
-
-
 def ping_gap(pings: DataFrame) -> DataFrame:
     """Add `time_diff`: whole seconds since the vessel's previous ping, null for its first.
 
@@ -46,8 +37,13 @@ def ping_gap(pings: DataFrame) -> DataFrame:
     """
     distinct = pings.groupBy(*pings.columns).agg(F.count("*").alias("copies"))
     order = dict.fromkeys(["timestamp", "port_id", "speed", *distinct.columns])
-    timed = distinct.withColumn("second", second_number("timestamp"))
-    firsts = _with_gap(timed, ["vessel_id"], list(order)).drop("second", "copies")
+    firsts = look_back(
+        distinct.withColumn("second", second_number("timestamp")),
+        ["vessel_id"],
+        event_block(pings, "timestamp"),
+        list(order),
+        lambda track: {"time_diff": F.col("second") - F.lag("second").over(track)},
+    ).drop("second", "copies")
     repeats = repeat_rows(distinct.withColumn("copies", F.col("copies") - 1), "copies")
     return firsts.unionByName(repeats.withColumn("time_diff", F.lit(0)))
 
@@ -77,29 +73,56 @@ def track_points(in_port: DataFrame) -> DataFrame:
     )
 
 
-def point_gaps(points: DataFrame, tracks: Sequence[str] = ("vessel_id",)) -> DataFrame:
-    """Add `time_diff` to track points: the gap of the first ping that each stands for."""
-    return _with_gap(points, tracks, ["timestamp", "port_id", "moving", "pings"])
+def add_up_sums(sums: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Combine partial `DWELL_SUMS` per port, hour and `by`, with any `extra` aggregates."""
+    totals = [F.expr(f"sum({name}) AS {name}") for name in DWELL_SUMS]
+    return sums.groupBy(*by, "port_id", "time").agg(*totals, *extra)
+
+
+def _sums_within_blocks(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Partial sums of the gaps inside each time block.
 
+    The first and the last point of a block stay rows of their own, described by `seam`.
+    """
+    block, order = event_block(points, "timestamp"), ["timestamp", "port_id", "moving"]
+    blocked, inside = in_blocks(points, [*by, "vessel_id"], block, order)
+    neighbours = {
+        "gap": F.col("second") - F.lag("second").over(inside),
+        "is_last": F.lead("second").over(inside).isNull(),
+    }
+    seam = "struct(vessel_id, second, moving, gap IS NULL AS is_first)"
+    return (
+        blocked.withColumns(neighbours)
+        .withColumn("seam", F.expr(f"if(gap IS NULL OR is_last, {seam}, NULL)"))
+        .groupBy(*by, "port_id", F.expr(f"second DIV {HOUR} AS time"), "seam")
+        .agg(
+            F.expr("sum(pings) AS vessel_count"),
+            F.expr("sum(if(moving, 0, pings)) AS stationary_pings"),
+            F.expr("sum(if(moving, 0, coalesce(gap, 0))) AS dwell_seconds"),
+            F.expr("sum(pings) - count_if(NOT moving AND gap IS NULL) AS dwell_pings"),
+        )
+        .withColumn("time", period_start("time", HOUR))
+    )
+
+
+def dwell_sums(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `DWELL_SUMS` per port and hour (`time`) of track points, separately for each `by`.
 
-def dwell_sums(gaps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The `DWELL_SUMS` per port and hour (`time`), and per `by`, from points with their gaps."""
-    hour = F.floor(F.col("second") / HOUR).alias("time")
-    sums = gaps.groupBy(*by, "port_id", hour).agg(
-        F.expr("sum(pings) AS vessel_count"),
-        F.expr("sum(if(moving, 0, pings)) AS stationary_pings"),
-        F.expr("sum(if(moving, 0, coalesce(time_diff, 0))) AS dwell_seconds"),
-        F.expr("sum(pings) - count_if(NOT moving AND time_diff IS NULL) AS dwell_pings"),
+    This is the costliest step of the whole chain, so the points are sorted only once. They are
+    summed within their blocks at once, and the gaps between blocks added from the seams.
+    """
+    within = checkpoint(_sums_within_blocks(points, by))
+    order = "seam.second", F.desc("seam.is_first")
+    track = Window.partitionBy(*by, "seam.vessel_id").orderBy(*order)
+    between = (
+        within.where("seam IS NOT NULL")
+        .withColumn("gap", F.col("seam.second") - F.lag("seam.second").over(track))
+        .where("seam.is_first AND NOT seam.moving AND gap IS NOT NULL")
+        .selectExpr(*by, "port_id", "time", "gap AS dwell_seconds", "1 AS dwell_pings")
     )
-    return sums.withColumn("time", period_start("time", HOUR))
+    return add_up_sums(within.unionByName(between, allowMissingColumns=True), by=by)
 
 
 def average_dwell() -> Column:
     """`avg_dwell` in hours from the integer sums, and so the same in any order of rows."""
-    return F.try_divide("dwell_seconds", F.col("dwell_pings") * HOUR).alias("avg_dwell")
-
-
-def add_up_sums(sums: DataFrame, *extra: Column) -> DataFrame:
-    """Combine partial `DWELL_SUMS` into one row per port and hour, with any `extra` aggregates."""
-    totals = [F.sum(name).alias(name) for name in DWELL_SUMS]
-    return sums.groupBy("port_id", "time").agg(*totals, *extra)
+    return F.expr(f"try_divide(dwell_seconds, dwell_pings * {HOUR}) AS avg_dwell")

@@ -36,6 +36,18 @@ def hourly_block(time: str = "time") -> Column:
     return period_number(time, HOURLY_BLOCK)
 
 
+def in_blocks(
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[Column | str]
+) -> tuple[DataFrame, WindowSpec]:
+    """`rows` with their `_block` and its `_hash`, and the window over one block of a sequence.
+
+    Spark sorts by the first eight bytes of the first key and compares whole rows on ties. Ids
+    often share those bytes, so leading with a hash makes the sort cheaper.
+    """
+    blocked = rows.withColumn("_block", block).withColumn("_hash", F.xxhash64(*keys, "_block"))
+    return blocked, Window.partitionBy("_hash", *keys, "_block").orderBy(*order)
+
+
 def look_back(
     rows: DataFrame,
     keys: Sequence[str],
@@ -53,8 +65,8 @@ def look_back(
     whole = Window.partitionBy(*keys).orderBy(*order)
     if block is None:
         return rows.withColumns(columns(whole))
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    placed = rows.withColumn("_block", block).withColumns(
+    blocked, inside = in_blocks(rows, keys, block, order)
+    placed = blocked.withColumns(
         {
             "_head": F.row_number().over(inside) <= reach,
             "_tail": F.lead("_block", reach).over(inside).isNull(),
@@ -62,7 +74,7 @@ def look_back(
     )
     body = placed.withColumns(columns(inside)).where("NOT _head")
     heads = placed.where("_head OR _tail").withColumns(columns(whole)).where("_head")
-    return body.unionByName(heads).drop("_block", "_head", "_tail")
+    return body.unionByName(heads).drop("_block", "_hash", "_head", "_tail")
 
 
 def up_to(window: WindowSpec, offset: int = 0) -> WindowSpec:

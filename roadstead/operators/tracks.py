@@ -13,7 +13,7 @@ from roadstead.functions.times import DAY, HOUR, period_number, period_start, se
 from roadstead.operators.components import connected_components
 from roadstead.operators.dwell import is_stationary
 from roadstead.operators.ports import filter_in_port
-from roadstead.operators.sequences import event_block, look_back, running_totals, up_to
+from roadstead.operators.sequences import event_block, in_blocks, look_back, running_totals, up_to
 from roadstead.scratch import checkpoint
 
 _TRACK_ORDER = ["timestamp", "port_id", "moving"]
@@ -50,13 +50,12 @@ def _run_fragments(located: DataFrame, belongs: Column) -> DataFrame:
 
     Pings that belong to no run give fragments without a port.
     """
-    inside = Window.partitionBy("vessel_id", "block").orderBy(*_TRACK_ORDER)
+    block = event_block(located, "timestamp")
+    blocked, inside = in_blocks(_instants(located), ["vessel_id"], block, _TRACK_ORDER)
     run_port = F.when(belongs, F.col("port_id"))
     opens = belongs & ~run_port.eqNullSafe(F.lag(run_port).over(inside))
     return (
-        _instants(located)
-        .withColumn("block", event_block(located, "timestamp"))
-        .withColumns(
+        blocked.withColumns(
             {
                 "opens": opens,
                 "gap": F.col("second") - F.lag("second").over(inside),
@@ -64,7 +63,7 @@ def _run_fragments(located: DataFrame, belongs: Column) -> DataFrame:
             }
         )
         .withColumn("number", F.count_if("opens").over(up_to(inside)))
-        .groupBy("vessel_id", "block", "number", run_port.alias("port_id"))
+        .groupBy("_hash", "vessel_id", "_block", "number", run_port.alias("port_id"))
         .agg(
             F.expr("min(timestamp) AS started_at"),
             F.expr("max(timestamp) AS ended_at"),
@@ -74,6 +73,8 @@ def _run_fragments(located: DataFrame, belongs: Column) -> DataFrame:
             F.expr("bool_or(gap IS NULL AND NOT moving) AS starts_block_waiting"),
             F.expr("bool_or(ends_block) AS ends_block"),
         )
+        .drop("_hash")
+        .withColumnRenamed("_block", "block")
     )
 
 

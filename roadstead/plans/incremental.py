@@ -15,7 +15,6 @@ from roadstead.operators.dwell import (
     add_up_sums,
     average_dwell,
     dwell_sums,
-    point_gaps,
     track_points,
 )
 from roadstead.operators.pings import valid_pings
@@ -98,7 +97,7 @@ def _changes(neighbours: DataFrame, points: DataFrame) -> DataFrame:
     signed = neighbours.withColumn("sign", F.explode(F.lit([1, -1]))).unionByName(
         points.withColumn("sign", F.lit(1))
     )
-    sums = dwell_sums(point_gaps(signed, ["sign", "vessel_id"]), by=["sign"])
+    sums = dwell_sums(signed, by=["sign"])
     net = add_up_sums(sums.withColumns({name: F.expr(f"sign * {name}") for name in DWELL_SUMS}))
     return net.where(" OR ".join(f"{name} != 0" for name in DWELL_SUMS))
 

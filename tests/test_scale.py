@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadstead.operators import feed
 from roadstead.operators.dwell import ping_gap
-from roadstead.queries import ingestion, ping_steps, reports, risk_steps, vessels
+from roadstead.queries import dwell, ingestion, ping_steps, reports, risk_steps, vessels
 from tests import made_up
 from tests.comparison import assert_matches_sql
 
@@ -54,6 +54,14 @@ def test_no_task_gets_a_whole_vessel_or_all_copies_of_a_ping(spark, unmerged_par
     assert max(rows) < 1_000_000 / 3
 
 
+@pytest.mark.parametrize("query", [dwell.ping_dwell, vessels.hourly_port_occupancy])
+def test_blocks_and_seams_share_one_scan_of_the_pings(spark, small_dataset, capsys, query):
+    result = query(spark, small_dataset)
+    result.collect()
+    executed = plan_of(result, capsys).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 1
+
+
 def test_history_of_a_port_hour_that_is_republished_all_the_time(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(feed, "LARGE_GROUP", 100)
     monkeypatch.setattr(feed, "_FEED_BLOCKS", 40)
