@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from roadstead.config import DEFAULT_MODEL, RiskModel
 from roadstead.functions.risk import z_score
 from roadstead.functions.times import WEEK, period_number, period_start
-from roadstead.operators.graph import latest_port_state, propagate_risk, route_links
+from roadstead.operators.graph import latest_port_state, propagate_risk
+from roadstead.operators.links import Links
 from roadstead.scratch import checkpoint
 from roadstead.sources.tables import literal_table
 
@@ -34,6 +35,18 @@ def _stats_by_week(weekly: DataFrame) -> list[tuple[int, int, float | None, floa
     return stats
 
 
+def _weekly_links(week_ends: DataFrame, routes: DataFrame, weeks: int) -> Links:
+    """The routes, each in the weeks by whose end both of its ports had been observed."""
+    ports = checkpoint(week_ends.groupBy("port_id").agg(F.min("position").alias("since")))
+    edges = checkpoint(
+        routes.distinct()
+        .join(ports.toDF("src", "src_since"), "src")
+        .join(ports.toDF("dst", "dst_since"), "dst")
+        .selectExpr("src", "dst", "greatest(src_since, dst_since) AS since")
+    )
+    return Links(ports, edges).only_in("position", F.expr(f"sequence(since, {weeks - 1})"))
+
+
 def weekly_graph_risk(
     features: DataFrame, routes: DataFrame, model: RiskModel = DEFAULT_MODEL
 ) -> DataFrame:
@@ -55,18 +68,17 @@ def weekly_graph_risk(
         .withColumn("replaced_at", replaced_at)
         .drop("week")
     )
-    known = week_ends.withColumn(
-        "position", F.expr("explode(sequence(position, replaced_at - 1))")
-    )
+    known = week_ends.withColumn("position", F.expr("explode(sequence(position, replaced_at - 1))"))
     peaks = known.groupBy("position").agg(F.max("vessel_count").alias("peak"))
     state = known.join(F.broadcast(weeks.join(peaks, "position")), "position").select(
+        "position",
         "week",
         "port_id",
         F.col("time").alias("latest_hour"),
         F.expr("vessel_count / peak AS normalized_load"),
         z_score("avg_dwell", "mean", "deviation").alias("risk"),
     )
-    links = route_links(week_ends.where(f"replaced_at = {len(stats)}"), routes)
+    links = _weekly_links(week_ends, routes, len(stats))
+    final = propagate_risk(state, links, model, by=["position", "week"])
     as_of = period_start("week + 1", WEEK).alias("as_of")
-    final = propagate_risk(state, links, model, by=["week"])
     return final.select(as_of, "port_id", "latest_hour", "final_risk")

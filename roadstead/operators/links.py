@@ -1,6 +1,8 @@
 """Passing values along the edges of a graph, one join and one aggregate per step."""
 
-from pyspark.sql import DataFrame
+import copy
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstead.operators.shaping import LARGE_GROUP
@@ -26,15 +28,26 @@ class Links:
     """
 
     def __init__(self, vertices: DataFrame, edges: DataFrame, key: str = "port_id") -> None:
-        own = vertices.selectExpr(f"{key} AS src", f"{key} AS dst", "true AS own")
+        shared = [name for name in vertices.columns if name in edges.columns]
+        own = vertices.selectExpr(f"{key} AS src", f"{key} AS dst", "true AS own", *shared)
         others = edges.selectExpr("*", "false AS own")
-        self._key = key
         # Spark infers this filter for every step but the last; stated, it lets all share one scan.
         complete = "src IS NOT NULL AND dst IS NOT NULL"
         self._links = others.unionByName(own, allowMissingColumns=True).where(complete)
+        self._key = key
+        self._scenario_keys: list[str] = []
         degrees = edges.groupBy("src").count().where(f"count > {LARGE_GROUP}")
         self._hubs = [row.src for row in degrees.orderBy(F.desc("count")).take(_SALTED_HUBS)]
 
+    def only_in(self, scenario: str, values: Column) -> "Links":
+        """Links that each carry only states whose `scenario` is in the link's array of `values`."""
+        limited = copy.copy(self)
+        spread = self._links.repartition(shuffle_partitions(self._links.sparkSession), "src", "dst")
+        # Spark sizes an explode like its input, and would broadcast the multiplied links.
+        limited._links = spread.withColumn(scenario, F.explode(values)).hint("merge")
+        limited._scenario_keys = [*self._scenario_keys, scenario]
+        return limited
+
     def deliver(self, state: DataFrame) -> DataFrame:
         """Each link with the state of its source, keyed by its destination."""
         links, sources, on = self._links, state.withColumnRenamed(self._key, "src"), ["src"]
@@ -44,4 +57,5 @@ class Links:
             links = links.withColumn("lane", F.pmod(F.hash("dst"), lanes))
             sources = sources.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
             on = ["src", "lane"]
-        return links.join(sources, on).drop(*on).withColumnRenamed("dst", self._key)
+        delivered = links.join(sources, [*on, *self._scenario_keys])
+        return delivered.drop(*on).withColumnRenamed("dst", self._key)

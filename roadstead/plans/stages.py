@@ -13,6 +13,7 @@ from roadstead.operators.graph import graph_risk
 from roadstead.operators.pings import clean_ais, rejected_pings
 from roadstead.operators.scoring import label_exactly, score, smoothed_report
 from roadstead.operators.weather import split_weather_payloads, weather_observations
+from roadstead.scratch import lookup
 from roadstead.session import side_by_side
 from roadstead.sources import files
 from roadstead.sources.catalog import port_catalog, route_table
@@ -114,7 +115,7 @@ def publish_report(
     spark: SparkSession, features: str, scores: str, output: str, model: RiskModel = DEFAULT_MODEL
 ) -> DataFrame:
     """Overwrite `report`, `detection_times` and `risk_summary`, as CSV, in the folder `output`."""
-    network = scan_result_csv(spark, scores, schemas.RISK_SCORES)
+    network = lookup(scan_result_csv(spark, scores, schemas.RISK_SCORES))
     labelled = label_exactly(score(scan_features(spark, features), network, model), model)
     report, *_ = side_by_side(
         spark,

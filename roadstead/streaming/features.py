@@ -17,6 +17,7 @@ from roadstead.operators import scoring
 from roadstead.operators.features import dwell_stats, from_archive
 from roadstead.operators.graph import graph_risk
 from roadstead.operators.smoothing import chain_summaries, decay_block_seconds, decay_summaries
+from roadstead.scratch import lookup
 from roadstead.sources import files
 from roadstead.sources.catalog import route_table
 from roadstead.sources.store import Store, Table
@@ -107,7 +108,8 @@ def calibrate(
     dwell = list(dwell_stats(hours).first())
     features = _with_anomaly(hours, dwell)
     network = graph_risk(features, route_table(spark, routes), model)
-    joined = scoring.join_graph_risk(features, sink_parquet(network, f"{output}/graph_risk"))
+    stored = sink_parquet(network, f"{output}/graph_risk")
+    joined = scoring.join_graph_risk(features, lookup(stored))
     extrema = scoring.signal_extrema(joined)
     scored = scoring.weigh_signals(scoring.minmax_normalize(joined, extrema), model.weights)
     figures = {

@@ -38,7 +38,8 @@ CATCH_UP = Pace()
 def _reader(spark: SparkSession, path: str, what: str, pace: Pace) -> DataStreamReader:
     files.require(spark, path, what)
     limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
-    return spark.readStream.options(**limit)
+    # By default Spark ignores a file that was written a week before the newest one it has seen.
+    return spark.readStream.options(maxFileAge="36500d", **limit)
 
 
 def parquet_stream(

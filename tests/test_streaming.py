@@ -1,5 +1,6 @@
 """Streaming jobs under random arrival order, empty files, stops and replayed batches."""
 
+import os
 import re
 import time
 from collections.abc import Callable
@@ -239,6 +240,16 @@ def test_pings_stream_from_csv_files(spark, tmp_path):
     assert pings.read_clean_pings(spark, f"{tmp_path}/out").count() == 1
 
 
+def test_a_file_that_was_written_long_before_it_landed_still_counts(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    for vessel, age_in_days in enumerate((0, 400)):
+        landed = tmp_path / "raw" / f"{vessel}.csv"
+        landed.write_text(f"header\n{vessel},2024-01-01,1,2,3\n")
+        os.utime(landed, (0, time.time() - age_in_days * 86400))
+        pings.start_ping_ingest(spark, f"{tmp_path}/raw", f"{tmp_path}/o", "csv").awaitTermination()
+    assert pings.read_clean_pings(spark, f"{tmp_path}/o").count() == 2
+
+
 def test_csv_reports_stream_by_their_header_with_defaults_for_absent_columns(spark, tmp_path):
     (tmp_path / "reports").mkdir()
     source, output = f"{tmp_path}/reports", f"{tmp_path}/out"
