@@ -36,6 +36,10 @@ def scan_report(spark: SparkSession, path: str, source_format: str = "parquet")
     return report_rows(spark.read.format(source_format).load(path))
 
 
+def _no_rows(spark: SparkSession) -> DataFrame:
+    return report_rows(literal_table(spark, [], schemas.REPORT_FEED))
+
+
 def build_dashboard(
     spark: SparkSession,
     report: str,
@@ -51,10 +55,10 @@ def build_dashboard(
     network = route_table(spark, routes)
     if not files.exists(spark, report):
         _log.warning("No report found at %s; the stored views were left alone", report)
-        nothing = report_rows(literal_table(spark, [], schemas.REPORT_FEED))
-        views = {name: dashboard_view(name, nothing, network) for name in VIEW_SCHEMAS}
+        views = {name: dashboard_view(name, _no_rows(spark), network) for name in VIEW_SCHEMAS}
         return Dashboard("missing", stack_views(views))
-    rows = scan_report(spark, report, source_format)
+    has_files = files.has_data(spark, report)
+    rows = scan_report(spark, report, source_format) if has_files else _no_rows(spark)
     shown = [name for name in ("feed_id", "port_id", "time", *SCORES) if name in rows.columns]
     snapshot = checkpoint(rows.select(*shown))
     if "temporal_risk" not in shown:

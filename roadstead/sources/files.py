@@ -3,7 +3,7 @@
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -54,11 +54,20 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
+def _data_files(spark: SparkSession, pattern: str) -> DataFrame:
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+    return listing.drop("content").where("length > 0")
+
+
+def has_data(spark: SparkSession, pattern: str) -> bool:
+    """Whether an existing location holds anything but markers and empty files."""
+    return not _data_files(spark, pattern).isEmpty()
+
+
 def fingerprint(spark: SparkSession, pattern: str) -> str:
     """A short text that changes when data files under `pattern` come, go or are rewritten."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
     digest = "count(*) || '-' || hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))"
-    return listing.selectExpr(digest).first()[0]
+    return _data_files(spark, pattern).selectExpr(digest).first()[0]
 
 
 class OwnFolders:

@@ -3,7 +3,8 @@
 Spark's partition overwrite cannot read the partitions it replaces, and a crash during its commit
 loses them. So new data goes to new folders, and a small JSON file per version says which folders
 make up each table. Publishing that file changes all tables of a job at once; whatever a stopped
-run left behind is never listed and so never read. There must be one writer per store.
+run left behind is never listed and so never read. There must be one writer per store, and its
+version files must all be kept.
 """
 
 import copy

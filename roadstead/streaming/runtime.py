@@ -79,7 +79,7 @@ def weather_stream(spark: SparkSession, path: str, pace: Pace = CATCH_UP) -> Dat
 def _report_text_stream(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     reader = _reader(spark, path, "report", pace).options(**RESULT_CSV)
     columns = schemas.names(schemas.REPORT)
-    if spark.read.text(path).inputFiles():
+    if files.has_data(spark, path):
         columns = spark.read.options(**RESULT_CSV).csv(path).columns
     text = reader.schema(", ".join(f"`{name}` STRING" for name in columns)).csv(path)
     if "feed_id" in columns:

@@ -127,9 +127,11 @@ def test_dashboard_copes_with_incomplete_empty_and_missing_reports(spark, tmp_pa
     assert_rows(views, nothing)
     assert spark.read.parquet(f"{tmp_path}/views/top").count() == 1
 
-    status, views = build("empty.csv")
-    assert status == "empty"
-    assert_rows(views, nothing)
+    (tmp_path / "no_files").mkdir()
+    for name in ("empty.csv", "no_files"):
+        status, views = build(name)
+        assert status == "empty"
+        assert_rows(views, nothing)
 
 
 def test_alerts_default_absent_columns_but_not_missing_values(spark):

@@ -6,9 +6,9 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from roadstead.operators import feed
+from roadstead.operators import feed, links
 from roadstead.operators.dwell import ping_gap
-from roadstead.queries import dwell, ingestion, ping_steps, reports, risk_steps, vessels
+from roadstead.queries import dwell, ingestion, network, ping_steps, reports, risk_steps, vessels
 from tests import made_up
 from tests.comparison import assert_matches_sql
 
@@ -62,6 +62,12 @@ def test_blocks_and_seams_share_one_scan_of_the_pings(spark, small_dataset, caps
     assert executed.count("Scan parquet") == 1
 
 
+def test_backtest_with_salted_hubs(spark, awkward_dataset, monkeypatch):
+    monkeypatch.setattr(links, "LARGE_GROUP", 1)
+    backtest = network.graph_risk_backtest(spark, awkward_dataset)
+    assert_matches_sql(backtest, awkward_dataset, network.GRAPH_RISK_BACKTEST_SQL)
+
+
 def test_history_of_a_port_hour_that_is_republished_all_the_time(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(feed, "LARGE_GROUP", 100)
     monkeypatch.setattr(feed, "_FEED_BLOCKS", 40)
