@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,11 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="roadstead-")
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    in_use = context.getCheckpointDir()
+    if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

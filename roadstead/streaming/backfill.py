@@ -15,8 +15,9 @@ from roadstead.session import side_by_side
 def split_by_arrival(table: DataFrame, arrived_at: str, loads: int = 3) -> list[DataFrame]:
     """Cut `table` at whole hours of its never-null `arrived_at` into loads of similar size."""
     shares = [load / loads for load in range(1, loads)]
-    (hours,) = table.agg(F.percentile_approx(period_number(arrived_at, HOUR), shares)).first()
-    ends = [period_start(hour + 1, HOUR) for hour in hours or [0] * len(shares)]
+    per_hour = table.groupBy(period_number(arrived_at, HOUR).alias("hour")).count()
+    (hours,) = per_hour.agg(F.percentile("hour", shares, F.col("count"))).first()
+    ends = [period_start(int(hour) + 1, HOUR) for hour in hours or [0] * len(shares)]
     arrived = [F.col(arrived_at) < end for end in ends]
     edges = pairwise([F.lit(False), *arrived, F.lit(True)])
     return [table.where(by_now & ~earlier) for earlier, by_now in edges]

@@ -89,8 +89,31 @@ def test_a_lookup_is_broadcast_only_below_its_size_limit(spark, capsys):
         assert ("strategy=broadcast" in capsys.readouterr().out) == is_hinted
 
 
+def stand_in_session(master, setting=None, in_use=None):
+    """Just enough of a session for `shared_folder`, and the folders it was told to use."""
+    chosen = []
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: in_use, setCheckpointDir=chosen.append
+    )
+    return SimpleNamespace(conf={"spark.checkpoint.dir": setting}, sparkContext=context), chosen
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session, _ = stand_in_session(master)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        scratch.shared_folder(session)
+
+
+@pytest.mark.parametrize(
+    ("in_use", "is_changed"), [(None, True), ("file:/tmp/1", True), ("hdfs://a/shared/1", False)]
+)
+def test_checkpoints_follow_the_setting(in_use, is_changed):
+    session, chosen = stand_in_session("yarn", "hdfs:///shared/", in_use)
+    assert scratch.shared_folder(session) == "hdfs:///shared"
+    assert chosen == ["hdfs:///shared"] * is_changed
+
+
+def test_a_single_machine_gets_a_folder_of_its_own():
+    session, chosen = stand_in_session("local[2]")
+    assert [scratch.shared_folder(session)] == chosen
