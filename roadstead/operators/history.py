@@ -114,7 +114,7 @@ def route_dwell_correlation(features: DataFrame, routes: DataFrame, lag: int = 2
     """Per route, the correlation of dwell at its source with dwell at its end `lag` hours later.
 
     Each route is walked along the end with the shorter history, block by block. A hub with
-    many routes and many hours is so never multiplied out, and its work is spread over tasks.
+    many routes and many hours is thus never multiplied out, and its work is spread over tasks.
     """
     series = features.select(
         "port_id", period_number("time", HOUR).alias("hour"), F.col("avg_dwell").alias("dwell")

@@ -19,7 +19,8 @@ class Links:
     """The edges (`src`, `dst`, further columns) of a graph, ready for repeated steps.
 
     Every vertex also gets a link to itself, marked `own`, over which it receives its previous
-    state. A step so reads the state once, and plans grow with the steps instead of doubling.
+    state. That way a step reads the state once, and plans grow with the steps instead of
+    doubling. An own link takes any column that edges and vertices share from its vertex.
 
     Edges into a hub are combined map-side by the aggregate that follows `deliver`. Edges out of
     a hub are dealt into lanes, each of which gets a copy of the hub's state.

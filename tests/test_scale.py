@@ -10,7 +10,7 @@ from roadstead.operators import feed, links
 from roadstead.operators.dwell import ping_gap
 from roadstead.queries import dwell, ingestion, network, ping_steps, reports, risk_steps, vessels
 from tests import made_up
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_rows
 
 
 def plan_of(table, capsys) -> str:
@@ -62,6 +62,17 @@ def test_blocks_and_seams_share_one_scan_of_the_pings(spark, small_dataset, caps
     assert executed.count("Scan parquet") == 1
 
 
+@pytest.mark.parametrize("query", [reports.smoothed_trend, vessels.port_calls])
+def test_results_survive_the_loss_of_all_that_executors_hold(spark, small_dataset, query):
+    result = query(spark, small_dataset)
+    before = result.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+    assert_rows(result, before)
+
+
 def test_backtest_with_salted_hubs(spark, awkward_dataset, monkeypatch):
     monkeypatch.setattr(links, "LARGE_GROUP", 1)
     backtest = network.graph_risk_backtest(spark, awkward_dataset)
