@@ -202,6 +202,11 @@ def labelled_archive(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.label_exactly(scored_archive(spark, folder))
 
 
+def feed_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """All published report rows without their time, which is then neither read nor parsed."""
+    return feed.report_rows(read_table(spark, folder, "report_feed").drop("time_text"))
+
+
 def feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All published report rows, with parsed times and NaN as null."""
     return feed.report_rows(read_table(spark, folder, "report_feed"))

@@ -71,7 +71,7 @@ TOP_RISK_ROWS_SQL = _over(f"{_RANKING_SQL} QUALIFY row_no <= 100")
 
 def hidden_risks(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct risks that only network propagation reveals."""
-    return dashboard.hidden_risks(inputs.feed_rows(spark, folder))
+    return dashboard.hidden_risks(inputs.feed_scores(spark, folder))
 
 
 HIDDEN_RISKS_SQL = _over(_HIDDEN_SQL)
@@ -80,7 +80,7 @@ HIDDEN_RISKS_SQL = _over(_HIDDEN_SQL)
 def route_node_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Every port on a route, graded red, orange or green by its peak reported risk."""
     routes = read_table(spark, folder, "routes")
-    return dashboard.node_severity(routes, inputs.feed_rows(spark, folder))
+    return dashboard.node_severity(routes, inputs.feed_scores(spark, folder))
 
 
 ROUTE_NODE_SEVERITY_SQL = _over(_NODES_SQL)
@@ -118,7 +118,7 @@ DASHBOARD_VIEWS_JOB_SQL = stacked_views_sql(inputs.FEED_ROWS_SQL)
 
 def risk_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The exact thresholds of the elevated, critical and high-risk classes."""
-    return feed.risk_thresholds(inputs.feed_rows(spark, folder))
+    return feed.risk_thresholds(inputs.feed_scores(spark, folder))
 
 
 RISK_QUANTILES_SQL = f"""

@@ -274,7 +274,7 @@ TOP_RISK_SQL = f"FROM ({reports.TOP_RISK_ROWS_SQL}) WHERE row_no = 1"
 
 def node_peak_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The peak reported risk of every port on a route."""
-    return dashboard.node_peak_risk(route_table(spark, folder), inputs.feed_rows(spark, folder))
+    return dashboard.node_peak_risk(route_table(spark, folder), inputs.feed_scores(spark, folder))
 
 
 NODE_PEAK_RISK_SQL = f"SELECT port_id, peak_risk FROM ({reports.ROUTE_NODE_SEVERITY_SQL})"

@@ -26,6 +26,12 @@ def test_pings_get_their_port_without_a_shuffle(spark, small_dataset, capsys):
     assert plan.count("convert_timezone") == 1
 
 
+@pytest.mark.parametrize("query", [reports.hidden_risks, reports.route_node_severity])
+def test_views_read_only_the_columns_they_show(spark, small_dataset, capsys, query):
+    plan = plan_of(query(spark, small_dataset), capsys)
+    assert not re.search("time_text|published_at|final_status", plan)
+
+
 @pytest.mark.parametrize(
     "query",
     [
