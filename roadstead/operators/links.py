@@ -5,15 +5,12 @@ import copy
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadstead.operators.shaping import LARGE_GROUP
+from roadstead.operators.shaping import HOT_KEYS, LARGE_GROUP
 from roadstead.session import shuffle_partitions
 
 # Steps that share one plan before the state is checkpointed.
 STEPS_PER_PLAN = 4
 
-# Any vertex beyond the largest this many holds under a thousandth of the edges.
-_SALTED_HUBS = 1000
-
 
 class Links:
     """The edges (`src`, `dst`, further columns) of a graph, ready for repeated steps.
@@ -38,7 +35,7 @@ class Links:
         self._key = key
         self._scenario_keys: list[str] = []
         degrees = edges.groupBy("src").count().where(f"count > {LARGE_GROUP}")
-        self._hubs = [row.src for row in degrees.orderBy(F.desc("count")).take(_SALTED_HUBS)]
+        self._hubs = [row.src for row in degrees.orderBy(F.desc("count")).take(HOT_KEYS)]
 
     def only_in(self, scenario: str, values: Column) -> "Links":
         """Links that each carry only states whose `scenario` is in the link's array of `values`."""

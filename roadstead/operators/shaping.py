@@ -1,5 +1,7 @@
 """Small helpers that keep a plan cheap and its tasks even."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from roadstead.session import shuffle_partitions
 # Groups with more rows than this are spread over several tasks.
 LARGE_GROUP = 20_000
 
+# Any key beyond the largest this many holds under a thousandth of the rows.
+HOT_KEYS = 1000
+
 
 def with_column_once(table: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column, such as parsed text, that later filters must not compute again.
@@ -38,3 +43,29 @@ def repeat_rows(rows: DataFrame, count: str, chunk: int = LARGE_GROUP) -> DataFr
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
         .drop(count, "_start", "_copy")
     )
+
+
+def salted_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    size: str | None = None,
+) -> DataFrame:
+    """Join `rows` to the `facts` about their keys, without leaving a hot key to one task.
+
+    The rows of a hot key are dealt into lanes, and each lane gets a copy of the key's facts.
+    `size` names a column of `facts` that holds the number of rows per key; without it, the rows
+    are counted. `how` is `inner` or one of the left joins.
+    """
+    key = F.xxhash64(*on)
+    sizes = facts.select(key, size) if size else rows.groupBy(key).count()
+    large = sizes.toDF("key", "size").where(F.col("size") > LARGE_GROUP)
+    hot = [row.key for row in large.orderBy(F.desc("size")).take(HOT_KEYS)]
+    if not hot:
+        return rows.join(facts, list(on), how)
+    lanes = F.when(key.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash("*"), lanes))
+    copied = facts.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    # Spark sizes an explode like its input, and would broadcast the multiplied facts.
+    return dealt.join(copied.hint("merge"), [*on, "_lane"], how).drop("_lane")

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -42,16 +43,32 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def _bytes(value: Column, kind: DataType) -> Column:
+    """An upper bound of the room that a value takes in a row."""
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum(_bytes(value[field.name], field.dataType) for field in kind)
+        case ArrayType():
+            nothing = F.lit(0).cast("bigint")
+            content = F.aggregate(value, nothing, lambda n, x: n + _bytes(x, kind.elementType))
+        case MapType():
+            raise TypeError("The size of a map column cannot be measured")
+        case _:
+            return F.lit(16)
+    return F.zeroifnull(content) + 16
+
+
 def lookup(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Checkpoint the smaller side of a join, and broadcast it if its measured size allows.
 
     Otherwise the join shuffles two stored sides, which is the form in which adaptive execution
-    can split the partitions of a hot key. The columns must be of fixed width or text.
+    can split the partitions of a hot key.
     """
     stored = checkpoint(table)
-    texts = [f"zeroifnull(octet_length({name}))" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(16 * len(table.columns)), *texts])
-    (size,) = stored.selectExpr(f"zeroifnull(sum({row_bytes}))").first()
+    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    (size,) = stored.select(F.zeroifnull(F.sum(row_bytes))).first()
     return F.broadcast(stored) if size <= broadcast_bytes else stored
 
 
