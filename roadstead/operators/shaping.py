@@ -45,6 +45,18 @@ def repeat_rows(rows: DataFrame, count: str, chunk: int = LARGE_GROUP) -> DataFr
     )
 
 
+def hot_key_test(table: DataFrame, key: Sequence[str], size: str | None = None) -> Column | None:
+    """A condition that holds for the keys with very many rows, or None if there are none.
+
+    `size` names a column that holds the number of rows per key; without it, they are counted.
+    """
+    hashed = F.xxhash64(*key)
+    sizes = table.select(hashed, size) if size else table.groupBy(hashed).count()
+    large = sizes.toDF("key", "size").where(F.col("size") > LARGE_GROUP)
+    hot = [row.key for row in large.orderBy(F.desc("size")).take(HOT_KEYS)]
+    return hashed.isin(hot) if hot else None
+
+
 def salted_join(
     rows: DataFrame,
     facts: DataFrame,
@@ -58,14 +70,11 @@ def salted_join(
     `size` names a column of `facts` that holds the number of rows per key; without it, the rows
     are counted. `how` is `inner` or one of the left joins.
     """
-    key = F.xxhash64(*on)
-    sizes = facts.select(key, size) if size else rows.groupBy(key).count()
-    large = sizes.toDF("key", "size").where(F.col("size") > LARGE_GROUP)
-    hot = [row.key for row in large.orderBy(F.desc("size")).take(HOT_KEYS)]
-    if not hot:
+    hot = hot_key_test(facts, on, size) if size else hot_key_test(rows, on)
+    if hot is None:
         return rows.join(facts, list(on), how)
-    lanes = F.when(key.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn("_lane", F.pmod(F.hash("*"), lanes))
+    lanes = F.when(hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64("*"), lanes).cast("int"))
     copied = facts.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     # Spark sizes an explode like its input, and would broadcast the multiplied facts.
     return dealt.join(copied.hint("merge"), [*on, "_lane"], how).drop("_lane")
