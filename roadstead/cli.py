@@ -50,7 +50,10 @@ COMMANDS: dict[str, Callable] = {
 _OPTIONS = {
     "ports": {"help": "Parquet port catalog; the three default ports if omitted"},
     "routes": {"help": "Parquet route table; the default routes if omitted"},
-    "source_format": {"choices": ["csv", "parquet"], "help": "default: %(default)s"},
+    "source_format": {
+        "choices": ["csv", "multiline-csv", "parquet"],
+        "help": "multiline-csv is for reports with line breaks in values; default: %(default)s",
+    },
     "crossed": {
         "action": argparse.BooleanOptionalAction,
         "help": "whether raw pings list the longitude before the latitude",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadstead import schemas
 from roadstead.session import shuffle_partitions
 
 # Groups with more rows than this are spread over several tasks.
@@ -23,6 +24,12 @@ def with_column_once(table: DataFrame, name: str, value: Column) -> DataFrame:
     return table.withColumn(name, F.explode(F.array(value)))
 
 
+def with_absent_columns(table: DataFrame, schema: str) -> DataFrame:
+    """Add the columns of `schema` that `table` lacks, as nulls of their type."""
+    absent = [field for field in schemas.struct(schema) if field.name not in table.columns]
+    return table.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+
+
 def has_at_most(table: DataFrame, rows: int) -> bool:
     """Whether `table` has no more than `rows` rows, without reading a larger one to its end."""
     return len(table.select().take(rows + 1)) <= rows

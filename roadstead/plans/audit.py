@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadstead.operators.ordering import preview
 from roadstead.session import side_by_side
 from roadstead.sources import files
-from roadstead.sources.tables import RESULT_CSV, literal_table
+from roadstead.sources.tables import literal_table, result_csv_reader
 
 _log = logging.getLogger(__name__)
 
@@ -40,8 +40,10 @@ def _inspect(spark: SparkSession, location: Location) -> tuple:
     try:
         if not files.exists(spark, location.path):
             return _failure(location, "missing", f"{location.path} does not exist")
-        options = RESULT_CSV if location.format == "csv" else {}
-        table = spark.read.format(location.format).options(**options).load(location.path)
+        reader = result_csv_reader(spark, location.path) if location.format == "csv" else spark.read
+        table = reader.format(location.format).load(location.path)
+        # A count alone takes a Parquet file's word for it; this decodes every value.
+        table.write.format("noop").mode("overwrite").save()
         count = table.count()
         sample = [row for (row,) in preview(table).select(F.to_json(F.struct("*"))).collect()]
     except (PySparkException, Py4JJavaError) as error:

@@ -11,15 +11,27 @@ from roadstead.operators.alerts import ALERT_DEFAULTS, label_threats
 from roadstead.operators.dashboard import VIEW_SCHEMAS, dashboard_view, stack_views
 from roadstead.operators.feed import SCORES, parse_report_text, report_rows, revision_history
 from roadstead.operators.ordering import number_rows, order_by_time
+from roadstead.operators.shaping import with_absent_columns
 from roadstead.scratch import checkpoint
 from roadstead.session import side_by_side
 from roadstead.sources import files
 from roadstead.sources.catalog import route_table
-from roadstead.sources.csv_files import scan_by_header
-from roadstead.sources.tables import RESULT_CSV, literal_table, sink_csv, sink_parquet
+from roadstead.sources.csv_files import scan_by_header, snapshot_by_header
+from roadstead.sources.tables import (
+    has_line_breaks,
+    literal_table,
+    result_csv_reader,
+    sink_csv,
+    sink_parquet,
+)
 
 _log = logging.getLogger(__name__)
 
+_ALWAYS_READ = (
+    "port_id STRING, time TIMESTAMP_NTZ, total_system_risk DOUBLE, risk_delta DOUBLE, "
+    "final_status STRING"
+)
+
 
 class Dashboard(NamedTuple):
     """The state of the report (`ok`, `empty` or `missing`) and its views, stacked."""
@@ -29,17 +41,50 @@ class Dashboard(NamedTuple):
 
 
 def scan_report(spark: SparkSession, path: str, source_format: str = "parquet") -> DataFrame:
-    """Report rows from a stored feed, or from a CSV report with whatever columns it has."""
+    """Report rows from a stored feed, or from a CSV report with whatever columns it has.
+
+    Absent columns are null, but for `temporal_risk`, which stays absent. Without a `feed_id`, a
+    CSV row's place in its files stands in for one. Only `multiline-csv` allows line breaks in
+    values, at the price of one task per file.
+    """
     files.require(spark, path, "report")
-    if source_format == "csv":
-        return parse_report_text(spark.read.options(**RESULT_CSV).csv(path))
-    return report_rows(spark.read.format(source_format).load(path))
+    if source_format not in ("csv", "multiline-csv"):
+        rows = report_rows(spark.read.format(source_format).load(path))
+    elif source_format == "multiline-csv" or has_line_breaks(spark, path):
+        rows = parse_report_text(result_csv_reader(spark, path, multi_line=True).csv(path))
+    else:
+        names = ["feed_id", "temporal_risk", *schemas.names(_ALWAYS_READ)]
+        text = snapshot_by_header(spark, path, names)
+        if "feed_id" not in text.columns:
+            text = number_rows(text.orderBy("place")).withColumnRenamed("row_no", "feed_id")
+        rows = parse_report_text(text.drop("place"))
+    return with_absent_columns(rows, _ALWAYS_READ)
 
 
 def _no_rows(spark: SparkSession) -> DataFrame:
     return report_rows(literal_table(spark, [], schemas.REPORT_FEED))
 
 
+def report_snapshot(spark: SparkSession, report: str, source_format: str) -> tuple[str, DataFrame]:
+    """The state of a report and the rows that the dashboard shows, with warnings about both.
+
+    The rows are stored, so views agree even if the report is republished while they are made.
+    """
+    if not files.exists(spark, report):
+        _log.warning("No report found at %s; the stored views were left alone", report)
+        return "missing", _no_rows(spark)
+    has_files = files.has_data(spark, report)
+    rows = scan_report(spark, report, source_format) if has_files else _no_rows(spark)
+    shown = [name for name in ("feed_id", "port_id", "time", *SCORES) if name in rows.columns]
+    snapshot = checkpoint(rows.select(*shown))
+    if "temporal_risk" not in shown:
+        _log.warning("The report at %s has no temporal_risk; skipping the trend", report)
+    if snapshot.isEmpty():
+        _log.warning("The report at %s has no rows", report)
+        return "empty", snapshot
+    return "ok", snapshot
+
+
 def build_dashboard(
     spark: SparkSession,
     report: str,
@@ -49,30 +94,17 @@ def build_dashboard(
 ) -> Dashboard:
     """Overwrite the five dashboard views, each as a Parquet table in the folder `output`.
 
-    The report is read once, so the views agree even if it is republished meanwhile. A missing
-    report is not an error, and leaves the stored views as they are.
+    A missing report is not an error, and leaves the stored views as they are.
     """
     network = route_table(spark, routes)
-    if not files.exists(spark, report):
-        _log.warning("No report found at %s; the stored views were left alone", report)
-        views = {name: dashboard_view(name, _no_rows(spark), network) for name in VIEW_SCHEMAS}
-        return Dashboard("missing", stack_views(views))
-    has_files = files.has_data(spark, report)
-    rows = scan_report(spark, report, source_format) if has_files else _no_rows(spark)
-    shown = [name for name in ("feed_id", "port_id", "time", *SCORES) if name in rows.columns]
-    snapshot = checkpoint(rows.select(*shown))
-    if "temporal_risk" not in shown:
-        _log.warning("The report at %s has no temporal_risk; skipping the trend", report)
+    status, snapshot = report_snapshot(spark, report, source_format)
 
     def store_view(name: str) -> DataFrame:
-        return sink_parquet(dashboard_view(name, snapshot, network), f"{output}/{name}")
+        view = dashboard_view(name, snapshot, network)
+        return view if status == "missing" else sink_parquet(view, f"{output}/{name}")
 
     tables = side_by_side(spark, [partial(store_view, name) for name in VIEW_SCHEMAS])
-    stored = stack_views(dict(zip(VIEW_SCHEMAS, tables)))
-    if snapshot.isEmpty():
-        _log.warning("The report at %s has no rows", report)
-        return Dashboard("empty", stored)
-    return Dashboard("ok", stored)
+    return Dashboard(status, stack_views(dict(zip(VIEW_SCHEMAS, tables))))
 
 
 def export_in_time_order(

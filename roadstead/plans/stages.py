@@ -23,10 +23,12 @@ from roadstead.sources.tables import scan_parquet, scan_result_csv, sink_csv, si
 _log = logging.getLogger(__name__)
 
 
-def scan_raw_pings(spark: SparkSession, path: str, source_format: str = "csv") -> DataFrame:
+def scan_raw_pings(
+    spark: SparkSession, path: str, source_format: str = "csv", repeated_headers: bool = False
+) -> DataFrame:
     """Raw pings from CSV files, or from a Parquet table that they were scanned into before."""
     if source_format == "csv":
-        return scan_ais_csv(spark, path)
+        return scan_ais_csv(spark, path, repeated_headers)
     files.require(spark, path, "raw pings")
     return spark.read.format(source_format).schema(schemas.AIS_LANDED).load(path)
 
@@ -55,7 +57,8 @@ def quarantine_pings(
     spark: SparkSession, source: str, output: str, source_format: str = "csv"
 ) -> DataFrame:
     """Overwrite a table with the pings that ingestion drops, and the reasons."""
-    return sink_parquet(rejected_pings(scan_raw_pings(spark, source, source_format)), output)
+    raw = scan_raw_pings(spark, source, source_format, repeated_headers=True)
+    return sink_parquet(rejected_pings(raw), output)
 
 
 def ingest_weather(

@@ -1,49 +1,91 @@
-"""CSV files that other systems wrote: raw position reports and report exports."""
+"""CSV files that other systems wrote: raw position reports and report exports.
 
-from collections.abc import Mapping
+They are read as lines of text and split by an expression. Spark's own CSV reader stops at a line
+with too many fields, skips lines of control characters, and takes the first line that is not
+blank for the header. No field may span lines.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 
 from roadstead import schemas
 from roadstead.functions.numbers import parse_number
+from roadstead.operators.shaping import repeat_rows, with_column_once
 from roadstead.scratch import checkpoint, lookup
 from roadstead.sources import files
-from roadstead.sources.tables import CSV_DIALECT
 
 _LINES_PER_PART = 250_000
 
+# A field and the comma after it. The loops are possessive, so no length overflows the stack.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+
+
+def _split(line: str, most: int | None = None) -> Column:
+    """The fields of a line with their quotes; those after the first `most` may stay unsplit."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    plain = F.split(line, ",", most + 1 if most else -1)
+    return F.when(F.col(line).contains('"'), quoted).otherwise(plain)
+
+
+def _value(field: Column) -> Column:
+    """The text of a field without its quotes, and null if there is none."""
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(field.isin("", '""'), None).when(is_quoted, inside).otherwise(field)
+
+
+def field_values(line: str) -> Column:
+    """All fields of the CSV line in the column `line`, with empty ones as null."""
+    return F.transform(_split(line), _value)
+
+
+def _with_fields(lines: DataFrame, most: int | None = None) -> DataFrame:
+    """The lines that hold more than spaces, with their `fields`."""
+    return with_column_once(lines.where(F.ltrim("line") != ""), "fields", _split("line", most))
 
-def read_ais_fields(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-    """Bind the first five fields of each line to the raw ping schema, in a batch or a stream."""
-    fields = schemas.struct(schemas.AIS_RAW).fields
-    # With a column left unselected, Spark skips extra fields. Otherwise it takes its slow
-    # path for malformed records on every line that has any.
-    layout = ", ".join(f"{field.name} STRING" for field in fields) + ", extra STRING"
-    lines = reader.schema(layout).options(**CSV_DIALECT, header=True).csv(pattern)
-    numbers = [field.name for field in fields if field.dataType.typeName() == "double"]
+
+def _lines(spark: SparkSession, pattern: str) -> DataFrame:
+    return spark.read.text(pattern, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_block_start AS offset", "value AS line"
+    )
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """The first line of each file, as its `header`."""
+    numbered = lines.where("offset = 0").withColumn("position", F.monotonically_increasing_id())
+    return numbered.groupBy("path").agg(F.min_by("line", "position").alias("header"))
+
+
+def ais_fields(lines: DataFrame) -> DataFrame:
+    """Bind the first five fields of each `line` to the raw ping schema, in a batch or a stream."""
+    names = schemas.names(schemas.AIS_RAW)
+    texts = _with_fields(lines, len(names)).select(
+        *[_value(F.get("fields", place)).alias(name) for place, name in enumerate(names)]
+    )
     # Coming out of a generator, the numbers are not parsed again for each filter on them.
-    parsed = F.stack(F.lit(1), *map(parse_number, numbers)).alias(*numbers)
-    return lines.select(*[field.name for field in fields if field.name not in numbers], parsed)
+    numbers = F.stack(F.lit(1), *map(parse_number, names[2:])).alias(*names[2:])
+    return texts.select(*names[:2], numbers)
 
 
-def scan_ais_csv(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read raw position reports by position, whatever their headers say.
+def scan_ais_csv(spark: SparkSession, pattern: str, repeated_headers: bool = True) -> DataFrame:
+    """Read raw position reports by position: a row per line but the first and the blank ones.
 
     Extra fields are ignored. Absent fields and text in place of a number become null, so that
-    a bad line stays visible and never stops the read.
+    a bad line stays visible and never stops the read. A caller that drops bad rows anyway saves a
+    pass over the files by doing without `repeated_headers`.
     """
     files.require(spark, pattern, "position report files")
-    return read_ais_fields(spark.read.option("recursiveFileLookup", True), pattern)
-
-
-def _fields(line: str, width: int) -> Column:
-    """The first `width` fields of a CSV line, as an array."""
-    names = [f"field_{place}" for place in range(width)]
-    parsed = F.from_csv(line, ", ".join(f"{name} STRING" for name in names), CSV_DIALECT)
-    return F.transform(F.array(parsed), lambda row: F.array(*[row[name] for name in names]))[0]
+    lines = _lines(spark, pattern)
+    headers = lookup(_headers(lines))
+    matched = lines.join(headers, "path")
+    later = matched.where("line != header").select("line")
+    if repeated_headers or not ais_fields(headers.toDF("path", "line")).dropna().isEmpty():
+        alike = matched.where("line = header").groupBy("path", "line")
+        repeats = repeat_rows(alike.agg((F.count("*") - 1).alias("repeats")), "repeats")
+        later = later.union(repeats.select("line"))
+    return ais_fields(later)
 
 
 def _file_name(path: str) -> Column:
@@ -57,6 +99,19 @@ def _file_name(path: str) -> Column:
     return F.when(archived != "", unescape(unescape(archived))).otherwise(unescape(plain))
 
 
+def _layouts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per file, its `header` and the `places` of `names` in it, counted from 1, or 0."""
+    named = with_column_once(_headers(lines), "names", field_values("header"))
+    places = F.array(*[F.array_position("names", name).cast("int") for name in names])
+    file_name = _file_name("path").alias("file_name")
+    return lookup(named.select("path", "header", file_name, places.alias("places")))
+
+
+def _bound(number: int, default: str | None = None) -> Column:
+    place = F.col("places")[number]
+    return F.when(place > 0, _value(F.get("fields", place - 1))).otherwise(default)
+
+
 def scan_by_header(
     spark: SparkSession, pattern: str, defaults: Mapping[str, str | None]
 ) -> DataFrame:
@@ -67,35 +122,45 @@ def scan_by_header(
     table, so the plan is the same for any number of files and layouts, and large files split.
     """
     files.require(spark, pattern, "CSV files")
-    lines = spark.read.text(pattern, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_block_start AS offset", "value AS line"
-    )
-    headers = checkpoint(
-        lines.where("offset = 0")
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("path")
-        .agg(F.min_by("line", "position").alias("header"))
-    )
-    width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
-    places = {name: f"place_{number}" for number, name in enumerate(defaults)}
-    layouts = (
-        headers.withColumn("names", F.ltrim("header", F.lit("\N{BYTE ORDER MARK}")))
-        .withColumn("names", _fields("names", width))
-        .withColumns({places[name]: F.array_position("names", name) for name in defaults})
-        .withColumn("file_name", _file_name("path"))
-        .drop("names")
-    )
+    lines = _lines(spark, pattern)
+    later = lines.join(_layouts(lines, list(defaults)), "path").where("line != header")
+    bound = [_bound(number, defaults[name]).alias(name) for number, name in enumerate(defaults)]
+    return _with_fields(later).select("file_name", *bound)
 
-    def field(name: str) -> Column:
-        place = F.col(places[name]).cast("int")
-        return F.when(place > 0, F.get("fields", place - 1)).otherwise(defaults[name]).alias(name)
 
-    return (
-        lines.join(lookup(layouts), "path")
-        .where("line != header")
-        .withColumn("fields", _fields("line", width))
-        .select("file_name", *map(field, defaults))
-    )
+def snapshot_by_header(spark: SparkSession, pattern: str, names: Sequence[str]) -> DataFrame:
+    """Read CSV files once, as text columns for those of `names` that some file has.
+
+    Every line but a file's first and the blank ones is a row, with a `place` that sorts by file
+    and line. The rows stay as they are if the files are replaced afterwards.
+    """
+    lines = checkpoint(_lines(spark, pattern).withColumn("number", F.monotonically_increasing_id()))
+    layouts = _layouts(lines, names)
+    found = layouts.agg(*[F.max(F.col("places")[n]) for n in range(len(names))]).first()
+    firsts = lines.where("offset = 0").groupBy("path").agg(F.min("number").alias("number"))
+    later = lines.join(lookup(firsts.select("number")), "number", "left_anti").join(layouts, "path")
+    bound = [_bound(number).alias(name) for number, name in enumerate(names) if found[number]]
+    return _with_fields(later).select(F.struct("path", "offset", "number").alias("place"), *bound)
+
+
+def column_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names in the first line of one of the CSV files."""
+    return spark.read.text(pattern).limit(1).select(field_values("value")).first()[0]
+
+
+def bind_lines(lines: DataFrame, names: Sequence[str], key: str) -> DataFrame:
+    """The fields of each `line` as the text columns `names`, in a batch or a stream.
+
+    A line of nothing but names, `key` among them, is a header. It is dropped if it agrees with
+    `names`, and is an error if not.
+    """
+    values = with_column_once(lines, "values", field_values("line"))
+    only_names = F.forall("values", lambda value: value.isNull() | value.rlike(r"^[\p{L}_][\w ]*$"))
+    is_header = (F.array_contains("values", key) & only_names).eqNullSafe(True)
+    agrees = F.col("values") == F.array(*map(F.lit, names))
+    stray = F.raise_error(F.concat(F.lit("A CSV file has an unexpected header: "), "line"))
+    rows = values.where(F.when(~is_header, True).when(agrees, False).otherwise(stray))
+    return rows.select(*[F.get("values", n).alias(name) for n, name in enumerate(names) if name])
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_part: int = _LINES_PER_PART) -> str:

@@ -4,9 +4,10 @@ import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.types import StructType
 
 from roadstead import schemas
@@ -14,21 +15,16 @@ from roadstead.sources import files
 
 _log = logging.getLogger(__name__)
 
-# Quotes are doubled rather than escaped, spaces are data, and a line may be absurdly wide.
-CSV_DIALECT = {
+# Quotes are doubled rather than escaped, and spaces are data.
+_CSV_DIALECT = {
+    "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "maxColumns": "200000",
 }
 
-RESULT_CSV = CSV_DIALECT | {
-    "header": "true",
-    "enforceSchema": "false",
-    "multiLine": "true",
-    # With its default null marker, the empty string, Spark also reads a quoted "" as null.
-    "nullValue": chr(0xFFFF),
-}
+# A folder of CSV results with this file in it has line breaks within values.
+_MULTI_LINE_MARKER = "_MULTI_LINE"
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -55,18 +51,41 @@ def sink_parquet(table: DataFrame, path: str, skip_empty: bool = False) -> DataF
     return scan_parquet(table.sparkSession, path, table.schema)
 
 
-def scan_result_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether `sink_csv` found line breaks in the values that it wrote to `path`."""
+    return files.exists(spark, f"{path}/{_MULTI_LINE_MARKER}")
+
+
+def result_csv_options(multi_line: bool) -> dict[str, str | bool]:
+    """How Spark's CSV reader gets back what `sink_csv` wrote. Multi-line files do not split."""
+    # With its default null marker, the empty string, Spark also reads a quoted "" as null.
+    return _CSV_DIALECT | {"enforceSchema": False, "nullValue": chr(0xFFFF), "multiLine": multi_line}
+
+
+def result_csv_reader(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrameReader:
+    """A reader that goes by lines, unless it is told or the folder says that values span them."""
+    return spark.read.options(**result_csv_options(multi_line or has_line_breaks(spark, path)))
+
+
+def scan_result_csv(
+    spark: SparkSession, path: str, schema: str | StructType, multi_line: bool = False
+) -> DataFrame:
     """Read CSV results with a header; a header that contradicts `schema` is an error."""
-    return spark.read.schema(schema).options(**RESULT_CSV).csv(path)
+    return result_csv_reader(spark, path, multi_line).schema(schema).csv(path)
 
 
 def sink_csv(table: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder of CSV files with headers and return it as stored.
 
-    The files, taken in name order, keep the order of a sorted `table`.
+    The files, taken in name order, keep the order of a `table` that was sorted `in_ranges`.
     """
     # Spark's CSV time format stops at milliseconds; a cast keeps every digit.
     times = [name for name, kind in table.dtypes if kind == "timestamp_ntz"]
     as_text = table.withColumns({name: F.col(name).cast("string") for name in times})
-    as_text.write.mode("overwrite").options(**CSV_DIALECT, header=True).csv(path)
+    texts = F.concat_ws("", *[name for name, kind in table.dtypes if kind == "string"])
+    seen, breaks = Observation(), F.count_if(texts.contains("\n") | texts.contains("\r"))
+    watched = as_text.observe(seen, breaks.alias("line_breaks"))
+    watched.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+    if seen.get["line_breaks"]:
+        files.publish_text(table.sparkSession, f"{path}/{_MULTI_LINE_MARKER}", "")
     return scan_result_csv(table.sparkSession, path, table.schema)

@@ -13,9 +13,9 @@ from roadstead.operators.pings import valid_pings
 from roadstead.operators.ports import filter_in_port, locate
 from roadstead.operators.weather import accepted_responses, parse_responses
 from roadstead.sources import files
-from roadstead.sources.csv_files import read_ais_fields
+from roadstead.sources.csv_files import ais_fields, bind_lines, column_names
 from roadstead.sources.store import Store
-from roadstead.sources.tables import RESULT_CSV
+from roadstead.sources.tables import has_line_breaks, result_csv_options
 
 
 @dataclass(frozen=True)
@@ -52,9 +52,13 @@ def parquet_stream(
 def ping_stream(
     spark: SparkSession, path: str, source_format: str = "parquet", pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """The valid pings in the raw CSV or Parquet files that land in `path`."""
+    """The valid pings in the raw CSV or Parquet files that land in `path`.
+
+    A stream cannot tell a file's first line, and need not: a header is no valid ping.
+    """
     if source_format == "csv":
-        return valid_pings(read_ais_fields(_reader(spark, path, "raw pings", pace), path))
+        lines = _reader(spark, path, "raw pings", pace).text(path).selectExpr("value AS line")
+        return valid_pings(ais_fields(lines))
     return valid_pings(parquet_stream(spark, path, schemas.AIS_RAW, "raw pings", pace))
 
 
@@ -76,12 +80,15 @@ def weather_stream(spark: SparkSession, path: str, pace: Pace = CATCH_UP) -> Dat
     return accepted_responses(parse_responses(payloads))
 
 
-def _report_text_stream(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
-    reader = _reader(spark, path, "report", pace).options(**RESULT_CSV)
-    columns = schemas.names(schemas.REPORT)
-    if files.has_data(spark, path):
-        columns = spark.read.options(**RESULT_CSV).csv(path).columns
-    text = reader.schema(", ".join(f"`{name}` STRING" for name in columns)).csv(path)
+def _report_text_stream(spark: SparkSession, path: str, multi_line: bool, pace: Pace) -> DataFrame:
+    reader = _reader(spark, path, "report", pace)
+    has_files = files.has_data(spark, path)
+    columns = column_names(spark, path) if has_files else schemas.names(schemas.REPORT)
+    if multi_line or has_line_breaks(spark, path):
+        layout = ", ".join(f"`{name}` STRING" for name in columns)
+        text = reader.options(**result_csv_options(multi_line=True)).schema(layout).csv(path)
+    else:
+        text = bind_lines(reader.text(path).withColumn("line", F.col("value")), columns, "time")
     if "feed_id" in columns:
         return text
     return text.withColumn("feed_id", F.unix_micros("_metadata.file_modification_time"))
@@ -95,8 +102,8 @@ def report_stream(
     CSV reports must all have the same columns: those of the files present at the start, else
     those of the full report. Without a `feed_id`, the file written last holds the newer row.
     """
-    if source_format == "csv":
-        rows = parse_report_text(_report_text_stream(spark, path, pace))
+    if source_format in ("csv", "multiline-csv"):
+        rows = parse_report_text(_report_text_stream(spark, path, source_format != "csv", pace))
     else:
         rows = report_rows(parquet_stream(spark, path, schemas.REPORT_FEED, "report", pace))
     return rows.where("time IS NOT NULL")

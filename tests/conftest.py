@@ -55,3 +55,12 @@ def unmerged_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Split small files, as large ones would be."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(setting, "4096")
+    yield
+    spark.conf.unset(setting)

@@ -157,6 +157,15 @@ def test_audit_reports_bad_tables_and_goes_on(spark, tmp_path):
     assert_rows(findings, expected)
 
 
+def test_audit_finds_damaged_pages_behind_a_sound_footer(spark, tmp_path):
+    spark.range(200_000, numPartitions=2).selectExpr("md5(string(id))").write.parquet(f"{tmp_path}/t")
+    sound = max(tmp_path.glob("t/*.parquet")).read_bytes()
+    # Damage made up for the test.
+    (tmp_path / "t" / "z.parquet").write_bytes(sound[:4] + b"\xff" * 50_000 + sound[50_004:])
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 300_000
+    assert table_audit(spark, [Location("t", f"{tmp_path}/t")]).first().status == "unreadable"
+
+
 @pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as stop:

@@ -5,16 +5,19 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadstead import schemas, scratch
+from roadstead.plans.publishing import scan_report
 from roadstead.sources import files
 from roadstead.sources.csv_files import restore_files, scan_ais_csv, scan_by_header
 from roadstead.sources.tables import literal_table, scan_result_csv, sink_csv, sink_parquet
 from tests.comparison import assert_rows
 
 
-def test_csv_results_come_back_exactly(spark, tmp_path):
-    texts = [None, "", " padded ", 'a "quoted", text', "back\\slash", "two\nlines"]
+@pytest.mark.parametrize("lines", ["one line", "two\nlines"])
+def test_csv_results_come_back_exactly(spark, tmp_path, lines):
+    texts = [None, "", " padded ", 'a "quoted", text', "back\\slash", lines]
     texts += ["#", "Ø", "null"]
     rows = [(text, 0.1 + 0.2, datetime(2024, 3, 10, 2, 30, 0, 123456), True) for text in texts]
     rows += [(None, None, None, None), ("x", 5e-324, datetime(1, 1, 1), False)]
@@ -42,6 +45,47 @@ def test_raw_pings_bind_by_position(spark, tmp_path):
     assert_rows(scan_ais_csv(spark, f"{tmp_path}/*.csv"), [*expected, ("sog", "x", *[None] * 3)])
 
 
+def test_no_line_stops_the_read_or_goes_missing(spark, tmp_path):
+    quoted = '"2,' + '""' * 10**5 + '",t,"4"' + ",x" * 10**6
+    lines = ["", "1,t,1,2,3" + "," * 10**6, "\t", "\x1a", "  ", quoted]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    expected = [("1", "t", 1.0, 2.0, 3.0), ("2," + '"' * 10**5, "t", 4.0, None, None)]
+    expected += [(line, None, None, None, None) for line in "\t\x1a"]
+    assert_rows(scan_ais_csv(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize("repeated_headers", [True, False])
+def test_only_the_first_line_is_a_header_even_if_it_reads_as_a_ping(
+    spark, tmp_path, small_splits, repeated_headers
+):
+    (tmp_path / "a.csv").write_text("1,t,1,2,3\n" * 3000)
+    pings = scan_ais_csv(spark, str(tmp_path), repeated_headers)
+    assert_rows(pings, [("1", "t", 1.0, 2.0, 3.0)] * 2999)
+
+
+def test_a_wide_line_binds_by_its_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("b,a\n1,2" + "," * 10**6)
+    assert_rows(scan_by_header(spark, str(tmp_path), {"a": None}), [("a.csv", "2")])
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, small_splits):
+    path = tmp_path / "scores.csv"
+    path.write_text("port_id,final_risk\n" + "".join(f"P{n},0.5\n" for n in range(3000)))
+    scores = scan_result_csv(spark, str(path), schemas.RISK_SCORES)
+    for table in (scores, scan_ais_csv(spark, str(path))):
+        sizes = [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) > 4
+        assert sum(sizes) == 3000
+    report = scan_report(spark, str(path), "csv").select("feed_id", "port_id")
+    assert_rows(report, [(n + 1, f"P{n}") for n in range(3000)])
+
+
+def test_line_breaks_in_foreign_reports_are_read_on_request(spark, tmp_path):
+    (tmp_path / "report.csv").write_text('port_id,time\n"two\nlines",2024-01-01\n')
+    report = scan_report(spark, str(tmp_path), "multiline-csv")
+    assert_rows(report.select("port_id", "time"), [("two\nlines", datetime(2024, 1, 1))])
+
+
 def test_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="position report files"):
         scan_ais_csv(spark, f"{tmp_path}/*.csv")

@@ -240,6 +240,25 @@ def test_pings_stream_from_csv_files(spark, tmp_path):
     assert pings.read_clean_pings(spark, f"{tmp_path}/out").count() == 1
 
 
+def test_no_line_stops_the_ping_stream_or_goes_missing(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    lines = ["", "1,2024-01-01,1,2,3", "\t", "\x1a", "2,2024-01-01,1,2,3" + "," * 10**6]
+    (tmp_path / "raw" / "a.csv").write_text("\n".join(lines))
+    pings.start_ping_ingest(spark, f"{tmp_path}/raw", f"{tmp_path}/out", "csv").awaitTermination()
+    assert_rows(pings.read_clean_pings(spark, f"{tmp_path}/out").select("vessel_id"), "12")
+
+
+def test_a_report_with_other_columns_stops_the_stream_but_a_wide_line_does_not(spark, tmp_path):
+    (tmp_path / "reports").mkdir()
+    source, output = f"{tmp_path}/reports", f"{tmp_path}/out"
+    (tmp_path / "reports" / "a.csv").write_text("time,port_id\n2024-01-01,A" + "," * 10**6)
+    reports.start_alerts(spark, source, output, "csv").awaitTermination()
+    assert_rows(reports.read_alerts(spark, output).select("port_id"), "A")
+    (tmp_path / "reports" / "b.csv").write_text("time,final_status\n2024-01-01,STABLE")
+    with pytest.raises(StreamingQueryException, match="unexpected header"):
+        reports.start_alerts(spark, source, output, "csv").awaitTermination()
+
+
 def test_a_file_that_was_written_long_before_it_landed_still_counts(spark, tmp_path):
     (tmp_path / "raw").mkdir()
     for vessel, age_in_days in enumerate((0, 400)):
