@@ -6,25 +6,25 @@ from pyspark.sql import functions as F
 from roadstead.operators.sequences import with_lead_in_hours
 
 _RECENT_HOURS = 3
-_LEAD_IN_HOURS = 7 * 24
-_BLOCK_HOURS = 4 * _LEAD_IN_HOURS
+_USUAL_HOURS = 14 * 24
+_BLOCK_HOURS = 4 * _USUAL_HOURS
 
 
-def with_recent_history(features: DataFrame) -> DataFrame:
+def with_recent_history(features: DataFrame, block_hours: int = _BLOCK_HOURS) -> DataFrame:
     """Add figures from strictly earlier hours of the same port, null where there are none.
 
     `previous_*` come from the hour before and `recent_dwell` from the three before. `usual_*`
-    are running means that reach back between one and five weeks.
+    are the means of the two weeks before. `block_hours` only sets how the work is split.
     """
     block = Window.partitionBy("port_id", "block").orderBy("hour")
     previous = block.rangeBetween(-1, -1)
-    so_far = block.rangeBetween(Window.unboundedPreceding, -1)
+    usually = block.rangeBetween(-_USUAL_HOURS, -1)
     history = {
         "previous_dwell": F.max("avg_dwell").over(previous),
         "previous_weather": F.max("weather_score").over(previous),
         "recent_dwell": F.avg("avg_dwell").over(block.rangeBetween(-_RECENT_HOURS, -1)),
-        "usual_dwell": F.avg("avg_dwell").over(so_far),
-        "usual_count": F.avg("vessel_count").over(so_far),
+        "usual_dwell": F.avg("avg_dwell").over(usually),
+        "usual_count": F.avg("vessel_count").over(usually),
     }
-    blocks = with_lead_in_hours(features, _BLOCK_HOURS, _LEAD_IN_HOURS)
+    blocks = with_lead_in_hours(features, block_hours, _USUAL_HOURS)
     return blocks.withColumns(history).where("NOT is_lead_in").select(*features.columns, *history)

@@ -8,14 +8,25 @@ from pyspark.sql import functions as F
 
 from roadstead.config import PREVIEW_ROWS
 from roadstead.scratch import checkpoint
+from roadstead.session import shuffle_partitions
 from roadstead.sources.tables import literal_table
 
+# Spark numbers part files with five digits, so the names of more would not sort like their rows.
+_MOST_RANGES = 100_000
+
 
 def ascending(*names: str) -> list[Column]:
     """Ascending sort keys with missing values last."""
     return [F.asc_nulls_last(name) for name in names]
 
 
+def in_ranges(table: DataFrame, *keys: Column | str) -> DataFrame:
+    """`table` dealt into consecutive ranges of `keys`, few enough for file names to keep order."""
+    if shuffle_partitions(table.sparkSession) > _MOST_RANGES:
+        return table.repartitionByRange(_MOST_RANGES, *keys)
+    return table.repartitionByRange(*keys)
+
+
 def order_by_port_time(report: DataFrame) -> DataFrame:
     """Each port's history in one piece: the order of the published report."""
     return report.orderBy(*ascending("port_id", "time"))

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from roadstead.config import DEFAULT_MODEL, TREND_ROWS
 from roadstead.functions.numbers import sql_double
 from roadstead.functions.times import HOUR, WEEK, period_number
-from roadstead.operators.ordering import number_rows, order_by_time
-from roadstead.operators.sequences import HOURLY_BLOCK, look_back, up_to, with_lead_in
+from roadstead.operators.ordering import in_ranges, number_rows, order_by_time
+from roadstead.operators.sequences import HOURLY_BLOCK, look_back, with_lead_in
 from roadstead.scratch import lookup
 
 # Weights within a block grow to at most e ** 300, far from the largest double.
 _LARGEST_EXPONENT = 300
 
 _IN_BLOCK = "PARTITION BY port_id, block ORDER BY time"
+_NO_PAST = "struct(double(NULL) AS mean, 0D AS weight)"
 
 _TREND_BLOCK_ROWS = 4096
 
@@ -59,14 +60,16 @@ def _blend(mean: str, weight: str, added_total: str, added_weight: str) -> str:
     return f"coalesce({blended}, {mean})"
 
 
+def _chain(past: str) -> str:
+    """SQL for the `mean` and `weight` after the summary `part` has followed `past`."""
+    faded = f"{past}.weight * part.fading"
+    mean = _blend(f"{past}.mean", faded, "part.mean * part.weight", "part.weight")
+    return f"struct({mean} AS mean, {faded} + coalesce(part.weight, 0) AS weight)"
+
+
 def chain_summaries(summaries: str) -> Column:
     """The `mean` and `weight` at the end of an array of summaries in time order."""
-    faded = "past.weight * part.fading"
-    mean = _blend("past.mean", faded, "part.mean * part.weight", "part.weight")
-    return F.expr(
-        f"""aggregate({summaries}, struct(double(NULL) AS mean, 0D AS weight), (past, part) ->
-                struct({mean} AS mean, {faded} + coalesce(part.weight, 0) AS weight))"""
-    )
+    return F.expr(f"aggregate({summaries}, {_NO_PAST}, (past, part) -> {_chain('past')})")
 
 
 def exponential_mean(hourly: DataFrame, value: str, name: str, decay: float) -> DataFrame:
@@ -74,11 +77,14 @@ def exponential_mean(hourly: DataFrame, value: str, name: str, decay: float) ->
 
     Blocks are dealt to tasks by range, so the result is sorted by port and time at no extra cost.
     """
-    earlier_blocks = up_to(Window.partitionBy("port_id").orderBy("block"), -1)
+    step = f"array_append(pasts, {_chain('element_at(pasts, -1)')})"
+    pasts = f"aggregate(parts, array({_NO_PAST}), (pasts, part) -> {step})"
     carried = (
         decay_summaries(hourly, value, decay)
-        .withColumn("earlier", F.collect_list("summary").over(earlier_blocks))
-        .select("port_id", "block", chain_summaries("earlier").alias("past"))
+        .groupBy("port_id")
+        .agg(F.expr("sort_array(collect_list(summary)) AS parts"))
+        .selectExpr("port_id", f"inline(arrays_zip(parts.block, {pasts})) AS (block, past)")
+        .where("block IS NOT NULL")
         .selectExpr("port_id", "block", "past.mean AS past_mean", "past.weight AS past_weight")
     )
     joined = _with_block(hourly, decay).join(lookup(carried), ["port_id", "block"])
@@ -86,7 +92,7 @@ def exponential_mean(hourly: DataFrame, value: str, name: str, decay: float) ->
     total, weight = f"sum(weight * {value}) {so_far}", f"sum(weight) {so_far}"
     mean = _blend("past_mean", "past_weight", total, weight)
     return (
-        _with_weight(joined.repartitionByRange("port_id", "block"), value, decay)
+        _with_weight(in_ranges(joined, "port_id", "block"), value, decay)
         .withColumn(name, F.expr(mean))
         .sortWithinPartitions("port_id", "block", "time")
         .select(*hourly.columns, name)

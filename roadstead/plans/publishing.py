@@ -10,7 +10,7 @@ from roadstead import schemas
 from roadstead.operators.alerts import ALERT_DEFAULTS, label_threats
 from roadstead.operators.dashboard import VIEW_SCHEMAS, dashboard_view, stack_views
 from roadstead.operators.feed import SCORES, parse_report_text, report_rows, revision_history
-from roadstead.operators.ordering import number_rows, order_by_time
+from roadstead.operators.ordering import ascending, in_ranges, number_rows
 from roadstead.operators.shaping import with_absent_columns
 from roadstead.scratch import checkpoint
 from roadstead.session import side_by_side
@@ -114,7 +114,8 @@ def export_in_time_order(
     rows = scan_report(spark, report, source_format).select(
         "feed_id", "time", "port_id", "total_system_risk", "final_status"
     )
-    return sink_csv(number_rows(order_by_time(rows)), output)
+    order = ascending("time", "port_id", "feed_id")
+    return sink_csv(number_rows(in_ranges(rows, *order).sortWithinPartitions(*order)), output)
 
 
 def record_revisions(spark: SparkSession, feed: str, output: str) -> DataFrame:

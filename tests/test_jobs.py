@@ -99,12 +99,15 @@ def test_a_stopped_run_resumes_at_the_first_unfinished_stage(
     assert started == STAGES[3:]
 
 
+@pytest.mark.parametrize("most_files", [3, 8])
 def test_export_files_in_name_order_are_in_time_order(
-    spark, tmp_path, awkward_dataset, unmerged_partitions
+    spark, tmp_path, awkward_dataset, unmerged_partitions, monkeypatch, most_files
 ):
+    monkeypatch.setattr("roadstead.operators.ordering._MOST_RANGES", most_files)
     feed = table_path(awkward_dataset, "report_feed")
     publishing.export_in_time_order(spark, feed, f"{tmp_path}/export")
     assert [int(row["row_no"]) for row in csv_rows(tmp_path / "export")] == list(range(1, 401))
+    assert len(list(tmp_path.glob("export/*.csv"))) == most_files
 
 
 def test_dashboard_copes_with_incomplete_empty_and_missing_reports(spark, tmp_path, caplog):

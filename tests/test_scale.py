@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from roadstead.models.context import with_recent_history
 from roadstead.operators import feed, links
 from roadstead.operators.dwell import ping_gap
 from roadstead.queries import dwell, ingestion, network, ping_steps, reports, risk_steps, vessels
@@ -96,3 +97,18 @@ def test_history_of_a_port_hour_that_is_republished_all_the_time(spark, tmp_path
     folder = made_up.write_dataset(tmp_path, {"report_feed": rows})
     history = reports.report_revision_history(spark, folder)
     assert_matches_sql(history, folder, reports.REPORT_REVISION_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("block_hours", [50, 1344])
+def test_model_inputs_do_not_depend_on_the_block_size(spark, block_hours):
+    hours = spark.range(2000).selectExpr(
+        "'PORT_A' AS port_id",
+        "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 HOUR AS time",
+        "double(id) AS avg_dwell",
+        "id AS vessel_count",
+        "0D AS weather_score",
+    )
+    found = with_recent_history(hours, block_hours)
+    means = [(max(0, n - 336) + n - 1) / 2 if n else None for n in range(2000)]
+    expected = zip(range(2000), means, means)
+    assert_rows(found.select("vessel_count", "usual_dwell", "usual_count"), expected)
