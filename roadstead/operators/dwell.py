@@ -30,6 +30,11 @@ def flag_stationary(pings: DataFrame, below: float = STATIONARY_BELOW) -> DataFr
     return pings.withColumn("is_stationary", is_stationary(below).cast("int"))
 
 
+def track_block(pings: DataFrame) -> Column:
+    """The time blocks that the tracks in `pings`, and in what is derived from them, are cut into."""
+    return event_block(pings, "vessel_id", "timestamp")
+
+
 def ping_gap(pings: DataFrame) -> DataFrame:
     """Add `time_diff`: whole seconds since the vessel's previous ping, null for its first.
 
@@ -40,7 +45,7 @@ def ping_gap(pings: DataFrame) -> DataFrame:
     firsts = look_back(
         distinct.withColumn("second", second_number("timestamp")),
         ["vessel_id"],
-        event_block(pings, "timestamp"),
+        track_block(pings),
         list(order),
         lambda track: {"time_diff": F.col("second") - F.lag("second").over(track)},
     ).drop("second", "copies")
@@ -79,12 +84,12 @@ def add_up_sums(sums: DataFrame, *extra: Column, by: Sequence[str] = ()) -> Data
     return sums.groupBy(*by, "port_id", "time").agg(*totals, *extra)
 
 
-def _sums_within_blocks(points: DataFrame, by: Sequence[str]) -> DataFrame:
+def _sums_within_blocks(points: DataFrame, block: Column, by: Sequence[str]) -> DataFrame:
     """Partial sums of the gaps inside each time block.
 
     The first and the last point of a block stay rows of their own, described by `seam`.
     """
-    block, order = event_block(points, "timestamp"), ["timestamp", "port_id", "moving"]
+    order = ["timestamp", "port_id", "moving"]
     blocked, inside = in_blocks(points, [*by, "vessel_id"], block, order)
     neighbours = {
         "gap": F.col("second") - F.lag("second").over(inside),
@@ -105,13 +110,13 @@ def _sums_within_blocks(points: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def dwell_sums(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def dwell_sums(points: DataFrame, block: Column, by: Sequence[str] = ()) -> DataFrame:
     """The `DWELL_SUMS` per port and hour (`time`) of track points, separately for each `by`.
 
     This is the costliest step of the whole chain, so the points are sorted only once. They are
-    summed within their blocks at once, and the gaps between blocks added from the seams.
+    summed within each `track_block` at once, and the gaps between blocks added from the seams.
     """
-    within = checkpoint(_sums_within_blocks(points, by))
+    within = checkpoint(_sums_within_blocks(points, block, by))
     order = "seam.second", F.desc("seam.is_first")
     track = Window.partitionBy(*by, "seam.vessel_id").orderBy(*order)
     between = (

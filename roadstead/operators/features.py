@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadstead import schemas
 from roadstead.functions.numbers import nan_to_null, sample_deviation
 from roadstead.functions.risk import z_score
-from roadstead.operators.dwell import average_dwell, dwell_sums, track_points
+from roadstead.operators.dwell import average_dwell, dwell_sums, track_block, track_points
 from roadstead.operators.ports import filter_in_port, locate
 from roadstead.operators.statistics import attach_global_stats
 from roadstead.operators.weather import fill_missing_weather, join_weather
@@ -35,7 +35,7 @@ def features_from_sums(sums: DataFrame, weather: DataFrame | None = None) -> Dat
 
 def port_hour_features(in_port: DataFrame, weather: DataFrame | None = None) -> DataFrame:
     """One row per port and hour with a ping. `vessel_count` counts pings, not vessels."""
-    return features_from_sums(dwell_sums(track_points(in_port)), weather)
+    return features_from_sums(dwell_sums(track_points(in_port), track_block(in_port)), weather)
 
 
 def dwell_stats(features: DataFrame) -> DataFrame:

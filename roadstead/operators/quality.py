@@ -20,7 +20,7 @@ def position_jumps(pings: DataFrame, max_knots: float = 60.0, slack_km: float =
     legs = look_back(
         fixes,
         ["vessel_id"],
-        event_block(fixes, "timestamp"),
+        event_block(pings, "vessel_id", "timestamp"),
         order,
         lambda track: {"previous": F.lag(F.struct(*order)).over(track)},
     ).where("previous IS NOT NULL")

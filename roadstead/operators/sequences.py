@@ -14,21 +14,37 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadstead.functions.times import DAY, HOUR, MINUTE, WEEK, period_number
-from roadstead.session import shuffle_partitions
+from roadstead.functions.times import WEEK, period_number, second_number
+from roadstead.operators.shaping import HOT_KEYS, LARGE_GROUP
 
 # Block length for tables with one row per port and hour: at most 672 rows in a block.
 HOURLY_BLOCK = 4 * WEEK
 
+# A heavy key's events per block at its usual rate. That makes a hundredth of them seams, and
+# leaves room for bursts a thousand times as dense.
+_EVENTS_PER_BLOCK = 200
 
-def event_block(events: DataFrame, time: str) -> Column:
-    """Time blocks for raw events, shorter on sessions that shuffle over more tasks.
+_SAMPLED_SHARE = 0.01
 
-    A month of one key's events gives a block for every task. Longer blocks would leave tasks
-    idle; shorter ones only add seams.
+
+def event_block(events: DataFrame, key: str, time: str) -> Column:
+    """Time blocks for the few values of `key` with very many events; any other gets one block.
+
+    A sample tells which keys are heavy and how densely their events lie. It decides only how the
+    work is split, never a result.
     """
-    seconds = 30 * DAY // shuffle_partitions(events.sparkSession)
-    return period_number(time, min(DAY, max(5 * MINUTE, seconds)))
+    quartiles = F.percentile_approx(second_number(time), [0.25, 0.75], 100)
+    sampled = events.sample(_SAMPLED_SHARE, seed=0).groupBy(key)
+    sizes = sampled.agg((F.count("*") / _SAMPLED_SHARE).alias("size"), quartiles)
+    heavy = sizes.where(F.col("size") > LARGE_GROUP).orderBy(F.desc("size")).take(HOT_KEYS)
+    seconds = {
+        name: max(1, int((late - early) * _EVENTS_PER_BLOCK / (size / 2)))
+        for name, size, (early, late) in heavy
+    }
+    if not seconds:
+        return F.lit(0)
+    length = F.map_from_arrays(F.lit(list(seconds)), F.lit(list(seconds.values())))[F.col(key)]
+    return F.when(F.col(key).isin(*seconds), F.floor(second_number(time) / length)).otherwise(0)
 
 
 def hourly_block(time: str = "time") -> Column:

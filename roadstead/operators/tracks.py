@@ -11,10 +11,11 @@ from roadstead.config import SEA
 from roadstead.functions.geo import is_on_earth
 from roadstead.functions.times import DAY, HOUR, period_number, period_start, second_number
 from roadstead.operators.components import connected_components
-from roadstead.operators.dwell import is_stationary
+from roadstead.operators.dwell import is_stationary, track_block
 from roadstead.operators.ports import filter_in_port
 from roadstead.operators.sequences import event_block, in_blocks, look_back, running_totals, up_to
 from roadstead.scratch import checkpoint
+from roadstead.session import shuffle_partitions
 
 _TRACK_ORDER = ["timestamp", "port_id", "moving"]
 _HOURS_PER_PIECE = 1000
@@ -36,7 +37,7 @@ def _legs(located: DataFrame) -> DataFrame:
     return look_back(
         _instants(located),
         ["vessel_id"],
-        event_block(located, "timestamp"),
+        track_block(located),
         _TRACK_ORDER,
         lambda track: {
             "previous_port": F.lag("port_id").over(track),
@@ -50,7 +51,7 @@ def _run_fragments(located: DataFrame, belongs: Column) -> DataFrame:
 
     Pings that belong to no run give fragments without a port.
     """
-    block = event_block(located, "timestamp")
+    block = track_block(located)
     blocked, inside = in_blocks(_instants(located), ["vessel_id"], block, _TRACK_ORDER)
     run_port = F.when(belongs, F.col("port_id"))
     opens = belongs & ~run_port.eqNullSafe(F.lag(run_port).over(inside))
@@ -137,7 +138,7 @@ def stationary_spells(located: DataFrame) -> DataFrame:
     queue = running_totals(
         changes,
         ["port_id"],
-        event_block(changes, "instant"),
+        event_block(spells, "port_id", "started_at"),
         ["instant"],
         {"waiting": F.col("change")},
     ).selectExpr("port_id", "instant AS started_at", "waiting - starts AS waiting_ahead")
@@ -188,7 +189,8 @@ def hourly_occupancy(located: DataFrame) -> DataFrame:
     """Waiting seconds and vessels per port, in the hours in which the waiting happened.
 
     A vessel that waits through a whole hour has no other interval in it. Such hours drop the
-    vessel's id and add up before the shuffle, so long waits cost little.
+    vessel's id and add up before the shuffle, so long waits cost little. The pieces of a very
+    long one are dealt over all tasks first.
     """
     waits = _legs(located).where(
         "port_id = previous_port AND NOT moving AND second > previous_second"
@@ -196,9 +198,14 @@ def hourly_occupancy(located: DataFrame) -> DataFrame:
     first, last = f"previous_second DIV {HOUR}", f"(second - 1) DIV {HOUR}"
     piece_end = f"least(piece + {_HOURS_PER_PIECE - 1}, {last})"
     overlap = f"least(second, (hour + 1) * {HOUR}) - greatest(previous_second, hour * {HOUR})"
+    pieces = filter_in_port(waits).withColumn(
+        "piece", F.expr(f"explode(sequence({first}, {last}, {_HOURS_PER_PIECE}))")
+    )
+    is_long = F.expr(f"{last} - {first} >= {_HOURS_PER_PIECE}")
+    tasks = shuffle_partitions(located.sparkSession)
     return (
-        filter_in_port(waits)
-        .withColumn("piece", F.expr(f"explode(sequence({first}, {last}, {_HOURS_PER_PIECE}))"))
+        pieces.where(~is_long)
+        .union(pieces.where(is_long).repartition(tasks, "port_id", "piece"))
         .withColumn("hour", F.expr(f"explode(sequence(piece, {piece_end}))"))
         .withColumn("seconds", F.expr(overlap))
         .groupBy("port_id", "hour", F.expr(f"if(seconds < {HOUR}, vessel_id, NULL) AS vessel"))

@@ -82,7 +82,7 @@ def weather_as_of(in_port: DataFrame, accepted: DataFrame) -> DataFrame:
     known = fill_forward(
         instants.withColumn("known", F.when(F.isnotnull("weather_score"), response)),
         ["port_id"],
-        event_block(instants, "timestamp"),
+        event_block(instants, "port_id", "timestamp"),
         "timestamp",
         "known",
     )

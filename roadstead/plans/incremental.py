@@ -15,6 +15,7 @@ from roadstead.operators.dwell import (
     add_up_sums,
     average_dwell,
     dwell_sums,
+    track_block,
     track_points,
 )
 from roadstead.operators.pings import valid_pings
@@ -94,10 +95,10 @@ def _changes(neighbours: DataFrame, points: DataFrame) -> DataFrame:
     Neighbours are only an excerpt of the tracks, but gaps that no new point falls into are the
     same on both sides and cancel out.
     """
-    signed = neighbours.withColumn("sign", F.explode(F.lit([1, -1]))).unionByName(
+    signed = checkpoint(neighbours).withColumn("sign", F.explode(F.lit([1, -1]))).unionByName(
         points.withColumn("sign", F.lit(1))
     )
-    sums = dwell_sums(signed, by=["sign"])
+    sums = dwell_sums(signed, track_block(signed), by=["sign"])
     net = add_up_sums(sums.withColumns({name: F.expr(f"sign * {name}") for name in DWELL_SUMS}))
     return net.where(" OR ".join(f"{name} != 0" for name in DWELL_SUMS))
 

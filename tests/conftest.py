@@ -28,14 +28,25 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dataset() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dataset() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _dataset("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dataset() -> str:
+    return _dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")

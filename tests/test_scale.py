@@ -2,14 +2,17 @@
 
 import re
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadstead.models.context import with_recent_history
-from roadstead.operators import feed, links
-from roadstead.operators.dwell import ping_gap
+from roadstead.operators import feed, links, sequences
+from roadstead.operators.dwell import ping_gap, track_block, track_points
 from roadstead.queries import dwell, ingestion, network, ping_steps, reports, risk_steps, vessels
+from roadstead.queries.inputs import in_port_pings
+from roadstead.session import side_by_side
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -61,6 +64,40 @@ def test_no_task_gets_a_whole_vessel_or_all_copies_of_a_ping(spark, unmerged_par
     assert max(rows) < 1_000_000 / 3
 
 
+def test_few_points_are_seams_however_many_partitions_there_are(spark, large_dataset):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "8000")
+    block = track_block(in_port_pings(wide, large_dataset)).alias("block")
+    sizes = track_points(in_port_pings(spark, large_dataset)).groupBy("vessel_id", block).count()
+    seams, points, largest = sizes.selectExpr("sum(least(count, 2))", "sum(count)", "max(count)").first()
+    assert seams < 0.05 * points
+    assert largest < 1.25 * sequences.LARGE_GROUP
+
+
+def test_a_burst_of_one_id_is_split_despite_stray_times(spark):
+    second = "IF(id % 100 = 0, -id * 1000, id DIV 100)"
+    pings = spark.range(300_000).selectExpr(
+        "'0' AS vessel_id", f"TIMESTAMP_NTZ '2024-01-01' + {second} * INTERVAL 1 SECOND AS timestamp"
+    )
+    assert pings.groupBy(track_block(pings)).count().agg(F.max("count")).first()[0] < 1000
+
+
+def test_results_are_the_same_when_every_key_is_cut_into_blocks(spark, awkward_dataset, monkeypatch):
+    for name, value in {"LARGE_GROUP": 0, "_SAMPLED_SHARE": 1.0, "_EVENTS_PER_BLOCK": 3}.items():
+        monkeypatch.setattr(sequences, name, value)
+
+    def compare(module, name):
+        result = getattr(module, name)(spark, awkward_dataset)
+        assert_matches_sql(result, awkward_dataset, getattr(module, f"{name.upper()}_SQL"))
+
+    blocked = {
+        dwell: "ping_dwell feature_fusion_job features_incremental_merge ping_weather_as_of",
+        vessels: "port_calls stationary_spells observed_routes hourly_port_occupancy",
+        ingestion: "vessel_position_jumps",
+    }
+    side_by_side(spark, [partial(compare, m, name) for m in blocked for name in blocked[m].split()])
+
+
 @pytest.mark.parametrize("query", [dwell.ping_dwell, vessels.hourly_port_occupancy])
 def test_blocks_and_seams_share_one_scan_of_the_pings(spark, small_dataset, capsys, query):
     result = query(spark, small_dataset)
