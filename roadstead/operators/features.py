@@ -7,7 +7,7 @@ from roadstead import schemas
 from roadstead.functions.numbers import nan_to_null, sample_deviation
 from roadstead.functions.risk import z_score
 from roadstead.operators.dwell import average_dwell, dwell_sums, track_block, track_points
-from roadstead.operators.ports import filter_in_port, locate
+from roadstead.operators.ports import locate_in_port
 from roadstead.operators.statistics import attach_global_stats
 from roadstead.operators.weather import fill_missing_weather, join_weather
 from roadstead.scratch import checkpoint
@@ -58,7 +58,7 @@ def fused_features(
     clean: DataFrame, weather: DataFrame, ports: DataFrame, crossed: bool = True
 ) -> DataFrame:
     """The features table, from clean pings and the weather table. The pings are read once."""
-    hourly = checkpoint(port_hour_features(filter_in_port(locate(clean, ports, crossed)), weather))
+    hourly = checkpoint(port_hour_features(locate_in_port(clean, ports, crossed), weather))
     return anomaly_score(hourly).select(*schemas.names(schemas.FEATURES))
 
 

@@ -7,7 +7,7 @@ are therefore never multiplied, and with a catalog of ordinary size never shuffl
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
-from itertools import product
+from itertools import pairwise, product
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -26,6 +26,9 @@ BROADCAST_PORTS = 20_000
 
 _CELLS_PER_DEGREE = 10
 
+# The latitude ranges handed to a scan. More bands are merged across their narrowest gaps.
+_SCANNED_RANGES = 8
+
 
 def _cell_of(latitude: float) -> int:
     return math.floor(max(min(latitude, 90), -90) * _CELLS_PER_DEGREE)
@@ -74,18 +77,34 @@ def _join_cells(pings: DataFrame, bands: DataFrame) -> DataFrame:
     )
 
 
+def _near_bands(bands: Sequence[Row]) -> str:
+    """SQL for a few plain ranges of `latitude` that cover all bands."""
+    covered = sorted({(start, end) for _, start, end, _ in _disjoint_segments(bands)})
+    if not covered:
+        return "false"
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(covered)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _SCANNED_RANGES - 1]
+    limits = sorted([covered[0][0], *(limit for gap in widest for limit in gap), covered[-1][1]])
+    ranges = zip(map(sql_double, limits[::2]), map(sql_double, limits[1::2]))
+    return " OR ".join(f"(latitude >= {low} AND latitude <= {high})" for low, high in ranges)
+
+
 def assign_port(
-    pings: DataFrame, ports: DataFrame, broadcast_ports: int = BROADCAST_PORTS
+    pings: DataFrame, ports: DataFrame, broadcast_ports: int = BROADCAST_PORTS, at_sea: bool = True
 ) -> DataFrame:
     """Add the `port_id` whose latitude band holds the ping, or `SEA`. Longitude is ignored.
 
-    Where bands overlap, the lowest priority wins, then the least port id.
+    Where bands overlap, the lowest priority wins, then the least port id. If the pings `at_sea`
+    are not wanted, most of them are already dropped by the scan.
     """
     bands = ports.where("lat_min <= lat_max AND NOT isnan(lat_max)")
     fetched = bands.take(broadcast_ports + 1)
-    is_small = len(fetched) <= broadcast_ports
-    matched = _join_segments(pings, fetched) if is_small else _join_cells(pings, bands)
-    return matched.withColumn("port_id", F.expr(f"coalesce(_port, '{SEA}')")).drop("_port")
+    if len(fetched) > broadcast_ports:
+        matched = _join_cells(pings, bands)
+    else:
+        matched = _join_segments(pings if at_sea else pings.where(_near_bands(fetched)), fetched)
+    placed = matched.withColumn("port_id", F.expr(f"coalesce(_port, '{SEA}')")).drop("_port")
+    return placed if at_sea else filter_in_port(placed)
 
 
 def filter_in_port(pings: DataFrame) -> DataFrame:
@@ -98,6 +117,11 @@ def locate(clean: DataFrame, ports: DataFrame, crossed: bool = True) -> DataFram
     return assign_port(swap_coordinates(clean) if crossed else clean, ports)
 
 
+def locate_in_port(clean: DataFrame, ports: DataFrame, crossed: bool = True) -> DataFrame:
+    """The pings of `locate` that are not at sea."""
+    return assign_port(swap_coordinates(clean) if crossed else clean, ports, at_sea=False)
+
+
 def nearest_port(pings: DataFrame, ports: DataFrame, within_km: float = 50.0) -> DataFrame:
     """Add `nearest_port`: the closest port within reach, or `SEA`. Ties go to the least id.
 

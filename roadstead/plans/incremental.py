@@ -19,7 +19,7 @@ from roadstead.operators.dwell import (
     track_points,
 )
 from roadstead.operators.pings import valid_pings
-from roadstead.operators.ports import filter_in_port, locate
+from roadstead.operators.ports import locate_in_port
 from roadstead.operators.weather import accepted_responses, latest_per_hour, parse_responses
 from roadstead.plans.stages import scan_raw_pings
 from roadstead.scratch import checkpoint, lookup
@@ -156,7 +156,7 @@ def merge_ping_load(
     """
     if load not in store.loads:
         with store.next_version(load):
-            update_port_hours(store, filter_in_port(locate(valid_pings(raw), ports, crossed)))
+            update_port_hours(store, locate_in_port(valid_pings(raw), ports, crossed))
     return stored_port_hours(store)
 
 

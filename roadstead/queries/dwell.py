@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadstead.functions.times import timestamp_literal
 from roadstead.operators import dwell
 from roadstead.operators.features import top_anomalies
-from roadstead.operators.ports import filter_in_port, locate
+from roadstead.operators.ports import locate_in_port
 from roadstead.operators.traffic import dwell_percentiles
 from roadstead.operators.weather import weather_as_of
 from roadstead.plans import stages
@@ -80,8 +80,7 @@ FEATURE_FUSION_JOB_SQL = inputs.with_anomaly_sql(HOURLY_FEATURES_SQL)
 
 def top_dwell_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 hours of the three default ports with the most unusually long dwell."""
-    located = locate(inputs.clean_pings(spark, folder), port_catalog(spark))
-    return top_anomalies(filter_in_port(located))
+    return top_anomalies(locate_in_port(inputs.clean_pings(spark, folder), port_catalog(spark)))
 
 
 _DEFAULT_PORT_PINGS_SQL = f"""

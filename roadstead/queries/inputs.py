@@ -8,7 +8,7 @@ from roadstead.operators import feed, scoring, weather
 from roadstead.operators.features import anomaly_score, from_archive
 from roadstead.operators.graph import risk_vertices
 from roadstead.operators.pings import valid_pings
-from roadstead.operators.ports import filter_in_port, locate
+from roadstead.operators.ports import locate, locate_in_port
 from roadstead.sources.dataset import read_table
 
 # Models and calibrations learn from the archive before this instant and apply from it on.
@@ -80,7 +80,7 @@ FROM ({CLEAN_PINGS_SQL}) ping
 
 def in_port_pings(spark: SparkSession, folder: str) -> DataFrame:
     """The located pings that are not at sea."""
-    return filter_in_port(located_pings(spark, folder))
+    return locate_in_port(clean_pings(spark, folder), read_table(spark, folder, "ports"))
 
 
 IN_PORT_PINGS_SQL = f"SELECT * FROM ({LOCATED_PINGS_SQL}) WHERE port_id <> 'SEA'"

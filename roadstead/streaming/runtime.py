@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from roadstead import schemas
 from roadstead.operators.feed import parse_report_text, report_rows
 from roadstead.operators.pings import valid_pings
-from roadstead.operators.ports import filter_in_port, locate
+from roadstead.operators.ports import locate_in_port
 from roadstead.operators.weather import accepted_responses, parse_responses
 from roadstead.sources import files
 from roadstead.sources.csv_files import ais_fields, bind_lines, column_names
@@ -71,7 +71,7 @@ def in_port_stream(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """The pings of `ping_stream` that lie in a port, with that port."""
-    return filter_in_port(locate(ping_stream(spark, path, source_format, pace), ports, crossed))
+    return locate_in_port(ping_stream(spark, path, source_format, pace), ports, crossed)
 
 
 def weather_stream(spark: SparkSession, path: str, pace: Pace = CATCH_UP) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from roadstead.models.context import with_recent_history
 from roadstead.operators import feed, links, sequences
 from roadstead.operators.dwell import ping_gap, track_block, track_points
+from roadstead.operators.ports import locate_in_port
 from roadstead.queries import dwell, ingestion, network, ping_steps, reports, risk_steps, vessels
-from roadstead.queries.inputs import in_port_pings
+from roadstead.queries.inputs import clean_pings, in_port_pings
 from roadstead.session import side_by_side
+from roadstead.sources.catalog import port_catalog
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -30,6 +32,13 @@ def test_pings_get_their_port_without_a_shuffle(spark, small_dataset, capsys):
     assert plan.count("convert_timezone") == 1
 
 
+def test_the_latitude_bands_reach_the_scan(spark, small_dataset, capsys):
+    plan = plan_of(locate_in_port(clean_pings(spark, small_dataset), port_catalog(spark)), capsys)
+    (pushed,) = re.findall("PushedFilters: .*", plan)
+    for low, high in ((33.0, 35.0), (39.0, 42.0), (50.0, 53.0)):
+        assert f"And(GreaterThanOrEqual(lon,{low}),LessThanOrEqual(lon,{high}))" in pushed
+
+
 @pytest.mark.parametrize("query", [reports.hidden_risks, reports.route_node_severity])
 def test_views_read_only_the_columns_they_show(spark, small_dataset, capsys, query):
     plan = plan_of(query(spark, small_dataset), capsys)
