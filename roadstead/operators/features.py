@@ -1,10 +1,12 @@
 """Hourly features per port: dwell, traffic, weather and how unusual the dwell is."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstead import schemas
-from roadstead.functions.numbers import nan_to_null, sample_deviation
+from roadstead.functions.numbers import nan_to_null, sample_deviation, sql_double
 from roadstead.functions.risk import z_score
 from roadstead.operators.dwell import average_dwell, dwell_sums, track_block, track_points
 from roadstead.operators.ports import locate_in_port
@@ -38,11 +40,13 @@ def port_hour_features(in_port: DataFrame, weather: DataFrame | None = None) ->
     return features_from_sums(dwell_sums(track_points(in_port), track_block(in_port)), weather)
 
 
+def _dwell_moments() -> list[Column]:
+    return [F.avg("avg_dwell").alias("mean_dwell"), sample_deviation("avg_dwell").alias("std_dwell")]
+
+
 def dwell_stats(features: DataFrame) -> DataFrame:
     """One row with the mean and sample deviation of `avg_dwell` over all ports and hours."""
-    return features.agg(
-        F.avg("avg_dwell").alias("mean_dwell"), sample_deviation("avg_dwell").alias("std_dwell")
-    )
+    return features.agg(*_dwell_moments())
 
 
 def anomaly_score(features: DataFrame, stats: DataFrame | None = None) -> DataFrame:
@@ -54,6 +58,36 @@ def anomaly_score(features: DataFrame, stats: DataFrame | None = None) -> DataFr
     return with_stats.withColumn("anomaly_score", z_score("avg_dwell", "mean_dwell", "std_dwell"))
 
 
+class Outlined(NamedTuple):
+    """A features table, and three rows per port that stand in for it.
+
+    The `outline` has each port's newest row, and two rows without a time that hold its least and
+    its greatest values. That is all that propagation and scaling need to know.
+    """
+
+    features: DataFrame
+    outline: DataFrame
+
+
+def outlined(hourly: DataFrame) -> Outlined:
+    """Outline port-hours in a single pass, which also gives them anomaly scores if they lack any."""
+    values = [name for name in hourly.columns if name not in ("port_id", "time")]
+    newest = F.struct(*[F.max_by(name, "time").alias(name) for name in ("time", *values)])
+    no_time = F.lit(None).cast("timestamp_ntz").alias("time")
+    ends = [F.struct(no_time, *[end(name).alias(name) for name in values]) for end in (F.min, F.max)]
+    summary = checkpoint(
+        hourly.rollup("port_id").agg(
+            F.grouping_id().alias("level"), F.array(newest, *ends).alias("rows"), *_dwell_moments()
+        )
+    )
+    tables = hourly, summary.where("level = 0").select("port_id", F.inline("rows"))
+    if "anomaly_score" in values:
+        return Outlined(*tables)
+    overall = summary.where("level = 1").select("mean_dwell", "std_dwell").collect()
+    anomaly = z_score("avg_dwell", *map(sql_double, overall[0] if overall else (None, None)))
+    return Outlined(*[table.withColumn("anomaly_score", anomaly) for table in tables])
+
+
 def fused_features(
     clean: DataFrame, weather: DataFrame, ports: DataFrame, crossed: bool = True
 ) -> DataFrame:

@@ -14,11 +14,12 @@ from roadstead import schemas
 from roadstead.config import DEFAULT_MODEL, RiskModel, Weights
 from roadstead.functions import risk
 from roadstead.functions.numbers import nan_to_null, sql_double
+from roadstead.operators.features import Outlined, outlined
 from roadstead.operators.graph import graph_risk
 from roadstead.operators.quantiles import exact_quantiles
 from roadstead.operators.smoothing import temporal_risk
 from roadstead.operators.statistics import column_extrema
-from roadstead.scratch import lookup
+from roadstead.scratch import lookup, written
 
 # The scaled signals and the columns they come from.
 SIGNALS = {"a_norm": "anomaly_score", "g_norm": "graph_risk", "e_norm": "weather_score"}
@@ -69,19 +70,28 @@ def weigh_signals(normalized: DataFrame, weights: Weights = DEFAULT_MODEL.weight
     ).withColumn("risk_delta", risk.risk_delta("total_system_risk", "baseline_risk"))
 
 
+def _score_once(hours: Outlined, scores: DataFrame, model: RiskModel) -> DataFrame:
+    network = lookup(scores)
+    extrema = signal_extrema(join_graph_risk(hours.outline, network))
+    joined = written(join_graph_risk(hours.features, network))
+    return weigh_signals(minmax_normalize(joined, extrema), model.weights)
+
+
 def score(features: DataFrame, scores: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
-    """Features with their network risk, scaled signals and risks.
+    """Port-hours with their anomaly, network risk, scaled signals and risks.
 
-    Both inputs are read several times, so they should be stored or checkpointed.
+    `features` is read twice and joined with `scores` once. The joined rows are stored, so each
+    later pass reads only the columns that it needs and adds a little arithmetic.
     """
-    return weigh_signals(minmax_normalize(join_graph_risk(features, scores)), model.weights)
+    return _score_once(outlined(features), scores, model)
 
 
 def score_over_routes(
     features: DataFrame, routes: DataFrame, model: RiskModel = DEFAULT_MODEL
 ) -> DataFrame:
     """Like `score`, with the network risk propagated along `routes` first."""
-    return score(features, lookup(graph_risk(features, routes, model)), model)
+    hours = outlined(features)
+    return _score_once(hours, graph_risk(hours.outline, routes, model), model)
 
 
 def risk_cuts(scored: DataFrame, model: RiskModel = DEFAULT_MODEL) -> Cuts:

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from roadstead import schemas
 from roadstead.config import DEFAULT_MODEL, RiskModel
 from roadstead.operators.detection import detection_times, risk_summary
-from roadstead.operators.features import anomaly_score, from_archive, fused_features
+from roadstead.operators.features import from_archive, fused_features, outlined
 from roadstead.operators.graph import graph_risk
 from roadstead.operators.pings import clean_ais, rejected_pings
 from roadstead.operators.scoring import label_exactly, score, smoothed_report
 from roadstead.operators.weather import split_weather_payloads, weather_observations
-from roadstead.scratch import lookup
 from roadstead.session import side_by_side
 from roadstead.sources import files
 from roadstead.sources.catalog import port_catalog, route_table
@@ -34,12 +33,11 @@ def scan_raw_pings(
 
 
 def scan_features(spark: SparkSession, path: str) -> DataFrame:
-    """A stored features table. An archive of port-hours is given its anomaly scores here."""
+    """A stored features table, or an archive of port-hours, which has no anomaly scores yet."""
     files.require(spark, path, "features table")
     if "anomaly_score" in spark.read.parquet(path).columns:
         return scan_parquet(spark, path, schemas.FEATURES)
-    archive = from_archive(scan_parquet(spark, path, schemas.PORT_HOURS))
-    return anomaly_score(archive).select(*schemas.names(schemas.FEATURES))
+    return from_archive(scan_parquet(spark, path, schemas.PORT_HOURS))
 
 
 def ingest_pings(
@@ -110,15 +108,17 @@ def score_network(
     model: RiskModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Overwrite the network risk per port, as CSV, from the features table."""
-    scores = graph_risk(scan_features(spark, features), route_table(spark, routes), model)
-    return sink_csv(scores, output)
+    hours = scan_features(spark, features)
+    if "anomaly_score" not in hours.columns:
+        hours = outlined(hours.drop("weather_score")).outline
+    return sink_csv(graph_risk(hours, route_table(spark, routes), model), output)
 
 
 def publish_report(
     spark: SparkSession, features: str, scores: str, output: str, model: RiskModel = DEFAULT_MODEL
 ) -> DataFrame:
     """Overwrite `report`, `detection_times` and `risk_summary`, as CSV, in the folder `output`."""
-    network = lookup(scan_result_csv(spark, scores, schemas.RISK_SCORES))
+    network = scan_result_csv(spark, scores, schemas.RISK_SCORES)
     labelled = label_exactly(score(scan_features(spark, features), network, model), model)
     report, *_ = side_by_side(
         spark,

@@ -194,7 +194,7 @@ ARCHIVE_VERTICES_SQL = vertices_sql(ARCHIVE_FEATURES_SQL)
 def scored_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archived port-hours with network risk, scaled signals and risks."""
     routes = read_table(spark, folder, "routes")
-    return scoring.score_over_routes(archive_features(spark, folder), routes)
+    return scoring.score_over_routes(archive(spark, folder), routes)
 
 
 def labelled_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -221,7 +221,7 @@ SELECT port_id, time, total_system_risk, temporal_risk FROM ({risk.RISK_REPORT_J
 
 def risk_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole report, computed without publishing it."""
-    return scoring.risk_report(anomaly_score(spark, folder), lookup(graph_risk(spark, folder)))
+    return scoring.risk_report(inputs.archive(spark, folder), graph_risk(spark, folder))
 
 
 RISK_REPORT_SQL = risk.RISK_REPORT_JOB_SQL

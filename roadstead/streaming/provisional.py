@@ -21,7 +21,7 @@ from roadstead.plans.incremental import (
     update_port_hours,
     update_weather,
 )
-from roadstead.scratch import checkpoint, lookup
+from roadstead.scratch import checkpoint
 from roadstead.session import side_by_side
 from roadstead.sources.catalog import port_catalog, route_table
 from roadstead.sources.store import Store, Table
@@ -67,7 +67,7 @@ def alert_changes(previous: DataFrame, report: DataFrame) -> DataFrame:
 def _rescore(store: Store, routes: DataFrame, model: RiskModel) -> None:
     hourly = features_from_sums(store.read(PORT_HOURS), store.read(WEATHER_HISTORY))
     features = anomaly_score(checkpoint(hourly))
-    network = lookup(graph_risk(features, routes, model))
+    network = graph_risk(features, routes, model)
     previous = store.read(PROVISIONAL_REPORT)
     store.overwrite(PROVISIONAL_REPORT, risk_report(features, network, model))
     changes = alert_changes(previous, store.read(PROVISIONAL_REPORT))
