@@ -19,6 +19,7 @@ from roadstead.operators.graph import (
     weight_routes,
 )
 from roadstead.operators.links import STEPS_PER_PLAN, Links
+from roadstead.operators.paths import cheapest_paths
 from roadstead.operators.quantiles import exact_quantiles
 from roadstead.scratch import checkpoint
 
@@ -115,26 +116,17 @@ def steady_risk(
         state = checkpoint(state)
 
 
-def reach(origins: DataFrame, links: Links) -> DataFrame:
+def reach(origins: DataFrame, routes: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Every port downstream of `origins`, with the fewest `hops` and the least such `origin`."""
-    state = origins.selectExpr("port_id", "0 AS hops", "port_id AS origin")
-    nearest = F.expr("min(struct(hops + int(NOT own) AS hops, origin)) AS nearest")
-    hops = 0
-    while state.agg(F.max("hops")).first()[0] == hops:
-        for _ in range(STEPS_PER_PLAN):
-            offers = links.deliver(state).where(f"own OR hops = {hops}")
-            state = offers.groupBy("port_id").agg(nearest).select("port_id", "nearest.*")
-            hops += 1
-        state = checkpoint(state)
-    return state
+    paths = cheapest_paths(origins, routes.withColumn("cost", F.lit(0)), max_legs=max_hops)
+    return paths.selectExpr("port_id", "legs AS hops", "origin")
 
 
 def cascade_reach(features: DataFrame, routes: DataFrame, quantile: float = 0.99) -> DataFrame:
     """The `reach` of the ports whose latest dwell is above that quantile of all latest dwell."""
     latest = checkpoint(latest_port_state(features.select("port_id", "time", "avg_dwell")))
     (cut,) = exact_quantiles(latest, ["avg_dwell"], [quantile])["avg_dwell"].values
-    links = Links(latest, checkpoint(active_routes(routes, latest)))
-    return reach(latest.where(exceeds("avg_dwell", cut)), links)
+    return reach(latest.where(exceeds("avg_dwell", cut)), active_routes(routes, latest))
 
 
 def route_components(features: DataFrame, routes: DataFrame) -> DataFrame:

@@ -64,6 +64,19 @@ def hot_key_test(table: DataFrame, key: Sequence[str], size: str | None = None)
     return hashed.isin(hot) if hot else None
 
 
+def join_in_lanes(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], hot: Column | None, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to `facts`, dealing the rows of `hot` keys into lanes that each get its facts."""
+    if hot is None:
+        return rows.join(facts, list(on), how)
+    lanes = F.when(hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64("*"), lanes).cast("int"))
+    copied = facts.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    # Spark sizes an explode like its input, and would broadcast the multiplied facts.
+    return dealt.join(copied.hint("merge"), [*on, "_lane"], how).drop("_lane")
+
+
 def salted_join(
     rows: DataFrame,
     facts: DataFrame,
@@ -73,15 +86,8 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows` to the `facts` about their keys, without leaving a hot key to one task.
 
-    The rows of a hot key are dealt into lanes, and each lane gets a copy of the key's facts.
     `size` names a column of `facts` that holds the number of rows per key; without it, the rows
     are counted. `how` is `inner` or one of the left joins.
     """
     hot = hot_key_test(facts, on, size) if size else hot_key_test(rows, on)
-    if hot is None:
-        return rows.join(facts, list(on), how)
-    lanes = F.when(hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64("*"), lanes).cast("int"))
-    copied = facts.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    # Spark sizes an explode like its input, and would broadcast the multiplied facts.
-    return dealt.join(copied.hint("merge"), [*on, "_lane"], how).drop("_lane")
+    return join_in_lanes(rows, facts, on, hot, how)

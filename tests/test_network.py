@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadstead import RiskModel, schemas
-from roadstead.operators import graph, links, network
+from roadstead.operators import graph, links, network, paths
 from roadstead.operators.components import connected_components
 from roadstead.sources.catalog import route_table
 from roadstead.sources.tables import literal_table
@@ -75,11 +75,28 @@ def test_reach_follows_a_long_chain_and_prefers_the_least_origin(spark):
     ports = spark.range(27).selectExpr("format_string('P%02d', id) AS port_id")
     chain = [(f"P{n:02}", f"P{n + 1:02}") for n in range(26)]
     routes = literal_table(spark, chain + [(dst, src) for src, dst in chain], schemas.ROUTES)
-    found = network.reach(ports.where("port_id IN ('P00', 'P26')"), links.Links(ports, routes))
+    found = network.reach(ports.where("port_id IN ('P00', 'P26')"), routes)
     expected = [(f"P{n:02}", min(n, 26 - n), "P00" if n <= 13 else "P26") for n in range(27)]
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("both_ways", [False, True])
+def test_a_ring_of_a_thousand_ports_takes_few_passes(spark, monkeypatch, both_ways):
+    frontiers, join = [], paths.join_in_lanes
+
+    def watched(links, frontier, *rest):
+        frontiers.append(frontier.count())
+        return join(links, frontier, *rest)
+
+    monkeypatch.setattr(paths, "join_in_lanes", watched)
+    ring = [(f"P{n}", f"P{(n + 1) % 1000}") for n in range(1000)]
+    routes = literal_table(spark, ring + [route[::-1] for route in ring] * both_ways, schemas.ROUTES)
+    found = network.reach(spark.sql("SELECT 'P0' AS port_id"), routes)
+    assert_rows(found, [(f"P{n}", min(n, 1000 - n) if both_ways else n, "P0") for n in range(1000)])
+    assert len(frontiers) < 25
+    assert frontiers[:4] == [1] + [1 + both_ways] * 3
+
+
 def test_components_of_long_chains(spark):
     nodes = spark.range(3001).withColumn("size", F.lit(1))
     edges = spark.range(2999).where("id != 999").selectExpr("id + 1 AS src", "id AS dst")
