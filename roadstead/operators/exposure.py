@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadstead.config import DEFAULT_MODEL, RiskModel
 from roadstead.functions.times import HOUR
-from roadstead.operators.dwell import add_up_sums, dwell_sums, track_points
+from roadstead.operators.dwell import add_up_sums, dwell_sums, track_block, track_points
 from roadstead.operators.features import anomaly_score, features_from_sums, port_hour_features
 from roadstead.operators.graph import risk_vertices
 from roadstead.operators.network import explained_risk
@@ -21,8 +21,8 @@ def vessel_risk_exposure(
 
     The pings are reduced once to vessel-port-hours, which feed both the scores and the result.
     """
-    stays = checkpoint(dwell_sums(track_points(in_port), by=["vessel_id"]))
-    features = anomaly_score(checkpoint(features_from_sums(add_up_sums(stays), weather)))
+    stays = checkpoint(dwell_sums(track_points(in_port), track_block(in_port), by=["vessel_id"]))
+    features = checkpoint(features_from_sums(add_up_sums(stays), weather))
     risks = score_over_routes(features, routes, model)
     dwell_hours = F.col("dwell_seconds") / HOUR
     return (

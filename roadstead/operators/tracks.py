@@ -138,7 +138,7 @@ def stationary_spells(located: DataFrame) -> DataFrame:
     queue = running_totals(
         changes,
         ["port_id"],
-        event_block(spells, "port_id", "started_at"),
+        event_block(changes, "port_id", "instant"),
         ["instant"],
         {"waiting": F.col("change")},
     ).selectExpr("port_id", "instant AS started_at", "waiting - starts AS waiting_ahead")
