@@ -30,6 +30,7 @@ COMMANDS: dict[str, Callable] = {
     "export": publishing.export_in_time_order,
     "revisions": publishing.record_revisions,
     "audit": audit.audit_stages,
+    "list-expired": audit.list_expired,
     "merge-pings": incremental.merge_pings,
     "merge-weather": incremental.merge_weather,
     "calibrate": features.calibrate,

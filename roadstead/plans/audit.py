@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from roadstead.operators.ordering import preview
 from roadstead.session import side_by_side
 from roadstead.sources import files
-from roadstead.sources.tables import literal_table, result_csv_reader
+from roadstead.sources.store import Store
+from roadstead.sources.tables import literal_table, result_csv_reader, sink_csv
 
 _log = logging.getLogger(__name__)
 
@@ -72,3 +73,13 @@ def audit_stages(spark: SparkSession, folder: str) -> DataFrame:
     }
     stages = [Location(name, f"{folder}/{name}", kind) for name, kind in formats.items()]
     return table_audit(spark, stages)
+
+
+def list_expired(spark: SparkSession, store: str, output: str) -> DataFrame:
+    """Write a list of the folders in an incremental job's output that nothing reads any more.
+
+    A job removes only what it wrote in the same run, so one that is started by a scheduler leaves
+    the data it replaces to a retention job, which can work from this list.
+    """
+    paths = [(path,) for path in Store(spark, store).expired_folders()]
+    return sink_csv(literal_table(spark, paths, "path STRING"), output)

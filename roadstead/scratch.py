@@ -1,6 +1,8 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from urllib.parse import urlparse
@@ -17,7 +19,8 @@ BROADCAST_BYTES = 64 * 2**20
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder, which lasts
+    as long as the program.
     """
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
@@ -25,6 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="roadstead-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     folder = folder.rstrip("/")
     in_use = context.getCheckpointDir()
     if in_use is None or urlparse(folder).path not in in_use:

@@ -54,6 +54,11 @@ class Table:
         return {n for a, b in spans for n in range(a // self.seconds, b // self.seconds + 1)}
 
 
+def _folders_in(tables: dict[str, dict[str, list[str]]]) -> set[str]:
+    periods = [paths for table in tables.values() for paths in table.values()]
+    return {path.split("/")[0] for paths in periods for path in paths}
+
+
 class Store:
     """The tables under `folder`, as of the newest version when the store was opened."""
 
@@ -102,10 +107,19 @@ class Store:
 
     def _remove_replaced_folders(self) -> None:
         """Remove the folders that this object wrote and that no recent version lists."""
-        periods = [paths for table in self._tables.values() for paths in table.values()]
-        self._recently_used.append({path.split("/")[0] for paths in periods for path in paths})
+        self._recently_used.append(_folders_in(self._tables))
         self._own_folders.remove_except(set().union(*self._recently_used))
 
+    def expired_folders(self) -> list[str]:
+        """The paths that earlier runs left behind: old versions list them, but no recent one."""
+        old, recent = set(), set()
+        for version in range(1, self.version + 1):
+            state = json.loads(files.read_text(self.spark, self._version_file(version)))
+            listed = recent if version > self.version - _VERSIONS_KEPT else old
+            listed |= _folders_in(state["tables"])
+        present = set(files.list_names(self.spark, self.folder))
+        return [f"{self.folder}/{name}" for name in sorted(present & old - recent)]
+
     def periods(self, table: Table, since: int | None = None) -> set[int]:
         """The periods for which the table has data, or those from the period `since` on."""
         stored = map(int, self._tables.get(table.name, {}))
@@ -149,12 +163,15 @@ class Store:
         """Replace the whole table."""
         self.write(table, rows, self.periods(table))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add `rows`."""
+    def append(
+        self, table: Table, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add `rows`. When a period is due to be rewritten, `compact` may drop superseded ones."""
         stored = self._tables.get(table.name, {})
         crowded = {int(period) for period in stored if len(stored[period]) >= _FOLDERS_PER_PERIOD}
         if crowded:
             rows = self.read(table, crowded).unionByName(rows.select(*schemas.names(table.schema)))
+            rows = compact(rows) if compact else rows
         self.write(table, rows, crowded)
 
     def upsert(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadstead import schemas
 from roadstead.functions.times import DAY
 from roadstead.plans import incremental
+from roadstead.plans.audit import list_expired
 from roadstead.queries.dwell import HOURLY_DWELL_SQL
 from roadstead.queries.ingestion import WEATHER_HISTORY_UPSERT_SQL
 from roadstead.sources import files
@@ -92,6 +93,8 @@ def test_appends_are_compacted_and_only_own_leftovers_removed(spark, tmp_path, m
             store.append(COUNTS, literal_table(spark, [(MONDAY, number)], COUNTS.schema))
     assert_rows(store.read(COUNTS), [(MONDAY, number) for number in range(5)])
     assert inherited.exists()
+    (tmp_path / "not-of-the-store").mkdir()
+    assert_rows(list_expired(spark, str(tmp_path), f"{tmp_path}/list"), [(str(inherited),)])
     assert len(list(tmp_path.glob("counts-*"))) == 2
 
 
