@@ -32,9 +32,11 @@ _POINT = (
     "vessel_id STRING, second BIGINT, port_id STRING, moving BOOLEAN, timestamp TIMESTAMP_NTZ, "
     "pings BIGINT"
 )
+_IN_ORDER = "struct(timestamp, port_id, moving, second, pings)"
 
 TRACK_POINTS = Table("track_points", _POINT, "timestamp", DAY)
 TRACK_ENDS = Table("track_ends", _POINT, "timestamp")
+NEWEST_POINTS = Table("newest_points", _POINT)
 PORT_HOURS = Table(
     "port_hours",
     "port_id STRING, time TIMESTAMP_NTZ, vessel_count BIGINT, stationary_pings BIGINT, "
@@ -54,11 +56,15 @@ def _by_day(points: DataFrame) -> DataFrame:
 
 def _outermost(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first and the last point of each group, in the order of a track."""
-    point = "struct(timestamp, port_id, moving, second, pings)"
-    ends = F.expr(f"array_distinct(array(min({point}), max({point}))) AS ends")
+    ends = F.expr(f"array_distinct(array(min({_IN_ORDER}), max({_IN_ORDER}))) AS ends")
     return points.groupBy(*keys).agg(ends).select("vessel_id", F.inline("ends"))
 
 
+def _newest_points(points: DataFrame) -> DataFrame:
+    newest = points.groupBy("vessel_id").agg(F.expr(f"max({_IN_ORDER}) AS newest"))
+    return newest.select("vessel_id", "newest.*")
+
+
 def _track_ends(points: DataFrame) -> DataFrame:
     return _outermost(_by_day(points), ["vessel_id", "day"])
 
@@ -70,32 +76,46 @@ def _around(stored: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
     return _outermost(stored.join(lookup(spans), keys).withColumn("place", place), [*keys, "place"])
 
 
-def _neighbours(store: Store, points: DataFrame, days: set[int]) -> DataFrame:
-    """A few stored points that include both neighbours of every new point.
+def _neighbours_in_history(store: Store, points: DataFrame, days: set[int]) -> DataFrame:
+    """A few stored points that include both neighbours of each of the `points`.
 
     A neighbour lies on the same day of the same vessel, or is the first or last point of
-    another of its days. So only the days that the load touches are read in full.
+    another of its days. So only the `days` that the points touch are read in full.
     """
-    in_full, ends = _by_day(store.read(TRACK_POINTS, days)), store.read(TRACK_ENDS)
-    if not store.periods(TRACK_ENDS):
-        return ends
+    in_full = _by_day(store.read(TRACK_POINTS, days))
     same_day, other_days = side_by_side(
         store.spark,
         [
             lambda: _around(in_full, _by_day(points), ["vessel_id", "day"]),
-            lambda: _around(ends, points, ["vessel_id"]),
+            lambda: _around(store.read(TRACK_ENDS), points, ["vessel_id"]),
         ],
     )
     return same_day.unionByName(other_days)
 
 
+def _neighbours(store: Store, points: DataFrame) -> DataFrame:
+    """A few stored points that include both neighbours of every new point.
+
+    A point in order follows its vessel's newest one. Only late points send us to the history.
+    """
+    if not store.periods(NEWEST_POINTS):
+        return store.read(NEWEST_POINTS)
+    heard = store.read(NEWEST_POINTS).join(points.select("vessel_id").distinct(), "vessel_id")
+    newest = checkpoint(_newest_points(heard))
+    until = lookup(newest.selectExpr("vessel_id", "second AS heard_until"))
+    late = checkpoint(points.join(until, "vessel_id").where("second <= heard_until"))
+    if not (days := TRACK_POINTS.periods_in(late)):
+        return newest
+    return checkpoint(newest.unionByName(_neighbours_in_history(store, late, days)))
+
+
 def _changes(neighbours: DataFrame, points: DataFrame) -> DataFrame:
     """What the new points add to each port-hour: its sums with them, less its sums without.
 
     Neighbours are only an excerpt of the tracks, but gaps that no new point falls into are the
     same on both sides and cancel out.
     """
-    signed = checkpoint(neighbours).withColumn("sign", F.explode(F.lit([1, -1]))).unionByName(
+    signed = neighbours.withColumn("sign", F.explode(F.lit([1, -1]))).unionByName(
         points.withColumn("sign", F.lit(1))
     )
     sums = dwell_sums(signed, track_block(signed), by=["sign"])
@@ -110,7 +130,7 @@ def update_port_hours(store: Store, in_port: DataFrame) -> None:
     if not days:
         return
     version = F.lit(store.version + 1)
-    changes = _changes(_neighbours(store, points, days), points).withColumns(
+    changes = _changes(_neighbours(store, points), points).withColumns(
         {"created_in": version, "changed_in": version}
     )
 
@@ -125,6 +145,7 @@ def update_port_hours(store: Store, in_port: DataFrame) -> None:
             lambda: store.upsert(PORT_HOURS, changes, combine),
             lambda: store.upsert(TRACK_ENDS, points, _track_ends, weeks),
             lambda: store.append(TRACK_POINTS, points),
+            lambda: store.append(NEWEST_POINTS, _newest_points(points), compact=_newest_points),
         ],
     )
 

@@ -5,7 +5,9 @@ weeks that a batch touches are worked out again from the current report. The lon
 stored by week, and the short ones follow from one summary row per port and week.
 """
 
+import logging
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +22,17 @@ from roadstead.operators.dashboard import (
     stack_views,
     top_risk,
 )
-from roadstead.operators.feed import current_report
 from roadstead.operators.smoothing import smoothed_trend
 from roadstead.session import side_by_side
 from roadstead.sources.catalog import route_table
 from roadstead.sources.store import Store, Table
-from roadstead.streaming.reports import CURRENT_REPORT
+from roadstead.streaming.reports import CURRENT_REPORT, update_current_report
 from roadstead.streaming.runtime import CATCH_UP, Pace, keep_updated, report_stream
 
+_log = logging.getLogger(__name__)
+
+_LEAD_ROWS = TREND_ROWS - 1
+
 WEEKLY_PEAKS = Table(
     "weekly_peaks",
     "port_id STRING, time TIMESTAMP_NTZ, feed_id BIGINT, total_system_risk DOUBLE, hours BIGINT",
@@ -67,16 +72,33 @@ def _refresh_hidden_risks(store: Store, touched: set[int]) -> None:
     store.write(VIEWS["hidden"], hidden, replacing=touched)
 
 
-def _refresh_trend(store: Store, touched: set[int]) -> None:
-    """Smooth again from the earliest week touched, led in by the last rows before it."""
-    first, lead = min(touched), TREND_ROWS - 1
-    unsettled = store.periods(CURRENT_REPORT, since=first)
-    # Every stored week has a row, so the lead-in lies within that many weeks.
-    before = sorted(store.periods(CURRENT_REPORT) - unsettled)[-lead:]
-    lead_in = store.read(CURRENT_REPORT, before).orderBy(F.desc("time"), F.desc("port_id"))
-    rows = store.read(CURRENT_REPORT, unsettled).unionByName(lead_in.limit(lead))
+def _unsettled_weeks(store: Store, touched: set[int]) -> set[int]:
+    """The weeks `touched`, and those that hold the next few rows, whose means reach into them."""
+    later = store.periods(CURRENT_REPORT, since=min(touched)) - touched
+    if not later:
+        return touched
+    peaks = store.read(WEEKLY_PEAKS, later)
+    sizes = dict(peaks.groupBy(WEEKLY_PEAKS.period()).sum("hours").collect())
+    unsettled, rows_to_go = set(), 0
+    for week in sorted(touched | later):
+        if week in touched or rows_to_go > 0:
+            unsettled.add(week)
+            rows_to_go = _LEAD_ROWS if week in touched else rows_to_go - sizes[week]
+    return unsettled
+
+
+def _refresh_trend(store: Store, unsettled: set[int]) -> None:
+    """Smooth the `unsettled` weeks again, each run of them led in by the last rows before it."""
+    rows = store.read(CURRENT_REPORT, unsettled)
+    earlier = sorted(week for week in store.periods(CURRENT_REPORT) if week < max(unsettled))
+    for is_redone, weeks in groupby(earlier, unsettled.__contains__):
+        if not is_redone:
+            # Every stored week has a row, so the lead-in lies within that many weeks.
+            before = store.read(CURRENT_REPORT, list(weeks)[-_LEAD_ROWS:])
+            rows = rows.union(before.orderBy(F.desc("time"), F.desc("port_id")).limit(_LEAD_ROWS))
     trend = smoothed_trend(rows.select("port_id", "time", "temporal_risk"))
-    store.write(VIEWS["trend"], trend.where(CURRENT_REPORT.period() >= first), replacing=unsettled)
+    own = trend.where(CURRENT_REPORT.period().isin(unsettled))
+    store.write(VIEWS["trend"], own, replacing=unsettled)
 
 
 def start_dashboard(
@@ -87,16 +109,25 @@ def start_dashboard(
     source_format: str = "parquet",
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Keep the current report and its five dashboard views up to date, published together."""
+    """Keep the current report and its five dashboard views up to date, published together.
+
+    A report without `temporal_risk` gets the other four views, and a warning.
+    """
+    stream = report_stream(spark, source, source_format, pace)
+    has_trend = "temporal_risk" in stream.columns
+    if not has_trend:
+        _log.warning("The report at %s has no temporal_risk; skipping the trend", source)
 
     def refresh(store: Store, rows: DataFrame) -> None:
-        touched = store.upsert(CURRENT_REPORT, rows, current_report)
-        steps = [partial(_refresh_short_views, routes=route_table(spark, routes))]
+        touched = update_current_report(store, rows)
+        steps = [partial(_refresh_short_views, store, touched, route_table(spark, routes))]
         if touched:
-            steps += [_refresh_hidden_risks, _refresh_trend]
-        side_by_side(spark, [partial(step, store, touched) for step in steps])
+            steps.append(partial(_refresh_hidden_risks, store, touched))
+        if touched and has_trend:
+            steps.append(partial(_refresh_trend, store, _unsettled_weeks(store, touched)))
+        side_by_side(spark, steps)
 
-    return keep_updated(report_stream(spark, source, source_format, pace), output, refresh, pace)
+    return keep_updated(stream, output, refresh, pace)
 
 
 def read_dashboard(spark: SparkSession, output: str) -> DataFrame:

@@ -49,6 +49,13 @@ def feature_stream(spark: SparkSession, path: str, pace: Pace = CATCH_UP) -> Dat
     return from_archive(parquet_stream(spark, path, schemas.PORT_HOURS, "hourly features", pace))
 
 
+def _newest_states(states: DataFrame) -> DataFrame:
+    """A port's hours only grow in number, so its state with the most is the newest."""
+    values = F.struct(*states.drop("port_id").columns)
+    newest = states.groupBy("port_id").agg(F.max_by(values, "hours_seen").alias("newest"))
+    return newest.select("port_id", "newest.*")
+
+
 def _update_port_state(store: Store, hours: DataFrame) -> None:
     """Summarize the blocks of history that a batch touches anew, and chain each port's blocks."""
     touched = HISTORY.periods_in(hours)
@@ -60,7 +67,7 @@ def _update_port_state(store: Store, hours: DataFrame) -> None:
         store.read(HISTORY, touched), "avg_dwell", _DECAY, F.count("*").alias("hours_seen"), *newest
     )
     store.write(SUMMARIES, summaries, replacing=touched)
-    changed = store.read(SUMMARIES, touched).select("port_id").distinct()
+    changed = hours.select("port_id").distinct()
     smoothed = chain_summaries("sort_array(collect_list(summary))")["mean"]
     fresh = (
         store.read(SUMMARIES)
@@ -68,8 +75,7 @@ def _update_port_state(store: Store, hours: DataFrame) -> None:
         .groupBy("port_id")
         .agg(*newest, F.sum("hours_seen").alias("hours_seen"), smoothed.alias("smoothed_dwell"))
     )
-    unchanged = store.read(PORT_STATE).join(changed, "port_id", "left_anti")
-    store.overwrite(PORT_STATE, unchanged.unionByName(fresh))
+    store.append(PORT_STATE, fresh, compact=_newest_states)
 
 
 def start_port_state(
@@ -81,7 +87,7 @@ def start_port_state(
 
 def read_port_state(spark: SparkSession, output: str) -> DataFrame:
     """The current state of every port."""
-    return Store(spark, output).read(PORT_STATE)
+    return _newest_states(Store(spark, output).read(PORT_STATE))
 
 
 def _with_anomaly(hours: DataFrame, dwell: list[float | None]) -> DataFrame:

@@ -32,10 +32,9 @@ from roadstead.streaming.runtime import (
 )
 
 CLEAN_PINGS = Table("clean_ais", CLEAN_AIS, "timestamp", DAY)
-PING_WEATHER = Table(
+IN_PORT_PINGS = Table(
     "ping_weather",
-    "port_id STRING, vessel_id STRING, timestamp TIMESTAMP_NTZ, time TIMESTAMP_NTZ, "
-    "speed DOUBLE, weather_score DOUBLE",
+    "port_id STRING, vessel_id STRING, timestamp TIMESTAMP_NTZ, time TIMESTAMP_NTZ, speed DOUBLE",
     "time",
     DAY,
 )
@@ -128,27 +127,18 @@ def start_ping_weather(
 ) -> StreamingQuery:
     """Join live pings to live weather by port and hour, whichever side arrives first.
 
-    Pings are stored at once with the weather known so far. Partitions that receive weather later
-    are joined again, which Spark's append-only join of two streams could not do; so a heavy feed
-    wants short ones.
+    A ping is appended once and never touched by later weather. Both tables are published together,
+    and `read_ping_weather` joins them, so a revised response reaches pings of any age.
     """
     catalog = port_catalog(spark, ports)
-    table = replace(PING_WEATHER, seconds=partition_hours * HOUR)
+    table = replace(IN_PORT_PINGS, seconds=partition_hours * HOUR)
 
     def update(store: Store, batch: DataFrame) -> None:
         pings, responses = separate(batch)
-        visited, revised, _ = side_by_side(
+        side_by_side(
             spark,
-            [
-                lambda: table.periods_in(pings),
-                lambda: table.periods_in(responses),
-                lambda: update_weather(store, responses, catalog),
-            ],
+            [lambda: store.append(table, pings), lambda: update_weather(store, responses, catalog)],
         )
-        due = store.read(table, revised).drop("weather_score").unionByName(pings)
-        weeks = WEATHER_HISTORY.periods_holding(table, visited | revised)
-        weather = store.read(WEATHER_HISTORY, weeks)
-        store.write(table, fill_missing_weather(join_weather(due, weather)), replacing=revised)
 
     both = interleave(
         in_port_stream(spark, source, catalog, source_format, crossed, pace),
@@ -159,13 +149,14 @@ def start_ping_weather(
 
 def read_ping_weather(spark: SparkSession, output: str) -> DataFrame:
     """Every in-port ping so far, with the weather currently known for its hour."""
-    return Store(spark, output).read(PING_WEATHER)
+    store = Store(spark, output)
+    weather = lookup(store.read(WEATHER_HISTORY).drop("fetched_at"))
+    return fill_missing_weather(join_weather(store.read(IN_PORT_PINGS), weather))
 
 
-def _newest_counts(windows: DataFrame) -> DataFrame:
-    """Counts only grow, so the greatest are the newest."""
+def _add_up_windows(windows: DataFrame) -> DataFrame:
     return windows.groupBy("port_id", "window_start", "window_end").agg(
-        F.max("pings").alias("pings"), F.max("stationary_pings").alias("stationary_pings")
+        F.sum("pings").alias("pings"), F.sum("stationary_pings").alias("stationary_pings")
     )
 
 
@@ -181,18 +172,20 @@ def start_port_load(
 ) -> StreamingQuery:
     """Count each port's pings in windows that slide by the hour, publishing those that change.
 
-    The state is two counters per port and hour, small enough to keep without a watermark.
+    Each batch adds its counts to the stored windows. With no lateness to expire it by, streaming
+    state would have to hold a second copy of every window for ever.
     """
-    window = F.window("timestamp", f"{window_hours * HOUR} seconds", "1 hour")
-    changed = (
-        in_port_stream(spark, source, port_catalog(spark, ports), source_format, crossed, pace)
-        .groupBy("port_id", window)
-        .agg(F.count("*").alias("pings"), F.count_if(is_stationary()).alias("stationary_pings"))
-        .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
-    )
-    return keep_updated(
-        changed, output, lambda store, rows: store.upsert(PORT_LOAD, rows, _newest_counts), pace
-    )
+    window = F.window("time", f"{window_hours * HOUR} seconds", "1 hour")
+
+    def add_counts(store: Store, pings: DataFrame) -> None:
+        hourly = pings.groupBy("port_id", "time").agg(
+            F.count("*").alias("pings"), F.count_if(is_stationary()).alias("stationary_pings")
+        )
+        ends = "window.start AS window_start", "window.end AS window_end"
+        store.upsert(PORT_LOAD, hourly.select("*", window).selectExpr("*", *ends), _add_up_windows)
+
+    pings = in_port_stream(spark, source, port_catalog(spark, ports), source_format, crossed, pace)
+    return keep_updated(pings, output, add_counts, pace)
 
 
 def read_port_load(spark: SparkSession, output: str) -> DataFrame:
@@ -202,14 +195,21 @@ def read_port_load(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _update_sessions(store: Store, pings: DataFrame) -> None:
-    """Merge a batch into the sessions that ended late enough for it to reach them."""
+    """Merge a batch into the sessions of its own vessels and ports; rewrite weeks that change."""
     pieces = checkpoint(session_pieces(pings))
     reach = f"min(first_seen) - INTERVAL {SESSION_GAP} SECONDS"
     (earliest,) = pieces.agg(period_number(reach, SESSIONS.seconds)).first()
-    if earliest is not None:
-        reachable = store.periods(SESSIONS, since=earliest)
-        merged = merge_sessions(store.read(SESSIONS, reachable).unionByName(pieces))
-        store.write(SESSIONS, merged, replacing=reachable)
+    if earliest is None:
+        return
+    reachable = store.read(SESSIONS, store.periods(SESSIONS, since=earliest))
+    before = reachable.join(pieces, ["vessel_id", "port_id"], "left_semi")
+    after = merge_sessions(before.unionByName(pieces))
+    columns = before.columns
+    both = after.select(*columns, F.lit(1).alias("sign")).union(before.select("*", F.lit(-1)))
+    changes = checkpoint(both.groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
+    changed = SESSIONS.periods_in(changes)
+    kept = store.read(SESSIONS, changed).join(changes.where("sign < 0"), columns, "left_anti")
+    store.write(SESSIONS, kept.union(changes.where("sign > 0").drop("sign")), replacing=changed)
 
 
 def start_sessions(

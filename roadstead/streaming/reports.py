@@ -1,14 +1,16 @@
 """Live jobs over published report rows: alerts and status notices."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadstead import schemas
 from roadstead.config import CASCADE_DELTA
 from roadstead.operators.alerts import alerts
-from roadstead.operators.feed import current_report, known_statuses, status_changes
+from roadstead.operators.feed import addressable, current_report, known_statuses, status_changes
 from roadstead.operators.graph import latest_port_state
 from roadstead.operators.ordering import order_by_time
+from roadstead.operators.shaping import with_absent_columns
 from roadstead.session import side_by_side
 from roadstead.sources import files
 from roadstead.sources.store import Store, Table
@@ -69,19 +71,40 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     return scan_parquet(spark, f"{output}/alerts", ALERTS).select(*schemas.names(ALERTS))
 
 
-def _update_notices(store: Store, rows: DataFrame) -> None:
-    """Redo the notices from the earliest week touched; before it, only last statuses matter."""
-    touched = store.upsert(CURRENT_REPORT, rows, current_report)
-    if not touched:
+def update_current_report(store: Store, rows: DataFrame) -> set[int]:
+    """Let `rows`, with whatever columns they have, replace older ones; return the weeks touched."""
+    complete = with_absent_columns(rows, CURRENT_REPORT.schema)
+    return store.upsert(CURRENT_REPORT, complete, current_report)
+
+
+def _following_weeks(store: Store, rows: DataFrame, touched: set[int]) -> set[int]:
+    """The weeks not `touched` that hold a port's next status after one of its `rows`."""
+    later = store.periods(LAST_STATUSES, since=min(touched)) - touched
+    if not later:
+        return set()
+    week = LAST_STATUSES.period().alias("week")
+    changed = addressable(rows).select("port_id", week, F.lit(True).alias("changed")).distinct()
+    weeks = changed.union(store.read(LAST_STATUSES, later).select("port_id", week, F.lit(False)))
+    follows = F.lag("changed").over(Window.partitionBy("port_id").orderBy("week"))
+    following = weeks.withColumn("follows", follows).where("follows").select("week").distinct()
+    return {row.week for row in following.collect()}
+
+
+def _update_notices(store: Store, batch: DataFrame) -> None:
+    """Redo the notices of the weeks that a batch affects; of others, only last statuses matter."""
+    rows = with_absent_columns(batch, CURRENT_REPORT.schema)
+    if not (touched := update_current_report(store, rows)):
         return
-    unsettled = store.periods(CURRENT_REPORT, since=min(touched))
-    before = latest_port_state(store.read(LAST_STATUSES, store.periods(LAST_STATUSES) - unsettled))
-    since = known_statuses(store.read(CURRENT_REPORT, unsettled))
-    week_ends = latest_port_state(since.withColumn("week", LAST_STATUSES.period()), by=["week"])
+    unsettled = touched | _following_weeks(store, rows, touched)
+    settled = {week for week in store.periods(LAST_STATUSES) if week < max(unsettled)} - unsettled
+    statuses = known_statuses(store.read(CURRENT_REPORT, unsettled))
+    changes = status_changes(store.read(LAST_STATUSES, settled).unionByName(statuses))
+    notices = changes.where(NOTICES.period().isin(unsettled))
+    week_ends = latest_port_state(statuses.withColumn("week", LAST_STATUSES.period()), by=["week"])
     side_by_side(
         store.spark,
         [
-            lambda: store.write(NOTICES, status_changes(before.unionByName(since)), unsettled),
+            lambda: store.write(NOTICES, notices, unsettled),
             lambda: store.write(LAST_STATUSES, week_ends, unsettled),
         ],
     )

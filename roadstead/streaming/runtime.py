@@ -130,10 +130,7 @@ def keep_updated(
         if batch_id == store.version:
             with store.next_version():
                 update(store, batch)
-        elif batch_id == store.version - 1:
-            # A stateful stream only saves its state when the batch is read to the end.
-            batch.write.format("noop").mode("overwrite").save()
-        else:
+        elif batch_id != store.version - 1:
             raise RuntimeError(
                 f"Batch {batch_id} does not follow version {store.version} of {output}; "
                 "the checkpoint and the tables belong to different runs"
