@@ -15,7 +15,7 @@ from roadstead.config import PREVIEW_ROWS, RiskModel, Weights
 from roadstead.plans import audit, end_to_end, incremental, publishing, stages
 from roadstead.queries.runner import available_queries, run_query
 from roadstead.session import build_session
-from roadstead.streaming import dashboard, features, pings, provisional, reports
+from roadstead.streaming import dashboard, features, pings, provisional, replaced_report, reports
 from roadstead.streaming.runtime import Pace
 
 COMMANDS: dict[str, Callable] = {
@@ -36,6 +36,7 @@ COMMANDS: dict[str, Callable] = {
     "calibrate": features.calibrate,
     "stream-alerts": reports.start_alerts,
     "stream-dashboard": dashboard.start_dashboard,
+    "follow-report": replaced_report.follow_report,
     "stream-notices": reports.start_status_notices,
     "stream-pings": pings.start_ping_ingest,
     "stream-port-hours": pings.start_port_hours,
@@ -63,6 +64,8 @@ _OPTIONS = {
     "until": {"type": datetime.fromisoformat, "help": "end of the history to calibrate on"},
     "clock": {"help": "time to print on alerts instead of the processing time"},
     "cut": {"type": float, "help": "network risk above which an alert is cascading"},
+    "pause_seconds": {"type": float, "help": "default: %(default)s"},
+    "looks": {"type": int, "help": "stop after this many; else keep running"},
     "window_hours": {"type": int, "help": "default: %(default)s"},
     "partition_hours": {"type": int, "help": "fixed at the first start; default: %(default)s"},
     "name": {"choices": sorted(available_queries()), "metavar": "name", "help": "%(choices)s"},

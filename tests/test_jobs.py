@@ -16,6 +16,7 @@ from roadstead.queries import ingestion
 from roadstead.queries.risk import END_TO_END_RISK_JOB_SQL
 from roadstead.sources.dataset import read_table, table_path
 from roadstead.sources.tables import literal_table
+from roadstead.streaming import replaced_report
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -137,6 +138,34 @@ def test_dashboard_copes_with_incomplete_empty_and_missing_reports(spark, tmp_pa
         assert_rows(views, nothing)
 
 
+def test_the_dashboard_follows_a_report_that_is_rewritten_in_place(spark, tmp_path, monkeypatch):
+    report, output = tmp_path / "report.csv", f"{tmp_path}/views"
+    follower = replaced_report.ReportFollower(spark, str(report), output)
+
+    def shown():
+        views = replaced_report.read_followed_views(spark, output)
+        return views.where("view_name != 'node'").select("view_name", "port_id", "value")
+
+    assert follower.refresh() == "missing"
+    report.write_text("port_id,total_system_risk,temporal_risk\nA,0.9,0.5\nB,0.1,0.5\n")
+    assert [follower.refresh(), follower.refresh()] == ["ok", "unchanged"]
+    first = [("count", None, 2.0), ("top", "A", 0.9), ("trend", "A", 0.5), ("trend", "B", 0.5)]
+    assert_rows(shown(), first)
+
+    def overtaken(*arguments):
+        snapshot = publishing.report_snapshot(*arguments)
+        report.write_text("total_system_risk,port_id\n0.2,B\n")
+        return snapshot
+
+    report.write_text("port_id\nhalf written")
+    with monkeypatch.context() as patch:
+        patch.setattr(replaced_report, "report_snapshot", overtaken)
+        assert follower.refresh() == "changing"
+    assert_rows(shown(), first)
+    assert main(["follow-report", str(report), output, "--looks", "1"], spark) == 0
+    assert_rows(shown(), [("count", None, 1.0), ("top", "B", 0.2)])
+
+
 def test_alerts_default_absent_columns_but_not_missing_values(spark):
     report = literal_table(spark, [("2024-01-01", None)], "time_text STRING, final_status STRING")
     (alert,) = alerts(report_rows(report), clock="09:00:00").collect()
