@@ -21,7 +21,8 @@ from roadstead.operators.graph import (
 from roadstead.operators.links import STEPS_PER_PLAN, Links
 from roadstead.operators.paths import cheapest_paths
 from roadstead.operators.quantiles import exact_quantiles
-from roadstead.scratch import checkpoint
+from roadstead.operators.shaping import salted_join
+from roadstead.scratch import checkpoint, lookup
 
 
 def _incoming_routes(edges: DataFrame) -> DataFrame:
@@ -129,6 +130,46 @@ def cascade_reach(features: DataFrame, routes: DataFrame, quantile: float = 0.99
     return reach(latest.where(exceeds("avg_dwell", cut)), active_routes(routes, latest))
 
 
+def unscored_hours(
+    scored: DataFrame, routes: DataFrame, model: RiskModel = DEFAULT_MODEL
+) -> DataFrame:
+    """The port-hours without a total risk, which a report shows as stable, with the `reason`.
+
+    A missing network risk is traced to the nearest `source_port` upstream whose latest anomaly
+    is missing, `hops` voyages away.
+    """
+    latest = checkpoint(latest_port_state(scored.select("port_id", "time", "anomaly_score")))
+    unseeded = latest.where("anomaly_score IS NULL")
+    causes = lookup(reach(unseeded, active_routes(routes, latest), model.steps))
+    reason = (
+        F.when(F.isnull("avg_dwell"), "no_dwell")
+        .when(F.isnull("anomaly_score"), "no_deviation")
+        .otherwise("no_graph_risk")
+    )
+    traced = scored.where("total_system_risk IS NULL").join(causes, "port_id", "left")
+    source = F.col("origin").alias("source_port")
+    return traced.select("port_id", "time", "baseline_risk", reason.alias("reason"), source, "hops")
+
+
+def safest_routes(scored: DataFrame, routes: DataFrame, destinations: Sequence[str]) -> DataFrame:
+    """From each port to each of the `destinations` that it can reach, the least risky way.
+
+    A way's `path_risk` sums the latest known total risk of every port that it enters; a port
+    without one counts as 1, so that unknown never reads as safe. Following `next_port` arrives
+    after `legs` voyages. One search runs backwards from all destinations at once.
+    """
+    known_at = F.when(F.isnotnull("total_system_risk"), F.col("time"))
+    cost = F.coalesce(F.max_by("total_system_risk", known_at), F.lit(1.0))
+    costs = checkpoint(scored.groupBy("port_id").agg(cost.alias("cost")))
+    backwards = active_routes(routes, costs).selectExpr("dst AS src", "src AS dst")
+    edges = salted_join(backwards, costs.withColumnRenamed("port_id", "src"), ["src"])
+    ends = costs.where(F.col("port_id").isin(*destinations))
+    paths = cheapest_paths(ends.withColumn("destination", F.col("port_id")), edges, ["destination"])
+    return paths.where("legs > 0").selectExpr(
+        "port_id", "destination", "double(cost) AS path_risk", "via AS next_port", "legs"
+    )
+
+
 def route_components(features: DataFrame, routes: DataFrame) -> DataFrame:
     """The groups of observed ports between which no risk can travel."""
     ports = checkpoint(features.select("port_id").distinct())

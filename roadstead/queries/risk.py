@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadstead.operators import detection, scoring
+from roadstead.operators import detection, network, scoring
 from roadstead.operators.incidents import detection_by_cause, detection_delay
 from roadstead.plans import stages
 from roadstead.plans.end_to_end import run_all
@@ -10,6 +10,7 @@ from roadstead.queries import inputs
 from roadstead.queries.dwell import FEATURE_FUSION_JOB_SQL
 from roadstead.queries.network import final_risk_sql
 from roadstead.scratch import new_folder
+from roadstead.sources.catalog import DEFAULT_PORTS
 from roadstead.sources.dataset import read_table, table_path
 
 
@@ -202,3 +203,33 @@ def approx_risk_labels(spark: SparkSession, folder: str) -> DataFrame:
     labelled = scoring.label_by_estimates(inputs.scored_archive(spark, folder))
     shown = "total_system_risk", *scoring.Cuts._fields, "high_risk_flag", "final_status"
     return inputs.with_hour_start(labelled.select("port_id", "time", *shown))
+
+
+def unscored_port_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The port-hours that read as stable only for want of a score, and the port to blame."""
+    routes = read_table(spark, folder, "routes")
+    return network.unscored_hours(inputs.scored_archive(spark, folder), routes)
+
+
+UNSCORED_PORT_HOURS_SQL = f"""
+WITH RECURSIVE vertex AS MATERIALIZED ({inputs.ARCHIVE_VERTICES_SQL}),
+spoiled AS (
+    SELECT port_id, port_id AS source_port, 0 AS hops FROM vertex WHERE risk IS NULL
+    UNION
+    SELECT dst, source_port, hops + 1 FROM spoiled JOIN routes ON src = port_id
+    WHERE hops < 3 AND dst IN (SELECT port_id FROM vertex))
+SELECT port_id, time, baseline_risk,
+       CASE WHEN avg_dwell IS NULL THEN 'no_dwell' WHEN anomaly_score IS NULL THEN 'no_deviation'
+            ELSE 'no_graph_risk' END AS reason, source_port, hops
+FROM ({LABELLED_ARCHIVE_SQL})
+LEFT JOIN (FROM spoiled
+           QUALIFY row_number() OVER (PARTITION BY port_id ORDER BY hops, source_port) = 1)
+USING (port_id)
+WHERE total_system_risk IS NULL
+"""
+
+
+def safest_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """From every port, the way to each of the three main ports that passes the least risk."""
+    routes, main_ports = read_table(spark, folder, "routes"), [port[0] for port in DEFAULT_PORTS]
+    return network.safest_routes(inputs.scored_archive(spark, folder), routes, main_ports)

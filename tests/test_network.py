@@ -97,6 +97,39 @@ def test_a_ring_of_a_thousand_ports_takes_few_passes(spark, monkeypatch, both_wa
     assert frontiers[:4] == [1] + [1 + both_ways] * 3
 
 
+def test_safest_routes_equal_all_pairs_and_can_be_followed(spark):
+    chance = random.Random(5)
+    ports = [f"P{n}" for n in range(60)]
+    chain = list(zip(ports[24:], ports[25:]))
+    routes = [*ROUTES, *chain, *(route[::-1] for route in chain), ("P59", "P3"), ("P7", "NOWHERE")]
+    risks = {port: chance.choice([None, 0.0, 0.0, 0.1, 0.2, 0.3]) for port in ports}
+    hours = [
+        (port, hour, risk)
+        for port, latest in risks.items()
+        for hour, risk in enumerate([None if latest is None else 0.9, latest, None])
+    ]
+    scored = literal_table(spark, hours, "port_id STRING, time INT, total_system_risk DOUBLE")
+    ends = ["P0", "P24", "NOWHERE"]
+    ways = network.safest_routes(scored, literal_table(spark, routes * 2, schemas.ROUTES), ends)
+    found = {(way.port_id, way.destination): way for way in ways.collect()}
+
+    costs = {port: 1.0 if risk is None else risk for port, risk in risks.items()}
+    least = np.array([[costs[b] if (a, b) in routes else np.inf for b in ports] for a in ports])
+    for via in range(len(ports)):
+        least = np.minimum(least, least[:, [via]] + least[via])
+    expected = [
+        (ports[a], ports[b], least[a, b])
+        for a, b in np.argwhere(least < np.inf)
+        if a != b and ports[b] in ends
+    ]
+    assert_rows([way[:3] for way in found.values()], expected)
+    for (port, end), way in found.items():
+        rest = (0.0, 0) if way.next_port == end else found[way.next_port, end][2::2]
+        assert (port, way.next_port) in routes
+        assert (way.path_risk - costs[way.next_port], way.legs - 1) == pytest.approx(rest)
+    assert max(way.legs for way in found.values()) > 12
+
+
 def test_components_of_long_chains(spark):
     nodes = spark.range(3001).withColumn("size", F.lit(1))
     edges = spark.range(2999).where("id != 999").selectExpr("id + 1 AS src", "id AS dst")
