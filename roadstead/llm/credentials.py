@@ -103,7 +103,7 @@ def _scan(docs: DataFrame) -> DataFrame:
 
 
 def _parts(scanned: DataFrame) -> DataFrame:
-    """Each candidate with its `scope`; a stretch that several rules match goes to the first."""
+    """Each candidate with its `scope`; a weak one yields to an earlier rule's equal match."""
     matches = scanned.select("document", F.inline("matches")).distinct().repartition("document")
     in_turn = Window.partitionBy("document", "rule").orderBy("number")
     in_text = Window.partitionBy("document").orderBy("end", "size", "rule")
@@ -114,7 +114,8 @@ def _parts(scanned: DataFrame) -> DataFrame:
         .withColumns({"start": F.expr("end - size"), "kind": F.lit(list(kinds))[F.col("rule")]})
         .withColumn("scope", F.count_if(F.col("kind") == "scope").over(in_text))
         .withColumn("previous", F.lag(F.struct("start", "end")).over(in_text))
-        .where("kind != 'scope' AND NOT previous <=> struct(start, end)")
+        .where(F.col("kind").isin(*STRONG_KINDS) | F.expr("NOT previous <=> struct(start, end)"))
+        .where("kind != 'scope'")
     )
     return written(placed.select("document", "scope", "kind", "start", "end"))
 
