@@ -32,6 +32,9 @@ _PHRASE_WORDS = 3
 # A block goes on while the next known phrase starts within this many words.
 _BLOCK_GAP = 40
 
+# A long block takes in this many words on either side, in case its first or last were changed.
+_BLOCK_MARGIN = 10
+
 # One other word makes a short wording name another licence, so it must be exact.
 _SHORT_WORDING = 20
 
@@ -158,7 +161,8 @@ class LicenseScanner:
             if phrase in self._known:
                 goes_on = blocks and place - blocks[-1][1] <= _BLOCK_GAP
                 blocks.append((blocks.pop()[0] if goes_on else place, place + _PHRASE_WORDS))
-        return blocks
+        margins = (_BLOCK_MARGIN * (2 * (end - first) > _SHORT_WORDING) for first, end in blocks)
+        return [(max(first - m, 0), end + m) for (first, end), m in zip(blocks, margins)]
 
     def _notices(self, words: list[str]) -> Iterator[Notice]:
         """Long blocks are seen through a sliding view; what a notice leaves is searched again."""
