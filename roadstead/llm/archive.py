@@ -58,7 +58,8 @@ def store(headers: DataFrame, payloads: DataFrame, folder: str) -> None:
     headers.select("header", "address").write.parquet(f"{folder}/headers", compression="zstd")
     with _table_name(spark) as name:
         bucketed = once.write.format("parquet").bucketBy(buckets, "address")
-        bucketed.saveAsTable(name, path=files.qualified(spark, f"{folder}/payloads"), compression="zstd")
+        path = files.qualified(spark, f"{folder}/payloads")
+        bucketed.saveAsTable(name, path=path, compression="zstd")
     files.publish_text(spark, f"{folder}/{_MANIFEST}", json.dumps({"buckets": buckets}))
 
 

@@ -55,7 +55,8 @@ def _loss_spans(turns: str) -> Column:
     def advance(so_far: Column, turn: Column) -> Column:
         start = so_far["at"] + F.length(turn["head"])
         end = start + F.length(turn["body"])
-        with_turn = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+        span = F.struct(start.alias("start"), end.alias("end"))
+        with_turn = F.array_append(so_far["spans"], span)
         spans = F.when(turn["learned"], with_turn).otherwise(so_far["spans"])
         return F.struct((end + len(TURN_END)).alias("at"), spans.alias("spans"))
 

@@ -97,9 +97,11 @@ def _bag(words: str) -> Column:
     """The shingles of the column `words` as a set, in which repeats are told apart by number."""
 
     def numbered(ordered: Column) -> Column:
-        return F.transform(ordered, lambda x, at: F.concat(at - F.array_position(ordered, x), gap, x))
+        def with_number(shingle: Column, place: Column) -> Column:
+            return F.concat_ws(" ", place - F.array_position(ordered, shingle), shingle)
+
+        return F.transform(ordered, with_number)
 
-    gap = F.lit(" ")
     return F.transform(F.array(F.sort_array(_shingles(words))), numbered)[0]
 
 

@@ -77,7 +77,8 @@ def _phrases(words: Sequence[str]) -> Iterator[Words]:
 
 
 def _compressor(dictionary: Words = ()) -> zstandard.ZstdCompressor:
-    raw = zstandard.ZstdCompressionDict(" ".join(dictionary).encode(), zstandard.DICT_TYPE_RAWCONTENT)
+    content = " ".join(dictionary).encode()
+    raw = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(level=15, dict_data=raw if dictionary else None)
 
 
@@ -129,7 +130,7 @@ class LicenseScanner:
         return sorted(zip(saved, range(len(saved))), key=lambda entry: -entry[0])
 
     def _confirm(self, number: int, block: Words, saved: int) -> tuple[int, Notice] | None:
-        """The template's notice in `block`, and its merit: words that agree less those that don't."""
+        """The template's notice in `block`, and its merit: agreeing words less differing ones."""
         template, wording = self._templates[number], self._wordings[number]
         unrelated = self._phrase_sets[number].isdisjoint(_phrases(block))
         if unrelated or not (aligned := _align(wording, block)):

@@ -42,7 +42,9 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> Toxicit
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash, and the group of near duplicates that it belongs to."""
     return near_duplicate_groups(read_table(spark, folder, "documents")).select(
-        "document.doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id"
+        "document.doc_id",
+        F.format_string("%016x", "fingerprint").alias("fingerprint"),
+        "component_id",
     )
 
 

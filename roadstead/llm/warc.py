@@ -112,12 +112,14 @@ def archive_pages(
         F.max(F.struct("page_id", "record_id"))["record_id"].alias("response_id"),
         F.count("*").alias("copies"),
     )
-    records = salted_join(facts, written(responses.where("copies > 1")), ["content"], "left", "copies")
+    revisited = written(responses.where("copies > 1"))
+    records = salted_join(facts, revisited, ["content"], "left", size="copies")
     revisit = F.expr("nvl(response_id != record_id, false)")
     revisit &= F.col("payload_bytes") >= least_revisit_bytes
     date = f"{(captured or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     headers = records.select(
-        _page_header(revisit, date).alias("header"), F.when(~revisit, F.col("address")).alias("address")
+        _page_header(revisit, date).alias("header"),
+        F.when(~revisit, F.col("address")).alias("address"),
     )
     archive.store(headers, pages.select(payload.alias("payload")), folder)
 

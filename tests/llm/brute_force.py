@@ -65,7 +65,8 @@ def contamination(text: str | None, items: Sequence[tuple]) -> tuple[int, int, l
     for item_id, item in items:
         wanted = benchmark_words(item)
         for at in range(max(len(wanted) - 9, bool(wanted))):
-            owners.setdefault(wanted[at : at + 10], set()).add("" if item_id is None else str(item_id))
+            name = "" if item_id is None else str(item_id)
+            owners.setdefault(wanted[at : at + 10], set()).add(name)
     words, hit, found = benchmark_words(text), set(), set()
     for size in set(map(len, owners)):
         for at in range(len(words) - size + 1):

@@ -11,7 +11,9 @@ from roadstead.sources.tables import literal_table
 from tests.comparison import assert_rows
 from tests.llm import brute_force, samples
 
-MESSAGES = "conv_id BIGINT, message_id BIGINT, parent_id BIGINT, role STRING, text STRING, score DOUBLE"
+MESSAGES = (
+    "conv_id BIGINT, message_id BIGINT, parent_id BIGINT, role STRING, text STRING, score DOUBLE"
+)
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
 
@@ -50,7 +52,7 @@ def test_random_trees_with_ties_equal_a_walk_from_every_leaf(spark, small_hot_ke
         for path in paths:
             while parents[path[0]] is not None:
                 path.insert(0, parents[path[0]])
-        paths.sort(key=lambda path: (-sum(scores[n] for n in path) / len(path), -len(path), path[-1]))
+        paths.sort(key=lambda way: (-sum(scores[n] for n in way) / len(way), -len(way), way[-1]))
         for branch, path in enumerate(paths[:3], 1):
             wanted += [(conv_id, n, branch, position) for position, n in enumerate(path)]
     found = best_paths(literal_table(spark, rows, MESSAGES), branches=3)
@@ -97,7 +99,8 @@ def test_odd_turns_are_read_back_whole(spark):
         (None, 0, "assistant", "no id"),
     ]
     turns = samples.with_clashing_columns(literal_table(spark, rows, TURNS))
-    assert_rows(queries.formatted_turn_digests(turns).drop("formatted_chars"), expected_digests(rows))
+    found = queries.formatted_turn_digests(turns)
+    assert_rows(found.drop("formatted_chars"), expected_digests(rows))
 
 
 def test_a_long_conversation_comes_in_bounded_parts(spark):
@@ -113,7 +116,8 @@ def test_a_long_conversation_comes_in_bounded_parts(spark):
 
 def test_stored_conversations_are_read_back_whole(spark, small_dataset):
     rows = samples.stored_rows(small_dataset, "conversations", "conv_id", "turn", "role", "text")
-    found = queries.formatted_turn_digests(queries.read_table(spark, small_dataset, "conversations"))
+    turns = queries.read_table(spark, small_dataset, "conversations")
+    found = queries.formatted_turn_digests(turns)
     assert_rows(found.drop("formatted_chars"), expected_digests(rows))
 
 

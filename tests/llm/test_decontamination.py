@@ -47,7 +47,9 @@ def test_odd_rows_and_items(spark, odd_docs):
 
 
 @pytest.mark.parametrize("most_bits", [64, 2**28])
-def test_dense_overlaps_are_exact_however_full_the_screen(spark, monkeypatch, small_hot_keys, most_bits):
+def test_dense_overlaps_are_exact_however_full_the_screen(
+    spark, monkeypatch, small_hot_keys, most_bits
+):
     monkeypatch.setattr("roadstead.llm.screening._MOST_BITS", most_bits)
     pick = random.Random(1)
     items = [(n, jumbled(pick, pick.randint(5, 16))) for n in range(40)] + [(40, "ebb " * 12)]

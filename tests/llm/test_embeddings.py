@@ -20,7 +20,8 @@ def expected_groups(rows, threshold=0.9):
 
     def linked(a, b):
         u, v = units[a], units[b]
-        return a != b and u is not None and v is not None and len(u) == len(v) and u @ v >= threshold
+        comparable = a != b and u is not None and v is not None and len(u) == len(v)
+        return comparable and u @ v >= threshold
 
     ids, units = [row[0] for row in rows], [unit(row[1]) for row in rows]
     return [
@@ -48,7 +49,8 @@ def test_a_tile_larger_than_one_stride_counts_every_link(spark):
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
-    usable = [[3.0, 4.0], [3e300, 4e300], [3e-320, 4e-320], [-3.0, -4.0], [3.0, 4.0, 0.0], [6.0, 8.0, 0.1]]
+    usable = [[3.0, 4.0], [3e300, 4e300], [3e-320, 4e-320], [-3.0, -4.0]]
+    usable += [[3.0, 4.0, 0.0], [6.0, 8.0, 0.1]]
     rows = [*enumerate(unusable + usable), (None, [3.0, 4.1]), (15, [-3.0, -4.0]), (None, None)]
     table = samples.with_clashing_columns(literal_table(spark, rows, VECTORS))
     assert_rows(similar_vector_groups(table), expected_groups(rows))

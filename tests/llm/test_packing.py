@@ -18,7 +18,7 @@ from roadstead.llm.packing import Packing, Piece, best_level, pack, pack_documen
 from roadstead.llm.vocabularies import vocabulary_path
 from tests.llm import samples
 
-TRICKY = [*"  \n\n\t\r.,'sa1é!\x00\x1c\x85\xa0 　🚢<", "<|endoftext|>", "'ll", "The"]
+TRICKY = [*"  \n\n\t\r.,'sa1é!\x00\x1c\x85\xa0\u2003\u3000🚢<", "<|endoftext|>", "'ll", "The"]
 
 
 def definition(name: str = queries.PACKING_VOCABULARY) -> bytes:

@@ -13,10 +13,13 @@ from tests.comparison import assert_rows
 from tests.llm import brute_force, samples
 
 
+def components(ids, prints):
+    return brute_force.least_reachable(ids, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
+
+
 def expected_groups(rows):
     ids, prints = [row[0] for row in rows], [brute_force.simhash(row[1]) for row in rows]
-    groups = brute_force.least_reachable(ids, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
-    return list(zip(ids, prints, groups))
+    return list(zip(ids, prints, components(ids, prints)))
 
 
 def places_sharing_a_key(keys_of, left, right):
@@ -49,7 +52,7 @@ def test_a_crowd_is_tiled_and_loses_no_link(spark, small_hot_keys):
     prints = list({sum(1 << bit for bit in pick.sample(weak, 6)) for _ in range(400)})
     nodes = literal_table(spark, [(p, p) for p in prints], "node BIGINT, first_id BIGINT")
     found = with_component(nodes, simhash.link_fingerprints(nodes, block_size=8))
-    wanted = brute_force.least_reachable(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
+    wanted = components(prints, prints)
     assert 20 < len(set(wanted)) < 380
     assert_rows(found.select("node", "component_id"), zip(prints, wanted))
 

@@ -34,7 +34,7 @@ def counter(model_path):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=60).map("".join) | st.text(), max_size=6))
+@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=60).map("".join) | st.text()))
 def test_any_batch_equals_the_library(counter, library, texts):
     assert counter.count(texts).tolist() == list(map(library, texts))
 
@@ -54,7 +54,7 @@ def test_odd_rows(odd_docs, no_docs, model_path, library):
 def test_bytes_that_are_no_text_count_as_the_replacement_character(spark, model_path, library):
     # The byte FF is corrupted on purpose.
     broken = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF' AS STRING) AS text")
-    assert_rows(count_tokens(broken, model_path), [(1, 4, library("a�"))])
+    assert_rows(count_tokens(broken, model_path), [(1, 4, library("a\ufffd"))])
 
 
 def test_the_query_equals_the_library(spark, medium_dataset, library):

@@ -20,7 +20,7 @@ GIVEN = Lexicon({"bilge": 1.0, "bilge rat": 2.0, "scallywag*": 1.5, "sot": 1.0},
     [
         ("You BILGE!!", 1.0),
         ("b1lg3 bi1ge b!lge $0t", 4.0),
-        ("b\N{CYRILLIC SMALL LETTER BYELORUSSIAN-UKRAINIAN I}lg\N{GREEK SMALL LETTER EPSILON}", 1.0),
+        ("b\N{GREEK SMALL LETTER IOTA}lg\N{CYRILLIC SMALL LETTER IE}", 1.0),
         ("ｂｉｌｇｅ bílgé bil\N{ZERO WIDTH SPACE}ge", 3.0),
         ("bilge,\n rat", 2.0),
         ("scallywags", 1.5),
@@ -50,11 +50,14 @@ def test_terms_are_learned_but_not_the_rare_words_of_a_much_copied_text(spark):
     rows = [(n, samples.prose(40, n) + " knave" * (n % 5 == 0)) for n in range(200)]
     rows += [(n, f"{samples.prose(40, 0)} knave quayside") for n in range(200, 300)]
     rows += [(300, "knave jetty")] * 50
-    labels = [(n, int("knave" in text)) for n, text in rows] + [(None, 1), (1, None), (0, 0), (999, 1)]
-    model = fit_toxicity(samples.documents(spark, rows), literal_table(spark, labels, LABELS), GIVEN)
+    labels = [(n, int("knave" in text)) for n, text in rows]
+    labels += [(None, 1), (1, None), (0, 0), (999, 1)]
+    docs = samples.documents(spark, rows)
+    model = fit_toxicity(docs, literal_table(spark, labels, LABELS), GIVEN)
     assert model.lexicon.weights["knave"] > 0.99
     assert model.lexicon.search("quayside jetty").weight == 0
-    unseen = samples.documents(spark, [(1, "you KN4VE"), (2, "bilge rat"), (3, samples.prose(40, 999))])
+    texts = ["you KN4VE", "bilge rat", samples.prose(40, 999)]
+    unseen = samples.documents(spark, enumerate(texts, start=1))
     assert_rows(drop_toxic(unseen, model).select("doc_id"), [(3,)])
 
 

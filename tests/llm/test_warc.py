@@ -31,15 +31,18 @@ ODD_PAGES = [
 
 def expected_index(pages, least_bytes=0):
     for page_id, _, html in pages:
-        payload = (html or "").encode()
-        response = max(n for n, _, other in pages if (other or "") == (html or "") and n is not None)
+        text = html or ""
+        payload = text.encode()
+        response = max(n for n, _, other in pages if n is not None and (other or "") == text)
         revisit = page_id != response and len(payload) >= least_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        yield page_id, len(payload), digest, *(("revisit", response) if revisit else ("response", None))
+        kind = ("revisit", response) if revisit else ("response", None)
+        yield page_id, len(payload), digest, *kind
 
 
 def resource(payload: bytes) -> tuple[bytes, bytes]:
-    return b"WARC/1.0\r\nwarc-type:resource \xff\r\ncontent-length:  %d\r\n\r\n" % len(payload), payload
+    header = b"WARC/1.0\r\nwarc-type:resource \xff\r\ncontent-length:  %d\r\n\r\n" % len(payload)
+    return header, payload
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +54,8 @@ def odd_archive(spark, tmp_path_factory):
 
 
 def test_odd_pages_are_read_back_and_each_payload_is_stored_once(spark, odd_archive):
-    assert_rows(warc.index_pages(archive.read_archive(spark, odd_archive)), expected_index(ODD_PAGES))
+    found = warc.index_pages(archive.read_archive(spark, odd_archive))
+    assert_rows(found, expected_index(ODD_PAGES))
     assert pq.read_table(f"{odd_archive}/payloads").num_rows == 3
     assert spark.catalog.listTables() == []
 
@@ -99,7 +103,8 @@ def test_payloads_are_not_shuffled_when_read(spark, odd_archive, capsys):
 
 
 def test_a_damaged_payload_is_an_error(spark, tmp_path):
-    archive.write_archive(literal_table(spark, [resource(b"sound")], RECORDS), f"{tmp_path}/archive")
+    records = literal_table(spark, [resource(b"sound")], RECORDS)
+    archive.write_archive(records, f"{tmp_path}/archive")
     (file,) = (tmp_path / "archive" / "payloads").glob("*.parquet")
     damaged = pq.read_table(file).set_column(1, "payload", pa.array([b"damaged on purpose"]))
     pq.write_table(damaged, file.with_name(file.name.replace("part-", "copy-")))
