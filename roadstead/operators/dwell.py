@@ -31,7 +31,7 @@ def flag_stationary(pings: DataFrame, below: float = STATIONARY_BELOW) -> DataFr
 
 
 def track_block(pings: DataFrame) -> Column:
-    """The time blocks that the tracks in `pings`, and in what is derived from them, are cut into."""
+    """The time blocks for the tracks in `pings`, and in any table derived from them."""
     return event_block(pings, "vessel_id", "timestamp")
 
 

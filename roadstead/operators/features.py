@@ -41,7 +41,8 @@ def port_hour_features(in_port: DataFrame, weather: DataFrame | None = None) ->
 
 
 def _dwell_moments() -> list[Column]:
-    return [F.avg("avg_dwell").alias("mean_dwell"), sample_deviation("avg_dwell").alias("std_dwell")]
+    mean, deviation = F.avg("avg_dwell"), sample_deviation("avg_dwell")
+    return [mean.alias("mean_dwell"), deviation.alias("std_dwell")]
 
 
 def dwell_stats(features: DataFrame) -> DataFrame:
@@ -70,11 +71,11 @@ class Outlined(NamedTuple):
 
 
 def outlined(hourly: DataFrame) -> Outlined:
-    """Outline port-hours in a single pass, which also gives them anomaly scores if they lack any."""
+    """Outline port-hours in one pass, which also gives them anomaly scores if they have none."""
     values = [name for name in hourly.columns if name not in ("port_id", "time")]
     newest = F.struct(*[F.max_by(name, "time").alias(name) for name in ("time", *values)])
     no_time = F.lit(None).cast("timestamp_ntz").alias("time")
-    ends = [F.struct(no_time, *[end(name).alias(name) for name in values]) for end in (F.min, F.max)]
+    ends = [F.struct(no_time, *[end(n).alias(n) for n in values]) for end in (F.min, F.max)]
     summary = checkpoint(
         hourly.rollup("port_id").agg(
             F.grouping_id().alias("level"), F.array(newest, *ends).alias("rows"), *_dwell_moments()

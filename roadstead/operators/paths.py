@@ -61,7 +61,11 @@ def cheapest_paths(
     keys = [*by, "port_id"]
     links = checkpoint(
         edges.where("src != dst").selectExpr(
-            "src", "dst", f"CAST(cost AS {_COST}) AS link_cost", "1 AS link_legs", "src AS last_stop"
+            "src",
+            "dst",
+            f"CAST(cost AS {_COST}) AS link_cost",
+            "1 AS link_legs",
+            "src AS last_stop",
         )
     )
     hubs, shortcuts = hot_key_test(links, ["src"]), _shortcuts(links)

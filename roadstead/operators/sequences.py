@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadstead.functions.times import WEEK, period_number, second_number
+from roadstead.functions.times import HOUR, WEEK, period_number, second_number
 from roadstead.operators.shaping import HOT_KEYS, LARGE_GROUP
 
 # Block length for tables with one row per port and hour: at most 672 rows in a block.

@@ -59,7 +59,8 @@ def has_line_breaks(spark: SparkSession, path: str) -> bool:
 def result_csv_options(multi_line: bool) -> dict[str, str | bool]:
     """How Spark's CSV reader gets back what `sink_csv` wrote. Multi-line files do not split."""
     # With its default null marker, the empty string, Spark also reads a quoted "" as null.
-    return _CSV_DIALECT | {"enforceSchema": False, "nullValue": chr(0xFFFF), "multiLine": multi_line}
+    exact = {"enforceSchema": False, "nullValue": chr(0xFFFF)}
+    return _CSV_DIALECT | exact | {"multiLine": multi_line}
 
 
 def result_csv_reader(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrameReader:

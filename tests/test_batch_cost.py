@@ -32,7 +32,11 @@ def ping(vessel, week, hour):
 
 
 FEED = [
-    *(published("PORT_A", w, h, ("STABLE", "CRITICAL")[h % 2]) for w in range(10) for h in range(3)),
+    *(
+        published("PORT_A", week, hour, status)
+        for week in range(10)
+        for hour, status in enumerate(["STABLE", "CRITICAL", "STABLE"])
+    ),
     published("PORT_B", 6, 9),
     published("PORT_B", 8, 9),
 ]

@@ -190,7 +190,8 @@ def test_audit_reports_bad_tables_and_goes_on(spark, tmp_path):
 
 
 def test_audit_finds_damaged_pages_behind_a_sound_footer(spark, tmp_path):
-    spark.range(200_000, numPartitions=2).selectExpr("md5(string(id))").write.parquet(f"{tmp_path}/t")
+    table = spark.range(200_000, numPartitions=2).selectExpr("md5(string(id)) AS text")
+    table.write.parquet(f"{tmp_path}/t")
     sound = max(tmp_path.glob("t/*.parquet")).read_bytes()
     # Damage made up for the test.
     (tmp_path / "t" / "z.parquet").write_bytes(sound[:4] + b"\xff" * 50_000 + sound[50_004:])

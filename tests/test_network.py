@@ -90,7 +90,8 @@ def test_a_ring_of_a_thousand_ports_takes_few_passes(spark, monkeypatch, both_wa
 
     monkeypatch.setattr(paths, "join_in_lanes", watched)
     ring = [(f"P{n}", f"P{(n + 1) % 1000}") for n in range(1000)]
-    routes = literal_table(spark, ring + [route[::-1] for route in ring] * both_ways, schemas.ROUTES)
+    back = [route[::-1] for route in ring if both_ways]
+    routes = literal_table(spark, ring + back, schemas.ROUTES)
     found = network.reach(spark.sql("SELECT 'P0' AS port_id"), routes)
     assert_rows(found, [(f"P{n}", min(n, 1000 - n) if both_ways else n, "P0") for n in range(1000)])
     assert len(frontiers) < 25

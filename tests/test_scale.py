@@ -78,7 +78,8 @@ def test_few_points_are_seams_however_many_partitions_there_are(spark, large_dat
     wide.conf.set("spark.sql.shuffle.partitions", "8000")
     block = track_block(in_port_pings(wide, large_dataset)).alias("block")
     sizes = track_points(in_port_pings(spark, large_dataset)).groupBy("vessel_id", block).count()
-    seams, points, largest = sizes.selectExpr("sum(least(count, 2))", "sum(count)", "max(count)").first()
+    totals = sizes.selectExpr("sum(least(count, 2))", "sum(count)", "max(count)")
+    seams, points, largest = totals.first()
     assert seams < 0.05 * points
     assert largest < 1.25 * sequences.LARGE_GROUP
 
@@ -86,12 +87,13 @@ def test_few_points_are_seams_however_many_partitions_there_are(spark, large_dat
 def test_a_burst_of_one_id_is_split_despite_stray_times(spark):
     second = "IF(id % 100 = 0, -id * 1000, id DIV 100)"
     pings = spark.range(300_000).selectExpr(
-        "'0' AS vessel_id", f"TIMESTAMP_NTZ '2024-01-01' + {second} * INTERVAL 1 SECOND AS timestamp"
+        "'0' AS vessel_id",
+        f"TIMESTAMP_NTZ '2024-01-01' + {second} * INTERVAL 1 SECOND AS timestamp",
     )
     assert pings.groupBy(track_block(pings)).count().agg(F.max("count")).first()[0] < 1000
 
 
-def test_results_are_the_same_when_every_key_is_cut_into_blocks(spark, awkward_dataset, monkeypatch):
+def test_results_are_the_same_with_every_key_in_blocks(spark, awkward_dataset, monkeypatch):
     for name, value in {"LARGE_GROUP": 0, "_SAMPLED_SHARE": 1.0, "_EVENTS_PER_BLOCK": 3}.items():
         monkeypatch.setattr(sequences, name, value)
 
