@@ -104,6 +104,8 @@ def _passages(words: _Words, shape: Shape, bitmap: np.ndarray) -> Iterator[tuple
     known = np.cumsum(np.pad(bitmap[slots >> 3] >> (slots & 7) & 1, (1, shape.span - 1)))
     starts = np.flatnonzero(known[shape.span :] - known[: -shape.span] >= shape.needed)
     owners = np.searchsorted(words.edges, starts, side="right") - 1
+    fits = starts + shape.needed + shape.width - 1 <= words.edges[owners + 1]
+    starts, owners = starts[fits], owners[fits]
     opens_run = np.flatnonzero(np.diff(starts + owners, prepend=-2) != 1)
     runs = zip(owners[opens_run], starts[opens_run], np.diff(opens_run, append=len(starts)))
     for owner, start, size in runs:
