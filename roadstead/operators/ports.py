@@ -16,12 +16,11 @@ from roadstead.config import SEA
 from roadstead.functions.geo import chord_km, is_on_earth, point_in_space
 from roadstead.functions.numbers import sql_double
 from roadstead.operators.pings import swap_coordinates
-from roadstead.operators.shaping import has_at_most
+from roadstead.operators.shaping import has_at_most, hot_key_test, join_in_lanes
 from roadstead.scratch import checkpoint
 from roadstead.sources.tables import literal_table
 
-# Catalogs up to this size are broadcast. Larger ones are stored and joined by a shuffle, whose
-# crowded partitions Spark splits.
+# Catalogs up to this size are broadcast. Larger ones are stored and joined by a shuffle.
 BROADCAST_PORTS = 20_000
 
 _CELLS_PER_DEGREE = 10
@@ -70,8 +69,10 @@ def _join_cells(pings: DataFrame, bands: DataFrame) -> DataFrame:
     ranked = F.expr("sort_array(collect_list(struct(priority, port_id, lat_min, lat_max)))")
     per_cell = checkpoint(bands.selectExpr("*", cells).groupBy("_cell").agg(ranked.alias("_bands")))
     winner = "get(filter(_bands, b -> b.lat_min <= latitude AND latitude <= b.lat_max), 0).port_id"
+    in_cells = pings.withColumn("_cell", F.expr(_cell_sql("latitude")))
+    busy = None if pings.isStreaming else hot_key_test(in_cells, ["_cell"])
     return (
-        pings.join(per_cell, F.expr(f"_cell = {_cell_sql('latitude')}"), "left")
+        join_in_lanes(in_cells, per_cell, ["_cell"], busy, "left")
         .withColumn("_port", F.expr(winner))
         .drop("_cell", "_bands")
     )

@@ -129,6 +129,9 @@ def update_port_hours(store: Store, in_port: DataFrame) -> None:
     days = TRACK_POINTS.periods_in(points)
     if not days:
         return
+    if store.periods(TRACK_ENDS) and not store.periods(NEWEST_POINTS):
+        # The store dates from before the newest points were kept.
+        store.append(NEWEST_POINTS, _newest_points(store.read(TRACK_ENDS)))
     version = F.lit(store.version + 1)
     changes = _changes(_neighbours(store, points), points).withColumns(
         {"created_in": version, "changed_in": version}

@@ -11,8 +11,9 @@ from roadstead.models.context import with_recent_history
 from roadstead.operators import feed, links, sequences
 from roadstead.operators.dwell import ping_gap, track_block, track_points
 from roadstead.operators.ports import locate_in_port
+from roadstead.operators.shaping import salted_join
 from roadstead.queries import dwell, ingestion, network, ping_steps, reports, risk_steps, vessels
-from roadstead.queries.inputs import clean_pings, in_port_pings
+from roadstead.queries.inputs import clean_pings, in_port_pings, scored_archive
 from roadstead.session import side_by_side
 from roadstead.sources.catalog import port_catalog
 from tests import made_up
@@ -73,6 +74,20 @@ def test_no_task_gets_a_whole_vessel_or_all_copies_of_a_ping(spark, unmerged_par
     assert max(rows) < 1_000_000 / 3
 
 
+def test_no_task_of_a_salted_join_gets_a_whole_hot_key(spark, unmerged_partitions):
+    rows = spark.range(300_000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key")
+    facts = spark.range(-1, 1000).selectExpr("id AS key", "id AS fact")
+    joined = salted_join(rows, facts, ["key"], "left")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("fact"))
+    _, sizes, matched = zip(*tasks.collect())
+    assert (sum(sizes), sum(matched)) == (300_000, 100_000 + 666)
+    assert max(sizes) < 1.1 * 300_000 / 8
+
+
+def test_passes_over_scored_rows_neither_join_nor_read_the_features(spark, small_dataset, capsys):
+    assert not re.search("Join|port_hours", plan_of(scored_archive(spark, small_dataset), capsys))
+
+
 def test_few_points_are_seams_however_many_partitions_there_are(spark, large_dataset):
     wide = spark.newSession()
     wide.conf.set("spark.sql.shuffle.partitions", "8000")

@@ -126,8 +126,9 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert scratch.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_lookup_is_broadcast_only_below_its_size_limit(spark, capsys):
-    names = spark.range(100).selectExpr("id", "repeat('x', 1000) AS name")
+@pytest.mark.parametrize("value", ["repeat('x', 1000)", "array_repeat(struct(space(100)), 10)"])
+def test_a_lookup_is_broadcast_only_below_its_size_limit(spark, capsys, value):
+    names = spark.range(100).selectExpr("id", f"{value} AS name")
     for limit, is_hinted in ((200_000, True), (50_000, False)):
         spark.range(10).join(scratch.lookup(names, limit), "id").explain(extended=True)
         assert ("strategy=broadcast" in capsys.readouterr().out) == is_hinted
