@@ -56,7 +56,7 @@ def scan_report(spark: SparkSession, path: str, source_format: str = "parquet")
         names = ["feed_id", "temporal_risk", *schemas.names(_ALWAYS_READ)]
         text = snapshot_by_header(spark, path, names)
         if "feed_id" not in text.columns:
-            text = number_rows(text.orderBy("place")).withColumnRenamed("row_no", "feed_id")
+            text = text.withColumnRenamed("place", "feed_id")
         rows = parse_report_text(text.drop("place"))
     return with_absent_columns(rows, _ALWAYS_READ)
 

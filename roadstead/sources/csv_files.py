@@ -131,16 +131,21 @@ def scan_by_header(
 def snapshot_by_header(spark: SparkSession, pattern: str, names: Sequence[str]) -> DataFrame:
     """Read CSV files once, as text columns for those of `names` that some file has.
 
-    Every line but a file's first and the blank ones is a row, with a `place` that sorts by file
-    and line. The rows stay as they are if the files are replaced afterwards.
+    Every line but a file's first and the blank ones is a row, with its `place` among the lines of
+    all files in name order. The rows stay as they are if the files are replaced afterwards.
     """
     lines = checkpoint(_lines(spark, pattern).withColumn("number", F.monotonically_increasing_id()))
     layouts = _layouts(lines, names)
     found = layouts.agg(*[F.max(F.col("places")[n]) for n in range(len(names))]).first()
-    firsts = lines.where("offset = 0").groupBy("path").agg(F.min("number").alias("number"))
-    later = lines.join(lookup(firsts.select("number")), "number", "left_anti").join(layouts, "path")
+    # There is one of these rows for each split of a file.
+    splits = lines.groupBy("path", "offset").agg(
+        F.min("number").alias("first"), F.count("*").alias("size")
+    )
+    before = F.sum("size").over(Window.orderBy("path", "offset")) - F.col("size")
+    placed = lines.join(lookup(splits.withColumn("before", before)), ["path", "offset"])
+    later = placed.where("offset > 0 OR number > first").join(layouts, "path")
     bound = [_bound(number).alias(name) for number, name in enumerate(names) if found[number]]
-    return _with_fields(later).select(F.struct("path", "offset", "number").alias("place"), *bound)
+    return _with_fields(later).select(F.expr("before + number - first AS place"), *bound)
 
 
 def column_names(spark: SparkSession, pattern: str) -> list[str]:
