@@ -5,6 +5,8 @@ holds `labels` and `benchmark`. Its result is stored as Parquet under `spark.che
 read again, so a lost executor never sets the work back by more than one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadstead.llm.credentials import redact_secrets
@@ -15,6 +17,7 @@ from roadstead.llm.simhash import drop_near_duplicates
 from roadstead.llm.toxicity import drop_toxic
 from roadstead.llm.vocabularies import vocabulary_path
 from roadstead.scratch import written
+from roadstead.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="holds documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.output)
