@@ -132,13 +132,15 @@ class LicenseScanner:
     def _confirm(self, number: int, block: Words, saved: int) -> tuple[int, Notice] | None:
         """The template's notice in `block`, and its merit: agreeing words less differing ones."""
         template, wording = self._templates[number], self._wordings[number]
-        unrelated = self._phrase_sets[number].isdisjoint(_phrases(block))
-        if unrelated or not (aligned := _align(wording, block)):
+        least = 1 if len(wording) < _SHORT_WORDING else self._least_similarity
+        # One changed word spoils a few phrases at most, so missing phrases spare an alignment.
+        fewest_edits = len(self._phrase_sets[number].difference(_phrases(block))) / _PHRASE_WORDS
+        if 1 - fewest_edits / len(wording) < least or not (aligned := _align(wording, block)):
             return None
         start, end, differences = aligned
         edits = sum(max(map(len, pair)) for pair in differences)
         similarity = 1 - edits / len(wording)
-        if similarity < (1 if len(wording) < _SHORT_WORDING else self._least_similarity):
+        if similarity < least:
             return None
         altered = any(_changes_terms(*pair) for pair in differences)
         verdict = "altered" if altered else "reworded" if differences else "exact"
