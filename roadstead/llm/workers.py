@@ -4,7 +4,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +23,9 @@ Batches = Iterable[pa.RecordBatch]
 # Array code needs some tens of bytes per byte of text, so it takes this much text at a time.
 TEXT_SLICE_BYTES = 2 * 2**20
 
+# Python objects take several times the room of their Arrow form, so few are held at a time.
+_RESULTS_AT_ONCE = 64
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -67,7 +70,9 @@ def value_function(spark: SparkSession, function: Callable, result: str) -> Call
     kind = to_arrow_type(DataType.fromDDL(result))
 
     def each_row(*arrays: pa.Array) -> pa.Array:
-        return pa.array([function(*(cell.as_py() for cell in row)) for row in zip(*arrays)], kind)
+        results = (function(*(cell.as_py() for cell in row)) for row in zip(*arrays))
+        converted = [pa.array(some, kind) for some in batched(results, _RESULTS_AT_ONCE)]
+        return pa.chunked_array(converted, kind).combine_chunks()
 
     return array_function(spark, each_row, result)
 
