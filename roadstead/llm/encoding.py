@@ -1,19 +1,25 @@
 """Token ids from a `tokenizers` file, with each distinct word encoded only once."""
 
 import json
-from itertools import batched, pairwise
+import os
+import struct
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from roadstead.llm.workers import distinct_stretches, ragged
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 700_000
-_LONGEST_REMEMBERED = 40
-_WORDS_AT_ONCE = 5_000
+_BYTES = pa.large_binary()
+_WORDS_AT_ONCE = 1_000
+
+# New words are remembered in lots of at least this many, until they fill this much memory.
+_WORTH_REMEMBERING = 100
+_MEMORY_BYTES = 32 * 2**20
 
 _LETTERS = bytes([*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
 
@@ -50,6 +56,8 @@ class Encoder:
     """
 
     def __init__(self, definition: bytes) -> None:
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._library = Tokenizer.from_buffer(definition)
         self._library.no_truncation()
         self._library.no_padding()
@@ -57,7 +65,7 @@ class Encoder:
         self._by_words = _splits_at_words(settings)
         added = bytes(token["content"].encode()[0] for token in settings["added_tokens"])
         self._starts_word = ~_among(_SPACE_STARTS + added)
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = pa.schema({"word": _BYTES, "ids": _BYTES}).empty_table()
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         cuts = np.zeros(len(data) + 1, bool)
@@ -68,18 +76,26 @@ class Encoder:
             cuts[stops + 1] = _among(_LETTERS)[first[stops]]
         return cuts
 
-    def _ids(self, words: list[bytes]) -> list[bytes]:
-        ids = list(map(self._remembered.get, words))
-        unseen = [place for place, found in enumerate(ids) if found is None]
-        for places in batched(unseen, _WORDS_AT_ONCE):
-            texts = [words[place].decode() for place in places]
+    def _library_ids(self, words: pa.Array) -> pa.Array:
+        packed = []
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            texts = words.slice(first, _WORDS_AT_ONCE).cast(pa.large_string()).to_pylist()
             encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
-            room = len(self._remembered) < _REMEMBERED_WORDS
-            for place, encoding in zip(places, encodings):
-                ids[place] = np.array(encoding.ids, TOKEN).tobytes()
-                if room and len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._remembered[words[place]] = ids[place]
-        return ids
+            packed += [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+        return pa.array(packed, _BYTES)
+
+    def _ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct `words`, as bytes."""
+        places = pc.index_in(self._remembered["word"], value_set=words)
+        seen, seen_ids = places.drop_null(), self._remembered["ids"].filter(places.is_valid())
+        unseen = np.delete(np.arange(len(words)), seen.to_numpy())
+        new_words = words.take(unseen)
+        new_ids = self._library_ids(new_words)
+        new = pa.table({"word": new_words, "ids": new_ids})
+        if len(new) >= _WORTH_REMEMBERING and self._remembered.nbytes + new.nbytes < _MEMORY_BYTES:
+            self._remembered = pa.concat_tables([self._remembered, new])
+        in_order = np.argsort(np.concatenate([seen.to_numpy(), unseen]))
+        return pa.concat_arrays([*seen_ids.chunks, new_ids]).take(in_order)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text."""
@@ -89,7 +105,6 @@ class Encoder:
         cuts[text_edges] = True
         edges = np.flatnonzero(cuts)
         words = distinct_stretches(data, edges)
-        distinct = pa.array(self._ids(words.dictionary.to_pylist()), pa.large_binary())
-        ids, id_edges = ragged(distinct.take(words.indices), TOKEN)
+        ids, id_edges = ragged(self._ids(words.dictionary).take(words.indices), TOKEN)
         bounds = id_edges[np.searchsorted(edges, text_edges)]
         return [ids[first:end] for first, end in pairwise(bounds)]
