@@ -9,7 +9,8 @@ tiles grows with the square of the number of distinct vectors.
 """
 
 from functools import partial
-from math import ceil
+from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +23,20 @@ from roadstead.llm.tiles import TILE, into_tiles
 from roadstead.llm.workers import Batches, map_batches, ship_package
 from roadstead.operators.shaping import salted_join
 from roadstead.scratch import lookup, written
+from roadstead.session import shuffle_partitions
 
 THRESHOLD = 0.9
 
 # The components, of all its vectors together, that a block holds.
 BLOCK_VALUES = 2**19
 
-_ROWS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 512
 
-# The bound is tested when these shares of the dimensions have been accumulated.
-_STOPS = (0.125, 0.25, 0.5)
+# The bound is tested where the suffix of a typical vector has these shares of its energy left.
+_ENERGY_LEFT = (0.5, 0.25, 0.1)
 
 # Bounds are computed in single precision, with this much room per dimension for rounding.
-_SLACK = 4 * float(np.finfo(np.float32).eps)
+_SLACK = 16 * float(np.finfo(np.float32).eps)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -64,31 +66,37 @@ def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(cells["moment"].to_numpy().reshape(width, width)).eigenvectors[:, ::-1]
 
 
-def within_reach(
-    left: np.ndarray, right: np.ndarray, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of either side that may have a cosine of `threshold` with a row of the other.
-
-    The rows are unit vectors with their leading dimensions first. After each stretch of
-    dimensions, rows without any partner in reach are dropped, and with none left the work ends.
-    """
-    width = left.shape[1]
-    rows, columns = np.arange(len(left)), np.arange(len(right))
-    products, done = np.zeros((len(left), len(right)), np.float32), 0
-    for stop in sorted({ceil(share * width) for share in _STOPS}):
-        products += left[rows, done:stop] @ right[columns, done:stop].T
-        bounds = np.outer(
-            np.linalg.norm(left[rows, stop:], axis=1), np.linalg.norm(right[columns, stop:], axis=1)
-        )
-        bounds += products
-        possible = bounds >= threshold - _SLACK * width
-        live_rows, live_columns = possible.any(axis=1), possible.any(axis=0)
-        rows, columns, done = rows[live_rows], columns[live_columns], stop
-        if not len(rows):
-            break
-        if products.shape != (len(rows), len(columns)):
-            products = products[live_rows][:, live_columns]
-    return rows, columns
+class SuffixBounds:
+    """Upper bounds on the cosines among unit vectors that have their leading dimensions first."""
+
+    def __init__(self, rows: np.ndarray) -> None:
+        energy_left = np.pad(np.cumsum(rows[:, ::-1] ** 2, axis=1)[:, ::-1], ((0, 0), (0, 1)))
+        stops = sorted({int(np.argmax(energy_left.mean(axis=0) <= left)) for left in _ENERGY_LEFT})
+        self._slack = _SLACK * rows.shape[1]
+        self._steps = []
+        # One matrix product adds the next dimensions and swaps the old suffix norms for the new.
+        for done, stop in pairwise([0, *stops]):
+            new, old = np.sqrt(energy_left[:, stop]), np.sqrt(energy_left[:, done]) * (done > 0)
+            sides = [np.column_stack([rows[:, done:stop], new, sign * old]) for sign in (1, -1)]
+            self._steps.append([side.astype(np.float32) for side in sides])
+
+    def within_reach(
+        self, left: np.ndarray, right: np.ndarray, threshold: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the rows `left` and `right` that may reach `threshold` with one of the others.
+
+        After each step, rows without a partner in reach drop out; with none left, the work ends.
+        """
+        bounds, least = 0.0, threshold - self._slack
+        for step, (as_left, as_right) in enumerate(self._steps):
+            change = as_left[left] @ as_right[right].T
+            bounds = bounds + change if step else change
+            rows = bounds.max(axis=1) >= least
+            columns = (bounds[rows] >= least).any(axis=0)
+            left, right, bounds = left[rows], right[columns], bounds[rows][:, columns]
+            if not len(left):
+                break
+        return left, right
 
 
 def _compare_tile(tile: pa.Table, axes: Broadcast, threshold: float) -> pa.Table:
@@ -98,7 +106,7 @@ def _compare_tile(tile: pa.Table, axes: Broadcast, threshold: float) -> pa.Table
     exact = _matrix(tile["embedding"])
     norms = np.linalg.norm(exact, axis=1)
     basis = axes.value.get(exact.shape[1])
-    rotated = (_unit(exact) if basis is None else _unit(exact) @ basis).astype(np.float32)
+    bounds = SuffixBounds(_unit(exact) if basis is None else _unit(exact) @ basis)
     low, high = (np.flatnonzero(blocks == tile[name][0].as_py()) for name in TILE)
     partners, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for first in range(0, len(low), _ROWS_AT_ONCE):
@@ -106,8 +114,7 @@ def _compare_tile(tile: pa.Table, axes: Broadcast, threshold: float) -> pa.Table
             left, right = low[first:][:_ROWS_AT_ONCE], high[second:][:_ROWS_AT_ONCE]
             if left[0] > right[-1]:
                 continue
-            rows, columns = within_reach(rotated[left], rotated[right], threshold)
-            left, right = left[rows], right[columns]
+            left, right = bounds.within_reach(left, right, threshold)
             cosines = exact[left] @ exact[right].T / np.outer(norms[left], norms[right])
             linked = (cosines >= threshold) & (left[:, None] < right)
             partners[left] += linked @ copies[right]
@@ -125,7 +132,9 @@ def _compare(vectors: DataFrame, threshold: float, block_values: int) -> DataFra
     # Any axes give the same links, so vectors of a stray width simply keep their own.
     usual = [row.width for row in widths.orderBy(F.desc("count"), "width").take(1)]
     axes = spark.sparkContext.broadcast({width: _principal_axes(vectors, width) for width in usual})
-    blocks = F.least("count", F.ceil(F.col("count") * F.col("width") / block_values))
+    to_fit = F.least("count", F.ceil(F.col("count") * F.col("width") / block_values))
+    a_tile_per_task = F.lit(isqrt(2 * shuffle_partitions(spark)))
+    blocks = F.greatest(to_fit, F.least(a_tile_per_task, F.ceil(F.col("count") / _ROWS_AT_ONCE)))
     tiles = into_tiles(vectors.join(widths, "width"), "node", blocks).drop("count", "first_id")
     return tiles.groupBy("width", *TILE).applyInArrow(
         lambda tile: _compare_tile(tile, axes, threshold),

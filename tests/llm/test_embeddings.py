@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from roadstead.llm import queries
-from roadstead.llm.embeddings import similar_vector_groups, within_reach
+from roadstead.llm.embeddings import SuffixBounds, similar_vector_groups
 from roadstead.sources.tables import literal_table
 from tests.comparison import assert_rows
 from tests.llm import brute_force, samples
@@ -66,8 +66,8 @@ def test_the_bound_rules_out_unrelated_vectors_but_not_a_near_copy():
     vectors = np.random.default_rng(2).normal(size=(400, 64)).astype(np.float32)
     vectors[399] = vectors[5] + 0.2 * vectors[399]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    rows, columns = within_reach(vectors[:200], vectors[200:], 0.9)
-    assert (rows.tolist(), columns.tolist()) == ([5], [199])
+    rows, columns = SuffixBounds(vectors).within_reach(np.arange(200), np.arange(200, 400), 0.9)
+    assert (rows.tolist(), columns.tolist()) == ([5], [399])
 
 
 def test_the_query_equals_all_pairs(spark, small_dataset):
