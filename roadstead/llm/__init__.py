@@ -9,4 +9,5 @@ a function says otherwise, these rules hold throughout:
 - A result "per row" has one row for each input row, repeated rows and null ids included.
 - An empty input gives an empty result with the usual columns.
 - Intermediate tables go to `spark.checkpoint.dir`, where they outlive any executor.
+- A session with no limit of its own on the bytes in an Arrow batch is given a small one.
 """

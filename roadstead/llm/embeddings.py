@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roadstead.llm.components import merge_trees, with_component
 from roadstead.llm.tiles import TILE, into_tiles
-from roadstead.llm.workers import Batches, map_batches, ship_package
+from roadstead.llm.workers import Batches, map_batches, prepare_workers
 from roadstead.operators.shaping import salted_join
 from roadstead.scratch import lookup, written
 from roadstead.session import shuffle_partitions
@@ -127,7 +127,7 @@ def _compare_tile(tile: pa.Table, axes: Broadcast, threshold: float) -> pa.Table
 
 def _compare(vectors: DataFrame, threshold: float, block_values: int) -> DataFrame:
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     widths = lookup(vectors.groupBy("width").count())
     # Any axes give the same links, so vectors of a stray width simply keep their own.
     usual = [row.width for row in widths.orderBy(F.desc("count"), "width").take(1)]

@@ -9,7 +9,7 @@ is ever shuffled.
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import accumulate, batched, chain
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ from roadstead import schemas
 from roadstead.llm.documents import whole_text
 from roadstead.llm.encoding import TOKEN, Encoder
 from roadstead.llm.vocabularies import broadcast_vocabulary
-from roadstead.llm.workers import Batches, map_batches, text_slices
+from roadstead.llm.workers import Batches, built_from, map_batches, text_slices
 
 SEQUENCES = (
     "sequence_id BIGINT, n_tokens BIGINT, token_ids BINARY, pieces ARRAY<STRUCT<"
@@ -129,9 +129,6 @@ def pack(documents: Iterable[Piece], packing: Packing) -> Iterator[Window]:
     yield from _close(chain.from_iterable(by_level.values()), packing)
 
 
-_encoder = lru_cache(maxsize=1)(Encoder)
-
-
 def _tokenized(batches: Batches, encoder: Encoder, end_id: int) -> Iterator[Piece]:
     for batch in batches:
         for rows in text_slices(batch["text"]):
@@ -157,7 +154,7 @@ def _pack_partition(
     batches = iter(batches)
     if (first := next(batches, None)) is None:
         return
-    documents = _tokenized(chain([first], batches), _encoder(definition.value), packing.end_id)
+    documents = _tokenized(chain([first], batches), built_from(definition, Encoder), packing.end_id)
     numbered = enumerate(pack(documents, packing), start=first["partition"][0].as_py() << 32)
     for some in batched(numbered, max(1, _TOKENS_PER_BATCH // packing.length)):
         rows = [_sequence(number, window, packing) for number, window in some]

@@ -7,17 +7,24 @@ nothing left to merge drop out with their count.
 """
 
 import heapq
-from functools import lru_cache
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from roadstead.llm.documents import whole_text
 from roadstead.llm.vocabularies import broadcast_vocabulary
-from roadstead.llm.workers import array_function, distinct_stretches, ragged, text_slices
+from roadstead.llm.workers import (
+    array_function,
+    built_from,
+    distinct_stretches,
+    ragged,
+    text_slices,
+)
 
 _NO_RANK = np.iinfo(np.int32).max
 
@@ -156,13 +163,10 @@ class PieceCounter:
         return np.diff(np.append(0, np.cumsum(counts))[np.searchsorted(edges, text_edges)])
 
 
-_counter = lru_cache(maxsize=1)(PieceCounter)
-
-
-def _count(model: bytes, texts: pa.Array) -> pa.Array:
+def _count(model: Broadcast, texts: pa.Array) -> pa.Array:
     counts = np.zeros(len(texts), np.int64)
     for rows in text_slices(texts):
-        counts[rows] = _counter(model).count(texts[rows].to_pylist())
+        counts[rows] = built_from(model, PieceCounter).count(texts[rows].to_pylist())
     return pa.array(counts)
 
 
@@ -173,7 +177,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     of special tokens are ordinary text, and a null or empty text has no tokens.
     """
     model = broadcast_vocabulary(docs.sparkSession, model_path)
-    count = array_function(docs.sparkSession, lambda texts: _count(model.value, texts), "BIGINT")
+    count = array_function(docs.sparkSession, partial(_count, model), "BIGINT")
     return docs.select(
         "doc_id",
         F.octet_length(whole_text()).cast("bigint").alias("n_bytes"),

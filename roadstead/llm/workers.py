@@ -6,10 +6,12 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, pairwise
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -26,11 +28,14 @@ TEXT_SLICE_BYTES = 2 * 2**20
 # Python objects take several times the room of their Arrow form, so few are held at a time.
 _RESULTS_AT_ONCE = 64
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_built: WeakKeyDictionary = WeakKeyDictionary()
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Make the package importable by the workers, which need not have it installed."""
     package, context = Path(__file__).parents[1], spark.sparkContext
     with _shipping:
@@ -47,17 +52,39 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package along, and keep Arrow batches small unless the session has its own limit.
+
+    The executor and its worker each hold several copies of a batch, all outside Spark's heap.
+    """
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(TEXT_SLICE_BYTES))
+
+
+def built_from[Model](source: Broadcast, build: Callable[[bytes], Model]) -> Model:
+    """What `build` makes of a broadcast: once per worker, and freed when the worker drops that."""
+    if source not in _built:
+        _built[source] = build(source.value)
+    return _built[source]
+
+
 def map_batches(table: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the Arrow batches of each partition through `step`."""
-    ship_package(table.sparkSession)
-    return table.mapInArrow(step, schema)
+    prepare_workers(table.sparkSession)
+
+    def run(batches: Batches) -> Batches:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+
+    return table.mapInArrow(run, schema)
 
 
 def array_function(
     spark: SparkSession, function: Callable[..., pa.Array], result: str
 ) -> Callable[..., Column]:
     """A function of Arrow arrays as a function of columns, with the SQL type `result`."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def apply(*arrays: pa.Array) -> pa.Array:
         return function(*arrays)
