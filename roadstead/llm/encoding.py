@@ -102,6 +102,8 @@ class Encoder:
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_edges = np.cumsum([0, *map(len, texts)])
         cuts = self._cuts(data)
+        # No word follows a text's last space, whatever the next text starts with.
+        cuts[text_edges - 1] = False
         cuts[text_edges] = True
         edges = np.flatnonzero(cuts)
         words = distinct_stretches(data, edges)

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -41,6 +41,7 @@ def made_up_documents(sizes):
 
 
 @settings(max_examples=500, deadline=None)
+@example(["\n\n", "0"])
 @given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(), max_size=5))
 def test_encoding_by_words_equals_the_library(library, encoder, texts):
     found = encoder.encode([text.encode() for text in texts])
