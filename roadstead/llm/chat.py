@@ -13,19 +13,21 @@ from operator import itemgetter
 from urllib.parse import unquote_plus
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from roadstead import schemas
 from roadstead.llm.documents import whole_text
-from roadstead.llm.reply_trees import best_paths, content_hash, message_key
+from roadstead.llm.reply_trees import best_paths, content_hash, reply_links, turn_links
 from roadstead.llm.workers import Batches, map_batches, text_slices
+from roadstead.operators.shaping import hot_key_test, salted_join
 from roadstead.scratch import written
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 TURNS_PER_PART = 512
+LEARNED_ROLES = ("assistant",)
 
 _TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}", re.DOTALL)
 _ESCAPED = re.compile(r"<\\(\\*)\|")
@@ -64,38 +66,70 @@ def _loss_spans(turns: str) -> Column:
     return F.aggregate(turns, F.expr(nothing), advance)["spans"]
 
 
+def _parts(placed: DataFrame, turns_per_part: int) -> DataFrame:
+    parts = placed.groupBy(
+        "conversation",
+        "branch",
+        "score",
+        F.floor(F.col("position") / turns_per_part).alias("part"),
+        F.ceil(F.col("turns") / turns_per_part).alias("parts"),
+    ).agg(F.sort_array(F.collect_list(F.struct("position", "said.*"))).alias("turns"))
+    texts = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END)))
+    made = F.array_join(texts, "").alias("text"), _loss_spans("turns").alias("loss_spans")
+    return parts.select("conversation.conv_id", "branch", "score", "part", "parts", *made)
+
+
+def _format(
+    paths: DataFrame, messages: DataFrame, learned_roles: Sequence[str], turns_per_part: int
+) -> DataFrame:
+    """An ordinary conversation meets its texts in one shuffle; a huge one is spread by a join."""
+    said = F.struct(
+        F.concat(F.lit(TURN_START), F.url_encode(whole_text("role")), F.lit("\n")).alias("head"),
+        escape(whole_text()).alias("body"),
+        F.col("role").isin(*learned_roles).alias("learned"),
+    )
+    key = ["conversation", "content"]
+    texts = messages.select(F.struct("conv_id"), content_hash(), said).toDF(*key, "said")
+    places = written(paths.withColumn("conversation", F.struct("message.conv_id")).drop("message"))
+    huge = hot_key_test(texts, ["conversation"])
+    both = places.unionByName(texts, allowMissingColumns=True)
+    together = (both if huge is None else both.where(~huge)).repartition("conversation")
+    spoken = F.first("said", ignorenulls=True).over(Window.partitionBy(*key))
+    ordinary = _parts(together.withColumn("said", spoken).dropna(subset="branch"), turns_per_part)
+    if huge is None:
+        return ordinary
+    spread = salted_join(places.where(huge), texts.where(huge).distinct(), key)
+    return ordinary.union(_parts(spread, turns_per_part))
+
+
 def format_conversations(
     messages: DataFrame,
     branches: int = 1,
-    learned_roles: Sequence[str] = ("assistant",),
+    learned_roles: Sequence[str] = LEARNED_ROLES,
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Format each of the `best_paths` through the reply trees in `messages` as one conversation.
+    """Format each of the `best_paths` through trees of replies as one conversation.
 
-    Returns `conv_id`, `branch`, its `score`, the `text`, and the `loss_spans` (`start`, `end`) in
-    code points that cover the texts of `learned_roles`. A null role or text is empty. So that no
-    row grows without bound, a conversation of more than `turns_per_part` turns comes as several
-    rows, `part` 0, 1, ... of `parts`, whose texts in order make up the whole.
+    `messages` has `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Returns
+    `conv_id`, `branch`, its `score`, the `text`, and the `loss_spans` (`start`, `end`) in code
+    points that cover the texts of `learned_roles`. A null role or text is empty. So that no row
+    grows without bound, a conversation of more than `turns_per_part` turns comes as several rows,
+    `part` 0, 1, ... of `parts`, whose texts in order make up the whole.
     """
-    turn = F.struct(
-        "position",
-        F.concat(F.lit(TURN_START), F.url_encode(whole_text("role")), F.lit("\n")).alias("head"),
-        escape(whole_text()).alias("body"),
-        F.col("role").isin(*learned_roles).alias("learned"),
-    )
-    keys = [message_key().alias("message"), content_hash().alias("content")]
-    paths = written(best_paths(messages, branches))
-    placed = messages.select(*keys, "role", "text").join(paths, ["message", "content"])
-    parts = placed.groupBy(
-        F.col("message.conv_id").alias("conv_id"),
-        "branch",
-        "score",
-        F.floor(F.col("position") / turns_per_part).alias("part"),
-        F.ceil(F.col("turns") / turns_per_part).alias("parts"),
-    ).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
-    texts = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END)))
-    made = {"text": F.array_join(texts, ""), "loss_spans": _loss_spans("turns")}
-    return parts.withColumns(made).drop("turns")
+    paths = best_paths(reply_links(messages), branches)
+    return _format(paths, messages, learned_roles, turns_per_part)
+
+
+def format_turn_log(
+    turns: DataFrame,
+    learned_roles: Sequence[str] = LEARNED_ROLES,
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
+    """Like `format_conversations`, for a log of `conv_id`, `turn`, `role` and `text`.
+
+    Every row is a turn, repeated or not. Ties in `turn` go by role and content, and nulls last.
+    """
+    return _format(best_paths(turn_links(turns)), turns, learned_roles, turns_per_part)
 
 
 def _digest(parts: Iterable[dict]) -> tuple:

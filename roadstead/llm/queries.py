@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from roadstead.llm import credentials
 from roadstead.llm.archive import read_archive
-from roadstead.llm.chat import conversation_digests, format_conversations
+from roadstead.llm.chat import conversation_digests, format_turn_log
 from roadstead.llm.decontamination import contamination_report
 from roadstead.llm.embeddings import similar_vector_groups
 from roadstead.llm.licenses import find_licenses
 from roadstead.llm.packing import pack_documents, packed_pieces
-from roadstead.llm.reply_trees import thread_turns
 from roadstead.llm.simhash import near_duplicate_groups
 from roadstead.llm.token_counts import count_tokens
 from roadstead.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -60,9 +59,14 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return notices.withColumn("differences", F.to_json("differences"))
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as training text, with a mask over what the assistant said."""
+    return format_turn_log(read_table(spark, folder, "conversations"))
+
+
 def formatted_turn_digests(turns: DataFrame) -> DataFrame:
     """Format a log of turns for training, and read each conversation back as digests."""
-    return conversation_digests(format_conversations(thread_turns(turns))).drop("branch")
+    return conversation_digests(format_turn_log(turns)).drop("branch")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

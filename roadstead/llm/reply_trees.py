@@ -13,40 +13,43 @@ from roadstead.operators.ordering import ascending, number_rows
 from roadstead.operators.shaping import salted_join
 from roadstead.scratch import written
 
+# Turns with the same number and role are ordered by this many characters, and then by a hash.
+_TIE_CHARS = 32
 
-def message_key(message_id: str = "message_id") -> Column:
+
+def _message_key(message_id: str) -> Column:
     """What names a message across all conversations."""
     return F.struct("conv_id", F.col(message_id).alias("message_id"))
 
 
 def content_hash() -> Column:
-    """What tells apart the rows that claim to be the same message."""
-    return F.xxhash64(F.isnull("role"), "role", "text")
+    """What stands in for a message's role and text within its conversation."""
+    return F.xxhash64(F.isnull("role"), "role", "text").alias("content")
 
 
-def thread_turns(turns: DataFrame) -> DataFrame:
-    """A log of turns (`conv_id`, `turn`, `role`, `text`) as messages that each reply to the last.
+def reply_links(messages: DataFrame) -> DataFrame:
+    """`messages` with the `content` hash in place of their `role` and `text`."""
+    return messages.select("conv_id", "message_id", "parent_id", "score", content_hash())
 
-    Every row is a message, repeated or not. Ties in `turn` go by role and text, and nulls last.
-    """
-    order = ascending("conv_id", "turn", "role")
-    # The limits of the ranges are sampled, and so are drawn from short keys.
-    ranges = [*order, F.asc_nulls_last(F.left("text", F.lit(64)))]
-    spread = turns.select("conv_id", "turn", "role", "text").repartitionByRange(*ranges)
-    return number_rows(spread.sortWithinPartitions(*order, *ascending("text"))).selectExpr(
-        "conv_id", "row_no AS message_id", "row_no - 1 AS parent_id", "role", "text", "0D AS score"
+
+def turn_links(turns: DataFrame) -> DataFrame:
+    """The `reply_links` of a log (`conv_id`, `turn`, `role`, `text`): each row answers the last."""
+    opening = F.left("text", F.lit(_TIE_CHARS)).alias("opening")
+    keys = turns.select("conv_id", "turn", "role", opening, content_hash())
+    return number_rows(keys.orderBy(*ascending(*keys.columns))).selectExpr(
+        "conv_id", "row_no AS message_id", "row_no - 1 AS parent_id", "0D AS score", "content"
     )
 
 
-def _skeleton(messages: DataFrame) -> DataFrame:
+def _skeleton(links: DataFrame) -> DataFrame:
     """One row per `message`, with the one `above` it."""
     version = F.struct(
         F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0))).alias("score"),
-        F.when(F.col("parent_id").isNotNull(), message_key("parent_id")).alias("above"),
-        content_hash().alias("content"),
+        F.when(F.col("parent_id").isNotNull(), _message_key("parent_id")).alias("above"),
+        "content",
     )
-    best = messages.groupBy(message_key().alias("message")).agg(F.max(version).alias("best"))
-    return best.select("message", "best.*")
+    by_message = links.groupBy(_message_key("message_id").alias("message"))
+    return by_message.agg(F.max(version).alias("best")).select("message", "best.*")
 
 
 def _climb(skeleton: DataFrame) -> list[DataFrame]:
@@ -86,12 +89,12 @@ def _unfold(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
     return path
 
 
-def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
+def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
     """A row for each message on the best `branches` root-to-leaf paths of each conversation.
 
-    `messages` has `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Paths are
-    ranked as `branch` 1, 2, ... by their mean `score`, then by their `turns`, then by the least id
-    of the leaf. Each row has its `position` from 0, its `message` key and its `content` hash.
+    Paths through the `reply_links` are ranked as `branch` 1, 2, ... by their mean `score`, then by
+    their `turns`, then by the least id of the leaf. Each row has its `position` from 0, its
+    `message` key and its `content` hash.
 
     A null or NaN score is 0. A message whose parent is null or absent is a root; one in or below
     a cycle lies on no path. Of rows that share an id, one with the highest score counts. A null
@@ -99,13 +102,14 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     if branches < 1:
         raise ValueError("branches must be at least 1")
-    skeleton = written(_skeleton(messages))
+    skeleton = written(_skeleton(links))
     levels = _climb(skeleton)
     answered = skeleton.selectExpr("above AS message").distinct()
+    unanswered = skeleton.select("message").join(answered, "message", "left_anti")
     ranking = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("turns"), "message")
     leaves = (
         _arrived(levels)
-        .join(answered, "message", "left_anti")
+        .join(unanswered, "message")
         .selectExpr("message.conv_id", "message", "turns", "score / turns AS score")
         .withColumn("branch", F.row_number().over(ranking))
         .where(F.col("branch") <= branches)

@@ -6,7 +6,7 @@ from itertools import groupby, product
 from pyspark.sql import functions as F
 
 from roadstead.llm import chat, queries
-from roadstead.llm.reply_trees import best_paths, thread_turns
+from roadstead.llm.reply_trees import best_paths, reply_links
 from roadstead.sources.tables import literal_table
 from tests.comparison import assert_rows
 from tests.llm import brute_force, samples
@@ -55,7 +55,7 @@ def test_random_trees_with_ties_equal_a_walk_from_every_leaf(spark, small_hot_ke
         paths.sort(key=lambda way: (-sum(scores[n] for n in way) / len(way), -len(way), way[-1]))
         for branch, path in enumerate(paths[:3], 1):
             wanted += [(conv_id, n, branch, position) for position, n in enumerate(path)]
-    found = best_paths(literal_table(spark, rows, MESSAGES), branches=3)
+    found = best_paths(reply_links(literal_table(spark, rows, MESSAGES)), branches=3)
     assert_rows(found.select("message.*", "branch", "position"), wanted)
 
 
@@ -103,11 +103,10 @@ def test_odd_turns_are_read_back_whole(spark):
     assert_rows(found.drop("formatted_chars"), expected_digests(rows))
 
 
-def test_a_long_conversation_comes_in_bounded_parts(spark):
-    rows = [(1, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(130)]
+def test_a_huge_conversation_comes_in_bounded_parts(spark, small_hot_keys):
+    rows = [(1, n, ("user", "assistant")[n % 2], f"turn {n % 7}") for n in range(130)]
     rows.append((2, 0, "user", "short"))
-    messages = thread_turns(literal_table(spark, rows, TURNS))
-    formatted = chat.format_conversations(messages, turns_per_part=50)
+    formatted = chat.format_turn_log(literal_table(spark, rows, TURNS), turns_per_part=50)
     parts = [(row.part, row.parts, len(chat.read_turns(row.text))) for row in formatted.collect()]
     assert_rows(parts, [(0, 3, 50), (1, 3, 50), (2, 3, 30), (0, 1, 1)])
     digests = chat.conversation_digests(formatted).drop("branch", "formatted_chars")
