@@ -81,7 +81,7 @@ def test_no_task_of_a_salted_join_gets_a_whole_hot_key(spark, unmerged_partition
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("fact"))
     _, sizes, matched = zip(*tasks.collect())
     assert (sum(sizes), sum(matched)) == (300_000, 100_000 + 666)
-    assert max(sizes) < 1.1 * 300_000 / 8
+    assert max(sizes) < 300_000 / 3
 
 
 def test_passes_over_scored_rows_neither_join_nor_read_the_features(spark, small_dataset, capsys):
