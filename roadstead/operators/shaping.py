@@ -35,8 +35,8 @@ def has_at_most(table: DataFrame, rows: int) -> bool:
     return len(table.select().take(rows + 1)) <= rows
 
 
-def repeat_rows(rows: DataFrame, count: str, chunk: int = LARGE_GROUP) -> DataFrame:
-    """Each row as often as its `count` column says, without that column.
+def numbered_copies(rows: DataFrame, count: str, chunk: int = LARGE_GROUP) -> DataFrame:
+    """Each row as often as its `count` column says; that column then numbers the copies from 1.
 
     The copies are dealt out in chunks first, so that no task writes a huge group alone.
     """
@@ -44,14 +44,18 @@ def repeat_rows(rows: DataFrame, count: str, chunk: int = LARGE_GROUP) -> DataFr
     chunks = rows.where(wanted > 0).withColumn(
         "_start", F.explode(F.sequence(F.lit(0), wanted - 1, F.lit(chunk)))
     )
-    size = F.least(wanted - start, F.lit(chunk))
     return (
         chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
-        .drop(count, "_start", "_copy")
+        .withColumn(count, F.explode(F.sequence(start + 1, F.least(wanted, start + chunk))))
+        .drop("_start")
     )
 
 
+def repeat_rows(rows: DataFrame, count: str, chunk: int = LARGE_GROUP) -> DataFrame:
+    """Each row as often as its `count` column says, without that column."""
+    return numbered_copies(rows, count, chunk).drop(count)
+
+
 def hot_key_test(table: DataFrame, key: Sequence[str], size: str | None = None) -> Column | None:
     """A condition that holds for the keys with very many rows, or None if there are none.
 
