@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadstead.llm import archive
 from roadstead.llm.workers import TEXT_SLICE_BYTES, Batches, map_batches
-from roadstead.operators.shaping import salted_join
+from roadstead.operators.shaping import numbered_copies, salted_join
 from roadstead.scratch import written
 
 _LINE_END = "\r\n"
@@ -88,26 +88,34 @@ def _page_header(revisit: Column, date: str) -> Column:
     return F.concat(_head("WARC/1.1", fields), http).cast("binary")
 
 
+def _record_facts(pages: DataFrame, payload: Column) -> DataFrame:
+    """What the header of each row needs, with a `record_id` that not even a copy of it shares."""
+    counted = written(
+        pages.groupBy(
+            "page_id",
+            "url",
+            archive.address_of(payload).alias("address"),
+            F.length(payload).cast("bigint").alias("payload_bytes"),
+            payload_digest(payload).alias("payload_digest"),
+        ).agg(F.count("*").alias("copy"))
+    )
+    rows = counted.where("copy = 1").union(numbered_copies(counted.where("copy > 1"), "copy"))
+    return rows.withColumn("record_id", _record_id("page_id", "url", "address", "copy"))
+
+
 def archive_pages(
     pages: DataFrame, folder: str, least_revisit_bytes: int = 0, captured: datetime | None = None
 ) -> None:
     """Write a new archive with a record for each row of `pages` (`page_id`, `url`, `html`).
 
     Of pages with equal payloads of `least_revisit_bytes` or more, the one with the largest id is
-    the response and the others revisit it; a null id is the least. A null html is an empty
-    payload, a null url is `about:blank`, and rows that are equal in all three columns are one
-    record. Records are dated `captured`, by default now.
+    the response and the others revisit it; a null id is the least. A repeated row is a record each
+    time, and of rows that tie for the largest id, the one with the largest record id responds. A
+    null html is an empty payload, and a null url is `about:blank`. Records are dated `captured`,
+    by default now.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    facts = pages.select(
-        "page_id",
-        "url",
-        archive.address_of(payload).alias("address"),
-        F.length(payload).cast("bigint").alias("payload_bytes"),
-        payload_digest(payload).alias("payload_digest"),
-    )
-    facts = facts.distinct().withColumn("record_id", _record_id("page_id", "url", "address"))
-    facts = written(facts).withColumn("content", F.struct("address"))
+    facts = _record_facts(pages, payload).withColumn("content", F.struct("address"))
     responses = facts.groupBy("content").agg(
         F.max(F.struct("page_id", "record_id"))["record_id"].alias("response_id"),
         F.count("*").alias("copies"),

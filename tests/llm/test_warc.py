@@ -30,11 +30,14 @@ ODD_PAGES = [
 
 
 def expected_index(pages, least_bytes=0):
+    answered = set()
     for page_id, _, html in pages:
         text = html or ""
         payload = text.encode()
         response = max(n for n, _, other in pages if n is not None and (other or "") == text)
-        revisit = page_id != response and len(payload) >= least_bytes
+        revisit = (page_id != response or text in answered) and len(payload) >= least_bytes
+        if not revisit:
+            answered.add(text)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         kind = ("revisit", response) if revisit else ("response", None)
         yield page_id, len(payload), digest, *kind
@@ -55,11 +58,19 @@ def odd_archive(spark, tmp_path_factory):
 
 def test_odd_pages_are_read_back_and_each_payload_is_stored_once(spark, odd_archive):
     found = warc.index_pages(archive.read_archive(spark, odd_archive))
-    assert_rows(found, expected_index(ODD_PAGES))
+    assert_rows(found, expected_index(ODD_PAGES + ODD_PAGES[:2]))
     assert pq.read_table(f"{odd_archive}/payloads").num_rows == 3
     assert spark.catalog.listTables() == []
 
 
+def test_a_much_repeated_row_is_a_record_of_its_own_each_time(spark, tmp_path, small_hot_keys):
+    pages = [(7, "http://a.example/", "again")] * 30 + [(7, "http://b.example/", "again")]
+    warc.archive_pages(literal_table(spark, pages, PAGES), f"{tmp_path}/archive")
+    records = archive.read_archive(spark, f"{tmp_path}/archive")
+    assert records.select(warc.header_field("WARC-Record-ID")).distinct().count() == len(pages)
+    assert_rows(warc.index_pages(records), expected_index(pages))
+
+
 def test_records_follow_the_standard(spark, odd_archive):
     (record,) = archive.read_archive(spark, odd_archive).where("length(payload) = 16").collect()
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 16\r\n\r\n"
