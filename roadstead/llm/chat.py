@@ -127,7 +127,7 @@ def format_turn_log(
 ) -> DataFrame:
     """Like `format_conversations`, for a log of `conv_id`, `turn`, `role` and `text`.
 
-    Every row is a turn, repeated or not. Ties in `turn` go by role and content, and nulls last.
+    Every row is a turn, repeated or not. Ties in `turn` go by role and then text, nulls last.
     """
     return _format(best_paths(turn_links(turns)), turns, learned_roles, turns_per_part)
 

@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 
 from roadstead.operators.ordering import ascending, number_rows
 from roadstead.operators.shaping import salted_join
-from roadstead.scratch import written
-
-# Turns with the same number and role are ordered by this many characters, and then by a hash.
-_TIE_CHARS = 32
+from roadstead.scratch import lookup, written
 
 
 def _message_key(message_id: str) -> Column:
@@ -33,9 +30,19 @@ def reply_links(messages: DataFrame) -> DataFrame:
 
 
 def turn_links(turns: DataFrame) -> DataFrame:
-    """The `reply_links` of a log (`conv_id`, `turn`, `role`, `text`): each row answers the last."""
-    opening = F.left("text", F.lit(_TIE_CHARS)).alias("opening")
-    keys = turns.select("conv_id", "turn", "role", opening, content_hash())
+    """The `reply_links` of a log (`conv_id`, `turn`, `role`, `text`): each row answers the last.
+
+    Rows go by turn, role and whole text. Only the texts that have to break a tie are sorted.
+    """
+    rows = turns.select(F.struct("conv_id", "turn", "role").alias("slot"), "text", content_hash())
+    rivalry = rows.groupBy("slot").agg((F.min("content") != F.max("content")).alias("tied"))
+    keys = rows.join(lookup(rivalry.where("tied")), "slot", "left").select(
+        "slot.*",
+        F.when(F.col("tied"), F.col("text")).alias("text"),
+        "content",
+        # Copies of a row are interchangeable, and this key lets several tasks share them.
+        F.spark_partition_id().alias("origin"),
+    )
     return number_rows(keys.orderBy(*ascending(*keys.columns))).selectExpr(
         "conv_id", "row_no AS message_id", "row_no - 1 AS parent_id", "0D AS score", "content"
     )

@@ -6,7 +6,7 @@ from itertools import groupby, product
 from pyspark.sql import functions as F
 
 from roadstead.llm import chat, queries
-from roadstead.llm.reply_trees import best_paths, reply_links
+from roadstead.llm.reply_trees import best_paths, reply_links, turn_links
 from roadstead.sources.tables import literal_table
 from tests.comparison import assert_rows
 from tests.llm import brute_force, samples
@@ -103,6 +103,22 @@ def test_odd_turns_are_read_back_whole(spark):
     assert_rows(found.drop("formatted_chars"), expected_digests(rows))
 
 
+def test_tied_turns_go_by_their_whole_texts(spark):
+    texts = [None, *("the same opening " * 500 + ending for ending in "qwertyuiopq")]
+    rows = [(conv_id, conv_id, "assistant", text) for conv_id in (1, None) for text in texts]
+    found = queries.formatted_turn_digests(literal_table(spark, rows, TURNS))
+    assert_rows(found.drop("formatted_chars"), expected_digests(rows))
+
+
+def test_copies_of_one_turn_are_numbered_by_several_tasks(spark, unmerged_partitions):
+    copies = spark.range(4000, numPartitions=8).selectExpr(
+        "1L AS conv_id", "0L AS turn", "'user' AS role", "'again' AS text"
+    )
+    links = turn_links(copies)
+    assert_rows(links.select("message_id"), [(n + 1,) for n in range(4000)])
+    assert max(size for _, size in links.groupBy(F.spark_partition_id()).count().collect()) <= 1000
+
+
 def test_a_huge_conversation_comes_in_bounded_parts(spark, small_hot_keys):
     rows = [(1, n, ("user", "assistant")[n % 2], f"turn {n % 7}") for n in range(130)]
     rows.append((2, 0, "user", "short"))
