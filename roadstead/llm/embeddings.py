@@ -8,8 +8,9 @@ Equal vectors are compared once. Tasks stay small however the vectors cluster, b
 tiles grows with the square of the number of distinct vectors.
 """
 
+from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise, product
 from math import isqrt
 
 import numpy as np
@@ -27,8 +28,9 @@ from roadstead.session import shuffle_partitions
 
 THRESHOLD = 0.9
 
-# The components, of all its vectors together, that a block holds.
-BLOCK_VALUES = 2**19
+# The components, of all its vectors together, that a block holds. Each vector is shuffled once per
+# block, so blocks are as large as a worker can afford: a tile of two takes about 150 MB.
+BLOCK_VALUES = 2**22
 
 _ROWS_AT_ONCE = 512
 
@@ -39,10 +41,9 @@ _ENERGY_LEFT = (0.5, 0.25, 0.1)
 _SLACK = 16 * float(np.finfo(np.float32).eps)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors as rows of doubles, scaled by exact powers of two so that no square overflows."""
-    flat = pa.chunked_array(vectors).combine_chunks().flatten()
-    rows = flat.to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
@@ -66,19 +67,36 @@ def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(cells["moment"].to_numpy().reshape(width, width)).eigenvectors[:, ::-1]
 
 
+def _rotated(vectors: pa.Array, basis: np.ndarray | None) -> np.ndarray:
+    """The unit vectors along `basis`, in single precision; only a few are ever held in double."""
+    rotated = np.empty((len(vectors), len(vectors[0])), np.float32)
+    for first in range(0, len(vectors), _ROWS_AT_ONCE):
+        rows = _unit(_matrix(vectors.slice(first, _ROWS_AT_ONCE)))
+        rotated[first : first + len(rows)] = rows if basis is None else rows @ basis
+    return rotated
+
+
+def _cosines(left: pa.Array, right: pa.Array) -> np.ndarray:
+    rows, columns = _matrix(left), _matrix(right)
+    norms = np.outer(np.linalg.norm(rows, axis=1), np.linalg.norm(columns, axis=1))
+    return rows @ columns.T / norms
+
+
 class SuffixBounds:
     """Upper bounds on the cosines among unit vectors that have their leading dimensions first."""
 
     def __init__(self, rows: np.ndarray) -> None:
-        energy_left = np.pad(np.cumsum(rows[:, ::-1] ** 2, axis=1)[:, ::-1], ((0, 0), (0, 1)))
-        stops = sorted({int(np.argmax(energy_left.mean(axis=0) <= left)) for left in _ENERGY_LEFT})
+        energy = np.einsum("ij,ij->j", rows, rows) / len(rows)
+        energy_left = np.append(np.cumsum(energy[::-1])[::-1], 0)
+        stops = sorted({int(np.argmax(energy_left <= left)) for left in _ENERGY_LEFT})
         self._slack = _SLACK * rows.shape[1]
+        # A step holds the next dimensions, then the suffix norm after them and the one before.
         self._steps = []
-        # One matrix product adds the next dimensions and swaps the old suffix norms for the new.
+        before = np.zeros(len(rows), rows.dtype)
         for done, stop in pairwise([0, *stops]):
-            new, old = np.sqrt(energy_left[:, stop]), np.sqrt(energy_left[:, done]) * (done > 0)
-            sides = [np.column_stack([rows[:, done:stop], new, sign * old]) for sign in (1, -1)]
-            self._steps.append([side.astype(np.float32) for side in sides])
+            after = np.sqrt(np.vecdot(rows[:, stop:], rows[:, stop:]))
+            self._steps.append(np.column_stack([rows[:, done:stop], after, before]))
+            before = after
 
     def within_reach(
         self, left: np.ndarray, right: np.ndarray, threshold: float
@@ -88,9 +106,12 @@ class SuffixBounds:
         After each step, rows without a partner in reach drop out; with none left, the work ends.
         """
         bounds, least = 0.0, threshold - self._slack
-        for step, (as_left, as_right) in enumerate(self._steps):
-            change = as_left[left] @ as_right[right].T
-            bounds = bounds + change if step else change
+        for number, step in enumerate(self._steps):
+            # With this sign, one product adds the dimensions and swaps the old norms for the new.
+            signed = step[left]
+            signed[:, -1] *= -1
+            change = signed @ step[right].T
+            bounds = bounds + change if number else change
             rows = bounds.max(axis=1) >= least
             columns = (bounds[rows] >= least).any(axis=0)
             left, right, bounds = left[rows], right[columns], bounds[rows][:, columns]
@@ -99,28 +120,35 @@ class SuffixBounds:
         return left, right
 
 
+def _stride_pairs(blocks: np.ndarray, low: int, high: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pairs of a few rows each from the blocks `low` and `high`; any two rows meet in one."""
+
+    def strides(block: int) -> list[np.ndarray]:
+        rows = np.flatnonzero(blocks == block)
+        return [rows[first : first + _ROWS_AT_ONCE] for first in range(0, len(rows), _ROWS_AT_ONCE)]
+
+    if low == high:
+        return combinations_with_replacement(strides(low), 2)
+    return product(strides(low), strides(high))
+
+
 def _compare_tile(tile: pa.Table, axes: Broadcast, threshold: float) -> pa.Table:
     """Per linked `node` of a tile: the vectors it links with there, and a `root` it reaches."""
-    tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    exact = _matrix(tile["embedding"])
-    norms = np.linalg.norm(exact, axis=1)
-    basis = axes.value.get(exact.shape[1])
-    bounds = SuffixBounds(_unit(exact) if basis is None else _unit(exact) @ basis)
-    low, high = (np.flatnonzero(blocks == tile[name][0].as_py()) for name in TILE)
+    vectors = tile["embedding"].combine_chunks()
+    bounds = SuffixBounds(_rotated(vectors, axes.value.get(len(vectors[0]))))
     partners, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for first in range(0, len(low), _ROWS_AT_ONCE):
-        for second in range(0, len(high), _ROWS_AT_ONCE):
-            left, right = low[first:][:_ROWS_AT_ONCE], high[second:][:_ROWS_AT_ONCE]
-            if left[0] > right[-1]:
-                continue
-            left, right = bounds.within_reach(left, right, threshold)
-            cosines = exact[left] @ exact[right].T / np.outer(norms[left], norms[right])
-            linked = (cosines >= threshold) & (left[:, None] < right)
-            partners[left] += linked @ copies[right]
-            partners[right] += copies[left] @ linked
-            rows, columns = np.nonzero(linked)
-            merge_trees(roots, left[rows], right[columns])
+    for strides in _stride_pairs(blocks, *(tile[name][0].as_py() for name in TILE)):
+        left, right = bounds.within_reach(*strides, threshold)
+        if not len(left):
+            continue
+        linked = _cosines(vectors.take(left), vectors.take(right)) >= threshold
+        if strides[0] is strides[1]:
+            linked &= left[:, None] < right
+        partners[left] += linked @ copies[right]
+        partners[right] += copies[left] @ linked
+        rows, columns = np.nonzero(linked)
+        merge_trees(roots, left[rows], right[columns])
     found = pa.table({"node": nodes, "partners": partners, "root": nodes[roots]})
     return found.filter(partners > 0)
 
