@@ -5,7 +5,7 @@ The same updates serve scheduled loads and the micro-batches of a stream.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstead import schemas
@@ -36,6 +36,7 @@ _IN_ORDER = "struct(timestamp, port_id, moving, second, pings)"
 
 TRACK_POINTS = Table("track_points", _POINT, "timestamp", DAY)
 TRACK_ENDS = Table("track_ends", _POINT, "timestamp")
+LEAD_INS = Table("track_lead_ins", f"{_POINT}, resumed TIMESTAMP_NTZ", "resumed")
 NEWEST_POINTS = Table("newest_points", _POINT)
 PORT_HOURS = Table(
     "port_hours",
@@ -69,6 +70,15 @@ def _track_ends(points: DataFrame) -> DataFrame:
     return _outermost(_by_day(points), ["vessel_id", "day"])
 
 
+def _lead_ins(points: DataFrame) -> DataFrame:
+    """Each vessel's last point of a week, filed under the week in which its track `resumed`."""
+    weeks = points.groupBy("vessel_id", TRACK_ENDS.period().alias("week")).agg(
+        F.expr(f"max({_IN_ORDER}) AS last"), F.min("timestamp").alias("begun")
+    )
+    resumed = F.lead("begun").over(Window.partitionBy("vessel_id").orderBy("week"))
+    return weeks.select("vessel_id", "last.*", resumed.alias("resumed")).dropna(subset="resumed")
+
+
 def _around(stored: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
     """The `stored` points amid each group's new `points`, and the ends of those on either side."""
     spans = points.groupBy(*keys).agg(F.min("second").alias("low"), F.max("second").alias("high"))
@@ -80,14 +90,19 @@ def _neighbours_in_history(store: Store, points: DataFrame, days: set[int]) -> D
     """A few stored points that include both neighbours of each of the `points`.
 
     A neighbour lies on the same day of the same vessel, or is the first or last point of
-    another of its days. So only the `days` that the points touch are read in full.
+    another of its days. So only the `days` that the points touch are read in full. Earlier weeks
+    are not read at all: a neighbour there is the lead-in of the week in which the track resumes.
     """
+    since = min(TRACK_ENDS.periods_holding(TRACK_POINTS, days))
+    ends, lead_ins = (
+        store.read(table, store.periods(table, since)) for table in (TRACK_ENDS, LEAD_INS)
+    )
     in_full = _by_day(store.read(TRACK_POINTS, days))
     same_day, other_days = side_by_side(
         store.spark,
         [
             lambda: _around(in_full, _by_day(points), ["vessel_id", "day"]),
-            lambda: _around(store.read(TRACK_ENDS), points, ["vessel_id"]),
+            lambda: _around(ends.unionByName(lead_ins.drop("resumed")), points, ["vessel_id"]),
         ],
     )
     return same_day.unionByName(other_days)
@@ -123,17 +138,24 @@ def _changes(neighbours: DataFrame, points: DataFrame) -> DataFrame:
     return net.where(" OR ".join(f"{name} != 0" for name in DWELL_SUMS))
 
 
+def _add_missing_summaries(store: Store) -> None:
+    """Derive what a store lacks that was begun before newest points or lead-ins were kept."""
+    weeks = store.periods(TRACK_ENDS)
+    if weeks and not store.periods(NEWEST_POINTS):
+        store.append(NEWEST_POINTS, _newest_points(store.read(TRACK_ENDS)))
+    if len(weeks) > 1 and not store.periods(LEAD_INS):
+        store.append(LEAD_INS, _lead_ins(store.read(TRACK_ENDS)))
+
+
 def update_port_hours(store: Store, in_port: DataFrame) -> None:
     """Add pings of any age to the hourly dwell sums, correcting the gaps that they split."""
     points = checkpoint(track_points(in_port))
     days = TRACK_POINTS.periods_in(points)
     if not days:
         return
-    if store.periods(TRACK_ENDS) and not store.periods(NEWEST_POINTS):
-        # The store dates from before the newest points were kept.
-        store.append(NEWEST_POINTS, _newest_points(store.read(TRACK_ENDS)))
-    version = F.lit(store.version + 1)
-    changes = _changes(_neighbours(store, points), points).withColumns(
+    _add_missing_summaries(store)
+    version, neighbours = F.lit(store.version + 1), _neighbours(store, points)
+    changes = _changes(neighbours, points).withColumns(
         {"created_in": version, "changed_in": version}
     )
 
@@ -148,6 +170,7 @@ def update_port_hours(store: Store, in_port: DataFrame) -> None:
             lambda: store.upsert(PORT_HOURS, changes, combine),
             lambda: store.upsert(TRACK_ENDS, points, _track_ends, weeks),
             lambda: store.append(TRACK_POINTS, points),
+            lambda: store.append(LEAD_INS, _lead_ins(neighbours.unionByName(points))),
             lambda: store.append(NEWEST_POINTS, _newest_points(points), compact=_newest_points),
         ],
     )

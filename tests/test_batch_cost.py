@@ -110,6 +110,31 @@ def test_pings_in_order_read_no_old_tracks(spark, tmp_path, monkeypatch):
     assert store.read(incremental.NEWEST_POINTS).count() == 1
 
 
+def test_a_late_ping_reads_no_earlier_week_yet_finds_its_neighbour(spark, tmp_path, monkeypatch):
+    store, read = Store(spark, str(tmp_path)), set()
+
+    def merge(load, rows):
+        raw = literal_table(spark, rows, schemas.AIS_LANDED)
+        merged = incremental.merge_ping_load(store, load, raw, port_catalog(spark))
+        return merged.where("merge_action != 'unchanged'").select("time", "avg_dwell")
+
+    def watched(table, periods=None):
+        if table.name.startswith("track_"):
+            asked = store.periods(table) if periods is None else periods
+            read.update(incremental.TRACK_ENDS.periods_holding(table, asked))
+        return Store.read(store, table, periods)
+
+    merge("history", [*PINGS, ping("2", 0, 7), ping("2", 1, 7)])
+    merge("in order", [ping("2", 9, 7)])
+    weeks = sorted(store.periods(incremental.TRACK_ENDS))
+    monkeypatch.setattr(store, "read", watched)
+    for before, late, after in [(1, 8, 9), (1, 4, 8), (4, 6, 8)]:
+        read.clear()
+        gaps = [(at(late, 7), 168.0 * (late - before)), (at(after, 7), 168.0 * (after - late))]
+        assert_rows(merge(f"week {late}", [ping("2", late, 7)]), gaps)
+        assert min(read) == weeks[late]
+
+
 def test_a_live_report_without_temporal_risk_gets_four_views(spark, tmp_path, caplog):
     (tmp_path / "in").mkdir()
     report = "port_id,time,total_system_risk,risk_delta\nPORT_A,2024-01-01,0.9,0.3\n"
