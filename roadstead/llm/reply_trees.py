@@ -62,21 +62,24 @@ def _skeleton(links: DataFrame) -> DataFrame:
 def _climb(skeleton: DataFrame) -> list[DataFrame]:
     """Level k holds, for messages not yet at their root, the `turns` and `score` of 2^k steps."""
     levels = [skeleton.selectExpr("message", "above", "1L AS turns", "score")]
-    still_climbing = None
+    targets, still_climbing = levels[0], None
     while True:
         climbing = levels[-1].where("above IS NOT NULL")
         # When no message arrives at a root, those that are left hang from a cycle.
         if (count := climbing.count()) in (0, still_climbing):
             return levels
         still_climbing = count
-        known = _arrived(levels).union(climbing).toDF("above", "next", "more_turns", "more_score")
-        doubled = salted_join(climbing, known, ["above"], "left").selectExpr(
+        onward = targets.toDF("above", "next", "more_turns", "more_score")
+        met = written(salted_join(climbing, onward, ["above"], "left"))
+        doubled = met.selectExpr(
             "message",
             "next AS above",
             "turns + zeroifnull(more_turns) AS turns",
             "score + zeroifnull(more_score) AS score",
         )
-        levels.append(written(doubled))
+        levels.append(doubled)
+        # A message that no stride ends on now is out of reach of all longer ones too.
+        targets = doubled.union(met.where("next IS NULL").select(*onward.columns).distinct())
 
 
 def _arrived(levels: list[DataFrame]) -> DataFrame:
@@ -84,16 +87,18 @@ def _arrived(levels: list[DataFrame]) -> DataFrame:
 
 
 def _unfold(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Fill in the messages above each leaf, halving the stride each time."""
-    path = leaves.withColumn("position", F.col("turns") - 1)
+    """Fill in the messages above each leaf, halving the stride from the longest that fits."""
+    ends = written(leaves.withColumn("position", F.col("turns") - 1))
+    path = ends.limit(0)
     for height in reversed(range(len(levels) - 1)):
         stride = 2**height
+        path = path.unionByName(ends.where(F.col("position").between(stride, 2 * stride - 1)))
         jumps = levels[height].where("above IS NOT NULL").select("message", "above")
         here = "struct(message, position)"
         there = f"struct(above AS message, position - {stride} AS position)"
         both = f"inline(IF(position >= {stride}, array({here}, {there}), array({here})))"
         path = path.join(jumps, "message", "left").selectExpr("branch", "score", "turns", both)
-    return path
+    return path.unionByName(ends.where("position = 0"))
 
 
 def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
