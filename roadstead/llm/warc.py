@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstead.llm import archive
-from roadstead.llm.workers import TEXT_SLICE_BYTES, Batches, map_batches
+from roadstead.llm.workers import TEXT_SLICE_BYTES, Batches, map_batches, value_function
 from roadstead.operators.shaping import numbered_copies, salted_join
 from roadstead.scratch import written
 
@@ -161,10 +161,31 @@ def index_pages(records: DataFrame) -> DataFrame:
     )
 
 
+def _gzip_line(record: bytes) -> bytes:
+    """The record as a gzip member, less a final zero byte that the writer adds as the line end.
+
+    A member ends with its size, whose last byte is zero below 16 MiB. A larger one is followed by
+    an empty member.
+    """
+    member = gzip.compress(record + _BLANK_LINE.encode(), compresslevel=6, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+
+
 def write_warc_files(records: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write `records` to a new folder as WARC files, one per partition, under Spark's names."""
-    whole = F.concat("header", F.coalesce("payload", F.lit(b""))).cast("string")
-    records.select(whole).write.text(folder, compression=compression, lineSep=_BLANK_LINE)
+    """Write `records` to a new folder as WARC files, one per partition, under Spark's names.
+
+    With `gzip`, each record is compressed on its own, as the standard recommends, so that a reader
+    can start at any record. With `none`, the files are plain. A row without a header is no record.
+    """
+    whole = F.concat("header", F.coalesce("payload", F.lit(b"")))
+    if compression == "gzip":
+        line, end = value_function(records.sparkSession, _gzip_line, "BINARY")(whole), "\0"
+    elif compression == "none":
+        line, end = whole, _BLANK_LINE
+    else:
+        raise ValueError(f"compression is 'gzip' or 'none', not {compression!r}")
+    headed = records.where("header IS NOT NULL")
+    headed.select(line.cast("string")).write.text(folder, compression="none", lineSep=end)
 
 
 def _split_records(path: str, content: bytes) -> Iterator[tuple[bytes, bytes]]:

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import re
+import zlib
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -93,6 +94,21 @@ def test_files_hold_the_exact_records(spark, odd_archive, tmp_path, compression)
     assert_rows(warc.read_warc_files(spark, f"{tmp_path}/files"), records)
 
 
+def test_each_record_is_a_gzip_member_of_its_own_at_any_size(spark, tmp_path):
+    rows = [resource(b""), resource(b"\0" * 2**24), resource(b"last\0")]
+    records = literal_table(spark, [*rows, (None, b"no header")], RECORDS)
+    warc.write_warc_files(records.coalesce(1), f"{tmp_path}/files")
+    (file,) = (tmp_path / "files").glob("part-*")
+    rest, members = file.read_bytes(), []
+    while rest:
+        unpacker = zlib.decompressobj(wbits=31)
+        members.append(unpacker.decompress(rest))
+        assert unpacker.eof
+        rest = unpacker.unused_data
+    assert list(filter(None, members)) == [b"".join([*row, b"\r\n\r\n"]) for row in rows]
+    assert warc.read_warc_files(spark, str(file)).collect() == rows
+
+
 def test_a_file_cut_short_is_an_error(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(b"".join(resource(b"cut off here"))[:-3])
     with pytest.raises(PySparkException, match="broken WARC record"):
