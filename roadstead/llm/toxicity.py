@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from roadstead.llm.documents import keyed_texts, whole_text
+from roadstead.llm.documents import document_key, whole_text
 from roadstead.llm.lexicon import Lexicon, folded_words
 from roadstead.llm.workers import value_function
-from roadstead.scratch import lookup
+from roadstead.scratch import lookup, written
 
 MAX_EXAMPLES = 200_000
 MAX_TERMS = 50_000
@@ -69,17 +69,22 @@ def _votes(text: str) -> list[tuple[str, int]]:
     return whole + [(stem, min(count, _MOST_VOTES)) for stem, count in stems.items()]
 
 
-def _choose_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """One labelled document per family of copies, lest its rare words pass for abuse."""
+def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The texts to learn from. They are stored, so that a fit reads the corpus only once."""
     known = labels.select("doc_id", "toxic").dropna()
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     present = verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    sample = lookup(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    family = value_function(docs.sparkSession, _family, "BIGINT")(F.col("text").cast("binary"))
+    drawn = lookup(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    sample = docs.select("doc_id", "text").join(drawn, "doc_id")
+    document = document_key(sample).alias("document")
+    return written(sample.select(document, whole_text().alias("text"), "toxic"))
+
+
+def _choose_examples(sample: DataFrame) -> DataFrame:
+    """One labelled document per family of copies, lest its rare words pass for abuse."""
+    family = value_function(sample.sparkSession, _family, "BIGINT")(F.col("text").cast("binary"))
     return lookup(
-        keyed_texts(docs)
-        .join(sample, F.col("document.doc_id") == F.col("doc_id"))
-        .select("document", "toxic", family.alias("family"), F.length("text").alias("size"))
+        sample.select("document", "toxic", family.alias("family"), F.length("text").alias("size"))
         .groupBy("document", "toxic", "family", "size")
         .agg((1 / F.count("*")).alias("share"))
         .groupBy("family", "toxic")
@@ -155,8 +160,9 @@ def fit_toxicity(
     Labels that are null or have no document are ignored, and of conflicting ones the toxic one
     holds. Without any labels, the given lexicon keeps the default calibration.
     """
-    chosen = _choose_examples(docs, labels, max_examples)
-    examples = keyed_texts(docs).join(chosen, "document")
+    sample = _labelled_sample(docs, labels, max_examples)
+    chosen = _choose_examples(sample)
+    examples = sample.drop("toxic").join(chosen, "document")
     share = "(zeroifnull(sum(IF(toxic, size, 0))) + 1) / (zeroifnull(sum(size)) + 2)"
     learned = _learn_weights(examples, chosen.selectExpr(share).first()[0], max_terms)
     *unseen, whole = (replace(given, weights={**terms, **given.weights}) for terms in learned)

@@ -3,6 +3,7 @@
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadstead.llm import queries
 from roadstead.llm.lexicon import Lexicon
@@ -61,6 +62,15 @@ def test_terms_are_learned_but_not_the_rare_words_of_a_much_copied_text(spark):
     assert_rows(drop_toxic(unseen, model).select("doc_id"), [(3,)])
 
 
+def test_a_fit_reads_each_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    docs = samples.documents(spark, [(n, samples.prose(20, n)) for n in range(30)])
+    labels = literal_table(spark, [(n, n % 2) for n in range(10)], LABELS)
+    fit_toxicity(docs.withColumn("text", counted("text")), labels)
+    assert reads.value == 30
+
+
 def test_without_labels_the_default_calibration_holds(spark, no_docs):
     model = fit_toxicity(no_docs, literal_table(spark, [], LABELS), GIVEN)
     assert model == ToxicityModel(GIVEN)
