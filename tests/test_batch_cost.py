@@ -1,5 +1,6 @@
 """One more row after ten weeks of made-up history must cost only what it changes."""
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
@@ -135,6 +136,22 @@ def test_a_late_ping_reads_no_earlier_week_yet_finds_its_neighbour(spark, tmp_pa
         assert min(read) == weeks[late]
 
 
+def test_sparse_tracks_loaded_in_any_order_equal_one_load(spark, tmp_path):
+    pick = random.Random(1)
+    heard = [(str(pick.randrange(60)), pick.randrange(20), pick.randrange(4)) for _ in range(400)]
+    heard.sort(key=lambda sighting: sighting[1] + pick.choice([0, 0, 2, 5, 9]))
+    rows = [ping(*sighting) for sighting in heard]
+
+    def merged(size):
+        store = Store(spark, f"{tmp_path}/{size}")
+        for first in range(0, len(rows), size):
+            raw = literal_table(spark, rows[first : first + size], schemas.AIS_LANDED)
+            incremental.merge_ping_load(store, f"from {first}", raw, port_catalog(spark))
+        return incremental.stored_port_hours(store).drop("merge_action")
+
+    assert_rows(merged(80), merged(len(rows)))
+
+
 def test_a_live_report_without_temporal_risk_gets_four_views(spark, tmp_path, caplog):
     (tmp_path / "in").mkdir()
     report = "port_id,time,total_system_risk,risk_delta\nPORT_A,2024-01-01,0.9,0.3\n"
