@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from roadstead.llm.documents import document_key, whole_text
+from roadstead.llm.documents import whole_text
 from roadstead.llm.lexicon import Lexicon, folded_words
 from roadstead.llm.workers import value_function
 from roadstead.scratch import lookup, written
@@ -70,25 +70,24 @@ def _votes(text: str) -> list[tuple[str, int]]:
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The texts to learn from. They are stored, so that a fit reads the corpus only once."""
+    """One text per labelled id drawn. They are stored, so a fit reads the corpus only once."""
     known = labels.select("doc_id", "toxic").dropna()
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    present = verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    present = verdicts.join(docs.select("doc_id").groupBy("doc_id").count(), "doc_id")
     drawn = lookup(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    sample = docs.select("doc_id", "text").join(drawn, "doc_id")
-    document = document_key(sample).alias("document")
-    return written(sample.select(document, whole_text().alias("text"), "toxic"))
+    rows = written(docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id"))
+    # Texts are shuffled only where several rows share an id.
+    shared = rows.where("count > 1").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    return rows.where("count = 1").drop("count").unionByName(written(shared))
 
 
 def _choose_examples(sample: DataFrame) -> DataFrame:
     """One labelled document per family of copies, lest its rare words pass for abuse."""
     family = value_function(sample.sparkSession, _family, "BIGINT")(F.col("text").cast("binary"))
     return lookup(
-        sample.select("document", "toxic", family.alias("family"), F.length("text").alias("size"))
-        .groupBy("document", "toxic", "family", "size")
-        .agg((1 / F.count("*")).alias("share"))
+        sample.select("doc_id", "toxic", family.alias("family"), F.length("text").alias("size"))
         .groupBy("family", "toxic")
-        .agg(F.min(F.struct("document", "size", "share")).alias("first"))
+        .agg(F.min(F.struct("doc_id", "size")).alias("first"))
         .select("first.*", "toxic", F.pmod("family", F.lit(_FOLDS)).alias("fold"))
     )
 
@@ -98,12 +97,8 @@ def _learn_weights(
 ) -> list[dict[str, float]]:
     """The chance that each term is abusive: judged without each fold in turn, and then by all."""
     votes = value_function(examples.sparkSession, _votes, "ARRAY<STRUCT<term: STRING, votes: INT>>")
-    cast = examples.select("toxic", "fold", "share", F.inline(votes("text")))
-    tallies = {
-        "texts": "IF(toxic, share, 0)",
-        "pro": "IF(toxic, share * votes, 0)",
-        "con": "IF(toxic, 0, share * votes)",
-    }
+    cast = examples.select("toxic", "fold", F.inline(votes("text")))
+    tallies = {"texts": "int(toxic)", "pro": "IF(toxic, votes, 0)", "con": "IF(toxic, 0, votes)"}
     counted = cast.groupBy("term").agg(
         *[
             F.expr(f"sum(IF(fold = {fold}, {tally}, 0)) AS {name}_{fold}")
@@ -115,7 +110,7 @@ def _learn_weights(
 
     def weight_without(left_out: int) -> Column:
         texts, pro, con = (
-            F.round(sum(F.col(f"{name}_{fold}") for fold in range(_FOLDS) if fold != left_out), 6)
+            sum(F.col(f"{name}_{fold}") for fold in range(_FOLDS) if fold != left_out)
             for name in tallies
         )
         log_odds = _PRIOR_LOG_ODDS + pro * log(_ABUSE_RATIO) - (pro + con) * against
@@ -135,14 +130,14 @@ def _calibrate(examples: DataFrame, lexicons: list[Lexicon]) -> list[float]:
     spark = examples.sparkSession
     shared = spark.sparkContext.broadcast(lexicons)
     search = value_function(spark, lambda text, fold: shared.value[fold].search(text), _EVIDENCE)
-    found = examples.select(_log_density(search("text", "fold")), "toxic", "share").toArrow()
-    density, toxic, share = (column.to_numpy() for column in found.columns)
+    found = examples.select(_log_density(search("text", "fold")), "toxic").toArrow()
+    density, toxic = (column.to_numpy() for column in found.columns)
     inputs = np.column_stack([np.ones(len(density)), density])
     default, fitted = np.array([ToxicityModel.bias, ToxicityModel.slope]), np.zeros(2)
     for _ in range(50):
         chance = (1 + np.tanh(inputs @ fitted / 2)) / 2
-        gradient = inputs.T @ (share * (chance - toxic)) + _RIDGE * (fitted - default)
-        curvature = (inputs.T * share * chance * (1 - chance)) @ inputs + _RIDGE * np.eye(2)
+        gradient = inputs.T @ (chance - toxic) + _RIDGE * (fitted - default)
+        curvature = (inputs.T * chance * (1 - chance)) @ inputs + _RIDGE * np.eye(2)
         fitted -= np.linalg.solve(curvature, gradient)
     return fitted.round(9).tolist()
 
@@ -158,11 +153,12 @@ def fit_toxicity(
 
     At most `max_examples` labelled documents, chosen by a hash, teach at most `max_terms` terms.
     Labels that are null or have no document are ignored, and of conflicting ones the toxic one
-    holds. Without any labels, the given lexicon keeps the default calibration.
+    holds. Of rows that share an id, only the text that sorts last is learned from. Without any
+    labels, the given lexicon keeps the default calibration.
     """
     sample = _labelled_sample(docs, labels, max_examples)
     chosen = _choose_examples(sample)
-    examples = sample.drop("toxic").join(chosen, "document")
+    examples = sample.drop("toxic").join(chosen, "doc_id")
     share = "(zeroifnull(sum(IF(toxic, size, 0))) + 1) / (zeroifnull(sum(size)) + 2)"
     learned = _learn_weights(examples, chosen.selectExpr(share).first()[0], max_terms)
     *unseen, whole = (replace(given, weights={**terms, **given.weights}) for terms in learned)

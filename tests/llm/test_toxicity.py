@@ -62,6 +62,17 @@ def test_terms_are_learned_but_not_the_rare_words_of_a_much_copied_text(spark):
     assert_rows(drop_toxic(unseen, model).select("doc_id"), [(3,)])
 
 
+def test_an_id_that_most_rows_share_is_one_example(spark):
+    rows = [(n, samples.prose(40, n) + " knave" * (n % 5 == 0)) for n in range(60)]
+    rows.append((60, "zounds knave"))
+    labels = literal_table(spark, [(n, int("knave" in text)) for n, text in rows], LABELS)
+    crowd = [(60, f"ahoy {samples.prose(40, n)} quayside") for n in range(100, 400)] + [(60, None)]
+    alone = fit_toxicity(samples.documents(spark, rows), labels, max_examples=len(rows))
+    crowded = fit_toxicity(samples.documents(spark, rows + crowd), labels, max_examples=len(rows))
+    assert crowded.lexicon == alone.lexicon
+    assert (crowded.bias, crowded.slope) == pytest.approx((alone.bias, alone.slope))
+
+
 def test_a_fit_reads_each_text_once(spark):
     reads = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
