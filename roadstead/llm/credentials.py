@@ -161,6 +161,9 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     A span is (`start`, `end`, `kind`) in code points, end excluded; spans are ordered by start
     and then as in `KINDS`, and may overlap. Strong kinds are always reported. The others need a
     complementary part at most `reach` characters away, in the same paragraph or section.
+
+    A null or empty text has no spans. Rows that share an id, or lack one, are each judged by their
+    own text, and a repeated row is reported each time.
     """
     scanned = _scan(docs)
     found = salted_join(scanned.select("document"), _spans(scanned, reach), ["document"], "left")

@@ -176,7 +176,12 @@ def _covered(stretches: Column) -> Column:
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """Per row of `docs`: `n_words`, the `n_hit` of them within matches, and the sorted `items`."""
+    """Per row of `docs`: `n_words`, the `n_hit` of them within matches, and the sorted `items`.
+
+    A word within several matches is hit once. A null or empty text has no words, and an empty
+    benchmark hits nothing. Rows that share an id, or lack one, are each judged by their own text,
+    and a repeated row is reported each time.
+    """
     screened, matches = _search(docs, benchmark, overlap)
     hits = matches.groupBy("document").agg(
         _covered(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("n_hit"),
@@ -193,5 +198,8 @@ def contamination_report(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, that hold no window of the benchmark."""
+    """The rows of `docs`, unchanged, that hold no window of the benchmark.
+
+    Null and empty texts stay. The copies of a repeated row stay or go together.
+    """
     return without(docs, find_overlaps(docs, benchmark, overlap))

@@ -184,5 +184,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of `docs`, unchanged, that score below `threshold`."""
+    """The rows of `docs`, unchanged, that score below `threshold`.
+
+    A null or empty text is judged like any text without a hit. The copies of a repeated row stay
+    or go together.
+    """
     return docs.where(_score(_evidence(docs.sparkSession, model), model) < threshold)
