@@ -21,27 +21,44 @@ from roadstead.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learned from the labels finds toxic."""
+    """Drop the documents that a lexicon learned from the labels finds toxic.
+
+    Null labels teach nothing, and without any labels all documents stay. The copies of a repeated
+    row stay or go together.
+    """
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group; wordless texts are one group."""
+    """Keep the document with the least id of each SimHash group.
+
+    Texts without words, null ones among them, are one group. Of a repeated row, one copy stays. A
+    row without an id stays only if no row of its group has one.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item.
+
+    Texts without words stay, and items without words match nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets blanked out and `n_chars` brought up to date."""
+    """Keep every document, with its secrets blanked out and `n_chars` brought up to date.
+
+    A row without a secret is unchanged, even if its text or its `n_chars` is null.
+    """
     return redact_secrets(docs, length="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents; one row per piece, with its place in a sequence and its token ids."""
+    """Pack the documents; one row per piece, with its place in a sequence and its token ids.
+
+    A null or empty text is the end id alone. Every row is packed, repeated or not.
+    """
     return packed_pieces(pack_documents(docs, vocabulary_path(PACKING_VOCABULARY)))
 
 
