@@ -76,7 +76,7 @@ _RULES = (*_LEADING_RULES, *_CONTEXT_RULES)
 
 
 def _matches(rule: _Rule) -> Column:
-    """Per match of `rule`: how far it ends after the previous one, and the size of its value."""
+    """Per match of `rule`: how far it ends after the previous one, its width and value's size."""
     pattern = F.lit(f"{rule.lead}({rule.value})")
     pieces = F.arrays_zip(
         F.split("text", pattern).alias("gap"),
@@ -89,6 +89,7 @@ def _matches(rule: _Rule) -> Column:
             F.lit(_RULES.index(rule)).alias("rule"),
             number.alias("number"),
             (F.length(piece["gap"]) + F.length(piece["whole"])).alias("advance"),
+            F.length(piece["whole"]).alias("width"),
             F.length(piece["value"]).alias("size"),
         ),
     )
@@ -117,7 +118,7 @@ def _parts(scanned: DataFrame) -> DataFrame:
         .where(F.col("kind").isin(*STRONG_KINDS) | F.expr("NOT previous <=> struct(start, end)"))
         .where("kind != 'scope'")
     )
-    return written(placed.select("document", "scope", "kind", "start", "end"))
+    return written(placed.select("document", "scope", "kind", "start", "end", "width"))
 
 
 def _links(parts: DataFrame, reach: int) -> DataFrame:
@@ -145,28 +146,35 @@ def credential_links(docs: DataFrame, reach: int = REACH) -> DataFrame:
     return _links(_parts(_scan(docs)), reach)
 
 
-def _spans(scanned: DataFrame, reach: int) -> DataFrame:
+def _spans(scanned: DataFrame, reach: int, whole_assignments: bool = False) -> DataFrame:
     parts = _parts(scanned)
-    strong = parts.where(F.col("kind").isin(*STRONG_KINDS)).drop("scope")
+    is_strong = F.col("kind").isin(*STRONG_KINDS)
+    start = F.expr("end - width AS start") if whole_assignments else "start"
+    strong = parts.where(is_strong).select("document", "kind", start, "end")
     linked = _links(parts, reach).select("document", F.inline(F.array("first", "second")))
+    weak = linked.where(~is_strong)
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
     ordered = F.sort_array(F.collect_set(F.struct("start", rank, "end", "kind")))
     spans = F.transform(ordered, lambda span: span.dropFields("rank"))
-    return strong.unionByName(linked).groupBy("document").agg(spans.alias("spans"))
+    return strong.unionByName(weak).groupBy("document").agg(spans.alias("spans"))
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame, reach: int = REACH, whole_assignments: bool = False) -> DataFrame:
     """Per row of `docs` (`doc_id`, `text`): its `document` key and its `spans`, perhaps none.
 
     A span is (`start`, `end`, `kind`) in code points, end excluded; spans are ordered by start
     and then as in `KINDS`, and may overlap. Strong kinds are always reported. The others need a
     complementary part at most `reach` characters away, in the same paragraph or section.
 
+    An `assign` span is the assigned value. With `whole_assignments` it starts at the keyword, such
+    as `token`, instead; distances between parts are still measured from the value.
+
     A null or empty text has no spans. Rows that share an id, or lack one, are each judged by their
     own text, and a repeated row is reported each time.
     """
     scanned = _scan(docs)
-    found = salted_join(scanned.select("document"), _spans(scanned, reach), ["document"], "left")
+    spans = _spans(scanned, reach, whole_assignments)
+    found = salted_join(scanned.select("document"), spans, ["document"], "left")
     return found.withColumn("spans", F.coalesce("spans", F.array()))
 
 

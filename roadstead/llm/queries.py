@@ -82,7 +82,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the strong kinds, and all of its spans."""
+    """Each document's secrets: counts and a digest of the strong kinds, and all of its spans.
+
+    The span of an assignment runs from its keyword to the end of its value.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -92,7 +95,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(texts, ",")
 
     strong = credentials.STRONG_KINDS
-    return credentials.find_secrets(read_table(spark, folder, "documents")).select(
+    docs = read_table(spark, folder, "documents")
+    return credentials.find_secrets(docs, whole_assignments=True).select(
         "document.doc_id",
         *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in strong],
         F.sha2(listed(of_kind(*strong)), 256).alias("base_sha256"),

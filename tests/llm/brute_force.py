@@ -39,7 +39,7 @@ def simhash(text: str | None) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
-def strong_secrets(text: str | None) -> list[tuple[int, int, str]]:
+def strong_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[int, int, str]]:
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
     kinds = [
         ("assign", assign + "([A-Za-z0-9+/_.=-]+)", 8),
@@ -47,7 +47,7 @@ def strong_secrets(text: str | None) -> list[tuple[int, int, str]]:
         ("hex", "([0-9a-f]+)", 32),
     ]
     spans = [
-        (*match.span(1), kind)
+        (*match.span(0 if whole_matches else 1), kind)
         for kind, pattern, shortest in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
