@@ -9,6 +9,7 @@ In all of them, `keys` name a sequence and are never null, `order` sorts it with
 equal rows, and `block` is an expression that cuts it into stretches of consecutive rows.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from roadstead.functions.times import HOUR, WEEK, period_number, second_number
 from roadstead.operators.shaping import HOT_KEYS, LARGE_GROUP
+from roadstead.session import shuffle_partitions
 
 # Block length for tables with one row per port and hour: at most 672 rows in a block.
 HOURLY_BLOCK = 4 * WEEK
@@ -26,6 +28,9 @@ _EVENTS_PER_BLOCK = 200
 
 _SAMPLED_SHARE = 0.01
 
+# The rows, lead-in copies included, that one task sorts for a window over blocks.
+_ROWS_PER_TASK = 500_000
+
 
 def event_block(events: DataFrame, key: str, time: str) -> Column:
     """Time blocks for the few values of `key` with very many events; any other gets one block.
@@ -145,18 +150,29 @@ def fill_forward(
     return joined.withColumn(column, filled).drop("_block", "_before")
 
 
-def with_lead_in(rows: DataFrame, position: str, block_length: int, lead: int) -> DataFrame:
+def with_lead_in(
+    rows: DataFrame, position: str, block_length: int, lead: int, keys: Sequence[str] = ()
+) -> DataFrame:
     """Cut rows by `position` into blocks that each start with copies of the `lead` before them.
 
     Adds `block` and `is_lead_in`. A window per block can then look back that far from any of the
     block's own rows; the caller drops the copies afterwards. Positions are not negative.
+
+    However small the blocks are, a window sorts all those of a task together. A large table is
+    therefore dealt out by `keys` and `block` over a number of tasks that grows with it, and a
+    window over the same columns needs no further shuffle. `rows` is read twice, once to count it;
+    checkpoint it if it is costly.
     """
     own, last = f"{position} DIV {block_length}", f"({position} + {lead}) DIV {block_length}"
     copied = rows.selectExpr("*", f"explode(sequence({own}, {last})) AS block")
+    tasks = math.ceil(rows.count() * (1 + lead / block_length) / _ROWS_PER_TASK)
+    if tasks > 1:
+        tasks = max(tasks, shuffle_partitions(rows.sparkSession))
+        copied = copied.repartition(tasks, *keys, "block")
     return copied.selectExpr("*", f"block != {own} AS is_lead_in")
 
 
 def with_lead_in_hours(hourly: DataFrame, block_hours: int, lead_hours: int) -> DataFrame:
-    """`with_lead_in` by elapsed hours; also adds `hour`, the running number of `time`."""
+    """`with_lead_in` by port and elapsed hours; also adds `hour`, the running number of `time`."""
     numbered = hourly.withColumn("hour", period_number("time", HOUR))
-    return with_lead_in(numbered, "hour", block_hours, lead_hours)
+    return with_lead_in(numbered, "hour", block_hours, lead_hours, ["port_id"])

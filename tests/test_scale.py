@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from roadstead.models.context import with_recent_history
 from roadstead.operators import feed, links, sequences
 from roadstead.operators.dwell import ping_gap, track_block, track_points
+from roadstead.operators.history import trailing_anomaly, weather_dwell_correlation
 from roadstead.operators.ports import locate_in_port
 from roadstead.operators.shaping import salted_join
+from roadstead.operators.smoothing import smoothed_trend
 from roadstead.queries import dwell, ingestion, network, ping_steps, reports, risk_steps, vessels
 from roadstead.queries.inputs import clean_pings, in_port_pings, scored_archive
 from roadstead.session import side_by_side
@@ -175,3 +177,36 @@ def test_model_inputs_do_not_depend_on_the_block_size(spark, block_hours):
     means = [(max(0, n - 336) + n - 1) / 2 if n else None for n in range(2000)]
     expected = zip(range(2000), means, means)
     assert_rows(found.select("vessel_count", "usual_dwell", "usual_count"), expected)
+
+
+def port_hours(spark, ports):
+    return spark.range(ports * 400).selectExpr(
+        "concat('P', id DIV 400) AS port_id",
+        "TIMESTAMP_NTZ '2024-01-01' + id % 400 * INTERVAL 1 HOUR AS time",
+        "double(nullif(id % 13, 0)) AS avg_dwell",
+        "id AS vessel_count",
+        "id % 7 / 7 AS weather_score",
+        "id % 11 / 11 AS temporal_risk",
+    )
+
+
+@pytest.mark.parametrize("operator", [trailing_anomaly, with_recent_history])
+def test_more_ports_make_more_window_tasks_and_not_larger_ones(spark, monkeypatch, operator):
+    monkeypatch.setattr(sequences, "_ROWS_PER_TASK", 5000)
+    for ports in (50, 300):
+        tasks = operator(port_hours(spark, ports)).rdd.glom().map(len).collect()
+        assert sum(tasks) == ports * 400
+        assert max(tasks) < 10_000
+
+
+@pytest.mark.parametrize(
+    "operator", [trailing_anomaly, weather_dwell_correlation, with_recent_history, smoothed_trend]
+)
+def test_dealing_out_blocks_adds_no_shuffle_and_changes_no_row(
+    spark, monkeypatch, capsys, operator
+):
+    plain = operator(port_hours(spark, 10))
+    monkeypatch.setattr(sequences, "_ROWS_PER_TASK", 400)
+    dealt = operator(port_hours(spark, 10))
+    assert plan_of(dealt, capsys).count("Exchange") == plan_of(plain, capsys).count("Exchange")
+    assert_rows(dealt, plain)
