@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstead.config import DEFAULT_MODEL, Weights
@@ -11,6 +11,7 @@ from roadstead.functions.times import HOUR, elapsed_hours, period_number
 from roadstead.operators.quantiles import exact_quantiles
 from roadstead.operators.scoring import SIGNALS
 from roadstead.operators.sequences import hourly_block, running_totals
+from roadstead.scratch import checkpoint
 from roadstead.sources.tables import literal_table
 
 # Weights to compare, each leaning on another signal. The first is the yardstick.
@@ -22,23 +23,42 @@ SCENARIOS = {
 }
 
 
+def _first_hours() -> list[Column]:
+    return [
+        F.min("time").alias("first_seen"),
+        F.expr("min(time) FILTER (WHERE high_risk_flag) AS first_detection"),
+    ]
+
+
 def detection_times(report: DataFrame) -> DataFrame:
     """Each flagged port's first hour, its first high-risk hour and the `hours` between them."""
     return (
         report.groupBy("port_id")
-        .agg(
-            F.min("time").alias("first_seen"),
-            F.expr("min(time) FILTER (WHERE high_risk_flag) AS first_detection"),
-        )
+        .agg(*_first_hours())
         .where("first_detection IS NOT NULL")
         .withColumn("hours", elapsed_hours("first_seen", "first_detection"))
     )
 
 
-def risk_summary(scored: DataFrame) -> DataFrame:
-    """Each port's mean risk without the network, with it, and their difference."""
+def risk_summary(scored: DataFrame, *extra: Column) -> DataFrame:
+    """Each port's mean risk without the network, with it, and their difference.
+
+    Any `extra` aggregates are computed in the same pass.
+    """
     risks = "baseline_risk", "total_system_risk", "risk_delta"
-    return scored.groupBy("port_id").agg(*[F.avg(name).alias(name) for name in risks])
+    return scored.groupBy("port_id").agg(*[F.avg(name).alias(name) for name in risks], *extra)
+
+
+def detection_and_summary(report: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `detection_times` and the `risk_summary` of `report`, which is read only once.
+
+    Detection hangs on two hours of a port, its first and its first flagged one.
+    """
+    per_port = checkpoint(risk_summary(report, *_first_hours()))
+    first_hours = per_port.selectExpr(
+        "port_id", "stack(2, first_seen, false, first_detection, true) AS (time, high_risk_flag)"
+    )
+    return detection_times(first_hours), per_port.drop("first_seen", "first_detection")
 
 
 def high_risk_episodes(report: DataFrame) -> DataFrame:

@@ -77,13 +77,17 @@ def _score_once(hours: Outlined, scores: DataFrame, model: RiskModel) -> DataFra
     return weigh_signals(minmax_normalize(joined, extrema), model.weights)
 
 
-def score(features: DataFrame, scores: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+def score(
+    features: DataFrame | Outlined, scores: DataFrame, model: RiskModel = DEFAULT_MODEL
+) -> DataFrame:
     """Port-hours with their anomaly, network risk, scaled signals and risks.
 
-    `features` is read twice and joined with `scores` once. The joined rows are stored, so each
-    later pass reads only the columns that it needs and adds a little arithmetic.
+    `features` is read once to outline it, unless it comes outlined, and once to join it with
+    `scores`. The joined rows are stored, so each later pass reads only the columns that it needs
+    and adds a little arithmetic.
     """
-    return _score_once(outlined(features), scores, model)
+    hours = features if isinstance(features, Outlined) else outlined(features)
+    return _score_once(hours, scores, model)
 
 
 def score_over_routes(

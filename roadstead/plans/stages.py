@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadstead import schemas
 from roadstead.config import DEFAULT_MODEL, RiskModel
-from roadstead.operators.detection import detection_times, risk_summary
-from roadstead.operators.features import from_archive, fused_features, outlined
+from roadstead.operators.detection import detection_and_summary
+from roadstead.operators.features import Outlined, from_archive, fused_features, outlined
 from roadstead.operators.graph import graph_risk
 from roadstead.operators.pings import clean_ais, rejected_pings
 from roadstead.operators.scoring import label_exactly, score, smoothed_report
@@ -102,30 +102,51 @@ def fuse_features(
 
 def score_network(
     spark: SparkSession,
-    features: str,
+    features: str | Outlined,
     output: str,
     routes: str | None = None,
     model: RiskModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Overwrite the network risk per port, as CSV, from the features table."""
-    hours = scan_features(spark, features)
+    hours = features.outline if isinstance(features, Outlined) else scan_features(spark, features)
     if "anomaly_score" not in hours.columns:
         hours = outlined(hours.drop("weather_score")).outline
     return sink_csv(graph_risk(hours, route_table(spark, routes), model), output)
 
 
 def publish_report(
-    spark: SparkSession, features: str, scores: str, output: str, model: RiskModel = DEFAULT_MODEL
+    spark: SparkSession,
+    features: str | Outlined,
+    scores: str,
+    output: str,
+    model: RiskModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Overwrite `report`, `detection_times` and `risk_summary`, as CSV, in the folder `output`."""
     network = scan_result_csv(spark, scores, schemas.RISK_SCORES)
-    labelled = label_exactly(score(scan_features(spark, features), network, model), model)
-    report, *_ = side_by_side(
+    hours = features if isinstance(features, Outlined) else scan_features(spark, features)
+    labelled = label_exactly(score(hours, network, model), model)
+
+    def publish_per_port() -> None:
+        detected, summary = detection_and_summary(labelled)
+        sink_csv(detected, f"{output}/detection_times")
+        sink_csv(summary, f"{output}/risk_summary")
+
+    report, _ = side_by_side(
         spark,
-        [
-            lambda: sink_csv(smoothed_report(labelled, model), f"{output}/report"),
-            lambda: sink_csv(detection_times(labelled), f"{output}/detection_times"),
-            lambda: sink_csv(risk_summary(labelled), f"{output}/risk_summary"),
-        ],
+        [lambda: sink_csv(smoothed_report(labelled, model), f"{output}/report"), publish_per_port],
     )
     return report
+
+
+def score_and_publish(
+    spark: SparkSession,
+    features: str,
+    scores: str,
+    output: str,
+    routes: str | None = None,
+    model: RiskModel = DEFAULT_MODEL,
+) -> DataFrame:
+    """`score_network` into `scores`, then `publish_report`, from one outline of the features."""
+    hours = outlined(scan_features(spark, features))
+    score_network(spark, hours, scores, routes, model)
+    return publish_report(spark, hours, scores, output, model)

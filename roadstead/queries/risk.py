@@ -60,8 +60,9 @@ LABELLED_ARCHIVE_SQL = labelled_sql(inputs.ARCHIVE_FEATURES_SQL)
 def risk_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The published report on the archived port-hours."""
     run, features = new_folder(spark, "report"), table_path(folder, "port_hours")
-    stages.score_network(spark, features, f"{run}/risk_scores", table_path(folder, "routes"))
-    return stages.publish_report(spark, features, f"{run}/risk_scores", run)
+    return stages.score_and_publish(
+        spark, features, f"{run}/risk_scores", run, table_path(folder, "routes")
+    )
 
 
 RISK_REPORT_JOB_SQL = _smoothed_sql(LABELLED_ARCHIVE_SQL)
