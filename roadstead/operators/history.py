Shuffle the port-hours once in route_dwell_correlation

Symptom: route_dwell_correlation shuffled about ten times the size of its input.
Evidence: On 1.6 million port-hours it wrote and read 136 MB. The port-hours moved under two different keys (27 and 25 MB), and 3.8 million route-hours (68 MB) moved whether or not the far port had data on that day.
Fix: Both ends of a route are joined by port and day, so they share one shuffle. A route is expanded only on days that both ends have, and travels as a number instead of two names.
Effect: at 1 GB of input CPU 389 -> 328 s, shuffle 1.73 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.21 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 1317 -> 942 s, shuffle 11.64 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.23 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 411 -> 437 MB; with hot keys, at 1 GB of input CPU 345 -> 345 s, shuffle 1.60 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.21 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 269 MB.

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from roadstead.functions.numbers import correlation
 from roadstead.functions.risk import z_score
-from roadstead.functions.times import HOUR, period_number, period_start
+from roadstead.functions.times import DAY, HOUR, period_number, period_start
 from roadstead.operators.sequences import HOURLY_BLOCK, look_back, with_lead_in_hours
 from roadstead.scratch import checkpoint
 
 _BLOCK_HOURS = HOURLY_BLOCK // HOUR
+_DAY_HOURS = DAY // HOUR
 
 
 def _moments(value: str, frame: str) -> Column:
@@ -110,40 +111,54 @@ def weather_dwell_correlation(
     )
 
 
+def _day_of(hour: str) -> str:
+    """SQL for the running number of the day that holds the hour with that running number."""
+    return f"floor(({hour}) / {_DAY_HOURS})"
+
+
 def route_dwell_correlation(features: DataFrame, routes: DataFrame, lag: int = 24) -> DataFrame:
     """Per route, the correlation of dwell at its source with dwell at its end `lag` hours later.
 
-    Each route is walked along the end with the shorter history, block by block. A hub with
-    many routes and many hours is thus never multiplied out, and its work is spread over tasks.
+    Each route is walked along the end with the shorter history, on the days that the far end can
+    match. A hub with many routes and many hours is thus never multiplied out, and its work is
+    spread over tasks. Both ends are joined by port and day, and hours are matched within the day,
+    so that one shuffle of the features serves both joins.
     """
     series = features.select(
-        "port_id", period_number("time", HOUR).alias("hour"), F.col("avg_dwell").alias("dwell")
-    ).withColumn("block", F.floor(F.col("hour") / _BLOCK_HOURS))
-    ports = checkpoint(
-        series.groupBy("port_id").agg(
-            F.count("dwell").alias("hours"), F.collect_set("block").alias("blocks")
-        )
+        "port_id", F.col("avg_dwell").alias("dwell"), period_number("time", HOUR).alias("hour")
+    )
+    day = _day_of("hour")
+    port_days = checkpoint(
+        series.groupBy("port_id", F.expr(day).alias("day")).agg(F.count("dwell").alias("hours"))
     )
+    ports = checkpoint(port_days.groupBy("port_id").sum("hours"))
     edges = checkpoint(
         routes.distinct()
-        .join(ports.toDF("src", "src_hours", "src_blocks"), "src")
-        .join(ports.toDF("dst", "dst_hours", "dst_blocks"), "dst")
-        .withColumn("forward", F.expr("src_hours <= dst_hours"))
-        .selectExpr("src", "dst", "forward", "if(forward, src_blocks, dst_blocks) AS blocks")
+        .join(ports.toDF("src", "src_hours"), "src")
+        .join(ports.toDF("dst", "dst_hours"), "dst")
+        .selectExpr("src", "dst", "src_hours <= dst_hours AS forward")
+        .withColumn("route", F.monotonically_increasing_id())
     )
-    measured = series.where("dwell IS NOT NULL")
+    near, far = "if(forward, src, dst)", "if(forward, dst, src)"
+    shift = f"if(forward, {lag}, {-lag})"
+    # Unless the lag is whole days, the hours of one day meet two days at the far end.
+    first, last = (_day_of(f"day * {_DAY_HOURS} + {n} + {shift}") for n in (0, _DAY_HOURS - 1))
+    route_days = (
+        edges.join(port_days, F.expr(f"port_id = {near}"))
+        .withColumn("far_day", F.expr(f"explode(sequence({first}, {last}))"))
+        .selectExpr(*edges.columns, "day AS near_day", "far_day")
+        .join(port_days, F.expr(f"port_id = {far} AND day = far_day"), "left_semi")
+    )
+    measured = series.where("hour IS NOT NULL AND dwell IS NOT NULL")
     pairs = (
-        edges.selectExpr("*", "if(forward, src, dst) AS port_id", "explode(blocks) AS block")
-        .join(measured, ["port_id", "block"])
-        .selectExpr(
-            "src",
-            "dst",
-            "dwell AS walked",
-            "if(forward, dst, src) AS port_id",
-            f"hour + if(forward, {lag}, {-lag}) AS hour",
-        )
-        .join(measured, ["port_id", "hour"])
-        .groupBy("src", "dst")
+        route_days.join(measured, F.expr(f"port_id = {near} AND {day} = near_day"))
+        .withColumn("far_hour", F.expr(f"hour + {shift}"))
+        .where(f"far_day = {_day_of('far_hour')}")
+        .selectExpr("route", f"{far} AS far_port", "dwell AS walked", "far_hour")
+        .join(measured, F.expr(f"port_id = far_port AND {day} = {_day_of('far_hour')}"))
+        # As a join key, the hour would need a second shuffle of the features.
+        .where("hour - far_hour = 0")
+        .groupBy("route")
         .agg(F.count("*").alias("pairs"), correlation("walked", "dwell").alias("correlation"))
     )
-    return edges.select("src", "dst").join(pairs, ["src", "dst"], "left").fillna(0, ["pairs"])
+    return edges.join(pairs, "route", "left").drop("route", "forward").fillna(0, ["pairs"])
